@@ -1,0 +1,38 @@
+"""Helpers for the few steps that run NumPy on Arrow batches inside tasks."""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks, so executors need not install the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays as a matrix with a row for each."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as a column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances by one matrix product; those near zero are only approximate."""
+    squares = points @ (-2 * others.T)
+    squares += np.square(points).sum(axis=1)[:, None]
+    squares += np.square(others).sum(axis=1)
+    return np.maximum(squares, 0, out=squares)
+
+
+ship_with_tasks(__name__)

@@ -1,0 +1,41 @@
+"""Fill the gaps of a ZIP-by-month panel from the same ZIP's other months."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from turnpoint.functions import series
+from turnpoint.functions.periods import month_number
+from turnpoint.operators.frames import derive, project
+
+
+def fill_gaps(panel: DataFrame, linear: Sequence[str], stepwise: Sequence[str] = ()) -> DataFrame:
+    """Fill nulls without changing a known value or looking at another ZIP.
+
+    ``linear`` columns follow the straight line between the known months around a gap.
+    ``stepwise`` columns keep the last known value. Before the first and after the last known
+    month both take the nearest value, and a column without any value in a ZIP stays null.
+    """
+
+    def neighbours(side: str, carry: Callable[[str], str]) -> dict[str, str]:
+        values = {f"{column}_{side}": carry(column) for column in (*linear, *stepwise)}
+        steps = {f"{c}_{side}_step": carry(f"IF({c} IS NULL, NULL, step)") for c in linear}
+        return values | steps
+
+    def nearest(column: str) -> str:
+        return f"coalesce({column}_before, {column}_after)"
+
+    def on_line(column: str) -> str:
+        before, after = f"{column}_before", f"{column}_after"
+        slope = f"({after} - {before}) / ({after}_step - {before}_step)"
+        between = f"{before} + {slope} * (step - {before}_step)"
+        return f"coalesce({column}, {between}, {nearest(column)})"
+
+    # Looking ahead comes first, so that the rows end up in month order for later windows.
+    rows = derive(panel, step=month_number())
+    rows = derive(rows, **neighbours("after", series.carried_backward))
+    rows = derive(rows, **neighbours("before", series.carried_forward))
+    filled = {c: on_line(c) for c in linear} | {c: nearest(c) for c in stepwise}
+    return project(rows, **{column: filled.get(column, column) for column in panel.columns})
