@@ -31,17 +31,17 @@ def census_landing(spark: SparkSession, source: Source, output_dir: str | None =
     """
     store = Store(spark, output_dir)
     pages = materialize(Study.of(spark, source).census_pages)
+    records = {dataset.name: census.page_records(pages, dataset) for dataset in census.DATASETS}
 
-    def land(dataset: census.Dataset) -> DataFrame:
-        table = f"census_{dataset.name}_records"
-        store.write_partitions(table, census.page_records(pages, dataset), "survey_year")
-        return project(store.read(table), "survey_year", "zip", dataset=literal(dataset.name))
+    def land(name: str) -> None:
+        store.write_partitions(f"census_{name}_records", records[name], "survey_year")
 
-    landed, _ = run_together(
+    run_together(
         spark,
-        lambda: map_together(spark, land, census.DATASETS),
+        lambda: map_together(spark, land, records),
         lambda: store.write("census_failed_pages", _failures(pages, "failure IS NOT NULL")),
     )
+    landed = (project(records[n], "survey_year", "zip", dataset=literal(n)) for n in records)
     loads = summarize(
         pages,
         _LOAD,
