@@ -18,7 +18,9 @@ def project(rows: DataFrame, /, *kept: str, **derived: str) -> DataFrame:
 
 def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns. Every expression sees the input, not its neighbours' results."""
-    return project(rows, **{**{column: quoted(column) for column in rows.columns}, **columns})
+    if columns.keys().isdisjoint(rows.columns):
+        return project(rows, "*", **columns)
+    return project(rows, **{column: quoted(column) for column in rows.columns} | columns)
 
 
 def derive_once(rows: DataFrame, /, **columns: str) -> DataFrame:

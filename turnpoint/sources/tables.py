@@ -250,11 +250,16 @@ def _schema(types: Mapping[str, str], spelling: Mapping[str, str]) -> str:
 def _conform(
     rows: DataFrame, table: Table, types: Mapping[str, str], spelling: Mapping[str, str]
 ) -> DataFrame:
-    def value(name: str) -> str:
-        if name in spelling:
-            return f"try_cast({quoted(spelling[name])} AS {types[name]})"
-        if name == table.row_number:
-            return "monotonically_increasing_id()"
-        return f"cast(NULL AS {types[name]})"
+    stored = dict(rows.dtypes)
 
-    return project(rows, **{name: value(name) for name in types})
+    def value(name: str) -> str:
+        if name not in spelling:
+            numbered = name == table.row_number
+            return "monotonically_increasing_id()" if numbered else f"cast(NULL AS {types[name]})"
+        is_text = stored[spelling[name]] == "string" and types[name] != "STRING"
+        column = quoted(spelling[name])
+        return f"try_cast({column} AS {types[name]})" if is_text else column
+
+    values = {name: value(name) for name in types}
+    fits = rows.columns == list(types) and all(values[name] == quoted(name) for name in types)
+    return rows if fits else project(rows, **values)

@@ -35,7 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, each of which then scans only its own columns."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    # Most columns are computed doubles, for which building a dictionary is wasted work.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
