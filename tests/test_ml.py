@@ -1,6 +1,7 @@
 """The model building blocks against brute force, on rows with a known signal."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -77,6 +78,57 @@ def test_held_out_rows_never_reach_training_and_are_graded_exactly(rows):
         assert max(shares, key=shares.get) == "strong" and shares["flat"] == 0
 
 
+def test_sharded_forest_is_as_good_as_the_level_wise_one(rows):
+    sharded = Forest(trees=30, min_leaf_rows=5, shard_rows=100)
+    families = (sharded, replace(sharded, max_shard_rows=5))
+    results = run_trials(rows, [Trial(family, FEATURES, Fold.before(2021)) for family in families])
+    assert [result.model.trees is None for result in results] == [False, True]
+    assert results[0].auc > results[1].auc - 0.02
+    for shares in (result.model.importances() for result in results):
+        assert sorted(shares, key=shares.get, reverse=True) == list(FEATURES)
+
+
+def test_forest_has_all_its_trees_whatever_the_layout_of_the_input(rows):
+    forest = Forest(trees=7, shard_rows=200)
+    first, second = (forest.fit(r, FEATURES, DIRECTION).trees for r in (rows, rows.repartition(5)))
+    assert first.nodes.equals(second.nodes)
+    assert first.nodes["tree"].unique().to_pylist() == list(range(7))
+
+
+def test_forest_votes_by_walking_its_nodes_within_the_depth_limit(rows):
+    model = Forest(trees=5, depth=3).fit(rows, FEATURES, DIRECTION)
+    nodes = {(node["tree"], node["node"]): node for node in model.trees.nodes.to_pylist()}
+
+    def leaf(tree, row):
+        node = nodes[tree, 0]
+        for _ in range(3):
+            node = nodes[tree, node["child"] + (row[FEATURES[node["feature"]]] > node["cut"])]
+        assert node["child"] == node["node"]
+        return node["chances"]
+
+    for row in model.predict(rows, **PROBABILITIES[DIRECTION]).collect():
+        votes = np.mean([leaf(tree, row) for tree in range(5)], axis=0)
+        assert [row.prob_down, row.prob_stable, row.prob_up] == pytest.approx(votes)
+
+
+def test_a_stump_takes_the_allowed_cut_with_the_least_gini_impurity(rows, table):
+    forest = Forest(trees=1, depth=1, min_leaf_rows=200)
+    stump = forest.fit(derive(rows, strong="rint(2 * strong)"), ["strong"], TRANSITION)
+    drawn = table.iloc[np.random.default_rng([forest.seed, 0]).integers(600, size=600)]
+    x, y = np.rint(2 * drawn.strong.to_numpy()), drawn[TRANSITION].to_numpy()
+    class_weights = 300 / np.bincount(table[TRANSITION])
+
+    def impurity(labels):
+        weights = np.bincount(labels, minlength=2) * class_weights
+        return 2 * weights.prod() / weights.sum()
+
+    cuts = [cut for cut in np.unique(x) if 200 <= (x <= cut).sum() <= 400]
+    gains = {cut: impurity(y) - impurity(y[x <= cut]) - impurity(y[x > cut]) for cut in cuts}
+    root = stump.trees.nodes.to_pylist()[0]
+    assert math.floor(root["cut"]) == max(gains, key=gains.get)
+    assert root["gain"] == pytest.approx(max(gains.values()))
+
+
 def test_missing_classes_get_no_probability(rows):
     def chances(train):
         model = FEW_TREES.fit(train, FEATURES, DIRECTION)
@@ -99,7 +151,9 @@ def test_forecaster_shares_trees_only_where_the_labels_agree(rows, boosted):
 
 
 def test_saved_classifiers_score_alike(spark, rows, boosted, tmp_path):
-    for name, model in (("trees", boosted), ("line", Logistic(winsorized=True).fit(rows, FEATURES, DIRECTION))):
+    line = Logistic(winsorized=True).fit(rows, FEATURES, DIRECTION)
+    forest = Forest(trees=4).fit(rows, FEATURES, DIRECTION)
+    for name, model in (("boosted", boosted), ("line", line), ("forest", forest)):
         model.save(spark, str(tmp_path / name))
         loaded = Classifier.load(spark, str(tmp_path / name))
         assert_same_rows(loaded.predict(rows, p=1), model.predict(rows, p=1))

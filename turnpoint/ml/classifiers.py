@@ -1,12 +1,13 @@
-"""The three model families behind one interface, all fitted by MLlib across the cluster."""
+"""The three model families behind one interface, all fitted across the cluster."""
 
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import ClassVar
+from typing import Any, ClassVar
 
 import numpy as np
 from pyspark.ml import Estimator, PipelineModel
@@ -24,43 +25,52 @@ from pyspark.sql import functions as F
 from turnpoint.columns import KEY
 from turnpoint.errors import DataError
 from turnpoint.functions.literals import literal
+from turnpoint.ml.forest import Grower, Trees
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import project, summarize
 from turnpoint.operators.scaling import WINSOR_TAIL, Scale, fit_scales
-from turnpoint.session import map_together, task_count
+from turnpoint.session import MAX_TASK_ROWS, map_together, task_count
+from turnpoint.storage import checkpoint
 from turnpoint.storage.files import Folder
-from turnpoint.storage.scratch import checkpoint
 
 SEED = 42
+# A fit makes up to thousands of passes; fewer rows than this would not repay a task's start.
+MIN_TASK_ROWS = 15_000
 
 
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model of one label.
 
-    ``models`` holds one model for all ``classes``, one per class that sets it against the rest,
-    or none if the training rows had a single class.
+    It holds a forest's ``trees``, or one MLlib model for all ``classes``, or one per class that
+    sets it against the rest. It needs none of these if the training rows had a single class.
     """
 
     features: tuple[str, ...]
     classes: tuple[int, ...]
     n_train: int
     models: tuple[ProbabilisticClassificationModel, ...] = ()
+    trees: Trees | None = None
     scales: Mapping[str, Scale] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame, **classes: int) -> DataFrame:
         """Add, under each given name, the probability of that class; 0 if it was never seen."""
-        scored = rows.withColumn("features", _vector(self.features, self.scales))
+        inputs = _inputs(self.features, self.scales)
+        scored = rows.withColumn("features", array_to_vector(inputs))
+        if self.trees:
+            scored = scored.withColumn("chances_0", self.trees.chances(inputs))
         for number, model in enumerate(self.models):
             scored = model.transform(scored)
             scored = scored.withColumn(f"chances_{number}", vector_to_array("probability"))
             scored = scored.drop("probability", "rawPrediction", "prediction")
         chances = dict(zip(self.classes, self._chances()))
-        return project(scored, *rows.columns, **{n: chances.get(c, "0D") for n, c in classes.items()})
+        named = {name: chances.get(label, "0D") for name, label in classes.items()}
+        return project(scored, *rows.columns, **named)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, or of the absolute coefficients."""
-        weights = np.zeros(len(self.features))
+        n_features = len(self.features)
+        weights = self.trees.importances(n_features) if self.trees else np.zeros(n_features)
         for model in self.models:
             if isinstance(model, LogisticRegressionModel):
                 weights += np.abs(model.coefficientMatrix.toArray()).sum(axis=0)
@@ -72,74 +82,104 @@ class Classifier:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder."""
-        PipelineModel(list(self.models)).write().session(spark).save(f"{path}/models")
+        folder = Folder(spark, path)
+        if self.models:
+            PipelineModel(list(self.models)).write().session(spark).save(folder.path("models"))
+        if self.trees:
+            spark.createDataFrame(self.trees.nodes).write.parquet(folder.path("trees"))
         scales = {feature: asdict(scale) for feature, scale in self.scales.items()}
         facts = {"features": self.features, "classes": self.classes, "n_train": self.n_train}
-        Folder(spark, path).create_text("classifier.json", json.dumps({**facts, "scales": scales}))
+        folder.create_text("classifier.json", json.dumps({**facts, "scales": scales}))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Read what `save` wrote."""
-        facts = json.loads(Folder(spark, path).read_text("classifier.json"))
-        models = PipelineModel.read().session(spark).load(f"{path}/models").stages
+        folder, models, trees = Folder(spark, path), (), None
+        if folder.exists("models"):
+            models = tuple(PipelineModel.read().session(spark).load(folder.path("models")).stages)
+        if folder.exists("trees"):
+            trees = Trees.gather(spark.read.parquet(folder.path("trees")))
+        facts = json.loads(folder.read_text("classifier.json"))
         scales = {feature: Scale(**scale) for feature, scale in facts["scales"].items()}
         features, classes = tuple(facts["features"]), tuple(facts["classes"])
-        return cls(features, classes, facts["n_train"], tuple(models), scales)
+        return cls(features, classes, facts["n_train"], models, trees, scales)
 
     def _chances(self) -> list[str]:
-        if not self.models:
+        if len(self.classes) == 1:
             return ["1D"]
-        if len(self.models) == 1:
+        if len(self.models) <= 1:
             return [f"chances_0[{place}]" for place in range(len(self.classes))]
         against_rest = [f"chances_{number}[1]" for number in range(len(self.models))]
         return [f"{chance} / ({' + '.join(against_rest)})" for chance in against_rest]
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """ZIP-month rows without nulls, and how many of them each class of the label has."""
+
+    rows: DataFrame
+    features: tuple[str, ...]
+    label: str
+    class_sizes: Mapping[int, int]
+
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return sum(self.class_sizes.values())
+
+    def class_weights(self, balanced: bool) -> tuple[float, ...]:
+        """A row's weight in each class. If ``balanced``, all classes weigh the same in total."""
+        even = self.size / len(self.class_sizes)
+        return tuple(even / size if balanced else 1.0 for size in self.class_sizes.values())
+
+    def dealt(self, partitions: int, scales: Mapping[str, Scale] | None = None) -> DataFrame:
+        """Each row's ``inputs`` and the ``place`` of its class, in partitions chosen by its key.
+
+        A fixed layout makes seeded sampling repeatable, also after an executor is lost.
+        """
+        place = f"int(array_position({literal(list(self.class_sizes))}, {self.label}) - 1) AS place"
+        inputs = _inputs(self.features, scales or {}).alias("inputs")
+        examples = self.rows.select(*KEY, inputs, F.expr(place))
+        return examples.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
+
+    def fit_mllib(
+        self,
+        estimator: Estimator,
+        target: str = "place",
+        balanced: bool = False,
+        scales: Mapping[str, Scale] | None = None,
+    ) -> ProbabilisticClassificationModel:
+        """Fit an estimator that reads ``features``, ``label`` and maybe ``weight``."""
+        tasks = task_count(self.rows.sparkSession, self.size, MIN_TASK_ROWS)
+        examples = self.dealt(tasks, scales).select(
+            array_to_vector("inputs").alias("features"),
+            F.expr(f"double({target}) AS label"),
+            F.expr(f"{literal(self.class_weights(balanced))}[place] AS weight"),
+        )
+        return estimator.fit(checkpoint(examples))
+
+    def classifier(self, **fitted: Any) -> Classifier:
+        """The classifier made of what was fitted on these rows."""
+        return Classifier(self.features, tuple(self.class_sizes), self.size, **fitted)
+
+
 class Family(ABC):
     """A kind of model together with its settings."""
 
     name: ClassVar[str]
-    binary_only: ClassVar[bool] = False
-    # A fit makes up to thousands of passes; fewer rows than this would not repay a task's start.
-    rows_per_task: ClassVar[int] = 20_000
-    balanced: bool = False
 
     def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> Classifier:
         """Fit on ZIP-month rows without nulls, which are scanned a few times."""
-        spark, features = rows.sparkSession, tuple(features)
-        sizes = {row[label]: row["n"] for row in summary_rows(summarize(rows, [label], n="count(*)"))}
-        classes, n_train = tuple(sorted(sizes)), sum(sizes.values())
-        if not classes:
+        counts = summary_rows(summarize(rows, [label], n="count(*)"))
+        if not counts:
             raise DataError(f"there are no rows to learn {label} from")
-        if len(classes) == 1:
-            return Classifier(features, classes, n_train)
-
-        scales = self._scales(rows, features)
-        place = f"int(array_position({literal(classes)}, {label}) - 1)"
-        weights = [n_train / (len(classes) * sizes[c]) if self.balanced else 1.0 for c in classes]
-        one_per_class = self.binary_only and len(classes) > 2
-        targets = [f"{label} = {c}" for c in classes] if one_per_class else [place]
-        # A fixed layout makes the seeded row sampling repeatable, also after an executor is lost.
-        tasks = task_count(spark, n_train, self.rows_per_task)
-        laid_out = rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
-
-        def fit_target(target: str) -> ProbabilisticClassificationModel:
-            examples = laid_out.select(
-                _vector(features, scales).alias("features"),
-                F.expr(f"double({target}) AS label"),
-                F.expr(f"{literal(weights)}[{place}] AS weight"),
-            )
-            return self._estimator(n_train).fit(checkpoint(examples))
-
-        models = tuple(map_together(spark, fit_target, targets))
-        return Classifier(features, classes, n_train, models, scales)
-
-    def _scales(self, rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-        return {}
+        sizes = dict(sorted((row[label], row["n"]) for row in counts))
+        train = TrainingSet(rows, tuple(features), label, sizes)
+        return self._fit(train) if len(sizes) > 1 else train.classifier()
 
     @abstractmethod
-    def _estimator(self, n_train: int) -> Estimator:
-        """The MLlib estimator for examples with ``features``, ``label`` and ``weight``."""
+    def _fit(self, train: TrainingSet) -> Classifier:
+        """Fit on rows of at least two classes."""
 
 
 @dataclass(frozen=True)
@@ -150,30 +190,45 @@ class Logistic(Family):
     balanced: bool = True
     winsorized: bool = False
 
-    def _scales(self, rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-        return fit_scales(rows, features, tail=WINSOR_TAIL if self.winsorized else None)
-
-    def _estimator(self, n_train: int) -> Estimator:
-        # MLlib averages the loss over weights that add up to n_train, so the penalty shrinks alike.
-        return LogisticRegression(
-            regParam=1 / n_train, standardization=False, maxIter=1000, tol=1e-8, weightCol="weight"
+    def _fit(self, train: TrainingSet) -> Classifier:
+        tail = WINSOR_TAIL if self.winsorized else None
+        scales = fit_scales(train.rows, train.features, tail=tail)
+        # MLlib averages the loss over weights that add up to the size, so the penalty shrinks too.
+        estimator = LogisticRegression(
+            regParam=1 / train.size,
+            standardization=False,
+            maxIter=1000,
+            tol=1e-8,
+            weightCol="weight",
         )
+        model = train.fit_mllib(estimator, balanced=self.balanced, scales=scales)
+        return train.classifier(models=(model,), scales=scales)
 
 
 @dataclass(frozen=True)
 class Forest(Family):
-    """A random forest. The depth limit keeps the model's size independent of the data's."""
+    """A random forest. The depth limit keeps the model's size independent of the data's.
+
+    Rows are dealt into shards of about ``shard_rows``, or larger ones once there is a shard for
+    every tree. Where those would exceed ``max_shard_rows``, MLlib grows the trees level by level.
+    """
 
     name: ClassVar[str] = "forest"
-    rows_per_task: ClassVar[int] = 15_000
     trees: int = 300
     depth: int = 12
     min_leaf_rows: int = 1
     balanced: bool = True
     seed: int = SEED
-
-    def _estimator(self, n_train: int) -> Estimator:
-        return RandomForestClassifier(
+    shard_rows: int = MIN_TASK_ROWS
+    max_shard_rows: int = MAX_TASK_ROWS
+
+    def _fit(self, train: TrainingSet) -> Classifier:
+        if train.size <= self.trees * self.max_shard_rows:
+            shards = min(self.trees, math.ceil(train.size / self.shard_rows))
+            weights = train.class_weights(self.balanced)
+            grower = Grower(self.trees, self.depth, self.min_leaf_rows, weights, self.seed)
+            return train.classifier(trees=grower.grow(train.dealt(shards), shards))
+        estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
@@ -182,6 +237,7 @@ class Forest(Family):
             cacheNodeIds=True,
             seed=self.seed,
         )
+        return train.classifier(models=(train.fit_mllib(estimator, balanced=self.balanced),))
 
 
 @dataclass(frozen=True)
@@ -189,7 +245,6 @@ class Boosting(Family):
     """Gradient-boosted trees. With more than two classes, each is set against the rest."""
 
     name: ClassVar[str] = "boosting"
-    binary_only: ClassVar[bool] = True
     trees: int = 300
     learning_rate: float = 0.05
     depth: int = 4
@@ -197,17 +252,24 @@ class Boosting(Family):
     min_leaf_rows: int = 20
     seed: int = SEED
 
-    def _estimator(self, n_train: int) -> Estimator:
-        return GBTClassifier(
-            maxIter=self.trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.depth,
-            subsamplingRate=self.subsample,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=self.seed,
-        )
+    def _fit(self, train: TrainingSet) -> Classifier:
+        def fit_target(target: str) -> ProbabilisticClassificationModel:
+            estimator = GBTClassifier(
+                maxIter=self.trees,
+                stepSize=self.learning_rate,
+                maxDepth=self.depth,
+                subsamplingRate=self.subsample,
+                minInstancesPerNode=self.min_leaf_rows,
+                seed=self.seed,
+            )
+            return train.fit_mllib(estimator, target)
+
+        places = range(len(train.class_sizes))
+        targets = [f"place = {place}" for place in places] if len(places) > 2 else ["place"]
+        models = map_together(train.rows.sparkSession, fit_target, targets)
+        return train.classifier(models=tuple(models))
 
 
-def _vector(features: Sequence[str], scales: Mapping[str, Scale]) -> Column:
+def _inputs(features: Sequence[str], scales: Mapping[str, Scale]) -> Column:
     values = (scales[f].scaled(f) if f in scales else f"double({f})" for f in features)
-    return array_to_vector(F.expr(f"array({', '.join(values)})"))
+    return F.expr(f"array({', '.join(values)})")

@@ -1,0 +1,155 @@
+"""A random forest grown in one pass over random shards of the rows.
+
+MLlib scans all rows and shuffles a histogram per open node for every level of a forest, which is
+slow for deep trees and prohibitive for a feature selection that fits dozens of forests. Here Spark
+deals the rows into shards, and each task grows its share of the trees on bootstrap samples of its
+own shard (Chawla et al., "Learning ensembles from bites", 2004). Only the finished nodes travel.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from turnpoint.operators.arrays import ship_with_tasks, to_matrix, to_vectors
+
+BINS = 32
+
+# A row goes to ``child`` if its feature is at most ``cut``, and else to the node after that one.
+# A leaf is its own child and has an infinite cut.
+_NODE_SCHEMA = """
+    tree BIGINT, node BIGINT, feature BIGINT, cut DOUBLE, child BIGINT, gain DOUBLE,
+    chances ARRAY<DOUBLE>"""
+_LEAST_GAIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Trees:
+    """The nodes of a grown forest, ordered by tree and node."""
+
+    nodes: pa.Table
+
+    @classmethod
+    def gather(cls, nodes: DataFrame) -> Trees:
+        """Fetch a table of nodes, whose size the number and depth of the trees bound."""
+        return cls(nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")]))
+
+    def chances(self, inputs: Column) -> Column:
+        """The mean class shares of the leaves that an array of inputs reaches."""
+        node, feature, cut, child = self._arrays("node", "feature", "cut", "child")
+        child = child + np.arange(len(node)) - node
+        roots, shares = np.flatnonzero(node == 0), to_matrix(self.nodes["chances"])
+
+        @F.arrow_udf("ARRAY<DOUBLE>")
+        def vote(batch: pa.Array) -> pa.Array:
+            values = to_matrix(batch)
+            starts = np.arange(len(values)) * values.shape[1]
+            votes = np.zeros((len(values), shares.shape[1]))
+            for root in roots:
+                before, at = None, np.full(len(values), root)
+                while not np.array_equal(before, at):
+                    before, at = at, child[at] + (values.take(starts + feature[at]) > cut[at])
+                votes += shares[at]
+            return to_vectors(votes / len(roots))
+
+        return vote(inputs)
+
+    def importances(self, n_features: int) -> np.ndarray:
+        """Each feature's share of a tree's impurity decrease, summed over the trees."""
+        tree, feature, gain = self._arrays("tree", "feature", "gain")
+        totals = np.maximum(np.bincount(tree, gain), _LEAST_GAIN)
+        return np.bincount(feature, gain / totals[tree], n_features)
+
+    def _arrays(self, *columns: str) -> list[np.ndarray]:
+        return [self.nodes[column].to_numpy() for column in columns]
+
+
+@dataclass(frozen=True)
+class Grower:
+    """Grows Gini trees that try the square root of the features at each node."""
+
+    trees: int
+    depth: int
+    min_leaf_rows: int
+    class_weights: tuple[float, ...]
+    seed: int
+
+    def grow(self, examples: DataFrame, shards: int) -> Trees:
+        """Grow a forest on ``inputs`` and class ``place``, laid out in ``shards`` partitions."""
+
+        def grow_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            shard = pa.Table.from_batches(batches)
+            values, places = to_matrix(shard["inputs"]), shard["place"].to_numpy()
+            cuts = np.quantile(values, np.arange(1, BINS + 1) / BINS, axis=0).T
+            binned = np.column_stack([*map(np.searchsorted, cuts, values.T)]).astype(np.uint8)
+            for tree in range(shard["shard"][0].as_py(), self.trees, shards):
+                yield pa.concat_batches(self._levels(tree, binned, cuts, places))
+
+        numbered = examples.select("inputs", "place", F.spark_partition_id().alias("shard"))
+        return Trees.gather(numbered.mapInArrow(grow_share, _NODE_SCHEMA))
+
+    def _levels(
+        self, tree: int, binned: np.ndarray, cuts: np.ndarray, places: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
+        """One tree's nodes, level by level. ``at`` is each drawn row's node within the level."""
+        random, (n_rows, n_features) = np.random.default_rng([self.seed, tree]), binned.shape
+        rows, copies = np.unique(random.integers(n_rows, size=n_rows), return_counts=True)
+        starts, places, copies = rows * n_features, places[rows].astype(int), copies.astype(float)
+        at, nodes = np.zeros_like(rows), np.arange(1)
+        for level in range(self.depth + 1):
+            shape = (len(self.class_weights), len(nodes), BINS)
+            tried = random.random((len(nodes), n_features)).argsort()[:, : math.isqrt(n_features)]
+            slots = (places * len(nodes) + at) * BINS
+            cells = (slots + binned.take(starts + features.take(at)) for features in tried.T)
+            counts = [np.bincount(c, copies, math.prod(shape)).reshape(shape) for c in cells]
+            gain, attempt, last_bin = self._best_splits(np.stack(counts, axis=2))
+            feature = tried[np.arange(len(nodes)), attempt]
+
+            splits = (gain > _LEAST_GAIN) & (level < self.depth)
+            left, weighted = 2 * (splits.cumsum() - 1), counts[0].sum(axis=2).T * self.class_weights
+            yield pa.record_batch(
+                {
+                    "tree": np.full(len(nodes), tree),
+                    "node": nodes,
+                    "feature": feature,
+                    "cut": np.where(splits, cuts[feature, last_bin], np.inf),
+                    "child": np.where(splits, nodes[-1] + 1 + left, nodes),
+                    "gain": gain * splits,
+                    "chances": to_vectors(weighted / weighted.sum(axis=1, keepdims=True)),
+                }
+            )
+            if not splits.any():
+                return
+            going_on = np.flatnonzero(splits.take(at))
+            starts, places, copies, at = (a.take(going_on) for a in (starts, places, copies, at))
+            at = left.take(at) + (binned.take(starts + feature.take(at)) > last_bin.take(at))
+            nodes = nodes[-1] + 1 + np.arange(2 * splits.sum())
+
+    def _best_splits(self, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node, the best split's gain, attempt and last left bin.
+
+        ``counts`` holds the rows by class, node, attempted feature and bin.
+        """
+        weights, gains = np.array(self.class_weights), np.zeros(counts.shape[1:])
+        large = counts[:, :, 0].sum(axis=(0, 2)) >= 2 * self.min_leaf_rows
+        left = counts[:, large].cumsum(axis=3)
+        whole = left[:, :, :1, -1:]
+        right = whole - left
+
+        def purity(side: np.ndarray) -> np.ndarray:
+            squares = np.einsum("c,c...,c...", np.square(weights), side, side)
+            return squares / np.maximum(np.einsum("c,c...", weights, side), _LEAST_GAIN)
+
+        allowed = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= self.min_leaf_rows
+        gains[large] = (purity(left) + purity(right) - purity(whole)) * allowed
+        gains = gains.reshape(len(gains), -1)
+        return gains.max(axis=1), *np.divmod(gains.argmax(axis=1), BINS)
+
+
+ship_with_tasks(__name__)

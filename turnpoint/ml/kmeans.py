@@ -9,21 +9,21 @@ of standardised values.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import batched
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 
 from turnpoint.errors import DataError
 from turnpoint.functions.literals import literal
-from turnpoint.ml.arrays import ship_with_tasks, squared_distances, to_matrix, to_vectors
 from turnpoint.ml.classifiers import SEED
-from turnpoint.operators.bounded import summary_row
+from turnpoint.operators.arrays import ship_with_tasks, squared_distances
 from turnpoint.operators.frames import derive, derive_once, project
 from turnpoint.session import task_count
-from turnpoint.storage.scratch import checkpoint
 
 MAX_ITERATIONS = 500
 # A run is finished when the squared moves of its centres add up to less than this.
@@ -31,9 +31,13 @@ TOLERANCE = 1e-4
 
 _SEED_CANDIDATES = 4
 _MIN_TASK_POINTS = 2_000
+_BLOCK_POINTS = 4_096
 # With more tasks than this, their partial results are merged on the executors first.
 _FAN_IN = 32
 
+# The hashed keys of some points, and the points as the rows of a matrix.
+_Block = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -67,26 +71,20 @@ def run_kmeans(
     """For each cluster count in ``starts``, the outcome of that many k-means++ starts."""
     if not starts:
         return {}
-    shape = summary_row(points, n="count(*)", dimensions="max(size(point))")
-    if not shape["n"]:
-        raise DataError("there are no points to cluster")
-    tasks = task_count(points.sparkSession, shape["n"], _MIN_TASK_POINTS)
-    keyed = project(points, "point", key="xxhash64(zip)")
-    keyed = checkpoint(keyed.repartition(tasks, "key").sortWithinPartitions("key"))
-
-    # Seeds are chosen one after the other, so the first k of a start serve every count.
-    seeds = _choose_seeds(keyed, shape["dimensions"], max(starts.values()), max(starts), seed)
-    moving = {(k, start): seeds[start, :k] for k in starts for start in range(starts[k])}
-    outcome: dict[tuple[int, int], Clustering] = {}
-    for _ in range(max_iterations):
-        outcome |= zip(moving, _lloyd_step(keyed, list(moving.values())))
-        moving = {
-            run: outcome[run].means
-            for run, centres in moving.items()
-            if np.square(outcome[run].means - centres).sum() > TOLERANCE
-        }
-        if not moving:
-            break
+    with _cached_blocks(points) as blocks:
+        # Seeds are chosen one after the other, so the first k of a start serve every count.
+        seeds = _choose_seeds(blocks, max(starts.values()), max(starts), seed)
+        moving = {(k, start): seeds[start, :k] for k in starts for start in range(starts[k])}
+        outcome: dict[tuple[int, int], Clustering] = {}
+        for _ in range(max_iterations):
+            outcome |= zip(moving, _lloyd_step(blocks, list(moving.values())))
+            moving = {
+                run: outcome[run].means
+                for run, centres in moving.items()
+                if np.square(outcome[run].means - centres).sum() > TOLERANCE
+            }
+            if not moving:
+                break
     return {k: [outcome[k, start] for start in range(starts[k])] for k in starts}
 
 
@@ -95,65 +93,73 @@ def tightest(runs: Iterable[Clustering]) -> Clustering:
     return min(runs, key=lambda run: ((run.sizes == 0).sum(), run.inertia))
 
 
-def _choose_seeds(keyed: DataFrame, dimensions: int, starts: int, k: int, seed: int) -> np.ndarray:
+@contextmanager
+def _cached_blocks(points: DataFrame) -> Iterator[RDD[_Block]]:
+    """The points as matrices that stay on the executors between passes.
+
+    This is an RDD because a DataFrame would be planned and converted to Arrow anew for each pass.
+    The layout is fixed by the keys, so a lost block is rebuilt exactly as it was.
+    """
+
+    def to_blocks(rows: Iterable[Row]) -> Iterator[_Block]:
+        for chunk in batched(rows, _BLOCK_POINTS):
+            keys, vectors = zip(*chunk)
+            yield np.array(keys, np.int64).view(np.uint64), np.array(vectors)
+
+    n_points = points.count()
+    if not n_points:
+        raise DataError("there are no points to cluster")
+    tasks = task_count(points.sparkSession, n_points, _MIN_TASK_POINTS)
+    keyed = project(points, key="xxhash64(zip)", point="point")
+    blocks = keyed.repartition(tasks, "key").sortWithinPartitions("key").rdd.mapPartitions(to_blocks)
+    try:
+        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        blocks.unpersist()
+
+
+def _choose_seeds(blocks: RDD[_Block], starts: int, k: int, seed: int) -> np.ndarray:
     """Greedy k-means++: draw far points as candidates and keep the one that helps most."""
     random = np.random.default_rng(seed)
-    chosen = np.empty((starts, 0, dimensions))
-    for step in range(k):
-        salts = random.integers(1 << 63, size=(starts, _SEED_CANDIDATES if step else 1), dtype=np.uint64)
-        drawn = _fold(keyed, partial(_draw, chosen, salts), _earlier_draw, (*salts.shape, -1))
-        candidates = drawn[:, :, 1:]
-        best = 0
-        if step:
-            best = _fold(keyed, partial(_costs, chosen, candidates), np.add, salts.shape).argmin(axis=1)
-        chosen = np.concatenate([chosen, candidates[np.arange(starts), best][:, None]], axis=1)
-    return chosen
-
-
-def _lloyd_step(keyed: DataFrame, runs: Sequence[np.ndarray]) -> Iterator[Clustering]:
+
+    def draw(chosen: Sequence[Sequence], count: int) -> np.ndarray:
+        salts = random.integers(1 << 63, size=(starts, count), dtype=np.uint64)
+        return _one_pass(blocks, partial(_draw, chosen, salts), _earlier_draw)[:, :, 1:]
+
+    seeds = draw([()] * starts, 1)
+    for _ in range(k - 1):
+        candidates = draw(seeds, _SEED_CANDIDATES)
+        best = _one_pass(blocks, partial(_costs, seeds, candidates), np.add).argmin(axis=1)
+        seeds = np.concatenate([seeds, candidates[np.arange(starts), best][:, None]], axis=1)
+    return seeds
+
+
+def _lloyd_step(blocks: RDD[_Block], runs: Sequence[np.ndarray]) -> Iterator[Clustering]:
     ends = np.cumsum([len(centres) for centres in runs])
-    totals = _fold(keyed, partial(_cluster_sums, runs), np.add, (ends[-1], -1))
-    for centres, block in zip(runs, np.split(totals, ends[:-1])):
-        sizes, squares, sums = block[:, 0], block[:, 1], block[:, 2:]
+    totals = _one_pass(blocks, partial(_cluster_sums, runs), np.add)
+    for centres, total in zip(runs, np.split(totals, ends[:-1])):
+        sizes, squares, sums = total[:, 0], total[:, 1], total[:, 2:]
         means = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
         inertia = max(float(squares.sum() - (sums * means).sum()), 0.0)
         yield Clustering(centres, means, sizes.astype(np.int64), inertia)
 
 
-def _fold(
-    keyed: DataFrame,
-    measure: Callable[[np.ndarray, np.ndarray], np.ndarray],
+def _one_pass(
+    blocks: RDD[_Block],
+    measure: Callable[[_Block], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    shape: tuple[int, ...],
 ) -> np.ndarray:
-    """One pass: ``measure`` each batch of keys and points, and ``merge`` the arrays it gives."""
-
-    def merged(parts: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        first = next(parts, None)
-        if first is not None:
-            yield pa.record_batch({"part": to_vectors(reduce(merge, parts, first).reshape(1, -1))})
-
-    def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in filter(len, batches):
-            yield measure(batch["key"].to_numpy().view(np.uint64), to_matrix(batch["point"]))
-
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for batch in filter(len, batches):
-            yield from (part.reshape(shape) for part in to_matrix(batch["part"]))
-
-    schema = "part ARRAY<DOUBLE>"
-    parts = keyed.mapInArrow(lambda batches: merged(measured(batches)), schema)
-    if keyed.rdd.getNumPartitions() > _FAN_IN:
-        parts = parts.repartition(_FAN_IN).mapInArrow(lambda batches: merged(unpacked(batches)), schema)
-    return reduce(merge, unpacked(parts.toArrow().to_batches()))
+    parts = blocks.map(measure)
+    return parts.treeReduce(merge) if blocks.getNumPartitions() > _FAN_IN else parts.reduce(merge)
 
 
-def _draw(chosen: np.ndarray, salts: np.ndarray, keys: np.ndarray, points: np.ndarray) -> np.ndarray:
+def _draw(chosen: Sequence[Sequence], salts: np.ndarray, block: _Block) -> np.ndarray:
     """Per start and candidate, the time and the point that wins an exponential race.
 
     A point runs at the rate of its squared distance from the chosen seeds, and so wins with that
     weight. Its luck is a hash of its key, the same in any partition and on any retry.
     """
+    keys, points = block
     winners = np.empty((*salts.shape, 1 + points.shape[1]))
     for start, seeds in enumerate(chosen):
         rates = squared_distances(points, seeds).min(axis=1) if len(seeds) else np.ones(len(points))
@@ -166,8 +172,9 @@ def _earlier_draw(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(one[..., :1] <= other[..., :1], one, other)
 
 
-def _costs(chosen: np.ndarray, candidates: np.ndarray, _: np.ndarray, points: np.ndarray) -> np.ndarray:
+def _costs(chosen: np.ndarray, candidates: np.ndarray, block: _Block) -> np.ndarray:
     """Per start and candidate, the summed squared distances if the candidate were added."""
+    _, points = block
     costs = np.empty(candidates.shape[:2])
     for start, seeds in enumerate(chosen):
         so_far = squared_distances(points, seeds).min(axis=1, keepdims=True)
@@ -175,14 +182,15 @@ def _costs(chosen: np.ndarray, candidates: np.ndarray, _: np.ndarray, points: np
     return costs
 
 
-def _cluster_sums(runs: Sequence[np.ndarray], _: np.ndarray, points: np.ndarray) -> np.ndarray:
+def _cluster_sums(runs: Sequence[np.ndarray], block: _Block) -> np.ndarray:
     """Per centre of every run: its points' count, summed squared lengths and sum."""
+    _, points = block
     summands = np.column_stack([np.ones(len(points)), np.square(points).sum(axis=1), points])
-    blocks = []
+    sums = []
     for centres in runs:
         nearest = (points @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
-        blocks.append((nearest == np.arange(len(centres))[:, None]).astype(float) @ summands)
-    return np.concatenate(blocks)
+        sums.append((nearest == np.arange(len(centres))[:, None]).astype(float) @ summands)
+    return np.concatenate(sums)
 
 
 def _uniform(bits: np.ndarray) -> np.ndarray:

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnpoint.functions.literals import literal
-from turnpoint.ml.arrays import ship_with_tasks, to_matrix, to_vectors
 from turnpoint.ml.classifiers import Classifier
+from turnpoint.operators.arrays import ship_with_tasks, to_matrix, to_vectors
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import project
 from turnpoint.storage import scratch_folder

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnpoint.functions.arithmetic import ratio
-from turnpoint.ml.arrays import ship_with_tasks, squared_distances, to_matrix
+from turnpoint.operators.arrays import ship_with_tasks, squared_distances, to_matrix
 from turnpoint.operators.bounded import local_frame, summary_rows
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.session import task_count

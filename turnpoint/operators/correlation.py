@@ -1,17 +1,27 @@
-"""Correlations between columns, each pair over the rows where both have a value."""
+"""Correlations between columns, each pair over the rows where both have a value.
+
+MLlib's correlation matrix takes complete rows only, and one ``corr`` aggregate per pair costs
+hundreds of updates per row. Here a few matrix products reduce each batch of rows to the moments of
+every pair, and Spark pools those.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from turnpoint.functions.aggregates import varies
 from turnpoint.functions.arithmetic import clip, ratio
-from turnpoint.functions.literals import literal
+from turnpoint.operators.arrays import ship_with_tasks
 from turnpoint.operators.bounded import local_frame
-from turnpoint.operators.frames import project, summarize
+from turnpoint.operators.frames import derive, project, summarize
+
+# Moments are merged in two steps, so that no task meets all batches of a pair.
+_MERGE_GROUPS = 64
 
 
 def column_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
@@ -22,29 +32,83 @@ def column_pairs(columns: Sequence[str]) -> list[tuple[str, str]]:
 def correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Per pair: ``first``, ``second``, ``n_rows``, Pearson ``correlation``, sample ``covariance``.
 
-    The correlation is null for a constant column, and both are null below two rows. One scan
-    serves all pairs, and each task ships one row of moments per pair.
+    The correlation is null for a constant column, and both are null below two rows.
     """
     columns = sorted({column for pair in pairs for column in pair})
-    firsts, seconds = ([columns.index(pair[side]) for pair in pairs] for side in (0, 1))
-    cells = rows.selectExpr(f"explode(array(array({', '.join(columns)}))) AS cells")
-    paired = project(
-        cells.selectExpr("cells", f"posexplode({literal(firsts)}) AS (pair, place)"),
-        "pair",
-        x="cells[place]",
-        y=f"cells[{literal(seconds)}[pair]]",
-    )
-    r = ratio("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)")
-    moments = summarize(
-        paired.where("x IS NOT NULL AND y IS NOT NULL"),
-        ["pair"],
-        n_rows="count(*)",
-        correlation=f"IF({varies('x')} AND {varies('y')}, {clip(r, '-1D', '1D')}, NULL)",
-        covariance="covar_samp(x, y)",
-    )
+    places = np.array([[columns.index(column) for column in pair] for pair in pairs])
+    sides = (f"{figure}_{side}" for side in "xy" for figure in ("mean", "squares", "low", "high"))
+    schema = f"pair BIGINT, n BIGINT, {' DOUBLE, '.join(sides)} DOUBLE, products DOUBLE"
+    values = project(rows, **{column: f"double({column})" for column in columns})
+    batches = values.mapInArrow(partial(_batch_moments, places), schema)
+    groups = derive(batches, part=f"spark_partition_id() % {_MERGE_GROUPS}")
+    moments = _pooled(_pooled(groups, ["pair", "part"]), ["pair"])
+
     names = local_frame(
         rows.sparkSession,
         [(number, *pair) for number, pair in enumerate(pairs)],
-        "pair INT, first STRING, second STRING",
+        "pair BIGINT, first STRING, second STRING",
+    )
+    r = clip(ratio("products", "sqrt(squares_x) * sqrt(squares_y)"), "-1D", "1D")
+    return project(
+        names.join(moments, "pair", "left"),
+        "first",
+        "second",
+        n_rows="coalesce(n, 0)",
+        correlation=f"IF(low_x < high_x AND low_y < high_y, {r}, NULL)",
+        covariance=ratio("products", "n - 1"),
     )
-    return names.join(moments, "pair", "left").fillna({"n_rows": 0}).drop("pair")
+
+
+def _batch_moments(
+    places: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per batch and pair with rows: each side's mean, range and centred squares, and the products.
+
+    Entry ``[i, j]`` of each matrix describes column i over the rows that have columns i and j.
+    """
+    for batch in filter(len, batches):
+        values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        known = ~np.isnan(values)
+        centres = np.nansum(values, axis=1) / np.maximum(known.sum(axis=1), 1)
+        offsets, present = np.where(known, values - centres[:, None], 0), known.astype(float)
+        counts, sums, products = present @ present.T, offsets @ present.T, offsets @ offsets.T
+        shifts = sums / np.maximum(counts, 1)
+        figures = {
+            "mean": centres[:, None] + shifts,
+            "squares": np.maximum(np.square(offsets) @ present.T - sums * shifts, 0),
+            "low": _extremes(np.fmin, values, known),
+            "high": _extremes(np.fmax, values, known),
+        }
+        (met,) = counts[*places.T].nonzero()
+        x, y = places[met].T
+        yield pa.record_batch(
+            {
+                "pair": met,
+                "n": counts[x, y].astype(np.int64),
+                **{f"{name}_x": matrix[x, y] for name, matrix in figures.items()},
+                **{f"{name}_y": matrix[y, x] for name, matrix in figures.items()},
+                "products": products[x, y] - sums[x, y] * shifts[y, x],
+            }
+        )
+
+
+def _extremes(pick: np.ufunc, values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    extremes = np.repeat(pick.reduce(values, axis=1, keepdims=True), len(values), axis=1)
+    for other in np.flatnonzero(~known.all(axis=1)):
+        extremes[:, other] = pick.reduce(values, axis=1, where=known[other], initial=np.nan)
+    return extremes
+
+
+def _pooled(moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge moments, re-centring each on its group's mean so that no digits cancel."""
+    group = f"OVER (PARTITION BY {', '.join(by)})"
+    shifts = {f"shift_{s}": f"mean_{s} - sum(n * mean_{s}) {group} / sum(n) {group}" for s in "xy"}
+    merged = {"n": "sum(n)", "products": "sum(products + n * shift_x * shift_y)"}
+    for side in "xy":
+        merged[f"mean_{side}"] = f"sum(n * mean_{side}) / sum(n)"
+        merged[f"squares_{side}"] = f"sum(squares_{side} + n * shift_{side} * shift_{side})"
+        merged |= {f"low_{side}": f"min(low_{side})", f"high_{side}": f"max(high_{side})"}
+    return summarize(derive(moments, **shifts), by, **merged)
+
+
+ship_with_tasks(__name__)

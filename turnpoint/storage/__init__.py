@@ -1,6 +1,6 @@
 """Where results go: published outputs, and scratch tables that cut lineage."""
 
-from turnpoint.storage.scratch import materialize, scratch_folder
+from turnpoint.storage.scratch import checkpoint, materialize, scratch_folder
 from turnpoint.storage.store import Store
 
-__all__ = ["Store", "materialize", "scratch_folder"]
+__all__ = ["Store", "checkpoint", "materialize", "scratch_folder"]
