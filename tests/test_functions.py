@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import column, months
-from turnpoint.functions import aggregates, parsing, series
+from turnpoint.functions import aggregates, gaps, parsing, series
 from turnpoint.functions.arithmetic import clip, growth
 from turnpoint.functions.literals import literal
 from turnpoint.functions.periods import Period
@@ -105,11 +105,16 @@ def test_means_need_enough_values(along):
     assert along(series.rolling_std("x", 3), values)[-1] == pytest.approx(math.sqrt(7))
 
 
-def test_missing_runs_count_edges_and_absent_months(along):
-    run = series.missing_run("x IS NOT NULL")
-    assert along(run, [None, None, 1.0, 1.0, None]) == [1, 2, 2, 0, 1]
-    january, *_, may, june = months("2020-01", 6)
-    assert max(along(run, [1.0, None, 1.0], [january, may, june])) == 4
+def test_the_longest_gap_may_lie_at_either_edge_or_between_entries(evaluate):
+    calendar = months("2020-10", 6)
+    gap = gaps.longest_gap("x", literal(calendar[0]), literal(calendar[-1]))
+    known = [calendar, calendar[2:5], calendar[1:3], [calendar[0], calendar[-1]], []]
+    assert evaluate(gap, "ARRAY<DATE>", known) == [0, 2, 3, 4, 6]
+
+
+def test_carried_values_never_reach_back_before_the_first(evaluate):
+    found = evaluate(gaps.carried_forward("x"), "ARRAY<DOUBLE>", [[None, 1, None, 4, None], [None], []])
+    assert found == [[None, 1, 1, 4, 4], [None], []]
 
 
 @pytest.mark.parametrize(

@@ -21,7 +21,9 @@ from turnpoint.jobs.panel import stages
 from turnpoint.jobs.panel.refresh import STAGES, full_refresh
 from turnpoint.jobs.quality import coverage
 from turnpoint.jobs.quality.inputs import duplicate_key_audit, tracker_profile_approx
+from turnpoint.operators.frames import derive
 from turnpoint.plans import screening
+from turnpoint.plans.panel import panel_histories
 from turnpoint.plans.study import Study
 
 
@@ -87,7 +89,7 @@ def test_screening_verdicts_at_their_limits(frame):
     ]
     names = ["` HOMES_SOLD `", "home_value_index", "inventory_mom_pct", "inventory_yoy_pct"]
     panel = frame(f"zip STRING, month DATE, {' DOUBLE, '.join(names)} DOUBLE", rows)
-    assert tuples(screening.zip_verdicts(screening.screen_zips(panel))) == [
+    assert tuples(screening.zip_verdicts(screening.screen_zips(panel_histories(panel)))) == [
         ("edge", 0.8, 1, "homes_sold", 3, "kept"),
         ("thin", 11 / 15, 1, "homes_sold", 1, "low_coverage"),
         ("three", 0.8, 3, "homes_sold", 3, "long_gap"),
@@ -95,7 +97,20 @@ def test_screening_verdicts_at_their_limits(frame):
         ("whole", 1.0, 1, "inventory_yoy_pct", 1, "kept"),
     ]
     with pytest.raises(DataError, match="none of the market columns"):
-        screening.screen_zips(panel.drop(" HOMES_SOLD "))
+        screening.screen_zips(panel_histories(panel.drop(" HOMES_SOLD ")))
+
+
+def test_months_without_a_row_lengthen_a_gap_and_other_years_do_not(frame):
+    calendar = months("2017-07", 12)
+    rows = [("holed", calendar[n], 1.0) for n in (0, 6, 11)] + [("holed", calendar[10], None)]
+    rows += [("ended", calendar[0], 1.0)]
+    panel = frame("zip STRING, month DATE, x DOUBLE", rows)
+    histories = panel_histories(derive(panel, **dict.fromkeys(screening.GAP_COLUMNS, "x")))
+    assert tuples(screening.screen_zips(histories), "zip", "worst_streak") == [("holed", 4)]
+
+
+def test_a_period_outside_the_data_gives_an_empty_panel(spark, small):
+    assert stages.panel_build(spark, small, months=Period.of_year(2030)).isEmpty()
 
 
 def test_filter_stores_what_each_step_removed(spark, study, sql, out, store):

@@ -15,6 +15,12 @@ def test_job_matches_its_sql(spark, refreshed, tables, name):
     assert_same_rows(catalog.jobs()[name](spark, study, **options), expected[name])
 
 
+@pytest.mark.parametrize("name", ["gap_streak_report", "panel_impute", "walk_forward_folds"])
+def test_job_matches_its_sql_straight_from_the_raw_tables(spark, refreshed, name):
+    study, expected = refreshed("odd")
+    assert_same_rows(catalog.jobs()[name](spark, study.data_dir), expected[name])
+
+
 def test_chain_without_stored_stages_matches_standalone_sql(spark):
     folder = data_dir("sf0.001")
     expected = SqlResults(folder).run(catalog.standalone_sql("modeling_set"))

@@ -33,3 +33,10 @@ def literal(value: object) -> str:
 def record(**fields: str) -> str:
     """A struct with the given field expressions."""
     return f"struct({', '.join(f'{value} AS {field}' for field, value in fields.items())})"
+
+
+def let(body: str, **values: str) -> str:
+    """Evaluate each value once, in order, and give ``body`` and later values the use of its name."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body

@@ -51,3 +51,6 @@ class Period:
 
     def __str__(self) -> str:
         return ":".join(f"{bound:%Y-%m}" if bound else "" for bound in (self.first, self.last))
+
+
+ALL_MONTHS = Period()

@@ -8,10 +8,7 @@ from __future__ import annotations
 
 from turnpoint.functions.periods import month_number
 
-WHOLE_ZIP = "OVER (PARTITION BY zip)"
-
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 def position() -> str:
@@ -40,45 +37,27 @@ def carried_forward(value: str) -> str:
     return f"last({value}, true) {_over(_SO_FAR)}"
 
 
-def carried_backward(value: str) -> str:
-    """The value, or else the nearest later one.
-
-    Written as a growing frame in reverse order, which is linear; Spark evaluates a shrinking
-    frame afresh for every row.
-    """
-    return f"last({value}, true) {_over(_SO_FAR, order='month DESC')}"
-
-
 def frame_mean(value: str, first: int, last: int, min_values: int | None = None) -> str:
     """The mean of the rows at offsets ``first`` to ``last``; by default all need a value."""
-    return _guarded("avg", value, first, last, min_values)
+    frame, rows = _frame(first, last), last - first + 1
+    if min_values is None:
+        return f"IF(count({value}) {frame} = {rows}, sum({value}) {frame} / {rows}, NULL)"
+    return f"IF(count({value}) {frame} >= {min_values}, avg({value}) {frame}, NULL)"
 
 
 def rolling_mean(value: str, rows: int) -> str:
     """The mean of the last ``rows`` rows, the current one included, if all have a value."""
-    return _guarded("avg", value, 1 - rows, 0)
+    return frame_mean(value, 1 - rows, 0)
 
 
 def rolling_std(value: str, rows: int) -> str:
     """The sample standard deviation of the last ``rows`` rows, if all have a value."""
-    return _guarded("stddev_samp", value, 1 - rows, 0)
-
-
-def missing_run(known: str) -> str:
-    """How many months in a row were missing up to this one, or up to the last if this is known.
-
-    Months are counted on the calendar, so a month without a row lengthens the run as well.
-    """
-    now = month_number()
-    last_known = f"max(IF({known}, {now}, NULL)) {_over(_BEFORE)}"
-    start = f"coalesce(min({now}) {_over(_BEFORE)}, {now})"
-    return f"({now} - coalesce({last_known}, {start} - 1) - int({known}))"
+    frame = _frame(1 - rows, 0)
+    return f"IF(count({value}) {frame} = {rows}, stddev_samp({value}) {frame}, NULL)"
 
 
-def _guarded(function: str, value: str, first: int, last: int, needed: int | None = None) -> str:
-    window = _over(f"ROWS BETWEEN {_bound(first)} AND {_bound(last)}")
-    enough = f"count({value}) {window} >= {needed or last - first + 1}"
-    return f"IF({enough}, {function}({value}) {window}, NULL)"
+def _frame(first: int, last: int) -> str:
+    return _over(f"ROWS BETWEEN {_bound(first)} AND {_bound(last)}")
 
 
 def _bound(offset: int) -> str:

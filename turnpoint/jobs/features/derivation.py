@@ -82,7 +82,7 @@ def model_features(spark: SparkSession, source: Source) -> DataFrame:
 
 def growth_rate_variants(spark: SparkSession, source: Source, *, measure: str = "inventory") -> DataFrame:
     """Compute a market measure's growth under each gap rule, to show where gaps change the figure."""
-    return growth_by_gap_rule(Study.of(spark, source).market_figures([measure]), measure)
+    return growth_by_gap_rule(Study.of(spark, source).market, measure)
 
 
 def momentum_leaders(spark: SparkSession, source: Source, *, count: int = 15) -> DataFrame:

@@ -69,7 +69,7 @@ def annual_correlations(spark: SparkSession, source: Source, *, high: float = HI
 def differenced_correlations(spark: SparkSession, source: Source, *, at_least: float = 0.70) -> DataFrame:
     """Tell co-movement from shared trends: compare strong level correlations with those of changes."""
     changes = {f"{level}_change": series.difference(level) for level in MONTHLY_LEVELS}
-    rows = project(Study.of(spark, source).imputed_panel, *MONTHLY_LEVELS, **changes)
+    rows = project(Study.of(spark, source).imputed(MONTHLY_LEVELS), *MONTHLY_LEVELS, **changes)
     level_pairs = column_pairs(MONTHLY_LEVELS)
     change_pairs = [(f"{first}_change", f"{second}_change") for first, second in level_pairs]
     found = derive(

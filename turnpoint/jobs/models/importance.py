@@ -80,7 +80,8 @@ def recursive_feature_selection(
     folds: Sequence[Fold] = PRODUCTION_FOLDS,
 ) -> DataFrame:
     """Choose among the monthly features by dropping the weakest step by step, tested walk-forward."""
-    sets = elimination.rank_sizes(Study.of(spark, source).modeling_set, MONTHLY_FEATURES, folds)
+    labelled = Study.of(spark, source).training_rows(MONTHLY_FEATURES)
+    sets = elimination.rank_sizes(labelled, MONTHLY_FEATURES, folds)
     chosen = best_set(sets)
     rows = [(len(found.features), found.mean_auc, sorted(found.features), found is chosen) for found in sets]
     return local_frame(spark, rows, "n_features INT, mean_auc DOUBLE, features ARRAY<STRING>, chosen BOOLEAN")

@@ -25,7 +25,7 @@ ALL_FOLDS = expanding_folds(range(2020, 2024))
 
 def walk_forward_folds(spark: SparkSession, source: Source, *, folds: Sequence[Fold] = ALL_FOLDS) -> DataFrame:
     """Assign the labelled rows to growing training periods and the test year after each."""
-    labels = project(Study.of(spark, source).modeling_set, *KEY, *LABELS)
+    labels = Study.of(spark, source).modeling_labels
     return project(assign_folds(labels, folds), "test_year", *KEY, "role", *LABELS)
 
 

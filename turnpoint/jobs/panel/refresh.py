@@ -52,19 +52,15 @@ def full_refresh(
     not; ``rebuild`` starts from the beginning regardless.
     """
     given, store = Study.of(spark, source), Store(spark, output_dir)
-    study = Study(spark, given.data_dir, property_type=given.property_type)
-    basis = _input_stamp(study)
-    summaries = []
+    basis = _input_stamp(given)
     for name, stage in STAGES.items():
         if rebuild or store.stamp(name) != basis:
             log.info("building stage %s", name)
+            study = Study(spark, given.data_dir, store, given.property_type, outdated=[name])
             unique = partial(require_unique, key=KEY, subject=f"stage {name}")
             store.write(name, getattr(study, stage), check=unique, stamp=basis)
-        stored = store.read(name)
-        setattr(study, stage, stored)
         basis = store.version(name)
-        summaries.append(_describe(name, stored))
-    return union_all(summaries)
+    return union_all(_describe(name, store.read(name)) for name in STAGES)
 
 
 def _input_stamp(study: Study) -> str:

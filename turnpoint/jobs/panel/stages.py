@@ -6,20 +6,31 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnpoint.columns import KEY, without
-from turnpoint.functions.periods import Period
+from turnpoint.columns import KEY
+from turnpoint.functions.periods import ALL_MONTHS, Period
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.checks import require_unique
 from turnpoint.operators.profiling import missing_counts
 from turnpoint.plans import screening
 from turnpoint.plans.audit import MOSTLY_EMPTY, panel_size
-from turnpoint.plans.panel import build_panel
-from turnpoint.plans.study import PANEL_SOURCES, Source, Study
+from turnpoint.plans.panel import PANEL_MEASURES, panel_rows
+from turnpoint.plans.study import Source, Study
 from turnpoint.session import map_together, run_together
-from turnpoint.storage import Store, materialize
+from turnpoint.storage import Store, checkpoint
 
 __all__ = ["panel_build", "gap_streak_report", "panel_zip_filter", "panel_impute"]
 
+# The cleaned sources of the panel, as properties of a study, and the key of each.
+SOURCE_KEYS = {
+    "universe": ("zip",),
+    "prices": KEY,
+    "market": KEY,
+    "rates": ("month",),
+    "households": ("zip", "year"),
+    "business": ("zip", "year"),
+    "taxes": ("zip", "year"),
+}
+
 
 def panel_build(
     spark: SparkSession,
@@ -27,7 +38,7 @@ def panel_build(
     output_dir: str | None = None,
     *,
     property_type: str | None = None,
-    months: Period = Period(),
+    months: Period = ALL_MONTHS,
     publication_lag_years: int = 0,
 ) -> DataFrame:
     """Put all sources on a dense ZIP-by-month grid, add growth rates and store the panel.
@@ -40,21 +51,20 @@ def panel_build(
     if property_type not in (None, study.property_type):
         study = Study(spark, study.data_dir, property_type=property_type)
 
-    def checked(name: str) -> DataFrame:
-        cleaned = materialize(getattr(study, name))
-        require_unique(cleaned, PANEL_SOURCES[name], f"the cleaned source '{name}'")
-        return cleaned
+    def check_source(name: str) -> None:
+        require_unique(getattr(study, name), SOURCE_KEYS[name], f"the cleaned source '{name}'")
 
-    universe, prices, market, rates, *annual = map_together(spark, checked, PANEL_SOURCES)
-    panel = build_panel(universe, [prices, market], rates, annual, months, publication_lag_years)
-    stored = store.write("panel_build", panel, check=partial(require_unique, key=KEY, subject="the panel"))
+    map_together(spark, check_source, SOURCE_KEYS)
+    panel = panel_rows(study.consolidate(PANEL_MEASURES, months, publication_lag_years))
+    unique = partial(require_unique, key=KEY, subject="the panel")
+    stored = store.write("panel_build", panel, check=unique)
     store.report("panel_size", panel_size(stored))
     return stored
 
 
 def gap_streak_report(spark: SparkSession, source: Source) -> DataFrame:
     """Measure each ZIP's market coverage and longest gaps, and say whether it can be modelled."""
-    return screening.zip_verdicts(Study.of(spark, source).screened_panel)
+    return screening.zip_verdicts(Study.of(spark, source).screened_zips())
 
 
 def panel_zip_filter(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -64,16 +74,15 @@ def panel_zip_filter(spark: SparkSession, source: Source, output_dir: str | None
     and the columns that are mostly empty.
     """
     store = Store(spark, output_dir)
-    screened = materialize(Study.of(spark, source).screened_panel)
-    verdicts = screening.zip_verdicts(screened)
-    measures = without(screened.columns, (*KEY, "year", *screening.VERDICT_COLUMNS))
-    gaps = without(screening.VERDICT_COLUMNS, ["market_coverage"])
+    screened = checkpoint(Study.of(spark, source).screened_zips(PANEL_MEASURES))
+    covered = screened.select("zip", "history", "market_coverage", "verdict")
+    missing = missing_counts(panel_rows(covered), [], PANEL_MEASURES)
     outputs = {
-        "panel_zip_filter": screening.kept_rows(screened),
-        "panel_covered": screened.where("verdict != 'low_coverage'").drop(*gaps),
-        "low_coverage_zips": verdicts.where("verdict = 'low_coverage'").drop(*gaps),
-        "gap_streak_report": verdicts,
-        "mostly_empty_columns": missing_counts(screened, [], measures).where(MOSTLY_EMPTY),
+        "panel_zip_filter": screening.modelled_rows(screening.kept_zips(screened)),
+        "panel_covered": panel_rows(covered.where("verdict != 'low_coverage'").drop("verdict")),
+        "low_coverage_zips": covered.where("verdict = 'low_coverage'").drop("history", "verdict"),
+        "gap_streak_report": screening.zip_verdicts(screened),
+        "mostly_empty_columns": missing.where(MOSTLY_EMPTY),
     }
     return store.write_all(outputs)["panel_zip_filter"]
 
@@ -81,11 +90,11 @@ def panel_zip_filter(spark: SparkSession, source: Source, output_dir: str | None
 def panel_impute(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Fill the filtered panel's gaps, store it, and report each column's nulls before and after."""
     store = Store(spark, output_dir)
-    filtered = materialize(Study.of(spark, source).filtered_panel)
+    kept = checkpoint(Study.of(spark, source).kept_zips())
     before, filled = run_together(
         spark,
-        lambda: _nulls(filtered),
-        lambda: store.write("panel_impute", screening.impute_panel(filtered)),
+        lambda: _nulls(panel_rows(kept)),
+        lambda: store.write("panel_impute", screening.impute_panel(kept)),
     )
     store.report("imputation_nulls", {"before": before, "after": _nulls(filled)})
     return filled

@@ -34,7 +34,7 @@ def duplicate_key_audit(spark: SparkSession, source: Source, *, strict: bool = F
         (tables.ZIP_PLACES, "zip"),
     )
     keyed = {table.name: (with_clean_zip(study.table(table), raw), ["zip"]) for table, raw in raw_zips}
-    lines = tracker.monthly_lines(study.table(tables.MARKET_TRACKER), study.property_type, ())
+    lines = tracker.monthly_lines(study.table(tables.MARKET_TRACKER), study.property_type)
     keyed[tables.MARKET_TRACKER.name] = (lines, KEY)
     if strict:
         for name, (rows, key) in keyed.items():

@@ -59,7 +59,7 @@ def segment_profiles(spark: SparkSession, source: Source) -> DataFrame:
 def segment_label_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Cross-tabulate segments and transition labels, with a total and row percentages."""
     study = Study.of(spark, source)
-    per_zip = summarize(study.modeling_set, ["zip"], **DIRECTION_COUNTS, n_total="count(*)")
+    per_zip = summarize(study.modeling_labels, ["zip"], **DIRECTION_COUNTS, n_total="count(*)")
     counts = summarize(
         with_totals(with_segments(per_zip, study.segments), ["cluster_name"]),
         ["cluster_name"],

@@ -56,20 +56,15 @@ def stack(
     return project(cells, *kept, **{name: f"{literal(columns)}[place]"}, value="value")
 
 
-def latest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], separate: Sequence[str] = ()
-) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that sorts last by ``order``, with null as the lowest value.
 
-    As an aggregate this reduces a key within each input partition before the shuffle, so a key
-    that is restated a billion times costs its task no more than any other. Large columns can be
-    carried ``separate`` from the rest, which lets Spark prune them for readers that skip them.
+    Spark applies a limit on ``row_number`` within each input partition before the shuffle, so a key
+    that is restated a billion times sends one row per partition, like any other.
     """
-    rank = f"struct({', '.join(order)})"
-    packed = ", ".join(quoted(c) for c in rows.columns if c not in (*key, *separate))
-    apart = {column: f"max_by({column}, {rank})" for column in separate}
-    winners = summarize(rows, key, winner=f"max_by(struct({packed}), {rank})", **apart)
-    return winners.selectExpr(*key, "winner.*", *separate)
+    newest_first = ", ".join(f"{column} DESC" for column in order)
+    recency = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {newest_first})"
+    return derive(rows, recency=recency).where("recency = 1").drop("recency")
 
 
 def _named(expressions: Mapping[str, str]) -> list[str]:

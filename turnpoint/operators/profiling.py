@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from turnpoint.functions.aggregates import sample_skewness, varies
 from turnpoint.functions.arithmetic import clip
 from turnpoint.functions.literals import literal, quoted, record
 from turnpoint.operators.bounded import local_frame, settle
-from turnpoint.operators.frames import derive, fan_out, project, stack, summarize
+from turnpoint.operators.frames import derive, fan_out, project, stack, summarize, union_all
 from turnpoint.operators.quantiles import QUARTILES, exact_quantiles
 
 TOTAL = "All"
@@ -19,8 +20,15 @@ TOTAL = "All"
 SKETCH_PRECISION = 14
 QUANTILE_ACCURACY = 2000
 
-# How values of a type are compared without turning them into text.
-_AS_WHOLE_NUMBER = {"int": "bigint", "bigint": "bigint", "date": "unix_date", "timestamp": "unix_micros"}
+# The types that can be compared without turning them into text: as what, and by which function.
+_COMPARED_AS = {
+    "int": ("whole", "bigint"),
+    "bigint": ("whole", "bigint"),
+    "date": ("whole", "unix_date"),
+    "timestamp": ("whole", "unix_micros"),
+    "float": ("fraction", "double"),
+    "double": ("fraction", "double"),
+}
 
 
 def missing_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -38,24 +46,15 @@ def missing_counts(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """Type, fill rate and exact number of distinct values of every column, in one scan."""
-    cells = ", ".join(_comparable(quoted(column), kind) for column, kind in rows.dtypes)
-    values = rows.selectExpr(f"posexplode(array({cells})) AS (place, cell)").select("place", "cell.*")
-    present = "(whole IS NOT NULL OR fraction IS NOT NULL OR text IS NOT NULL)"
-    counts = summarize(
-        summarize(values, values.columns, copies="count(*)"),
-        ["place"],
-        n_rows="sum(copies)",
-        non_null=f"sum(IF({present}, copies, 0))",
-        n_distinct=f"count_if({present})",
-    )
-    columns = local_frame(
-        rows.sparkSession,
-        [(place, column, kind) for place, (column, kind) in enumerate(rows.dtypes)],
-        "place INT, column_name STRING, data_type STRING",
-    )
+    """Type, fill rate and exact number of distinct values of every column."""
+    families = defaultdict(dict)
+    for column, kind in rows.dtypes:
+        family, convert = _COMPARED_AS.get(kind, ("text", "string"))
+        families[family][column] = f"{convert}({quoted(column)})"
+    counts = union_all(_value_counts(rows, values) for values in families.values())
+    columns = local_frame(rows.sparkSession, rows.dtypes, "column_name STRING, data_type STRING")
     return project(
-        columns.join(counts, "place", "left"),
+        columns.join(counts, "column_name", "left"),
         "column_name",
         "data_type",
         non_null="coalesce(non_null, 0)",
@@ -156,13 +155,14 @@ def with_totals(rows: DataFrame, dimensions: Sequence[str], total: str = TOTAL)
     return rows
 
 
-def _comparable(column: str, kind: str) -> str:
-    """A struct of one shape for all types, equal exactly where the values are."""
-    slots = {"whole": "bigint(NULL)", "fraction": "double(NULL)", "text": "string(NULL)"}
-    if kind in _AS_WHOLE_NUMBER:
-        slots["whole"] = f"bigint({_AS_WHOLE_NUMBER[kind]}({column}))"
-    elif kind in ("float", "double"):
-        slots["fraction"] = f"double({column})"
-    else:
-        slots["text"] = f"string({column})"
-    return record(**slots)
+def _value_counts(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    """Count the rows, values and distinct values of expressions that share one type."""
+    cells = rows.selectExpr(f"posexplode(array({', '.join(values.values())})) AS (place, value)")
+    return summarize(
+        summarize(cells, ["place", "value"], copies="count(*)"),
+        ["place"],
+        column_name=f"{literal(list(values))}[place]",
+        n_rows="sum(copies)",
+        non_null="sum(IF(value IS NULL, 0, copies))",
+        n_distinct="count(value)",
+    )

@@ -15,7 +15,7 @@ from turnpoint.operators.bounded import summary_row, summary_rows
 from turnpoint.operators.checks import require_columns, require_none
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.operators.profiling import missing_counts
-from turnpoint.plans.screening import with_standard_names
+from turnpoint.plans.panel import with_standard_names
 from turnpoint.storage import materialize
 
 # The years in which every source, the annual ones included, has data.

@@ -6,6 +6,7 @@ into a score, whose top quarter counts as heating and whose bottom quarter as co
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from turnpoint.operators.frames import derive, project
 from turnpoint.operators.quantiles import column_quantiles
 from turnpoint.operators.scaling import fit_scales
 from turnpoint.plans.features import MODELING_FEATURES, with_annual_growth
+from turnpoint.storage import materialize
 
 HORIZON = 12
 SIGNALS = {
@@ -96,12 +98,18 @@ def with_transition_score(deltas: DataFrame) -> DataFrame:
     return derive(derive(deltas, **z_values), transition_score=mean)
 
 
+def stored_scores(deltas: DataFrame, *kept: str) -> DataFrame:
+    """Store the deltas and the ``kept`` columns for the passes that follow, and score them."""
+    return with_transition_score(materialize(project(deltas, *KEY, *FORWARD_MEANS, *DELTAS, *kept)))
+
+
 def with_labels(scored_candidates: DataFrame) -> DataFrame:
     """Label all rows by the quartiles of the complete ones, which thus split 25 : 50 : 25."""
     thresholds = Thresholds.exact(scored_candidates.where("complete"))
     return thresholds.label(scored_candidates).where("transition_direction IS NOT NULL")
 
 
-def modeling_rows(labelled: DataFrame) -> DataFrame:
-    """The complete rows with their features and labels, and nothing that saw the future."""
-    return project(labelled.where("complete"), *KEY, *MODELING_FEATURES, *LABELS)
+def modeling_rows(candidates: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The complete candidates with their ``inputs`` and labels, and nothing that saw the future."""
+    labelled = with_labels(stored_scores(candidates, "complete", *inputs))
+    return project(labelled.where("complete"), *KEY, *inputs, *LABELS)

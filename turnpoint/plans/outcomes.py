@@ -11,12 +11,12 @@ from turnpoint.functions import series
 from turnpoint.functions.arithmetic import growth
 from turnpoint.functions.scores import NET_DIRECTION
 from turnpoint.operators.frames import derive, latest_per_key, project, summarize
+from turnpoint.operators.histories import unpack
 from turnpoint.plans.labels import HORIZON, SIGNALS, Thresholds, with_transition_score
 from turnpoint.sources.indexes import PackedIndex
 from turnpoint.sources.scores import SCORE_COLUMNS
 from turnpoint.storage import materialize
 
-OUTCOME_MEASURES = ("inventory", "pct_sold_above_list")
 # A yearly mean may lack one month, so that the newest forecasts can be judged a month sooner.
 MIN_MONTHS = HORIZON - 1
 
@@ -36,7 +36,7 @@ class Validation:
 
 def observed_deltas(home_values: PackedIndex, market: DataFrame) -> DataFrame:
     """Per ZIP and month, each signal's mean in the next twelve rows less that in the last twelve."""
-    price = _padded_growth(home_values.unpacked(), home_values.column, HORIZON, "price")
+    price = _padded_growth(unpack(home_values.histories()), home_values.column, HORIZON, "price")
     supply = _padded_growth(market, "inventory", 1, "inventory")
     sides = project(price.where("price IS NOT NULL"), *KEY, "price").unionByName(
         project(supply, *KEY, "inventory", competitiveness="pct_sold_above_list").where(

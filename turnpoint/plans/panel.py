@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnpoint.columns import (
     ANNUAL_MEASURES,
@@ -16,11 +15,13 @@ from turnpoint.columns import (
     MORTGAGE_MEASURES,
     without,
 )
-from turnpoint.functions import series
+from turnpoint.functions import gaps
 from turnpoint.functions.arithmetic import growth, ratio
-from turnpoint.functions.literals import record
-from turnpoint.functions.periods import Period
-from turnpoint.operators.frames import derive, project, summarize, union_all
+from turnpoint.functions.literals import let, record
+from turnpoint.functions.periods import ALL_MONTHS, Period
+from turnpoint.operators import histories
+from turnpoint.operators.checks import match_columns, require_columns
+from turnpoint.operators.frames import derive, project, summarize
 
 # The levels that get growth rates, under the prefix of their growth columns.
 GROWTH_LEVELS = {
@@ -48,57 +49,100 @@ def build_panel(
     monthly: Sequence[DataFrame],
     national: DataFrame,
     annual: Sequence[DataFrame],
-    period: Period = Period(),
+    period: Period = ALL_MONTHS,
     publication_lag_years: int = 0,
+    measures: Collection[str] = PANEL_MEASURES,
 ) -> DataFrame:
-    """One row per study ZIP and month that the ``monthly`` sources span, limited to ``period``.
+    """Every study ZIP's history over the months that the ``monthly`` histories span in ``period``.
 
-    Sources are keyed by ZIP and month, by month, and by ZIP and year. A year's figures describe
-    the months of that same year unless ``publication_lag_years`` holds them back.
+    ``national`` has a row per month, and each ``annual`` source one per ZIP and year. A year's
+    figures describe the months of that same year unless ``publication_lag_years`` holds them back.
+    Naming fewer ``measures`` spares the work on the others.
 
-    Only the monthly columns are ever shuffled. Annual figures join on the partitioning by ZIP that
-    the growth windows need anyway, and the national series, one row per month, by broadcast.
+    All joins are between single rows per ZIP on one partitioning. The dense grid and the repeats
+    of annual and national figures arise only afterwards, so they are never shuffled.
     """
-    panel = month_grid(universe, monthly, period)
-    for source in monthly:
-        # The hint overrules Spark's size estimate, which does not see that rows were exploded.
-        panel = panel.join(source.hint("merge"), list(KEY), "left")
-    panel = with_annual_figures(with_growth_rates(panel), annual, publication_lag_years)
-    panel = panel.join(F.broadcast(national), "month", "left")
-    return panel.selectExpr(*KEY, "year(month) AS year", *PANEL_MEASURES)
-
-
-def month_grid(universe: DataFrame, monthly: Sequence[DataFrame], period: Period) -> DataFrame:
-    """Every study ZIP with every month from the first to the last in which any has a row."""
-    keys = union_all(source.select(*KEY) for source in monthly)
-    spans = summarize(keys, ["zip"], first="min(month)", last="max(month)")
-    starts = "sequence(trunc(min(first), 'MM'), trunc(max(last), 'MM'), INTERVAL 1 MONTH)"
-    months = f"filter(transform({starts}, day -> last_day(day)), day -> {period.holds('day')})"
-    calendar = spans.join(universe, "zip", "left_semi").selectExpr(months)
-    return universe.select("zip", calendar.scalar().alias("months")).selectExpr(
-        "zip", "explode(months) AS month"
+    zips, sources = universe.select("zip"), {}
+    for number, source in enumerate(monthly):
+        name = f"monthly_{number}"
+        zips = _attach(zips, source.withColumnRenamed("history", name))
+        sources[name] = histories.measures(source)
+    calendar = _calendar(zips, list(sources), period)
+
+    rates = histories.pack(project(national, "month", *MORTGAGE_MEASURES), by=[])
+    sources["national"] = MORTGAGE_MEASURES
+    zips = _attach(zips, _figures_by_year(annual))
+    zips = zips.withColumns({"calendar": calendar.scalar(), "national": rates.scalar()})
+    published = f"try_element_at(years, year(day) - {publication_lag_years})"
+    aligned = project(
+        zips,
+        "zip",
+        "calendar",
+        annual=f"transform(calendar, day -> {published})",
+        **{name: histories.on_calendar(name, sources[name], "calendar") for name in sources},
     )
+    series = {measure: f"{name}.{measure}" for name in sources for measure in sources[name]}
+    series |= {measure: f"annual.{measure}" for measure in ANNUAL_MEASURES}
+    return _chosen_histories(aligned, series, [m for m in PANEL_MEASURES if m in measures])
 
 
-def with_annual_figures(panel: DataFrame, annual: Sequence[DataFrame], lag_years: int) -> DataFrame:
-    """Add the measures of annual sources, which travel as one map of years per ZIP."""
+def panel_rows(panel: DataFrame) -> DataFrame:
+    """Histories as one row per ZIP and month, with the month's year."""
+    rows = histories.unpack(panel)
+    return project(rows, *KEY, "year(month) AS year", *without(rows.columns, (*KEY, "year")))
+
+
+def panel_histories(rows: DataFrame) -> DataFrame:
+    """The histories of a stored panel's measures, however their names are cased or padded."""
+    rows = with_standard_names(rows)
+    require_columns(rows.columns, KEY, "the panel")
+    return histories.pack(project(rows, *KEY, *match_columns(rows.columns, PANEL_MEASURES)))
+
+
+def with_standard_names(rows: DataFrame) -> DataFrame:
+    """Respell a panel's known columns, which may differ in case or carry outer spaces."""
+    spelling = match_columns(rows.columns, (*KEY, "year", *PANEL_MEASURES))
+    return rows.withColumnsRenamed({real: name for name, real in spelling.items() if real != name})
+
+
+def _attach(zips: DataFrame, source: DataFrame) -> DataFrame:
+    # Spark sizes an array as one element, and would broadcast a table a hundred times too large.
+    return zips.join(source.hint("merge"), "zip", "left")
+
+
+def _calendar(zips: DataFrame, sources: Sequence[str], period: Period) -> DataFrame:
+    """One array of all months from the first to the last that any of the histories has."""
+    first = ", ".join(f"min(get({source}, 0).month)" for source in sources)
+    last = ", ".join(f"max(try_element_at({source}, -1).month)" for source in sources)
+    span = summarize(zips, [], first=f"array_min(array({first}))", last=f"array_max(array({last}))")
+    months = "transform(sequence(trunc(first, 'MM'), last, INTERVAL 1 MONTH), day -> last_day(day))"
+    return project(span, f"filter({months}, day -> {period.holds('day')})")
+
+
+def _figures_by_year(annual: Sequence[DataFrame]) -> DataFrame:
+    """Per ZIP, ``years``: a map from each year to the measures of all annual sources."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), annual)
-    measures = without(stacked.columns, ("zip", "year"))
-    figures = record(**{measure: f"max({measure})" for measure in measures})
-    by_year = summarize(stacked.repartition("zip"), ["zip", "year"], figures=figures)
-    by_zip = summarize(by_year, ["zip"], years="map_from_entries(collect_list(struct(year, figures)))")
-    joined = panel.join(by_zip.hint("merge"), "zip", "left")
-    published = derive(joined, figures=f"try_element_at(years, year(month) - {lag_years})")
-    return published.selectExpr(*panel.columns, "figures.*")
-
-
-def with_growth_rates(panel: DataFrame) -> DataFrame:
-    """Add the rent yield, and growth as fractions; for growth, a level lasts through its gaps."""
-    carried = {f"{prefix}_carried": series.carried_forward(c) for prefix, c in GROWTH_LEVELS.items()}
-    rates = {
-        f"{prefix}_{span}_pct": growth(level, series.lag(level, months))
-        for prefix, level in zip(GROWTH_LEVELS, carried)
-        for span, months in GROWTH_SPANS.items()
-    }
-    rent_yield = ratio("rent_value_index", "home_value_index")
-    return project(derive(panel, **carried), *panel.columns, rent_to_value_ratio=rent_yield, **rates)
+    figures = record(**{measure: f"max({measure})" for measure in ANNUAL_MEASURES})
+    years = summarize(stacked.repartition("zip"), ["zip", "year"], figures=figures)
+    return summarize(years, ["zip"], years="map_from_entries(collect_list(struct(year, figures)))")
+
+
+def _chosen_histories(
+    aligned: DataFrame, series: Mapping[str, str], measures: Sequence[str]
+) -> DataFrame:
+    """Histories of the ``measures``, which are source series, the rent yield or growth rates."""
+    rent, value = series["rent_value_index"], series["home_value_index"]
+    derived = {"rent_to_value_ratio": f"zip_with({rent}, {value}, (r, v) -> {ratio('r', 'v')})"}
+    rates = {}
+    for prefix, level in GROWTH_LEVELS.items():
+        rates[f"{prefix}_growth"] = _growth_rates(series[level])
+        derived |= {f"{prefix}_{span}_pct": f"{prefix}_growth.{span}" for span in GROWTH_SPANS}
+    chosen = {measure: derived.get(measure) or series[measure] for measure in measures}
+    return histories.from_series(derive(aligned, **rates), {"month": "calendar", **chosen})
+
+
+def _growth_rates(series: str) -> str:
+    """Per month, the growth over each span as a fraction. A level lasts through its gaps."""
+    rates = {span: growth("level", f"get(levels, n - {back})") for span, back in GROWTH_SPANS.items()}
+    per_month = f"transform(levels, (level, n) -> {record(**rates)})"
+    return let(per_month, levels=gaps.carried_forward(series))

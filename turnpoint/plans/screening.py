@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from turnpoint.columns import ANNUAL_MEASURES, KEY, MARKET_MEASURES, RARELY_REPORTED, without
 from turnpoint.errors import DataError
-from turnpoint.functions import series
-from turnpoint.functions.arithmetic import all_present, count_missing
+from turnpoint.functions.arithmetic import all_present, ratio
+from turnpoint.functions.gaps import longest_gap
 from turnpoint.functions.literals import literal
 from turnpoint.functions.periods import Period
-from turnpoint.operators.checks import match_columns, require_columns
-from turnpoint.operators.frames import derive
-from turnpoint.operators.imputation import fill_gaps
-from turnpoint.plans.panel import PANEL_MEASURES
+from turnpoint.operators import histories
+from turnpoint.operators.checks import require_columns
+from turnpoint.operators.frames import derive, derive_once, project
+from turnpoint.plans.panel import PANEL_MEASURES, panel_rows
 
 STUDY_PERIOD = Period.parse("2018-01:2024-12")
 MIN_COVERAGE = 0.80
@@ -21,6 +23,7 @@ LONG_GAP_MONTHS = 3
 
 COVERAGE_COLUMNS = without(MARKET_MEASURES, RARELY_REPORTED)
 GAP_COLUMNS = ("home_value_index", "homes_sold", "inventory_mom_pct", "inventory_yoy_pct")
+SCREENED_MEASURES = (*COVERAGE_COLUMNS, *GAP_COLUMNS)
 VERDICT_COLUMNS = ("market_coverage", "worst_streak", "worst_column", "any_missing_streak", "verdict")
 
 # The rent index covers too few ZIPs to be modelled, like the rarely reported market measures.
@@ -29,67 +32,68 @@ MODELLED_MEASURES = tuple(
 )
 
 
-def with_standard_names(panel: DataFrame) -> DataFrame:
-    """Respell a panel's known columns, which may differ in case or carry outer spaces."""
-    spelling = match_columns(panel.columns, (*KEY, "year", *PANEL_MEASURES))
-    return panel.withColumnsRenamed({real: name for name, real in spelling.items() if real != name})
-
-
 def screen_zips(
     panel: DataFrame,
     period: Period = STUDY_PERIOD,
     min_coverage: float = MIN_COVERAGE,
     long_gap: int = LONG_GAP_MONTHS,
 ) -> DataFrame:
-    """The panel rows of the period, each with its ZIP's coverage, longest gaps and verdict.
+    """Cut histories to the period, and add each ZIP's coverage, longest gaps and verdict.
 
-    The verdict is 'low_coverage', else 'long_gap', else 'kept'. It is attached by windows on the
-    partitioning that the panel already has, so screening adds no shuffle and no second pass.
+    The verdict is 'low_coverage', else 'long_gap', else 'kept'. Gaps are counted on the calendar,
+    so a month without an entry lengthens one as well.
     """
-    panel = with_standard_names(panel)
-    covered = [column for column in COVERAGE_COLUMNS if column in panel.columns]
+    present = histories.measures(panel)
+    covered = [column for column in COVERAGE_COLUMNS if column in present]
     if not covered:
         raise DataError(f"the panel has none of the market columns {', '.join(COVERAGE_COLUMNS)}")
-    require_columns(panel.columns, (*KEY, *GAP_COLUMNS), "the panel")
-
-    runs = {f"{column}_streak": series.missing_run(all_present([column])) for column in GAP_COLUMNS}
-    worst = f"greatest({', '.join(runs)})"
-    culprits = " ".join(f"WHEN {column}_streak THEN '{column}'" for column in GAP_COLUMNS)
-    cells = f"{len(covered)} * count(*) {series.WHOLE_ZIP}"
-
-    rows = derive(
-        panel.where(period.holds()),
-        any_missing_streak=series.missing_run(all_present(GAP_COLUMNS)),
-        **runs,
-    )
-    rows = derive(
-        rows,
-        market_coverage=f"sum({len(covered)} - {count_missing(covered)}) {series.WHOLE_ZIP} / ({cells})",
-        **{run: f"max({run}) {series.WHOLE_ZIP}" for run in (*runs, "any_missing_streak")},
+    require_columns(present, GAP_COLUMNS, "the panel")
+
+    cells = f"concat({', '.join(f'history.{column}' for column in covered)})"
+    measured = derive_once(
+        derive(panel, history=f"filter(history, entry -> {period.holds('entry.month')})"),
+        market_coverage=ratio(f"size(array_compact({cells}))", f"{len(covered)} * size(history)"),
+        streaks=f"array({', '.join(_streak([column]) for column in GAP_COLUMNS)})",
+        any_missing_streak=_streak(GAP_COLUMNS),
     )
+    worst = "array_max(streaks)"
     verdict = f"""CASE
         WHEN market_coverage < {literal(min_coverage)} THEN 'low_coverage'
         WHEN {worst} >= {long_gap} THEN 'long_gap'
         ELSE 'kept' END"""
-    rows = derive(rows, worst_streak=worst, worst_column=f"CASE {worst} {culprits} END", verdict=verdict)
-    return rows.drop(*runs)
+    return derive(
+        measured.where("market_coverage IS NOT NULL"),
+        worst_streak=worst,
+        worst_column=f"element_at({literal(GAP_COLUMNS)}, int(array_position(streaks, {worst})))",
+        verdict=verdict,
+    ).drop("streaks")
 
 
 def zip_verdicts(screened: DataFrame) -> DataFrame:
-    """One row per ZIP of a screened panel."""
-    return screened.selectExpr("zip", *VERDICT_COLUMNS).distinct()
+    """The findings on each screened ZIP, without its history."""
+    return project(screened, "zip", *VERDICT_COLUMNS)
+
+
+def kept_zips(screened: DataFrame) -> DataFrame:
+    """The histories of the ZIPs that passed, with their coverage."""
+    return project(screened.where("verdict = 'kept'"), "zip", "history", "market_coverage")
 
 
-def kept_rows(screened: DataFrame) -> DataFrame:
-    """The modelled measures of the ZIPs that passed, with their coverage."""
-    kept = screened.where("verdict = 'kept'")
-    return kept.selectExpr(*KEY, "year", *MODELLED_MEASURES, "market_coverage")
+def modelled_rows(kept: DataFrame) -> DataFrame:
+    """The modelled measures of `kept_zips` as one row per ZIP and month."""
+    return project(panel_rows(kept), *KEY, "year", *MODELLED_MEASURES, "market_coverage")
 
 
-def impute_panel(filtered: DataFrame) -> DataFrame:
-    """Hold annual figures until the next is known, and draw lines through the gaps of the rest.
+def impute_panel(kept: DataFrame, measures: Sequence[str] = MODELLED_MEASURES) -> DataFrame:
+    """The histories as rows, with annual figures held and lines drawn through the other gaps.
 
     Every ZIP has the same months, so national rates come out the same in all of them.
     """
-    monthly = without(MODELLED_MEASURES, ANNUAL_MEASURES)
-    return fill_gaps(filtered.drop("market_coverage"), linear=monthly, stepwise=ANNUAL_MEASURES)
+    return panel_rows(histories.fill_gaps(kept, measures, stepwise=ANNUAL_MEASURES))
+
+
+def _streak(columns: Sequence[str]) -> str:
+    """The most months in a row in which at least one of the columns is missing."""
+    complete = all_present(f"entry.{column}" for column in columns)
+    known = f"filter(history, entry -> {complete}).month"
+    return longest_gap(known, "get(history, 0).month", "try_element_at(history, -1).month")

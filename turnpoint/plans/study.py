@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnpoint.columns import KEY
-from turnpoint.functions.periods import Period
+from turnpoint.columns import KEY, LABELS
+from turnpoint.functions.periods import ALL_MONTHS, Period
+from turnpoint.operators.frames import project
+from turnpoint.operators.histories import pack
 from turnpoint.plans import labels, outcomes, screening
-from turnpoint.plans.features import build_features
-from turnpoint.plans.panel import build_panel
-from turnpoint.plans.production import PRODUCTION_MEASURES, production_features
+from turnpoint.plans.features import BASE_FEATURES, MODELING_FEATURES, build_features
+from turnpoint.plans.panel import PANEL_MEASURES, build_panel, panel_histories, panel_rows
+from turnpoint.plans.production import production_features
 from turnpoint.plans.segments import ARCHETYPE_PROFILE, with_segments
 from turnpoint.plans.snapshot import build_snapshot, latest_month
-from turnpoint.session import map_together
+from turnpoint.session import allow_wide_plans, map_together
 from turnpoint.sources import census, tables, tax, tracker
 from turnpoint.sources.cards import MONTHLY_MODEL, current_card, winning_model
 from turnpoint.sources.indexes import PackedIndex, combine_indexes, pack_index
@@ -27,17 +29,6 @@ from turnpoint.storage import Store, materialize
 
 VALIDATION_YEAR = 2024
 
-# The cleaned sources of the panel, as properties of a study, and the key of each.
-PANEL_SOURCES = {
-    "universe": ("zip",),
-    "prices": KEY,
-    "market": KEY,
-    "rates": ("month",),
-    "households": ("zip", "year"),
-    "business": ("zip", "year"),
-    "taxes": ("zip", "year"),
-}
-
 
 def stage(name: str) -> Callable[[Callable[[Study], DataFrame]], cached_property]:
     """A property that is read from the study's stored stages if they hold ``name``."""
@@ -55,7 +46,8 @@ def stage(name: str) -> Callable[[Callable[[Study], DataFrame]], cached_property
 class Study:
     """Jobs that are given the same `Study` share the stages that one of them has computed.
 
-    With ``stages``, the output folder of a full refresh, stored stages are read and not rebuilt.
+    With ``stages``, the output folder of a full refresh, stored stages are read and not rebuilt,
+    except for those that are named as ``outdated``.
     """
 
     def __init__(
@@ -64,11 +56,14 @@ class Study:
         data_dir: str,
         stages: Store | None = None,
         property_type: str = tracker.ALL_RESIDENTIAL,
+        outdated: Sequence[str] = (),
     ) -> None:
+        allow_wide_plans(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.stages = stages
         self.property_type = property_type
+        self.outdated = outdated
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -84,7 +79,7 @@ class Study:
 
     def has_stored(self, name: str) -> bool:
         """Whether a stage can be read and need not be built."""
-        return self.stages is not None and self.stages.has(name)
+        return self.stages is not None and name not in self.outdated and self.stages.has(name)
 
     def prepare(self, *names: str) -> list[Any]:
         """The named properties, which must not share costly stages, worked out side by side."""
@@ -95,10 +90,7 @@ class Study:
         setattr(self, name, materialize(getattr(self, name)))
         return getattr(self, name)
 
-    def market_figures(self, measures: Sequence[str]) -> DataFrame:
-        """Some of the current market measures, read without the others."""
-        feed = self.table(tables.MARKET_TRACKER)
-        return tracker.current_figures(feed, self.property_type, measures)
+    # The cleaned sources.
 
     @cached_property
     def universe(self) -> DataFrame:
@@ -115,11 +107,15 @@ class Study:
         """Each ZIP's series of typical home values."""
         return pack_index(self.table(tables.HOME_VALUES), "home_value_index")
 
+    @cached_property
+    def rents(self) -> PackedIndex:
+        """Each ZIP's series of typical rents."""
+        return pack_index(self.table(tables.RENT_INDEX), "rent_value_index")
+
     @stage("price_index_long")
     def prices(self) -> DataFrame:
         """Home values and rents by ZIP and month."""
-        rents = pack_index(self.table(tables.RENT_INDEX), "rent_value_index")
-        return combine_indexes(self.home_values, rents)
+        return combine_indexes(*self.prepare("home_values", "rents"))
 
     @stage("market_monthly")
     def market(self) -> DataFrame:
@@ -151,38 +147,74 @@ class Study:
         """Income tax totals by ZIP and year."""
         return tax.annual_totals(tax.read_tax_lines(self.spark, self.data_dir))
 
+    # The panel. Its stages hand each other histories, and give rows only to their readers.
+
+    @cached_property
+    def price_histories(self) -> list[DataFrame]:
+        """The histories of home values and rents."""
+        if self.has_stored("price_index_long"):
+            return [pack(self.prices)]
+        return [index.histories() for index in self.prepare("home_values", "rents")]
+
+    def consolidate(
+        self,
+        measures: Collection[str] = PANEL_MEASURES,
+        months: Period = ALL_MONTHS,
+        publication_lag_years: int = 0,
+    ) -> DataFrame:
+        """Every study ZIP's history, built from the sources."""
+        universe, prices, market, rates, *annual = self.prepare(
+            "universe", "price_histories", "market", "rates", "households", "business", "taxes"
+        )
+        return build_panel(
+            universe, [*prices, pack(market)], rates, annual, months, publication_lag_years, measures
+        )
+
     @stage("panel_build")
     def panel(self) -> DataFrame:
         """All sources on a dense ZIP-by-month grid."""
-        universe, prices, market, rates, *annual = self.prepare(*PANEL_SOURCES)
-        return build_panel(universe, [prices, market], rates, annual)
+        return panel_rows(self.consolidate())
 
-    @cached_property
-    def screened_panel(self) -> DataFrame:
-        """The study years of the panel, with each ZIP's verdict."""
-        return screening.screen_zips(self.panel)
+    def screened_zips(self, measures: Collection[str] = ()) -> DataFrame:
+        """Every study ZIP's verdict, and its history of the ``measures`` in the study years."""
+        if self.has_stored("panel_build"):
+            return screening.screen_zips(panel_histories(self.panel))
+        return screening.screen_zips(self.consolidate({*measures, *screening.SCREENED_MEASURES}))
+
+    def kept_zips(self, measures: Collection[str] = screening.MODELLED_MEASURES) -> DataFrame:
+        """The histories of the ZIPs that can be modelled."""
+        if self.has_stored("panel_zip_filter"):
+            return panel_histories(self.filtered_panel)
+        return screening.kept_zips(self.screened_zips(measures))
 
     @stage("panel_zip_filter")
     def filtered_panel(self) -> DataFrame:
         """The study years of the ZIPs that can be modelled."""
-        return screening.kept_rows(self.screened_panel)
+        return screening.modelled_rows(self.kept_zips())
 
     @stage("panel_impute")
     def imputed_panel(self) -> DataFrame:
         """The filtered panel with its gaps filled."""
-        return screening.impute_panel(self.filtered_panel)
+        return screening.impute_panel(self.kept_zips())
+
+    def imputed(self, measures: Sequence[str]) -> DataFrame:
+        """Some measures of the imputed panel, without the work of building the others."""
+        if self.has_stored("panel_impute"):
+            return project(self.imputed_panel, *KEY, *measures)
+        return screening.impute_panel(self.kept_zips(measures), measures).drop("year")
+
+    # Research features and labels.
 
     @stage("feature_build")
     def features(self) -> DataFrame:
         """The research features of every modelled ZIP and month."""
-        return build_features(self.imputed_panel)
+        return build_features(self.imputed(BASE_FEATURES))
 
     @cached_property
     def transition_scores(self) -> DataFrame:
         """The transition scores and their parts, which take only three of the panel's columns."""
-        deltas = labels.with_signal_deltas(self.imputed_panel)
-        narrow = deltas.selectExpr(*KEY, *labels.FORWARD_MEANS, *labels.DELTAS)
-        return labels.with_transition_score(materialize(narrow))
+        signals = self.imputed(list(labels.SIGNALS.values()))
+        return labels.stored_scores(labels.with_signal_deltas(signals))
 
     @cached_property
     def label_candidates(self) -> DataFrame:
@@ -191,28 +223,42 @@ class Study:
 
     @cached_property
     def scored(self) -> DataFrame:
-        """The label candidates, stored, with their transition scores."""
-        return labels.with_transition_score(materialize(self.label_candidates))
+        """The label candidates' scores, and whether their features are complete."""
+        return labels.stored_scores(self.label_candidates, "complete")
 
     @cached_property
     def labelled(self) -> DataFrame:
         """All scored rows with their labels, complete or not."""
         return labels.with_labels(self.scored)
 
+    def training_rows(self, inputs: Sequence[str]) -> DataFrame:
+        """The modelling set with only the given inputs, ready to be scanned many times."""
+        if self.has_stored("modeling_set"):
+            return project(self.modeling_set, *KEY, *inputs, *LABELS)
+        return labels.modeling_rows(self.label_candidates, inputs)
+
     @stage("modeling_set")
     def modeling_set(self) -> DataFrame:
         """The labelled rows with complete features."""
-        return labels.modeling_rows(self.labelled)
+        return labels.modeling_rows(self.label_candidates, MODELING_FEATURES)
+
+    @cached_property
+    def modeling_labels(self) -> DataFrame:
+        """The keys and labels of the modelling set."""
+        return self.training_rows(())
 
     @cached_property
     def segmented_set(self) -> DataFrame:
         """The modelling set with each ZIP's segment, stored for the many fits that read it."""
-        return materialize(with_segments(self.modeling_set, self.segments))
+        if self.has_stored("modeling_set"):
+            return materialize(with_segments(self.modeling_set, self.segments).drop("cluster_name"))
+        candidates = with_segments(self.label_candidates, self.segments)
+        return labels.modeling_rows(candidates, (*MODELING_FEATURES, "cluster_id"))
 
     @cached_property
     def modelled_rows(self) -> DataFrame:
         """The keys and features of the modelling set, without the passes that labelling takes."""
-        if "scored" in vars(self) or self.has_stored("modeling_set"):
+        if "modeling_set" in vars(self) or self.has_stored("modeling_set"):
             return self.modeling_set
         return self.label_candidates.where("complete")
 
@@ -221,15 +267,17 @@ class Study:
         """Each modelled ZIP's long-run levels and trends, raw and standardised."""
         return ARCHETYPE_PROFILE.points(self.modelled_rows)
 
+    # The production model: its features, its later outcomes and what it serves.
+
     @cached_property
     def production_features(self) -> DataFrame:
         """The production model's features for every ZIP in the feeds."""
-        return production_features(self.home_values, self.market_figures(PRODUCTION_MEASURES))
+        return production_features(*self.prepare("home_values", "market"))
 
     @cached_property
     def outcome_deltas(self) -> DataFrame:
         """How each ZIP's signals moved after each month."""
-        return outcomes.observed_deltas(self.home_values, self.market_figures(outcomes.OUTCOME_MEASURES))
+        return outcomes.observed_deltas(*self.prepare("home_values", "market"))
 
     @cached_property
     def validation(self) -> outcomes.Validation:
@@ -241,7 +289,7 @@ class Study:
     @cached_property
     def label_history(self) -> DataFrame:
         """All known labels, original and validated."""
-        original, validation = self.prepare("modeling_set", "validation")
+        original, validation = self.prepare("modeling_labels", "validation")
         return outcomes.merge_labels(original, validation.rows)
 
     @cached_property

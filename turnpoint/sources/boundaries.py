@@ -60,4 +60,4 @@ def _latest_outlines(collections: DataFrame, key: str, **columns: str) -> DataFr
         geometry="feature.geometry",
     )
     areas = outlines.where(f"{key} IS NOT NULL AND geometry_type IN ('Polygon', 'MultiPolygon')")
-    return latest_per_key(areas, [key], ["file_id", "place"], separate=["geometry"]).drop("place")
+    return latest_per_key(areas, [key], ["file_id", "place"]).drop("place")

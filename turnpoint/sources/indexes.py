@@ -16,6 +16,7 @@ from turnpoint.functions.literals import literal, quoted
 from turnpoint.functions.parsing import finite
 from turnpoint.functions.periods import month_end
 from turnpoint.operators.frames import latest_per_key, project
+from turnpoint.operators.histories import from_series
 from turnpoint.sources.tables import MONTH_COLUMN
 from turnpoint.sources.zips import with_clean_zip
 
@@ -36,10 +37,10 @@ class PackedIndex:
         """The finite value at a place, null outside the array."""
         return finite(f"get({self.column}, {place})")
 
-    def unpacked(self) -> DataFrame:
-        """One row per ZIP and month."""
-        months = self.rows.selectExpr("*", f"posexplode({literal(self.months)}) AS (place, month)")
-        return project(months, "zip", "month", **{self.column: self.value_at("place")})
+    def histories(self) -> DataFrame:
+        """Each ZIP's history of finite values."""
+        values = f"transform({self.column}, value -> {finite('value')})"
+        return from_series(self.rows, {"month": literal(self.months), self.column: values})
 
 
 def pack_index(wide: DataFrame, column: str) -> PackedIndex:

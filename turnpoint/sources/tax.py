@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from turnpoint.columns import TAX_MEASURES
 from turnpoint.functions.literals import literal
-from turnpoint.operators.frames import derive, summarize, union_all
+from turnpoint.operators.frames import derive, derive_once, project, summarize, union_all
 from turnpoint.sources.tables import TAX_AMOUNTS, TAX_RETURNS, empty_table, find_table, read_file
 from turnpoint.sources.zips import with_clean_zip
 from turnpoint.storage.files import Folder
@@ -41,23 +41,16 @@ def annual_totals(lines: DataFrame) -> DataFrame:
     all its lines. Where brackets are summed, an amount that none of them reports is 0.
     """
     year = f"try_cast(regexp_extract(file_name, r'{_YEARLY_FILE}', 1) AS INT)"
-    dated = derive(lines, year=year).where("year IS NOT NULL")
+    dated = derive_once(lines, year=year, is_total="agi_stub <=> 0").where("year IS NOT NULL")
     # At most one row per four-digit year.
-    layouts = summarize(
-        dated,
-        ["year"],
-        has_totals="count_if(agi_stub = 0) > 0",
-        has_brackets="count_if(agi_stub != 0) > 0",
-    )
-    counting = (
-        with_clean_zip(dated, "zipcode")
-        .join(F.broadcast(layouts), "year")
-        .where("NOT has_totals OR agi_stub = 0")
-        .selectExpr("zip", "year", "line_id", "has_brackets AND NOT has_totals AS summed", *TAX_AMOUNTS)
-        .distinct()
-    )
+    layouts = summarize(dated, ["year"], has_totals="any(is_total)", bracketed="any(agi_stub != 0)")
+
+    group = ("zip", "year", "is_total")
+    once = project(with_clean_zip(dated, "zipcode"), *group, "line_id", *TAX_AMOUNTS).distinct()
+    sums = summarize(once, group, **{amount: f"sum({amount})" for amount in TAX_AMOUNTS})
+    counting = sums.join(F.broadcast(layouts), "year").where("is_total = has_totals")
     totals = {
-        measure: f"coalesce(sum({amount}), IF(any(summed), 0D, NULL))"
+        measure: f"coalesce({amount}, IF(bracketed AND NOT has_totals, 0D, NULL))"
         for measure, amount in zip(TAX_MEASURES, TAX_AMOUNTS, strict=True)
     }
-    return summarize(counting, ["zip", "year"], **totals)
+    return project(counting, "zip", "year", **totals)

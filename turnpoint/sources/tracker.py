@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from turnpoint.columns import KEY, MARKET_MEASURES
@@ -51,15 +49,11 @@ def line_outcomes(tracker: DataFrame, universe: DataFrame) -> DataFrame:
     return derive(flagged, outcome=outcome).drop("studied")
 
 
-def monthly_lines(
-    tracker: DataFrame,
-    property_type: str = ALL_RESIDENTIAL,
-    measures: Sequence[str] = MARKET_MEASURES,
-) -> DataFrame:
+def monthly_lines(tracker: DataFrame, property_type: str = ALL_RESIDENTIAL) -> DataFrame:
     """All versions of one property type's ZIP-month figures, under readable names."""
     wanted = tracker.where(f"property_type = {literal(property_type)} AND {_IS_ZIP_LEVEL}")
     keyed = derive_once(wanted, zip=_ZIP, month=f"last_day({iso_date('period_begin')})")
-    figures = {measure: finite(_FEED_NAMES[measure]) for measure in measures}
+    figures = {measure: finite(column) for measure, column in _FEED_NAMES.items()}
     return project(keyed.where(all_present(KEY)), *KEY, *VERSION, **figures)
 
 
@@ -68,10 +62,6 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, KEY, VERSION)
 
 
-def current_figures(
-    tracker: DataFrame,
-    property_type: str = ALL_RESIDENTIAL,
-    measures: Sequence[str] = MARKET_MEASURES,
-) -> DataFrame:
-    """One row per ZIP and month. Naming fewer ``measures`` narrows the scan and the shuffle."""
-    return current_lines(monthly_lines(tracker, property_type, measures)).drop(*VERSION)
+def current_figures(tracker: DataFrame, property_type: str = ALL_RESIDENTIAL) -> DataFrame:
+    """One row per ZIP and month, with the measures of its newest version."""
+    return current_lines(monthly_lines(tracker, property_type)).drop(*VERSION)

@@ -39,8 +39,9 @@ def incremental_feature_refresh(
     feed, is_new = study.table(MARKET_TRACKER), f"last_updated >= {literal(since)}"
 
     def lines(condition: str) -> DataFrame:
-        versions = tracker.monthly_lines(feed.where(condition), study.property_type, PRODUCTION_MEASURES)
-        return derive(tracker.current_lines(versions), year="year(month)")
+        versions = tracker.monthly_lines(feed.where(condition), study.property_type)
+        current = tracker.current_lines(versions)
+        return project(current, *KEY, *tracker.VERSION, *PRODUCTION_MEASURES, year="year(month)")
 
     if not store.has(FEATURE_TABLE):
         store.write_partitions(LINE_TABLE, lines(f"last_updated IS NULL OR NOT {is_new}"), "year")
