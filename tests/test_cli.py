@@ -6,7 +6,7 @@ from tests.support import data_dir
 from turnpoint import catalog
 from turnpoint.cli import build_parser, main
 from turnpoint.functions.periods import Period
-from turnpoint.ml.classifiers import Boosting, Forest
+from turnpoint.ml.families import Boosting, Forest
 from turnpoint.ml.folds import Fold
 
 

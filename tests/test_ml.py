@@ -11,7 +11,8 @@ import pytest
 from tests.support import assert_same_rows, months, pairwise_auc, tuples
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
-from turnpoint.ml.classifiers import Boosting, Classifier, Forest, Logistic
+from turnpoint.ml.classifiers import Classifier, EnsembleClassifier, ForestClassifier
+from turnpoint.ml.families import Boosting, Forest, Logistic
 from turnpoint.ml.folds import Fold, assign_folds
 from turnpoint.ml.forecaster import Forecaster
 from turnpoint.ml.permutation import auc_drops, shuffled_copies
@@ -78,11 +79,21 @@ def test_held_out_rows_never_reach_training_and_are_graded_exactly(rows):
         assert max(shares, key=shares.get) == "strong" and shares["flat"] == 0
 
 
+@pytest.mark.parametrize("label", [TRANSITION, DIRECTION])
+def test_logistic_fit_is_stationary_despite_constant_and_dependent_features(rows, label):
+    rows, features = derive(rows, both="strong + weak"), [*FEATURES, "both"]
+    model = Logistic(balanced=False).fit(rows, features, label)
+    scored = model.predict(rows, p=1).toPandas()
+    inputs = ((scored[features] - scored[features].mean()) / scored[features].std(ddof=0)).fillna(0)
+    loss_gradient = inputs.T @ (scored.p - (scored[label] == 1))
+    assert (-loss_gradient).tolist() == pytest.approx(model.coefficients[-1], abs=0.01)
+
+
 def test_sharded_forest_is_as_good_as_the_level_wise_one(rows):
     sharded = Forest(trees=30, min_leaf_rows=5, shard_rows=100)
     families = (sharded, replace(sharded, max_shard_rows=5))
     results = run_trials(rows, [Trial(family, FEATURES, Fold.before(2021)) for family in families])
-    assert [result.model.trees is None for result in results] == [False, True]
+    assert [type(result.model) for result in results] == [ForestClassifier, EnsembleClassifier]
     assert results[0].auc > results[1].auc - 0.02
     for shares in (result.model.importances() for result in results):
         assert sorted(shares, key=shares.get, reverse=True) == list(FEATURES)

@@ -11,8 +11,10 @@ import pytest
 from tests.support import assert_same_rows, pairwise_auc
 from turnpoint.columns import DIRECTION_PROBABILITIES, without
 from turnpoint.errors import DataError
+from turnpoint.jobs.dashboard import details, overview
 from turnpoint.jobs.models import comparison, importance, preparation, production, versions
-from turnpoint.ml.classifiers import Boosting, Classifier, Forest, Logistic
+from turnpoint.ml.classifiers import Classifier
+from turnpoint.ml.families import Boosting, Forest, Logistic
 from turnpoint.ml.selection import Elimination
 from turnpoint.plans.features import ANNUAL_FEATURES, MODELING_FEATURES, NATIONAL_FEATURES
 from turnpoint.plans.production import PRODUCTION_FEATURES
@@ -153,6 +155,8 @@ def test_version_study_keeps_models_that_reproduce_their_scores(spark, study, ou
     assert found.index[found.is_winner].tolist() == [found.auc.idxmax()]
     assert set(found.features["monthly"]).isdisjoint(ANNUAL_FEATURES + NATIONAL_FEATURES)
     assert store.read_report("model_card")["winner"] == found.auc[["v3", "monthly"]].idxmax()
+    assert_coherent_forecasts(store.read("study_v3_direction_predictions").toPandas())
+    assert len(store.read("study_v3_shapley_values").columns) == found.n_features["v3"] + 3
     model = Classifier.load(spark, store.location("study_monthly_transition_model"))
     scored = model.predict(study.segmented_set.where("year(month) = 2021"), p=1).toPandas()
     assert pairwise_auc(scored.transition_next_12m, scored.p) == pytest.approx(found.auc["monthly"])
@@ -219,3 +223,16 @@ def test_history_scores_and_their_explanations_come_from_one_model(spark, study,
     log_odds = shares.groupby(["zip", "month"]).phi.sum() + base_value
     scores = found.sort_values(["zip", "month"]).prob_transition
     assert log_odds.tolist() == pytest.approx(np.log(scores / (1 - scores)).tolist(), abs=1e-9)
+
+
+def test_the_dashboard_serves_rescored_history(spark, study, out, store):
+    scored = production.score_full_history(spark, study, out, boosting=Boosting(trees=2))
+    newest = scored.where(scored.month == production.FORECAST_MONTH)
+    served = Study(spark, study.data_dir, store)
+    snapshot = overview.zip_snapshot(spark, served)
+    shared = without(newest.columns, ["pred_direction"])
+    assert_same_rows(snapshot.select(*shared), newest.select(*shared))
+
+    weights = store.read("history_shapley_values").toPandas().filter(like="shap_").abs().mean()
+    for row in details.global_driver_ranking(spark, served).collect():
+        assert row.mean_abs_phi == pytest.approx(weights[f"shap_{row.feature}"])

@@ -206,6 +206,7 @@ def test_reclustering_restamps_the_stored_tables(spark, frame, study, sql, out,
 
     labels = store.read(segments.LABEL_TABLE)
     assert by_zip(labels).equals(found[["cluster_id", "cluster_name"]])
+    assert_same_rows(Study(spark, study.data_dir, store).segments, labels)
     for name, source in ((segments.CLUSTERED_SET, sql["modeling_set"]), ("issued_scores", sql["segment_restamp"])):
         stamps = store.read(name).select(labels.columns)
         assert stamps.count() == source.num_rows

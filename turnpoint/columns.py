@@ -4,7 +4,8 @@ KEY = ("zip", "month")
 LABELS = ("transition_next_12m", "transition_direction")
 CLUSTER_COLUMNS = ("cluster_id", "cluster_name")
 
-# The classes of transition_direction, and the word that stands for each in column names.
+# The classes of the two labels, and the word that stands for each in column names.
+TRANSITIONS = {0: "other", 1: "heating"}
 DIRECTIONS = {-1: "down", 0: "stable", 1: "up"}
 DIRECTION_PROBABILITIES = tuple(f"prob_{word}" for word in DIRECTIONS.values())
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from turnpoint.functions.literals import literal
+
 
 def ratio(numerator: str, denominator: str) -> str:
     """``numerator / denominator``."""
@@ -26,6 +28,12 @@ def clip(value: str, low: str, high: str) -> str:
     return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
+def weighted_sum(values: Iterable[str], weights: Iterable[float]) -> str:
+    """The sum of the values times constant weights."""
+    terms = [f"{literal(weight)} * {value}" for value, weight in zip(values, weights) if weight]
+    return f"({' + '.join(terms) or '0D'})"
+
+
 def all_present(columns: Iterable[str]) -> str:
     """True if none of the columns is null."""
     return "(" + " AND ".join(f"{column} IS NOT NULL" for column in columns) + ")"

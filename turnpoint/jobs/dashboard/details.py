@@ -21,7 +21,6 @@ from turnpoint.plans.production import PRODUCTION_FEATURES
 from turnpoint.plans.study import Source, Study
 from turnpoint.sources.cards import MONTHLY_MODEL
 from turnpoint.sources.scores import model_scores
-from turnpoint.sources.tables import ISSUED_SCORES
 from turnpoint.storage import Store, materialize
 
 __all__ = ["zip_vs_segment_history", "local_explanations", "global_driver_ranking", "zip_head_to_head"]
@@ -52,7 +51,7 @@ def zip_vs_segment_history(
     history = materialize(project(segmented, *KEY, "cluster_name", *features))
     peers = ["cluster_name", "month"]
     averages = settle(summarize(history, peers, **{f"{f}_segment_avg": f"avg({f})" for f in features}))
-    scores = model_scores(study.table(ISSUED_SCORES), MONTHLY_MODEL, ("prob_transition",))
+    scores = model_scores(study.served_scores, MONTHLY_MODEL, ("prob_transition",))
     return project(
         history.join(scores, list(KEY), "left").join(averages, peers),
         *(*KEY, "cluster_name", "prob_transition"),
@@ -91,13 +90,11 @@ def zip_head_to_head(
     if zips is not None and set(found) != set(zips):
         raise DataError(f"there is no current score for {', '.join(sorted(set(zips) - set(found)))}")
 
-    issued, model, month = study.served_scores
-    theirs = issued.where(F.col("zip").isin(found))
+    theirs, model = study.served_scores.where(F.col("zip").isin(found)), study.served_model
     Store(spark, output_dir).write("compared_score_histories", model_scores(theirs, model))
-    reasons = model_scores(theirs.where("size(drivers) > 0"), model, ("drivers",), month).drop("month")
-    weights = summarize(reasons.selectExpr("inline(drivers)"), ["feature"], weight=ranking_value("avg(abs(phi))"))
-    strongest = weights.orderBy(F.desc("weight"), "feature").limit(COMPARED_FEATURES)
-    names = f"cast({literal([row['feature'] for row in summary_rows(strongest)] or None)} AS ARRAY<STRING>)"
+    explained = theirs.where("size(drivers) > 0")
+    reasons = model_scores(explained, model, ("drivers",), study.served_month).drop("month")
+    names = f"cast({literal(_strongest_features(reasons) or None)} AS ARRAY<STRING>)"
     their_phi = f"transform({names}, name -> try_element_at(map_from_entries(drivers), name))"
     return project(
         cards.join(reasons, "zip", "left"),
@@ -118,6 +115,13 @@ def _contenders(snapshot: DataFrame, zips: Sequence[str] | None) -> DataFrame:
     return top_rows(snapshot.where(F.col("zip").isin(list(zips))), best_first, len(zips))
 
 
+def _strongest_features(reasons: DataFrame) -> list[str]:
+    entries = reasons.selectExpr("inline(drivers)")
+    weights = summarize(entries, ["feature"], weight=ranking_value("avg(abs(phi))"))
+    strongest = weights.orderBy(F.desc("weight"), "feature").limit(COMPARED_FEATURES)
+    return [row["feature"] for row in summary_rows(strongest)]
+
+
 def _explained_scores(study: Study) -> DataFrame:
-    explained = study.table(ISSUED_SCORES).where(f"model_name = '{MONTHLY_MODEL}' AND size(drivers) > 0")
-    return project(explained, "zip", "score_month AS month", "drivers")
+    scores = study.served_scores.where(f"model_name = {literal(MONTHLY_MODEL)}")
+    return project(scores.where("size(drivers) > 0"), "zip", "score_month AS month", "drivers")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnpoint.columns import ANNUAL_MEASURES, MORTGAGE_MEASURES
 from turnpoint.functions import series
+from turnpoint.functions.aggregates import sample_skewness
 from turnpoint.functions.literals import literal
 from turnpoint.operators.correlation import column_pairs, correlate
 from turnpoint.operators.frames import derive, project, stack, summarize
@@ -22,6 +23,7 @@ __all__ = [
     "level_correlations",
     "differenced_correlations",
     "annual_correlations",
+    "measure_skewness",
     "feature_profile",
     "clipped_histograms",
     "monthly_medians",
@@ -87,6 +89,17 @@ def differenced_correlations(spark: SparkSession, source: Source, *, at_least: f
     return derive(strong, r_drop="abs(r_level) - abs(r_diff)")
 
 
+def measure_skewness(spark: SparkSession, source: Source) -> DataFrame:
+    """Grade how lopsided each panel measure is, to find those that a linear model needs tamed."""
+    values = stack(Study.of(spark, source).imputed_panel, [], MODELLED_MEASURES, "measure")
+    skewed = summarize(values, ["measure"], n="count(value)", skewness=sample_skewness("value"))
+    degree = """CASE
+        WHEN abs(skewness) > 2 THEN 'high'
+        WHEN abs(skewness) > 1 THEN 'notable'
+        WHEN skewness IS NOT NULL THEN 'slight' END"""
+    return derive(skewed, degree=degree)
+
+
 def feature_profile(
     spark: SparkSession, source: Source, *, features: Sequence[str] = PANEL_FEATURES
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -12,6 +13,7 @@ from turnpoint.columns import DIRECTIONS
 from turnpoint.functions.aggregates import share
 from turnpoint.functions.arithmetic import percent
 from turnpoint.functions.literals import literal
+from turnpoint.ml.folds import ALL_FOLDS, Fold, assign_folds
 from turnpoint.operators.bounded import summary_row, summary_rows
 from turnpoint.operators.correlation import correlate
 from turnpoint.operators.frames import project, stack, summarize
@@ -23,17 +25,26 @@ from turnpoint.plans.study import Source, Study
 from turnpoint.storage import Store, materialize
 
 __all__ = [
+    "transition_score_histogram",
     "label_threshold_sweep",
+    "label_balance",
     "label_share_by_month",
     "label_signal_means",
     "label_signal_histograms",
     "zip_transition_rates",
+    "zip_rate_histograms",
     "score_component_correlations",
 ]
 
 REPORTED_ZIPS = 15
 
 
+def transition_score_histogram(spark: SparkSession, source: Source, *, bins: int = 80) -> DataFrame:
+    """Count the transition scores in bins over their whole range, to see what the labels cut."""
+    values = stack(Study.of(spark, source).transition_scores, [], ["transition_score"])
+    return clipped_histogram(values, ["feature"], bins, tail=0.0).drop("feature")
+
+
 def label_threshold_sweep(spark: SparkSession, source: Source, *, steps: int = 50) -> DataFrame:
     """Show the share that would count as heating at thresholds from the median to the top 5%."""
     scores = Study.of(spark, source).transition_scores
@@ -50,6 +61,20 @@ def label_threshold_sweep(spark: SparkSession, source: Source, *, steps: int = 5
     )
 
 
+def label_balance(
+    spark: SparkSession, source: Source, *, folds: Sequence[Fold] = ALL_FOLDS
+) -> DataFrame:
+    """Compare the class split of each fold's training and test rows, which shifts with the cycle."""
+    return summarize(
+        assign_folds(Study.of(spark, source).modeling_labels, folds),
+        ["test_year", "role"],
+        n_rows="count(*)",
+        n_zips="count(DISTINCT zip)",
+        **DIRECTION_COUNTS,
+        positive_rate="avg(transition_next_12m)",
+    )
+
+
 def label_share_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """Count each month's cooling, stable and heating ZIPs, to see how labels spread over time."""
     return summarize(
@@ -82,9 +107,7 @@ def label_signal_histograms(
 
 def zip_transition_rates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Rank the ZIPs by how often they heated and cooled, and report the extremes."""
-    shares = {f"{DIRECTIONS[d]}_rate": share(f"transition_direction = {d}") for d in (1, 0, -1)}
-    labelled = Study.of(spark, source).labelled
-    rates = materialize(summarize(labelled, ["zip"], total_months="count(*)", **shares))
+    rates = _direction_rates(Study.of(spark, source))
     report = {}
     for side in ("up", "down"):
         rate, position = f"{side}_rate", f"{side}_position"
@@ -98,9 +121,20 @@ def zip_transition_rates(spark: SparkSession, source: Source, output_dir: str |
     return rates
 
 
+def zip_rate_histograms(spark: SparkSession, source: Source, *, bins: int = 40) -> DataFrame:
+    """Count the ZIPs by how often they heated and cooled, to see if a few own all transitions."""
+    rates = stack(_direction_rates(Study.of(spark, source)), [], ["up_rate", "down_rate"], "rate")
+    return clipped_histogram(rates, ["rate"], bins, tail=0.0)
+
+
 def score_component_correlations(spark: SparkSession, source: Source) -> DataFrame:
     """Correlate the transition score and its three parts, to see that no signal dominates it."""
     pairs = list(combinations_with_replacement(sorted(("transition_score", *Z_SCORES)), 2))
     return correlate(Study.of(spark, source).transition_scores, pairs).selectExpr(
         "first AS component_1", "second AS component_2", "correlation", "covariance"
     )
+
+
+def _direction_rates(study: Study) -> DataFrame:
+    shares = {f"{DIRECTIONS[d]}_rate": share(f"transition_direction = {d}") for d in (1, 0, -1)}
+    return materialize(summarize(study.labelled, ["zip"], total_months="count(*)", **shares))

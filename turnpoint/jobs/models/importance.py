@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnpoint.functions.literals import literal
 from turnpoint.jobs.models.comparison import ALL_INPUTS, FAMILIES, LOCAL_INPUTS, RESEARCH_BOOSTING
-from turnpoint.ml.classifiers import Boosting, Family, Forest, Logistic
+from turnpoint.ml.families import Boosting, Family, Forest, Logistic
 from turnpoint.ml.folds import MAIN_FOLD, PRODUCTION_FOLDS, Fold
 from turnpoint.ml.permutation import REPEATS, auc_drops
 from turnpoint.ml.selection import Elimination, best_set

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnpoint.columns import KEY, LABELS, without
 from turnpoint.functions.scores import predicted_label
-from turnpoint.ml.classifiers import Logistic
-from turnpoint.ml.folds import MAIN_FOLD, Fold, assign_folds, expanding_folds
+from turnpoint.ml.families import Logistic
+from turnpoint.ml.folds import ALL_FOLDS, MAIN_FOLD, Fold, assign_folds
 from turnpoint.ml.trials import TRANSITION
 from turnpoint.operators.bounded import local_frame
 from turnpoint.operators.frames import project, stack, summarize
@@ -20,8 +20,6 @@ from turnpoint.storage import Store
 
 __all__ = ["walk_forward_folds", "winsorized_scaling", "logistic_transition_model"]
 
-ALL_FOLDS = expanding_folds(range(2020, 2024))
-
 
 def walk_forward_folds(spark: SparkSession, source: Source, *, folds: Sequence[Fold] = ALL_FOLDS) -> DataFrame:
     """Assign the labelled rows to growing training periods and the test year after each."""

@@ -15,7 +15,7 @@ from turnpoint.plans import screening
 from turnpoint.plans.audit import MOSTLY_EMPTY, panel_size
 from turnpoint.plans.panel import PANEL_MEASURES, panel_rows
 from turnpoint.plans.study import Source, Study
-from turnpoint.session import map_together, run_together
+from turnpoint.session import run_together
 from turnpoint.storage import Store, checkpoint
 
 __all__ = ["panel_build", "gap_streak_report", "panel_zip_filter", "panel_impute"]
@@ -51,13 +51,15 @@ def panel_build(
     if property_type not in (None, study.property_type):
         study = Study(spark, study.data_dir, property_type=property_type)
 
-    def check_source(name: str) -> None:
-        require_unique(getattr(study, name), SOURCE_KEYS[name], f"the cleaned source '{name}'")
+    def check_keys(written: DataFrame) -> None:
+        of_sources = (
+            partial(require_unique, getattr(study, name), key, f"the cleaned source '{name}'")
+            for name, key in SOURCE_KEYS.items()
+        )
+        run_together(spark, *of_sources, partial(require_unique, written, KEY, "the panel"))
 
-    map_together(spark, check_source, SOURCE_KEYS)
     panel = panel_rows(study.consolidate(PANEL_MEASURES, months, publication_lag_years))
-    unique = partial(require_unique, key=KEY, subject="the panel")
-    stored = store.write("panel_build", panel, check=unique)
+    stored = store.write("panel_build", panel, check=check_keys)
     store.report("panel_size", panel_size(stored))
     return stored
 

@@ -12,6 +12,7 @@ from turnpoint.plans import segments
 from turnpoint.plans.segments import GROWTH_SEGMENTS
 from turnpoint.plans.study import Source, Study
 from turnpoint.session import map_together, run_together
+from turnpoint.sources.scores import PUBLISHED_SCORES
 from turnpoint.sources.tables import ISSUED_SCORES
 from turnpoint.storage import Store, materialize
 
@@ -28,6 +29,7 @@ STAMPED_TABLES = (
     "history_transition_predictions",
     "history_direction_predictions",
     "history_features",
+    PUBLISHED_SCORES,
     "forecast_validation",
 )
 

@@ -1,275 +1,178 @@
-"""The three model families behind one interface, all fitted across the cluster."""
+"""Fitted models of one label: how they score rows, weigh their inputs and are stored."""
 
 from __future__ import annotations
 
 import json
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any, ClassVar
+from dataclasses import asdict, dataclass
+from typing import Any
 
 import numpy as np
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    LogisticRegressionModel,
-    ProbabilisticClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnpoint.columns import KEY
-from turnpoint.errors import DataError
+from turnpoint.functions.arithmetic import weighted_sum
 from turnpoint.functions.literals import literal
-from turnpoint.ml.forest import Grower, Trees
-from turnpoint.operators.bounded import summary_rows
-from turnpoint.operators.frames import project, summarize
-from turnpoint.operators.scaling import WINSOR_TAIL, Scale, fit_scales
-from turnpoint.session import MAX_TASK_ROWS, map_together, task_count
-from turnpoint.storage import checkpoint
+from turnpoint.ml.forest import Trees
+from turnpoint.operators.frames import derive, derive_once, project
+from turnpoint.operators.scaling import Scale
 from turnpoint.storage.files import Folder
 
-SEED = 42
-# A fit makes up to thousands of passes; fewer rows than this would not repay a task's start.
-MIN_TASK_ROWS = 15_000
+_FACTS_FILE = "classifier.json"
 
 
-@dataclass(frozen=True)
-class Classifier:
-    """A fitted model of one label.
+def input_array(features: Sequence[str]) -> Column:
+    """A row's features as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({feature})' for feature in features)})")
+
 
-    It holds a forest's ``trees``, or one MLlib model for all ``classes``, or one per class that
-    sets it against the rest. It needs none of these if the training rows had a single class.
-    """
+@dataclass(frozen=True)
+class Classifier(ABC):
+    """A model that was fitted on ``n_train`` rows, in which the label took the ``classes``."""
 
     features: tuple[str, ...]
     classes: tuple[int, ...]
     n_train: int
-    models: tuple[ProbabilisticClassificationModel, ...] = ()
-    trees: Trees | None = None
-    scales: Mapping[str, Scale] = field(default_factory=dict)
 
     def predict(self, rows: DataFrame, **classes: int) -> DataFrame:
         """Add, under each given name, the probability of that class; 0 if it was never seen."""
-        inputs = _inputs(self.features, self.scales)
-        scored = rows.withColumn("features", array_to_vector(inputs))
-        if self.trees:
-            scored = scored.withColumn("chances_0", self.trees.chances(inputs))
-        for number, model in enumerate(self.models):
-            scored = model.transform(scored)
-            scored = scored.withColumn(f"chances_{number}", vector_to_array("probability"))
-            scored = scored.drop("probability", "rawPrediction", "prediction")
-        chances = dict(zip(self.classes, self._chances()))
+        total = " + ".join(f"odds[{place}]" for place in range(len(self.classes)))
+        chances = {label: f"odds[{place}] / ({total})" for place, label in enumerate(self.classes)}
         named = {name: chances.get(label, "0D") for name, label in classes.items()}
-        return project(scored, *rows.columns, **named)
+        return project(self._with_odds(rows), *rows.columns, **named)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease, or of the absolute coefficients."""
-        n_features = len(self.features)
-        weights = self.trees.importances(n_features) if self.trees else np.zeros(n_features)
-        for model in self.models:
-            if isinstance(model, LogisticRegressionModel):
-                weights += np.abs(model.coefficientMatrix.toArray()).sum(axis=0)
-            else:
-                weights += model.featureImportances.toArray()
+        weights = self._feature_weights()
         if not weights.any():
-            weights += 1
+            weights = np.ones(len(self.features))
         return dict(zip(self.features, (weights / weights.sum()).tolist()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a new folder."""
-        folder = Folder(spark, path)
-        if self.models:
-            PipelineModel(list(self.models)).write().session(spark).save(folder.path("models"))
-        if self.trees:
-            spark.createDataFrame(self.trees.nodes).write.parquet(folder.path("trees"))
-        scales = {feature: asdict(scale) for feature, scale in self.scales.items()}
-        facts = {"features": self.features, "classes": self.classes, "n_train": self.n_train}
-        folder.create_text("classifier.json", json.dumps({**facts, "scales": scales}))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Classifier:
+        facts = {
+            "kind": type(self).__name__,
+            "features": self.features,
+            "classes": self.classes,
+            "n_train": self.n_train,
+            **self._save_parts(spark, f"{path}/parts"),
+        }
+        Folder(spark, path).create_text(_FACTS_FILE, json.dumps(facts))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Classifier:
         """Read what `save` wrote."""
-        folder, models, trees = Folder(spark, path), (), None
-        if folder.exists("models"):
-            models = tuple(PipelineModel.read().session(spark).load(folder.path("models")).stages)
-        if folder.exists("trees"):
-            trees = Trees.gather(spark.read.parquet(folder.path("trees")))
-        facts = json.loads(folder.read_text("classifier.json"))
-        scales = {feature: Scale(**scale) for feature, scale in facts["scales"].items()}
-        features, classes = tuple(facts["features"]), tuple(facts["classes"])
-        return cls(features, classes, facts["n_train"], models, trees, scales)
+        facts = json.loads(Folder(spark, path).read_text(_FACTS_FILE))
+        kind = {kind.__name__: kind for kind in Classifier.__subclasses__()}[facts["kind"]]
+        parts = kind._load_parts(spark, f"{path}/parts", facts)
+        return kind(tuple(facts["features"]), tuple(facts["classes"]), facts["n_train"], *parts)
+
+    @abstractmethod
+    def _with_odds(self, rows: DataFrame) -> DataFrame:
+        """Add ``odds``, an array that is proportional to the probabilities of the classes."""
 
-    def _chances(self) -> list[str]:
-        if len(self.classes) == 1:
-            return ["1D"]
-        if len(self.models) <= 1:
-            return [f"chances_0[{place}]" for place in range(len(self.classes))]
-        against_rest = [f"chances_{number}[1]" for number in range(len(self.models))]
-        return [f"{chance} / ({' + '.join(against_rest)})" for chance in against_rest]
+    @abstractmethod
+    def _feature_weights(self) -> np.ndarray:
+        """How much each feature counts, on any scale."""
+
+    def _save_parts(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        """Write the model's large fields to ``path`` and return the small ones."""
+        return {}
+
+    @staticmethod
+    def _load_parts(spark: SparkSession, path: str, facts: Mapping[str, Any]) -> tuple:
+        """The values of the model's own fields."""
+        return ()
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """ZIP-month rows without nulls, and how many of them each class of the label has."""
+class ConstantClassifier(Classifier):
+    """All that can be learned from rows of a single class."""
 
-    rows: DataFrame
-    features: tuple[str, ...]
-    label: str
-    class_sizes: Mapping[int, int]
-
-    @property
-    def size(self) -> int:
-        """The number of rows."""
-        return sum(self.class_sizes.values())
-
-    def class_weights(self, balanced: bool) -> tuple[float, ...]:
-        """A row's weight in each class. If ``balanced``, all classes weigh the same in total."""
-        even = self.size / len(self.class_sizes)
-        return tuple(even / size if balanced else 1.0 for size in self.class_sizes.values())
-
-    def dealt(self, partitions: int, scales: Mapping[str, Scale] | None = None) -> DataFrame:
-        """Each row's ``inputs`` and the ``place`` of its class, in partitions chosen by its key.
-
-        A fixed layout makes seeded sampling repeatable, also after an executor is lost.
-        """
-        place = f"int(array_position({literal(list(self.class_sizes))}, {self.label}) - 1) AS place"
-        inputs = _inputs(self.features, scales or {}).alias("inputs")
-        examples = self.rows.select(*KEY, inputs, F.expr(place))
-        return examples.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
-
-    def fit_mllib(
-        self,
-        estimator: Estimator,
-        target: str = "place",
-        balanced: bool = False,
-        scales: Mapping[str, Scale] | None = None,
-    ) -> ProbabilisticClassificationModel:
-        """Fit an estimator that reads ``features``, ``label`` and maybe ``weight``."""
-        tasks = task_count(self.rows.sparkSession, self.size, MIN_TASK_ROWS)
-        examples = self.dealt(tasks, scales).select(
-            array_to_vector("inputs").alias("features"),
-            F.expr(f"double({target}) AS label"),
-            F.expr(f"{literal(self.class_weights(balanced))}[place] AS weight"),
-        )
-        return estimator.fit(checkpoint(examples))
+    def _with_odds(self, rows: DataFrame) -> DataFrame:
+        return derive(rows, odds="array(1D)")
 
-    def classifier(self, **fitted: Any) -> Classifier:
-        """The classifier made of what was fitted on these rows."""
-        return Classifier(self.features, tuple(self.class_sizes), self.size, **fitted)
+    def _feature_weights(self) -> np.ndarray:
+        return np.zeros(len(self.features))
 
 
-class Family(ABC):
-    """A kind of model together with its settings."""
+@dataclass(frozen=True)
+class LinearClassifier(Classifier):
+    """Per class, log-odds that are linear in the scaled features."""
+
+    scales: Mapping[str, Scale]
+    coefficients: Sequence[Sequence[float]]
+    intercepts: Sequence[float]
+
+    def _with_odds(self, rows: DataFrame) -> DataFrame:
+        inputs = [self.scales[feature].scaled(feature) for feature in self.features]
+        margins = ", ".join(
+            f"{literal(intercept)} + {weighted_sum(inputs, weights)}"
+            for intercept, weights in zip(self.intercepts, self.coefficients)
+        )
+        odds = (f"exp(margins[{place}] - array_max(margins))" for place in range(len(self.classes)))
+        scored = derive_once(rows, margins=f"array({margins})")
+        return derive(scored, odds=f"array({', '.join(odds)})")
 
-    name: ClassVar[str]
+    def _feature_weights(self) -> np.ndarray:
+        return np.abs(self.coefficients).sum(axis=0)
 
-    def fit(self, rows: DataFrame, features: Sequence[str], label: str) -> Classifier:
-        """Fit on ZIP-month rows without nulls, which are scanned a few times."""
-        counts = summary_rows(summarize(rows, [label], n="count(*)"))
-        if not counts:
-            raise DataError(f"there are no rows to learn {label} from")
-        sizes = dict(sorted((row[label], row["n"]) for row in counts))
-        train = TrainingSet(rows, tuple(features), label, sizes)
-        return self._fit(train) if len(sizes) > 1 else train.classifier()
+    def _save_parts(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        return asdict(self)
 
-    @abstractmethod
-    def _fit(self, train: TrainingSet) -> Classifier:
-        """Fit on rows of at least two classes."""
+    @staticmethod
+    def _load_parts(spark: SparkSession, path: str, facts: Mapping[str, Any]) -> tuple:
+        scales = {feature: Scale(**scale) for feature, scale in facts["scales"].items()}
+        return scales, facts["coefficients"], facts["intercepts"]
 
 
 @dataclass(frozen=True)
-class Logistic(Family):
-    """Logistic regression that minimises the summed log loss plus half the squared weights."""
-
-    name: ClassVar[str] = "logistic"
-    balanced: bool = True
-    winsorized: bool = False
-
-    def _fit(self, train: TrainingSet) -> Classifier:
-        tail = WINSOR_TAIL if self.winsorized else None
-        scales = fit_scales(train.rows, train.features, tail=tail)
-        # MLlib averages the loss over weights that add up to the size, so the penalty shrinks too.
-        estimator = LogisticRegression(
-            regParam=1 / train.size,
-            standardization=False,
-            maxIter=1000,
-            tol=1e-8,
-            weightCol="weight",
-        )
-        model = train.fit_mllib(estimator, balanced=self.balanced, scales=scales)
-        return train.classifier(models=(model,), scales=scales)
+class ForestClassifier(Classifier):
+    """A forest that was grown over shards."""
 
+    trees: Trees
 
-@dataclass(frozen=True)
-class Forest(Family):
-    """A random forest. The depth limit keeps the model's size independent of the data's.
-
-    Rows are dealt into shards of about ``shard_rows``, or larger ones once there is a shard for
-    every tree. Where those would exceed ``max_shard_rows``, MLlib grows the trees level by level.
-    """
-
-    name: ClassVar[str] = "forest"
-    trees: int = 300
-    depth: int = 12
-    min_leaf_rows: int = 1
-    balanced: bool = True
-    seed: int = SEED
-    shard_rows: int = MIN_TASK_ROWS
-    max_shard_rows: int = MAX_TASK_ROWS
-
-    def _fit(self, train: TrainingSet) -> Classifier:
-        if train.size <= self.trees * self.max_shard_rows:
-            shards = min(self.trees, math.ceil(train.size / self.shard_rows))
-            weights = train.class_weights(self.balanced)
-            grower = Grower(self.trees, self.depth, self.min_leaf_rows, weights, self.seed)
-            return train.classifier(trees=grower.grow(train.dealt(shards), shards))
-        estimator = RandomForestClassifier(
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="sqrt",
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-        return train.classifier(models=(train.fit_mllib(estimator, balanced=self.balanced),))
+    def _with_odds(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("odds", self.trees.chances(input_array(self.features)))
+
+    def _feature_weights(self) -> np.ndarray:
+        return self.trees.importances(len(self.features))
+
+    def _save_parts(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        spark.createDataFrame(self.trees.nodes).write.parquet(path)
+        return {}
+
+    @staticmethod
+    def _load_parts(spark: SparkSession, path: str, facts: Mapping[str, Any]) -> tuple:
+        return (Trees.gather(spark.read.parquet(path)),)
 
 
 @dataclass(frozen=True)
-class Boosting(Family):
-    """Gradient-boosted trees. With more than two classes, each is set against the rest."""
-
-    name: ClassVar[str] = "boosting"
-    trees: int = 300
-    learning_rate: float = 0.05
-    depth: int = 4
-    subsample: float = 0.8
-    min_leaf_rows: int = 20
-    seed: int = SEED
-
-    def _fit(self, train: TrainingSet) -> Classifier:
-        def fit_target(target: str) -> ProbabilisticClassificationModel:
-            estimator = GBTClassifier(
-                maxIter=self.trees,
-                stepSize=self.learning_rate,
-                maxDepth=self.depth,
-                subsamplingRate=self.subsample,
-                minInstancesPerNode=self.min_leaf_rows,
-                seed=self.seed,
-            )
-            return train.fit_mllib(estimator, target)
-
-        places = range(len(train.class_sizes))
-        targets = [f"place = {place}" for place in places] if len(places) > 2 else ["place"]
-        models = map_together(train.rows.sparkSession, fit_target, targets)
-        return train.classifier(models=tuple(models))
-
-
-def _inputs(features: Sequence[str], scales: Mapping[str, Scale]) -> Column:
-    values = (scales[f].scaled(f) if f in scales else f"double({f})" for f in features)
-    return F.expr(f"array({', '.join(values)})")
+class EnsembleClassifier(Classifier):
+    """MLlib trees: one model for all classes, or one per class that sets it against the rest."""
+
+    models: tuple[GBTClassificationModel | RandomForestClassificationModel, ...]
+
+    def _with_odds(self, rows: DataFrame) -> DataFrame:
+        scored = rows.withColumn("features", array_to_vector(input_array(self.features)))
+        names = [f"chances_{number}" for number in range(len(self.models))]
+        for name, model in zip(names, self.models):
+            scored = model.transform(scored).withColumn(name, vector_to_array("probability"))
+            scored = scored.drop("probability", "rawPrediction", "prediction")
+        against_rest = f"array({', '.join(f'{name}[1]' for name in names)})"
+        return derive(scored, odds=against_rest if len(names) > 1 else names[0])
+
+    def _feature_weights(self) -> np.ndarray:
+        return sum(model.featureImportances.toArray() for model in self.models)
+
+    def _save_parts(self, spark: SparkSession, path: str) -> dict[str, Any]:
+        PipelineModel(list(self.models)).write().session(spark).save(path)
+        return {}
+
+    @staticmethod
+    def _load_parts(spark: SparkSession, path: str, facts: Mapping[str, Any]) -> tuple:
+        return (tuple(PipelineModel.read().session(spark).load(path).stages),)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,11 @@ class Fold:
         """Test on one year and train on everything before it."""
         return cls(test_year, Period(first_month, month_end(test_year - 1, 12)), Period.of_year(test_year))
 
+    def inner(self) -> Fold:
+        """A fold within the training period, which tests on its last calendar year."""
+        whole_year = Fold.before(self.train.last.year, self.train.first)
+        return replace(whole_year, test=Period(whole_year.test.first, self.train.last))
+
     def train_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the training period."""
         return rows.where(self.train.holds())
@@ -50,6 +55,7 @@ def expanding_folds(test_years: Iterable[int]) -> tuple[Fold, ...]:
     return tuple(map(Fold.before, test_years))
 
 
+ALL_FOLDS = expanding_folds(range(2020, 2024))
 # The folds that validate the production model; the last is the one that is published.
 PRODUCTION_FOLDS = expanding_folds(range(2021, 2024))
 

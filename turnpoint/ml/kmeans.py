@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 
 from turnpoint.errors import DataError
 from turnpoint.functions.literals import literal
-from turnpoint.ml.classifiers import SEED
+from turnpoint.ml.families import SEED
 from turnpoint.operators.arrays import ship_with_tasks, squared_distances
 from turnpoint.operators.frames import derive, derive_once, project
 from turnpoint.session import task_count

@@ -9,7 +9,8 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame
 
-from turnpoint.ml.classifiers import Classifier, Forest
+from turnpoint.ml.classifiers import Classifier
+from turnpoint.ml.families import Forest
 from turnpoint.ml.folds import Fold
 from turnpoint.ml.trials import TRANSITION, or_lowest
 from turnpoint.operators.bounded import summary_rows

@@ -20,8 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnpoint.columns import KEY
+from turnpoint.errors import DataError
 from turnpoint.functions.literals import literal
-from turnpoint.ml.classifiers import Classifier
+from turnpoint.ml.classifiers import EnsembleClassifier, input_array
 from turnpoint.operators.arrays import ship_with_tasks, to_matrix, to_vectors
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import project
@@ -70,7 +72,7 @@ class LeafTables:
         return phi.T
 
 
-def with_shapley_values(rows: DataFrame, model: Classifier) -> DataFrame:
+def with_shapley_values(rows: DataFrame, model: EnsembleClassifier) -> DataFrame:
     """Add ``shap_<feature>`` for each input of a binary boosted model, and ``shap_base``."""
     tables = tabulate(list(model_leaves(rows.sparkSession, model)))
 
@@ -78,16 +80,23 @@ def with_shapley_values(rows: DataFrame, model: Classifier) -> DataFrame:
     def explain(inputs: pa.Array) -> pa.Array:
         return to_vectors(tables.explain(to_matrix(inputs)))
 
-    inputs = F.expr(f"array({', '.join(f'double({feature})' for feature in model.features)})")
     columns = {f"shap_{feature}": f"phi[{place}]" for place, feature in enumerate(model.features)}
-    explained = rows.withColumn("phi", explain(inputs))
+    explained = rows.withColumn("phi", explain(input_array(model.features)))
     return project(explained, *rows.columns, **columns, shap_base=literal(tables.base_value))
 
 
-def model_leaves(spark: SparkSession, model: Classifier) -> Iterator[Leaf]:
+def shapley_table(rows: DataFrame, model: EnsembleClassifier) -> DataFrame:
+    """The keys of ZIP-month rows with their Shapley values and nothing else."""
+    inputs = project(rows, *KEY, *model.features)
+    return with_shapley_values(inputs, model).drop(*model.features)
+
+
+def model_leaves(spark: SparkSession, model: EnsembleClassifier) -> Iterator[Leaf]:
     """The leaves of all trees, read from MLlib's saved form, which has the nodes' row counts."""
-    if len(model.models) != 1 or model.models[0].getMaxDepth() > MAX_DEPTH:
-        raise ValueError(f"only two-class boosted models up to depth {MAX_DEPTH} can be explained")
+    if len(model.classes) != 2:
+        raise DataError(f"log-odds need two classes, but the model has {model.classes}")
+    if model.models[0].getMaxDepth() > MAX_DEPTH:
+        raise ValueError(f"only boosted models up to depth {MAX_DEPTH} can be explained")
     (ensemble,) = model.models
     path = f"{scratch_folder(spark)}/model"
     ensemble.write().session(spark).save(path)

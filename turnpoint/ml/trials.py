@@ -9,7 +9,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from turnpoint.columns import DIRECTION_PROBABILITIES, DIRECTIONS, KEY, LABELS
-from turnpoint.ml.classifiers import Classifier, Family
+from turnpoint.ml.classifiers import Classifier
+from turnpoint.ml.families import Family
 from turnpoint.ml.folds import Fold
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import derive, project, union_all

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnpoint.columns import DIRECTIONS
+from turnpoint.columns import DIRECTIONS, TRANSITIONS
 from turnpoint.functions import aggregates
 from turnpoint.functions.arithmetic import ratio
+from turnpoint.functions.literals import record
 from turnpoint.functions.scores import LIKELIEST_DIRECTION, predicted_label
 from turnpoint.operators.bounded import summary_row
-from turnpoint.operators.frames import derive, fan_out, project, summarize
+from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.operators.ordering import in_slices, with_running_totals
 
 
@@ -88,30 +89,40 @@ def direction_metrics(rows: DataFrame, by: Sequence[str], label: str) -> DataFra
     )
 
 
+def transition_confusion(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
+    """Per group, two rows: each actual ``transition`` split by prediction, with its quality."""
+    called = derive(rows, predicted=predicted_label("prob_transition"))
+    return _confusion(called, by, label, "transition", TRANSITIONS)
+
+
 def direction_confusion(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
-    """Per group, three rows: each actual direction split by prediction, with its quality."""
+    """Per group, three rows: each actual ``direction`` split by prediction, with its quality."""
+    called = derive(rows, predicted=LIKELIEST_DIRECTION)
+    return _confusion(called, by, label, "direction", DIRECTIONS)
+
 
-    def line(direction: int) -> dict[str, str]:
+def _confusion(
+    called: DataFrame, by: Sequence[str], label: str, name: str, classes: Mapping[int, str]
+) -> DataFrame:
+    def line(actual: int) -> str:
         split = {
-            f"pred_{word}": f"count_if({label} = {direction} AND predicted = {guess})"
-            for guess, word in DIRECTIONS.items()
+            f"pred_{word}": f"count_if({label} = {actual} AND predicted = {guess})"
+            for guess, word in classes.items()
         }
-        return {
-            "direction": str(direction),
-            "support": f"count_if({label} = {direction})",
+        return record(
+            **{name: str(actual)},
+            support=f"count_if({label} = {actual})",
             **split,
-            "precision": aggregates.precision(label, "predicted", direction),
-            "recall": aggregates.recall(label, "predicted", direction),
-            "f1": aggregates.f1(label, "predicted", direction),
-            "macro_f1": aggregates.macro_f1(label, "predicted", DIRECTIONS),
-            "accuracy": aggregates.accuracy(label, "predicted"),
-        }
-
-    judged = derive(rows, predicted=LIKELIEST_DIRECTION).dropna(subset=[label, "predicted"])
-    lines = {word: line(direction) for direction, word in DIRECTIONS.items()}
-    cells = {f"{word}_{name}": sql for word in lines for name, sql in lines[word].items()}
-    variants = [{name: f"{word}_{name}" for name in lines[word]} for word in lines]
-    return fan_out(summarize(judged, by, **cells), by, variants)
+            precision=aggregates.precision(label, "predicted", actual),
+            recall=aggregates.recall(label, "predicted", actual),
+            f1=aggregates.f1(label, "predicted", actual),
+            macro_f1=aggregates.macro_f1(label, "predicted", classes),
+            accuracy=aggregates.accuracy(label, "predicted"),
+        )
+
+    judged = called.dropna(subset=[label, "predicted"])
+    matrix = summarize(judged, by, lines=f"array({', '.join(map(line, classes))})")
+    return project(matrix, *by, "inline(lines)")
 
 
 def _tally(rows: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:

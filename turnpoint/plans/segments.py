@@ -27,7 +27,7 @@ NO_SEGMENT = {"cluster_id": -1, "cluster_name": "unknown"}
 PROFILE_MONTHS = Period.parse("2019-06:2024-12")
 
 # The stored tables of the current labels and of the modelling set that carries them.
-LABEL_TABLE = "zip_segments"
+LABEL_TABLE = "zip_labels"
 CLUSTERED_SET = "clustered_modeling_set"
 
 

@@ -13,7 +13,6 @@ from turnpoint.functions.periods import Period
 from turnpoint.functions.scores import NET_DIRECTION, direction_name
 from turnpoint.operators.bounded import summary_row
 from turnpoint.operators.frames import project
-from turnpoint.sources.scores import model_scores
 from turnpoint.sources.zips import with_location
 
 
@@ -24,10 +23,10 @@ def latest_month(issued: DataFrame, model: str) -> Period:
     return Period(month, month)
 
 
-def build_snapshot(issued: DataFrame, model: str, month: Period, places: DataFrame) -> DataFrame:
-    """One row per ZIP that the model scored in the month, with its place and direction."""
+def build_snapshot(scores: DataFrame, places: DataFrame) -> DataFrame:
+    """One month's scores with each ZIP's place and direction."""
     return project(
-        with_location(model_scores(issued, model, period=month), places),
+        with_location(scores, places),
         *KEY,
         *CLUSTER_COLUMNS,
         "state",

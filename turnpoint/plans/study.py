@@ -16,14 +16,14 @@ from turnpoint.plans import labels, outcomes, screening
 from turnpoint.plans.features import BASE_FEATURES, MODELING_FEATURES, build_features
 from turnpoint.plans.panel import PANEL_MEASURES, build_panel, panel_histories, panel_rows
 from turnpoint.plans.production import production_features
-from turnpoint.plans.segments import ARCHETYPE_PROFILE, with_segments
+from turnpoint.plans.segments import ARCHETYPE_PROFILE, LABEL_TABLE, with_segments
 from turnpoint.plans.snapshot import build_snapshot, latest_month
 from turnpoint.session import allow_wide_plans, map_together
 from turnpoint.sources import census, tables, tax, tracker
-from turnpoint.sources.cards import MONTHLY_MODEL, current_card, winning_model
+from turnpoint.sources.cards import CARD_NAME, MONTHLY_MODEL, current_card, winning_model
 from turnpoint.sources.indexes import PackedIndex, combine_indexes, pack_index
 from turnpoint.sources.mortgage import monthly_rates
-from turnpoint.sources.scores import model_scores
+from turnpoint.sources.scores import PUBLISHED_SCORES, model_scores
 from turnpoint.sources.zips import clean_universe
 from turnpoint.storage import Store, materialize
 
@@ -46,8 +46,8 @@ def stage(name: str) -> Callable[[Callable[[Study], DataFrame]], cached_property
 class Study:
     """Jobs that are given the same `Study` share the stages that one of them has computed.
 
-    With ``stages``, the output folder of a full refresh, stored stages are read and not rebuilt,
-    except for those that are named as ``outdated``.
+    With ``stages``, the output folder of earlier jobs, what they stored is read and not rebuilt,
+    except for the stages that are named as ``outdated``.
     """
 
     def __init__(
@@ -97,9 +97,9 @@ class Study:
         """The study ZIPs."""
         return clean_universe(self.table(tables.ZIP_UNIVERSE))
 
-    @cached_property
+    @stage(LABEL_TABLE)
     def segments(self) -> DataFrame:
-        """The segment on file for each modelled ZIP."""
+        """Each modelled ZIP's segment: from a stored clustering, or else as it is on file."""
         return self.table(tables.ZIP_SEGMENTS)
 
     @cached_property
@@ -294,19 +294,31 @@ class Study:
 
     @cached_property
     def model_card(self) -> dict[str, Any]:
-        """The content of the current model card."""
+        """The content of the current model card, a stored one before those on file."""
+        if self.has_stored(CARD_NAME):
+            return self.stages.read_report(CARD_NAME)
         return current_card(self.table(tables.MODEL_CARDS))
 
+    @stage(PUBLISHED_SCORES)
+    def served_scores(self) -> DataFrame:
+        """What the dashboard shows: a retrained model's scores if stored, else the issued ones."""
+        return self.table(tables.ISSUED_SCORES)
+
+    @cached_property
+    def served_model(self) -> str:
+        """The model whose scores the dashboard ranks."""
+        return MONTHLY_MODEL if self.has_stored(PUBLISHED_SCORES) else winning_model(self.model_card)
+
     @cached_property
-    def served_scores(self) -> tuple[DataFrame, str, Period]:
-        """The issued scores, the model that won according to its card, and its newest month."""
-        issued, model = self.table(tables.ISSUED_SCORES), winning_model(self.model_card)
-        return issued, model, latest_month(issued, model)
+    def served_month(self) -> Period:
+        """The newest month that the served model has scored."""
+        return latest_month(self.served_scores, self.served_model)
 
     @cached_property
     def snapshot(self) -> DataFrame:
         """Every ZIP's newest score from the winning model."""
-        return build_snapshot(*self.served_scores, self.table(tables.ZIP_PLACES))
+        newest = model_scores(self.served_scores, self.served_model, period=self.served_month)
+        return build_snapshot(newest, self.table(tables.ZIP_PLACES))
 
 
 # What a job reads: the folder of the input tables, or a study that is already open.

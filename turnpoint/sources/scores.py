@@ -1,22 +1,41 @@
-"""The scores that earlier models published. A row may have been delivered more than once."""
+"""The scores that models have published. A row may have been delivered more than once."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from turnpoint.columns import CLUSTER_COLUMNS, DIRECTION_PROBABILITIES
-from turnpoint.functions.literals import literal
-from turnpoint.functions.periods import Period
+from turnpoint.functions.literals import literal, record
+from turnpoint.functions.periods import ALL_MONTHS, Period
+from turnpoint.operators.frames import derive, project
+from turnpoint.sources.tables import ISSUED_SCORES
 
 SCORE_COLUMNS = (*CLUSTER_COLUMNS, "prob_transition", *DIRECTION_PROBABILITIES)
+# The name under which a retrained model's scores are stored for the dashboard.
+PUBLISHED_SCORES = "published_scores"
 
 
 def model_scores(
     issued: DataFrame,
     model: str,
     columns: tuple[str, ...] = SCORE_COLUMNS,
-    period: Period = Period(),
+    period: Period = ALL_MONTHS,
 ) -> DataFrame:
     """One row per ``zip`` and ``month`` that a model scored in a period."""
     chosen = issued.where(f"model_name = {literal(model)} AND {period.holds('score_month')}")
     return chosen.selectExpr("zip", "score_month AS month", *columns).distinct()
+
+
+def as_issued(explained: DataFrame, model: str, features: Sequence[str]) -> DataFrame:
+    """New scores and their ``shap_<feature>`` columns in the layout of the issued scores."""
+    drivers = (record(feature=literal(feature), phi=f"shap_{feature}") for feature in features)
+    issued = derive(
+        explained,
+        score_month="month",
+        model_name=literal(model),
+        drivers=f"array({', '.join(drivers)})",
+        issued_at="current_timestamp()",
+    )
+    return project(issued, *ISSUED_SCORES.columns)
