@@ -30,7 +30,8 @@ def test_options_become_the_jobs_own_types():
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_the_result_is_stored_in_the_chosen_format(spark, out, store, file_format):
     folder = data_dir("sf0.001")
-    assert main(["model_card_summary", "--data-dir", folder, "--output-dir", out, "--format", file_format]) == 0
+    options = ["--data-dir", folder, "--output-dir", out, "--format", file_format]
+    assert main(["model_card_summary", *options]) == 0
     stored = spark.read.load(store.location("model_card_summary_result"), file_format, header=True)
     assert stored.count() == catalog.jobs()["model_card_summary"](spark, folder).count()
 

@@ -82,7 +82,8 @@ def test_clipping_keeps_nulls_and_finite_removes_the_rest(evaluate):
 )
 def test_literals_survive_the_round_trip(spark, texts, numbers):
     texts = [*texts, "${env:HOME}"]
-    assert tuple(spark.range(1).selectExpr(literal(texts), literal(numbers)).first()) == (texts, numbers)
+    read_back = spark.range(1).selectExpr(literal(texts), literal(numbers)).first()
+    assert tuple(read_back) == (texts, numbers)
 
 
 def test_growth_is_null_after_a_gap_or_a_zero(along):
@@ -113,7 +114,9 @@ def test_the_longest_gap_may_lie_at_either_edge_or_between_entries(evaluate):
 
 
 def test_carried_values_never_reach_back_before_the_first(evaluate):
-    found = evaluate(gaps.carried_forward("x"), "ARRAY<DOUBLE>", [[None, 1, None, 4, None], [None], []])
+    found = evaluate(
+        gaps.carried_forward("x"), "ARRAY<DOUBLE>", [[None, 1, None, 4, None], [None], []]
+    )
     assert found == [[None, 1, 1, 4, 4], [None], []]
 
 

@@ -206,7 +206,11 @@ def test_tax_files_are_summed_by_their_own_layout(spark, inputs):
 def test_newest_outline_wins_and_keeps_its_geometry(spark, inputs, out, store):
     ring = [[0, 0], [-1.5, 0], [1e-7, 1], [0, 0]]
     simple = {"type": "Polygon", "coordinates": [ring]}
-    islands = {"bbox": [-1.5, 0, 0, 1], "type": "MultiPolygon", "coordinates": [[ring, ring], [ring]]}
+    islands = {
+        "bbox": [-1.5, 0, 0, 1],
+        "type": "MultiPolygon",
+        "coordinates": [[ring, ring], [ring]],
+    }
     point = {"type": "Point", "coordinates": [0, 0]}
     here = {"ZCTA5CE20": "501"}
     payloads = [
@@ -215,7 +219,9 @@ def test_newest_outline_wins_and_keeps_its_geometry(spark, inputs, out, store):
         collection((here, simple))[:-3],
         None,
     ]
-    write_table(inputs, "boundary_files", [{"file_id": n, "payload": p} for n, p in enumerate(payloads)])
+    write_table(
+        inputs, "boundary_files", [{"file_id": n, "payload": p} for n, p in enumerate(payloads)]
+    )
     ((*facts, geometry),) = tuples(lookups.boundary_load(spark, inputs, out))
     assert facts == ["00501", 1, "MultiPolygon", 12]
     assert json.loads(geometry) == islands
@@ -224,7 +230,13 @@ def test_newest_outline_wins_and_keeps_its_geometry(spark, inputs, out, store):
 
 
 def test_current_card_is_the_newest_readable_one(spark, inputs):
-    payloads = ['{"winner": "monthly", "monthly": {"auc": 0.5}}', "{}", '{"winner": "v3"', "[{}]", None]
+    payloads = [
+        '{"winner": "monthly", "monthly": {"auc": 0.5}}',
+        "{}",
+        '{"winner": "v3"',
+        "[{}]",
+        None,
+    ]
     cards = [{"card_id": n, "saved_at": LATE, "payload": p} for n, p in enumerate(payloads)]
     write_table(inputs, "model_cards", [*cards, {"card_id": 9, "saved_at": EARLY, "payload": "{}"}])
     summary = lookups.model_card_summary(spark, inputs)

@@ -26,7 +26,9 @@ def test_feature_groups_have_their_documented_sizes():
 
 def test_features_do_not_depend_on_later_months(study):
     past = "month < '2021-01-01'"
-    altered = derive(study.imputed_panel, **{c: f"IF({past}, {c}, 3 * {c} + 1)" for c in MODELLED_MEASURES})
+    altered = derive(
+        study.imputed_panel, **{c: f"IF({past}, {c}, 3 * {c} + 1)" for c in MODELLED_MEASURES}
+    )
     original, changed = (
         features.with_annual_growth(features.build_features(panel)).where(past)
         for panel in (study.imputed_panel, altered)
@@ -39,7 +41,9 @@ def test_production_growth_follows_each_feeds_own_rows(spark, inputs):
         "region_name,m2020_01_31,m2020_03_31,m2020_04_30\n28000,100,200,300\n28001,1,1,1\n"
     )
     stock = {"2020-01": 10.0, "2020-02": 20.0, "2020-04": 25.0}
-    lines = [feed_line(n, "28000", month, inventory=x) for n, (month, x) in enumerate(stock.items())]
+    lines = [
+        feed_line(n, "28000", month, inventory=x) for n, (month, x) in enumerate(stock.items())
+    ]
     write_table(inputs, "market_tracker", [*lines, feed_line(9, "28002", "2020-01")])
     january, _, _, april = months("2020-01", 4)
     found = derivation.model_features(spark, inputs)
@@ -60,13 +64,16 @@ def test_leaders_come_only_from_the_latest_month(spark, frame):
         frame("zip STRING, month DATE, home_value_vs_baseline DOUBLE", departures),
         **dict.fromkeys(("home_value_yoy_pct", "home_value_accel", "inventory_yoy_pct"), "0D"),
     )
-    assert tuples(derivation.momentum_leaders(spark, study), "position", "zip") == [(1, "b"), (2, "c")]
+    leaders = derivation.momentum_leaders(spark, study)
+    assert tuples(leaders, "position", "zip") == [(1, "b"), (2, "c")]
 
 
 def test_a_month_is_in_neither_of_its_own_windows(frame):
     signal = [1.0] * 12 + [1000.0] + [4.0] * 12
     calendar = months("2020-01", 25)
-    panel = frame("zip STRING, month DATE, x DOUBLE", [("a", *cell) for cell in zip(calendar, signal)])
+    panel = frame(
+        "zip STRING, month DATE, x DOUBLE", [("a", *cell) for cell in zip(calendar, signal)]
+    )
     deltas = labels.with_signal_deltas(derive(panel, **dict.fromkeys(labels.SIGNALS.values(), "x")))
     assert tuples(deltas, "month", "fwd_price", "delta_price") == [(calendar[12], 4.0, 3.0)]
 
@@ -95,14 +102,16 @@ def test_estimated_thresholds_lie_near_the_quartiles(spark, study, sql):
     scores, slack = labelled.transition_score, 0.001 * len(labelled) + 2
     (lower,), (upper,) = labelled.lower_threshold.unique(), labelled.upper_threshold.unique()
     for q, estimate in ((0.25, lower), (0.75, upper)):
-        assert (scores < estimate).sum() - slack <= q * len(scores) <= (scores <= estimate).sum() + slack
+        assert (scores < estimate).sum() - slack <= q * len(scores)
+        assert (scores <= estimate).sum() + slack >= q * len(scores)
     assert (labelled.transition_direction == np.where(scores <= lower, -1, scores >= upper)).all()
 
 
 def test_original_labels_prevail_over_validated_ones(frame):
     first, second, third = months("2024-01", 3)
     original = frame(
-        "zip STRING, month DATE, transition_next_12m INT, transition_direction INT", [("a", first, 0, 0)]
+        "zip STRING, month DATE, transition_next_12m INT, transition_direction INT",
+        [("a", first, 0, 0)],
     )
     outcomes = frame(
         "zip STRING, month DATE, actual_transition INT, actual_direction INT",

@@ -59,7 +59,8 @@ def test_a_fold_cannot_train_on_its_test_period():
 
 def test_fold_periods_are_configurable(rows):
     fold = Fold(2021, Period.parse("2020-03:2020-04"), Period.parse("2021-06:2021-06"))
-    assert tuples(assign_folds(rows, [fold]).groupBy("role").count()) == [("test", 25), ("train", 50)]
+    sizes = assign_folds(rows, [fold]).groupBy("role").count()
+    assert tuples(sizes) == [("test", 25), ("train", 50)]
 
 
 def test_fits_do_not_depend_on_the_layout_of_the_input(rows, boosted):
@@ -68,8 +69,12 @@ def test_fits_do_not_depend_on_the_layout_of_the_input(rows, boosted):
 
 
 def test_held_out_rows_never_reach_training_and_are_graded_exactly(rows):
-    trials = [Trial(family, FEATURES, Fold.before(2021)) for family in (Logistic(), Forest(trees=8))]
-    flipped = derive(rows, **{TRANSITION: f"IF(year(month) = 2021, 1 - {TRANSITION}, {TRANSITION})"})
+    trials = [
+        Trial(family, FEATURES, Fold.before(2021)) for family in (Logistic(), Forest(trees=8))
+    ]
+    flipped = derive(
+        rows, **{TRANSITION: f"IF(year(month) = 2021, 1 - {TRANSITION}, {TRANSITION})"}
+    )
     for result, mirrored in zip(run_trials(rows, trials), run_trials(flipped, trials)):
         scored = result.predictions.toPandas()
         assert (result.model.n_train, result.n_test) == (300, 300)
@@ -185,7 +190,9 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, rows, boosted,
             goes_right = known[feature] > node.split.leftCategoriesOrThreshold[0]
             return expected_value(tree, children[goes_right], known)
         counts = [nodes[tree, child].impurityStats[0] for child in children]
-        return np.average([expected_value(tree, child, known) for child in children], weights=counts)
+        return np.average(
+            [expected_value(tree, child, known) for child in children], weights=counts
+        )
 
     def log_odds(row, present):
         known = {feature: row[feature] for feature in present}
@@ -201,7 +208,8 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, rows, boosted,
         for feature in FEATURES:
             others = [other for other in FEATURES if other != feature]
             gains = (
-                (log_odds(row, (*present, feature)) - log_odds(row, present)) / math.comb(3, size) / 4
+                (log_odds(row, (*present, feature)) - log_odds(row, present))
+                / (4 * math.comb(3, size))
                 for size in range(4)
                 for present in combinations(others, size)
             )

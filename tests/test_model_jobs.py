@@ -52,8 +52,12 @@ def assert_coherent_forecasts(scored):
 
 
 def test_default_settings_are_the_production_ones():
-    assert Boosting() == Boosting(300, learning_rate=0.05, depth=4, subsample=0.8, min_leaf_rows=20, seed=42)
-    assert Elimination() == Elimination(Forest(150, depth=12, min_leaf_rows=20, balanced=False), 3, 10)
+    assert Boosting() == Boosting(
+        300, learning_rate=0.05, depth=4, subsample=0.8, min_leaf_rows=20, seed=42
+    )
+    assert Elimination() == Elimination(
+        Forest(150, depth=12, min_leaf_rows=20, balanced=False), 3, 10
+    )
     assert Forest().trees == 300
 
 
@@ -61,12 +65,14 @@ def test_scaled_rows_are_stored_with_keys_and_labels(spark, study, labelled, out
     preparation.winsorized_scaling(spark, study, out)
     train, test = (store.read(f"scaled_{part}_rows").toPandas() for part in ("train", "test"))
     assert keys(train) == keys(labelled[labelled.year <= 2020])
-    assert test.transition_next_12m.sum() == labelled[labelled.year == 2021].transition_next_12m.sum()
+    test_year = labelled[labelled.year == 2021]
+    assert test.transition_next_12m.sum() == test_year.transition_next_12m.sum()
     assert train[list(MODELING_FEATURES)].std(ddof=0).tolist() == pytest.approx([1] * 70)
 
 
 def test_logistic_model_is_the_optimum_that_newtons_method_finds(spark, study, labelled):
-    inputs, is_train = labelled[list(without(MODELING_FEATURES, NATIONAL_FEATURES))], labelled.year <= 2020
+    inputs = labelled[list(without(MODELING_FEATURES, NATIONAL_FEATURES))]
+    is_train = labelled.year <= 2020
     clipped = inputs.clip(inputs[is_train].quantile(0.01), inputs[is_train].quantile(0.99), axis=1)
     design = ((clipped - clipped[is_train].mean()) / clipped[is_train].std(ddof=0)).assign(one=1)
     x, y = design[is_train].to_numpy(), labelled.transition_next_12m[is_train].to_numpy()
@@ -92,18 +98,21 @@ def test_binary_comparison_marks_and_stores_the_best(spark, study, labelled, out
     auc = found.pivot(index="model", columns="test_year", values="auc")
     assert found.auc_change.tolist() == (auc[2021] - auc[2020])[found.model].tolist()
     stored = store.read("best_model_predictions").toPandas()
-    assert pairwise_auc(stored.transition_next_12m, stored.prob_transition) == pytest.approx(auc[2021].max())
+    stored_auc = pairwise_auc(stored.transition_next_12m, stored.prob_transition)
+    assert stored_auc == pytest.approx(auc[2021].max())
 
 
 def test_direction_comparison_agrees_with_its_confusion_matrices(spark, study, out, store):
     found = comparison.direction_model_comparison(spark, study, out, families=FAMILIES).toPandas()
-    assert found[found.best].macro_f1.tolist() == [found.macro_f1.max()] and found.macro_f1.max() >= 0.45
+    assert found[found.best].macro_f1.tolist() == [found.macro_f1.max()]
+    assert found.macro_f1.max() >= 0.45
     matrices = store.read("direction_confusion").toPandas().sort_values("direction")
     for row in found.itertuples():
         counts = matrices[matrices.model == row.model].filter(like="pred_").to_numpy()
         assert row.accuracy == pytest.approx(counts.trace() / row.n_test)
         f1 = 2 * counts.diagonal() / (counts.sum(axis=0) + counts.sum(axis=1))
-        assert [row.f1_down, row.f1_stable, row.f1_up, row.macro_f1] == pytest.approx([*f1, f1.mean()])
+        assert [row.f1_down, row.f1_stable, row.f1_up] == pytest.approx(f1)
+        assert row.macro_f1 == pytest.approx(f1.mean())
 
 
 def test_ablation_compares_nested_feature_sets(spark, study):
@@ -113,7 +122,8 @@ def test_ablation_compares_nested_feature_sets(spark, study):
 
 
 def test_scaling_comparison_covers_all_variants(spark, study):
-    found = comparison.logistic_scaling_comparison(spark, study, folds=[comparison.MAIN_FOLD]).toPandas()
+    folds = [comparison.MAIN_FOLD]
+    found = comparison.logistic_scaling_comparison(spark, study, folds=folds).toPandas()
     assert len(found.groupby(["feature_set", "winsorized"])) == found.auc.nunique() == 4
     assert (found.auc >= 0.8).all()
 
@@ -126,7 +136,8 @@ def test_both_baseline_models_hold_up_in_every_fold(spark, study, labelled):
 
 
 def test_importance_ranks_share_the_places_of_ties(spark, study):
-    found = importance.feature_importance_ranks(spark, study, forest=FOREST, boosting=BOOSTING).toPandas()
+    ranked = importance.feature_importance_ranks(spark, study, forest=FOREST, boosting=BOOSTING)
+    found = ranked.toPandas()
     assert len(found) == 71 and found.gb_importance.duplicated().any()
     assert found.filter(like="_importance").sum().tolist() == pytest.approx([1, 1, 1])
     ranks = found[["rf_importance", "gb_importance"]].rank(ascending=False)
@@ -135,7 +146,8 @@ def test_importance_ranks_share_the_places_of_ties(spark, study):
 
 
 def test_permutation_importance_covers_every_local_input(spark, study):
-    found = importance.permutation_importance(spark, study, families=[BOOSTING], repeats=3).toPandas()
+    drops = importance.permutation_importance(spark, study, families=[BOOSTING], repeats=3)
+    found = drops.toPandas()
     assert sorted(found.feature) == sorted(comparison.LOCAL_INPUTS)
     assert (found.baseline_auc >= 0.8).all() and found.importance.max() > 0
     assert ((found.importance == 0) & (found.importance_std == 0)).any()
@@ -145,12 +157,14 @@ def test_selected_feature_lists_are_nested(spark, study):
     found = importance.recursive_feature_selection(spark, study, elimination=ELIMINATION).toPandas()
     assert found.n_features.tolist() == found.features.map(len).tolist() == [51, 21, 10]
     assert set(found.features[0]) > set(found.features[1]) > set(found.features[2])
-    assert found[found.chosen].mean_auc.tolist() == [found.mean_auc.max()] and found.mean_auc.max() >= 0.8
+    assert found[found.chosen].mean_auc.tolist() == [found.mean_auc.max()]
+    assert found.mean_auc.max() >= 0.8
 
 
 def test_version_study_keeps_models_that_reproduce_their_scores(spark, study, out, store):
     settings = {"families": [FOREST], "finalists": [FOREST, BOOSTING], "elimination": ELIMINATION}
-    found = versions.model_version_study(spark, study, out, **settings).toPandas().set_index("version")
+    summary = versions.model_version_study(spark, study, out, **settings)
+    found = summary.toPandas().set_index("version")
     assert found.index.tolist() == ["v1", "v2", "v3", "monthly"] and (found.auc >= 0.8).all()
     assert found.index[found.is_winner].tolist() == [found.auc.idxmax()]
     assert set(found.features["monthly"]).isdisjoint(ANNUAL_FEATURES + NATIONAL_FEATURES)
@@ -163,17 +177,23 @@ def test_version_study_keeps_models_that_reproduce_their_scores(spark, study, ou
 
 
 def test_monthly_model_publishes_its_test_year(spark, study, labelled, out, store):
-    scored = production.monthly_model_train(spark, study, out, elimination=ELIMINATION, boosting=BOOSTING)
+    scored = production.monthly_model_train(
+        spark, study, out, elimination=ELIMINATION, boosting=BOOSTING
+    )
     found = scored.toPandas()
     assert_coherent_forecasts(found)
     assert keys(found) == keys(labelled[labelled.year == 2023])
-    card, auc = store.read_report("model_card")["monthly"], pairwise_auc(found.transition_next_12m, found.prob_transition)
+    card = store.read_report("model_card")["monthly"]
+    auc = pairwise_auc(found.transition_next_12m, found.prob_transition)
     assert card["auc"] == card["fold_auc"]["2023"] == pytest.approx(auc)
-    assert list(card["fold_auc"]) == ["2021", "2022", "2023"] and min(card["fold_auc"].values()) >= 0.8
+    assert list(card["fold_auc"]) == ["2021", "2022", "2023"]
+    assert min(card["fold_auc"].values()) >= 0.8
     assert_same_rows(store.read("monthly_direction_predictions"), scored.drop("prob_transition"))
     explained = store.read("monthly_shapley_values").toPandas().merge(found)
     log_odds = explained.filter(like="shap_").sum(axis=1)
-    assert (1 / (1 + np.exp(-log_odds))).tolist() == pytest.approx(explained.prob_transition.tolist())
+    assert (1 / (1 + np.exp(-log_odds))).tolist() == pytest.approx(
+        explained.prob_transition.tolist()
+    )
 
 
 def test_forward_predictions_foresee_the_later_outcomes(spark, study, sql, caplog):
@@ -181,7 +201,8 @@ def test_forward_predictions_foresee_the_later_outcomes(spark, study, sql, caplo
         found = production.forward_predictions(spark, study, boosting=BOOSTING).toPandas()
     assert_coherent_forecasts(found)
     complete = sql["feature_build"].to_pandas().dropna(subset=list(PRODUCTION_FEATURES))
-    assert keys(found) == keys(complete[complete.month.astype(str) >= "2024"]) and not found.verified.any()
+    assert keys(found) == keys(complete[complete.month.astype(str) >= "2024"])
+    assert not found.verified.any()
     assert f"{(found.cluster_name == 'unknown').sum()} forward predictions" in caplog.text
     outcomes = sql["forecast_validation"].select(["zip", "month", "actual_transition"]).to_pandas()
     judged = found.merge(outcomes.dropna())
@@ -208,7 +229,9 @@ def test_retraining_refuses_a_card_with_an_unknown_feature(spark, study):
         production.retrain_and_forecast(spark, stale)
 
 
-def test_history_scores_and_their_explanations_come_from_one_model(spark, study, sql, scorable, out, store):
+def test_history_scores_and_their_explanations_come_from_one_model(
+    spark, study, sql, scorable, out, store
+):
     found = production.score_full_history(spark, study, out, boosting=BOOSTING).toPandas()
     assert_coherent_forecasts(found)
     assert keys(found) == keys(scorable) == keys(store.read("history_features").toPandas())

@@ -34,7 +34,9 @@ def small(inputs):
     (inputs / "home_values.csv").write_text("region_name,m2020_01_31\n28000,200\n")
     (inputs / "rent_index.csv").write_text("region_name,m2015_01_31\n99999,1\n")
     stock = {"2019-11": 1.0, "2020-01": 4.0, "2020-02": 0.0, "2020-03": 2.0}
-    lines = [feed_line(n, "28000", month, inventory=x) for n, (month, x) in enumerate(stock.items())]
+    lines = [
+        feed_line(n, "28000", month, inventory=x) for n, (month, x) in enumerate(stock.items())
+    ]
     lines += [
         feed_line(8, "28000", "2020-02", inventory=7.0, property_type="Flat"),
         feed_line(9, "99999", "2024-01"),
@@ -81,7 +83,13 @@ def test_a_repeated_source_key_stops_the_build(spark, small, out, store):
 
 
 def test_screening_verdicts_at_their_limits(frame):
-    gaps = {"whole": [], "two": [0, 1], "three": [12, 13, 14], "thin": [0, 2, 4, 6], "edge": [1, 3, 5]}
+    gaps = {
+        "whole": [],
+        "two": [0, 1],
+        "three": [12, 13, 14],
+        "thin": [0, 2, 4, 6],
+        "edge": [1, 3, 5],
+    }
     rows = [
         (name, month, None if n in missing else 1.0, 1.0, 1.0, None if n == 2 else 1.0)
         for name, missing in gaps.items()
@@ -127,7 +135,8 @@ def test_imputation_reports_nulls_and_keeps_rates_national(spark, study, sql, ou
     report = store.read_report("imputation_nulls")
     for moment, name in (("before", "panel_zip_filter"), ("after", "panel_impute")):
         assert report[moment] == {c: sql[name][c].null_count for c in screening.MODELLED_MEASURES}
-    assert filled.select("month", "mortgage_rate_30yr", "mortgage_arm_spread").distinct().count() == 84
+    rates = filled.select("month", "mortgage_rate_30yr", "mortgage_arm_spread")
+    assert rates.distinct().count() == 84
 
 
 def test_health_audit_stores_every_report(spark, study, sql, out, store):

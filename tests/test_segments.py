@@ -86,7 +86,9 @@ def test_kmeans_finds_planted_groups_however_the_work_is_split(members, monkeypa
     monkeypatch.setattr(kmeans, "_FAN_IN", 2)
     spread = kmeans.run_kmeans(rows, {2: 3, 4: 5})
     for k in spread:
-        assert [run.inertia for run in spread[k]] == pytest.approx([run.inertia for run in in_one_task[k]])
+        assert [run.inertia for run in spread[k]] == pytest.approx(
+            [run.inertia for run in in_one_task[k]]
+        )
     assert kmeans.tightest(spread[4]).inertia == pytest.approx(inertia(points, truth))
 
 
@@ -115,7 +117,8 @@ def test_sharded_silhouettes_are_close_in_every_cluster(members):
     points = 2 * np.eye(8)[labels] + np.random.default_rng(5).standard_t(5, (len(labels), 8))
     found = by_zip(estimated_silhouettes(members(points, labels), shard_points=256))
     expected = pd.Series(plain_silhouettes(points, labels)).groupby(labels).mean()
-    assert found.groupby("cluster_id").silhouette.mean().tolist() == pytest.approx(expected.tolist(), abs=0.02)
+    means = found.groupby("cluster_id").silhouette.mean()
+    assert means.tolist() == pytest.approx(expected.tolist(), abs=0.02)
 
 
 def test_agreement_ignores_the_numbering(frame):
@@ -130,7 +133,9 @@ def test_archetypes_are_sound_and_stored(spark, study, sql, z_matrix, out, store
     found = by_zip(archetypes.archetype_clustering(spark, study, out))
     points, labels = z_matrix.to_numpy(), found.cluster_id.to_numpy()
     assert_sound_clustering(points, labels, z_matrix.columns.get_loc("home_value_index_mean"))
-    assert found.distance.tolist() == pytest.approx(distances(points, cluster_means(points, labels)).min(axis=1))
+    assert found.distance.tolist() == pytest.approx(
+        distances(points, cluster_means(points, labels)).min(axis=1)
+    )
     report = store.read_report("archetypes")
     assert report["sizes"] == found.cluster_name.value_counts().to_dict()
     assert report["mean_silhouette"] == pytest.approx(plain_silhouettes(points, labels).mean())
@@ -140,7 +145,9 @@ def test_archetypes_are_sound_and_stored(spark, study, sql, z_matrix, out, store
 
 def test_a_zip_with_one_month_shapes_no_archetype_but_gets_one(spark, study, z_matrix, out, store):
     short = Study(spark, study.data_dir, study.stages)
-    short.modeling_set = study.modeling_set.where(f"zip != '{z_matrix.index[0]}' OR month = '2021-01-31'")
+    short.modeling_set = study.modeling_set.where(
+        f"zip != '{z_matrix.index[0]}' OR month = '2021-01-31'"
+    )
     assert archetypes.archetype_clustering(spark, short, out).count() == len(z_matrix) - 1
     assert store.read(segments.LABEL_TABLE).count() == len(z_matrix)
 
@@ -154,10 +161,13 @@ def test_sweep_is_as_tight_as_independent_runs(spark, study, z_matrix):
 
 
 def test_hierarchy_is_nearly_as_tight_as_kmeans(spark, study, z_matrix, out, store):
-    found, points = by_zip(archetypes.hierarchical_cluster_check(spark, study, out)), z_matrix.to_numpy()
+    found = by_zip(archetypes.hierarchical_cluster_check(spark, study, out))
+    points = z_matrix.to_numpy()
     assert inertia(points, found.tree_cluster_id) <= 1.3 * inertia(points, found.cluster_id)
-    assert z_matrix.home_value_index_mean.groupby(found.tree_cluster_id).mean().is_monotonic_increasing
-    assert (found.groupby(["cluster_id", "tree_cluster_id"]).transform("size") == found.overlap).all()
+    values = z_matrix.home_value_index_mean.groupby(found.tree_cluster_id).mean()
+    assert values.is_monotonic_increasing
+    cell_sizes = found.groupby(["cluster_id", "tree_cluster_id"]).transform("size")
+    assert (cell_sizes == found.overlap).all()
     cross_table = pd.crosstab(found.cluster_id, found.tree_cluster_id).to_numpy().tolist()
     assert store.read_report("hierarchical_cluster_check")["cross_table"] == cross_table
 
@@ -184,8 +194,9 @@ def test_estimated_segment_silhouettes_match_the_exact_means(spark, study, sql):
 
 def test_strategies_are_compared_against_the_first(spark, study, out, store):
     found = archetypes.clustering_strategy_comparison(spark, study, out).toPandas()
-    assert found.groupby("strategy").k.agg(list).to_dict() == dict.fromkeys("ABC", list(range(2, 13)))
-    assert found.index[found.best_k].tolist() == found.groupby("strategy").silhouette.idxmax().tolist()
+    by_strategy = found.groupby("strategy")
+    assert by_strategy.k.agg(list).to_dict() == dict.fromkeys("ABC", list(range(2, 13)))
+    assert found.index[found.best_k].tolist() == by_strategy.silhouette.idxmax().tolist()
     at_five = found.dropna(subset="agreement").set_index("strategy")
     assert (at_five.k == 5).all() and at_five.agreement["A"] == 1
     assert (at_five.common_zips <= at_five.n_zips.min()).all()
@@ -202,12 +213,17 @@ def test_reclustering_restamps_the_stored_tables(spark, frame, study, sql, out,
     rows = sql["feature_build"].to_pandas().dropna(subset=list(PRODUCTION_FEATURES))
     means = rows.groupby("zip")[list(PRODUCTION_FEATURES)].mean().loc[found.index]
     points = ((means - means.mean()) / means.std(ddof=0)).to_numpy()
-    assert_sound_clustering(points, found.cluster_id.to_numpy(), means.columns.get_loc("home_value_yoy_pct"))
+    assert_sound_clustering(
+        points, found.cluster_id.to_numpy(), means.columns.get_loc("home_value_yoy_pct")
+    )
 
     labels = store.read(segments.LABEL_TABLE)
     assert by_zip(labels).equals(found[["cluster_id", "cluster_name"]])
     assert_same_rows(Study(spark, study.data_dir, store).segments, labels)
-    for name, source in ((segments.CLUSTERED_SET, sql["modeling_set"]), ("issued_scores", sql["segment_restamp"])):
+    for name, source in (
+        (segments.CLUSTERED_SET, sql["modeling_set"]),
+        ("issued_scores", sql["segment_restamp"]),
+    ):
         stamps = store.read(name).select(labels.columns)
         assert stamps.count() == source.num_rows
         assert stamps.dropna().subtract(labels).isEmpty()
@@ -223,5 +239,7 @@ def test_restamping_keeps_every_row_and_other_column(spark, frame, study, out, s
     assert tuples(store.read("notes")) == [("kept", *filed)] * 2
     original = spark.read.parquet(f"{study.data_dir}/issued_scores.parquet")
     assert store.read("issued_scores").dtypes == original.dtypes
-    before, after = (rows.drop("cluster_id", "cluster_name") for rows in (original, store.read("issued_scores")))
+    before, after = (
+        rows.drop("cluster_id", "cluster_name") for rows in (original, store.read("issued_scores"))
+    )
     assert before.exceptAll(after).isEmpty()

@@ -24,7 +24,9 @@ def published(inputs):
     scores = [
         score_row("27000", LATEST, 0.9, prob_up=0.7, prob_down=0.1, drivers=reasons(a=0.1, b=-0.5)),
         score_row("27000", EARLIER, 0.2, drivers=reasons(c=9.0)),
-        score_row("2899900", LATEST, 0.6, prob_up=0.1, prob_down=0.7, drivers=reasons(a=0.3, c=0.2)),
+        score_row(
+            "2899900", LATEST, 0.6, prob_up=0.1, prob_down=0.7, drivers=reasons(a=0.3, c=0.2)
+        ),
         score_row("29000", LATEST, 0.6, cluster_name="second", drivers=[]),
         score_row("29000", EARLIER, 0.6, drivers=reasons(b=-0.2, a=0.2)),
         score_row("00501", LATEST, 0.0625),
@@ -35,13 +37,16 @@ def published(inputs):
     card = {"card_id": 1, "saved_at": datetime(2026, 1, 1, tzinfo=UTC)}
     write_table(inputs, "model_cards", [{**card, "payload": '{"winner": "monthly"}'}])
     places = [(" 501", "Old Town"), ("501", "O'Dell, Upper"), ("27000", "Gone"), ("27000", None)]
-    lines = [{"line_id": n, "zip": z, "city": c, "state_code": "SC"} for n, (z, c) in enumerate(places)]
+    lines = [
+        {"line_id": n, "zip": z, "city": c, "state_code": "SC"} for n, (z, c) in enumerate(places)
+    ]
     write_table(inputs, "zip_places", lines)
     return inputs
 
 
 def test_snapshot_shows_the_latest_month_of_the_winning_model(spark, published):
-    assert tuples(overview.zip_snapshot(spark, published), "zip", "state", "place", "score_pct", "direction") == [
+    snapshot = overview.zip_snapshot(spark, published)
+    assert tuples(snapshot, "zip", "state", "place", "score_pct", "direction") == [
         ("00501", "SC", "O'Dell, Upper, SC", 6.2, None),
         ("27000", "NC", "", 90.0, "Heating"),
         ("2899900", "NC", "", 60.0, "Cooling"),
@@ -52,7 +57,9 @@ def test_snapshot_shows_the_latest_month_of_the_winning_model(spark, published):
 
 
 def test_headline_figures_follow_the_chosen_markets(spark, published):
-    figures = overview.snapshot_kpis(spark, published, threshold=0.7, states=["NC"], clusters=["first"])
+    figures = overview.snapshot_kpis(
+        spark, published, threshold=0.7, states=["NC"], clusters=["first"]
+    )
     assert tuples(figures, "state", "cluster_name", "n_zips", "n_high", "median_score") == [
         (state, cluster, 2, 1, 0.75) for state in ("All", "NC") for cluster in ("All", "first")
     ]
@@ -77,7 +84,9 @@ def test_explanations_fall_back_to_a_zips_own_last_explained_month(spark, publis
 
 
 def test_repeated_scores_weigh_once_in_the_feature_ranking(spark, published):
-    ranking = tuples(details.global_driver_ranking(spark, published, count=2), "position", "feature", "n_rows")
+    ranking = tuples(
+        details.global_driver_ranking(spark, published, count=2), "position", "feature", "n_rows"
+    )
     assert ranking == [(1, "c", 2), (2, "b", 2)]
 
 
@@ -106,18 +115,34 @@ def test_map_features_are_geojson_and_the_rest_is_reported(spark, study, sql, ou
     features = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     outlines = {row["zip"]: json.loads(row["geometry"]) for row in sql["boundary_load"].to_pylist()}
     shaped = {code: outlines[code] for (code,) in tuples(layer.where("has_shape"), "zip")}
-    assert {feature["properties"]["ZCTA5CE20"]: feature["geometry"] for feature in features} == shaped
-    assert tuples(store.read("zips_without_shape"), "zip") == tuples(layer.where("NOT has_shape"), "zip")
+    written = {feature["properties"]["ZCTA5CE20"]: feature["geometry"] for feature in features}
+    assert written == shaped
+    assert tuples(store.read("zips_without_shape"), "zip") == tuples(
+        layer.where("NOT has_shape"), "zip"
+    )
 
 
 def test_validation_summary_agrees_with_the_metric_tables(spark, study, sql, out, store):
-    outcomes = forecasts.forecast_validation(spark, study, out).toPandas().dropna(subset="composite_score")
+    validated = forecasts.forecast_validation(spark, study, out)
+    outcomes = validated.toPandas().dropna(subset="composite_score")
     summary = store.read_report("validation_summary")
-    assert (summary["evaluable_rows"], summary["evaluable_zips"]) == (len(outcomes), outcomes.zip.nunique())
-    assert list(summary["thresholds"].values()) == pytest.approx(outcomes.composite_score.quantile([0.25, 0.75]).tolist())
-    reported = {name: row["auc"] for name, row in {"All": summary["overall"], **summary["per_cluster"]}.items()}
-    assert reported == pytest.approx({row["cluster_name"]: row["auc"] for row in sql["forecast_metrics"].to_pylist()})
-    assert summary["direction_macro_f1"] == pytest.approx(sql["direction_report"]["macro_f1"][0].as_py())
+    assert (summary["evaluable_rows"], summary["evaluable_zips"]) == (
+        len(outcomes),
+        outcomes.zip.nunique(),
+    )
+    assert list(summary["thresholds"].values()) == pytest.approx(
+        outcomes.composite_score.quantile([0.25, 0.75]).tolist()
+    )
+    reported = {
+        name: row["auc"]
+        for name, row in {"All": summary["overall"], **summary["per_cluster"]}.items()
+    }
+    assert reported == pytest.approx(
+        {row["cluster_name"]: row["auc"] for row in sql["forecast_metrics"].to_pylist()}
+    )
+    assert summary["direction_macro_f1"] == pytest.approx(
+        sql["direction_report"]["macro_f1"][0].as_py()
+    )
 
 
 def test_backtests_store_their_reports(spark, study, out, store):
@@ -126,8 +151,17 @@ def test_backtests_store_their_reports(spark, study, out, store):
     assert card["winner"] == winner.model_name and card[winner.model_name]["auc"] == winner.auc
 
     correct = backtests.predicted_vs_actual(spark, study, out).toPandas().correct
-    assert list(store.read_report("prediction_hits").values()) == [len(correct), correct.sum(), correct.mean()]
+    assert list(store.read_report("prediction_hits").values()) == [
+        len(correct),
+        correct.sum(),
+        correct.mean(),
+    ]
 
-    ranked = [code for _, code in tuples(backtests.zip_watchlist(spark, study, out), "position", "zip")]
-    ends = {end: [row["zip"] for row in rows] for end, rows in store.read_report("watchlist_ends").items()}
+    ranked = [
+        code for _, code in tuples(backtests.zip_watchlist(spark, study, out), "position", "zip")
+    ]
+    ends = {
+        end: [row["zip"] for row in rows]
+        for end, rows in store.read_report("watchlist_ends").items()
+    }
     assert ends == {"highest": ranked[:20], "lowest": ranked[::-1][:20]}

@@ -38,7 +38,9 @@ def stop_after_writing(monkeypatch, version_ending):
 
     with monkeypatch.context() as patch:
         patch.setattr(Store, "_publish", publish_and_stop)
-        with pytest.raises((InterruptedError, StreamingQueryException), match="stopped by the test"):
+        with pytest.raises(
+            (InterruptedError, StreamingQueryException), match="stopped by the test"
+        ):
             yield
 
 
@@ -64,7 +66,14 @@ def test_stream_resumes_over_shuffled_and_repeated_deliveries(
 
 def test_upsert_keeps_newer_rows_and_untouched_partitions(frame, store):
     schema = "key STRING, part INT, at INT"
-    upsert(store, "table", frame(schema, [("a", 1, 5), ("b", 1, 5), ("c", 2, 5)]), ["key"], "part", ["at"])
+    upsert(
+        store,
+        "table",
+        frame(schema, [("a", 1, 5), ("b", 1, 5), ("c", 2, 5)]),
+        ["key"],
+        "part",
+        ["at"],
+    )
     upsert(store, "table", frame(schema, [("a", 1, 4), ("b", 1, 6)]), ["key"], "part", ["at"])
     assert tuples(store.read("table"), "key", "at") == [("a", 5), ("b", 6), ("c", 5)]
     assert any("v000001/part=2" in path for path in store.read("table").inputFiles())
@@ -73,13 +82,17 @@ def test_upsert_keeps_newer_rows_and_untouched_partitions(frame, store):
 def test_a_stream_can_join_a_lookup_too_large_to_broadcast(spark, inputs, store):
     spark.range(100).selectExpr("id % 4 AS key").write.parquet(str(inputs / "facts"))
     facts = spark.readStream.schema("key BIGINT").parquet(str(inputs / "facts"))
-    joined = lookup_join(facts, spark.range(2).toDF("key"), "key", "left_semi", max_broadcast_bytes=0)
+    joined = lookup_join(
+        facts, spark.range(2).toDF("key"), "key", "left_semi", max_broadcast_bytes=0
+    )
     stored = drain(store, "joined", joined, "append", lambda batch: store.write("joined", batch))
     assert tuples(stored) == [(0,)] * 25 + [(1,)] * 25
 
 
 @pytest.mark.parametrize("last_written", [LINE_TABLE, FEATURE_TABLE])
-def test_a_rerun_completes_an_interrupted_feature_merge(spark, out, expected, monkeypatch, last_written):
+def test_a_rerun_completes_an_interrupted_feature_merge(
+    spark, out, expected, monkeypatch, last_written
+):
     with stop_after_writing(monkeypatch, f"{last_written}/v000002"):
         incremental_feature_refresh(spark, data_dir("sf0.001"), out)
     completed = incremental_feature_refresh(spark, data_dir("sf0.001"), out)

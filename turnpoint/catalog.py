@@ -67,7 +67,9 @@ def standalone_sql(name: str) -> str:
         graph[step] = sql_needs(step)
         waiting += [need for need in graph[step] if need not in graph]
     steps = TopologicalSorter(graph).static_order()
-    definitions = ",\n".join(f"{step} AS MATERIALIZED (\n{sql_statement(step)}\n)" for step in steps)
+    definitions = ",\n".join(
+        f"{step} AS MATERIALIZED (\n{sql_statement(step)}\n)" for step in steps
+    )
     return f"WITH {definitions}\nSELECT * FROM {name}"
 
 

@@ -124,4 +124,6 @@ def _export(store: Store, name: str, result: DataFrame, file_format: str) -> Non
         store.write_files(name, result.write.json)
     else:
         nested = {column: f"to_json({column})" for column, kind in result.dtypes if "<" in kind}
-        store.write_files(name, partial(derive(result, **nested).write.csv, header=True, escape='"'))
+        store.write_files(
+            name, partial(derive(result, **nested).write.csv, header=True, escape='"')
+        )

@@ -25,7 +25,7 @@ def growth(current: str, earlier: str, in_percent: bool = False) -> str:
 
 def clip(value: str, low: str, high: str) -> str:
     """Limit a value to a range. Unlike with ``greatest`` and ``least``, null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def weighted_sum(values: Iterable[str], weights: Iterable[float]) -> str:

@@ -36,7 +36,7 @@ def record(**fields: str) -> str:
 
 
 def let(body: str, **values: str) -> str:
-    """Evaluate each value once, in order, and give ``body`` and later values the use of its name."""
+    """Evaluate each value once, in order, and let ``body`` and later values use it by name."""
     for name, value in reversed(values.items()):
         body = f"transform(array({value}), {name} -> {body})[0]"
     return body

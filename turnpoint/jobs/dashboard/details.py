@@ -23,7 +23,12 @@ from turnpoint.sources.cards import MONTHLY_MODEL
 from turnpoint.sources.scores import model_scores
 from turnpoint.storage import Store, materialize
 
-__all__ = ["zip_vs_segment_history", "local_explanations", "global_driver_ranking", "zip_head_to_head"]
+__all__ = [
+    "zip_vs_segment_history",
+    "local_explanations",
+    "global_driver_ranking",
+    "zip_head_to_head",
+]
 
 CHARTED_FEATURES = (
     "home_value_mom_pct",
@@ -50,11 +55,15 @@ def zip_vs_segment_history(
     segmented = study.production_features.where(usable).join(study.segments, "zip")
     history = materialize(project(segmented, *KEY, "cluster_name", *features))
     peers = ["cluster_name", "month"]
-    averages = settle(summarize(history, peers, **{f"{f}_segment_avg": f"avg({f})" for f in features}))
+    averages = settle(
+        summarize(history, peers, **{f"{f}_segment_avg": f"avg({f})" for f in features})
+    )
     scores = model_scores(study.served_scores, MONTHLY_MODEL, ("prob_transition",))
     return project(
         history.join(scores, list(KEY), "left").join(averages, peers),
-        *(*KEY, "cluster_name", "prob_transition"),
+        *KEY,
+        "cluster_name",
+        "prob_transition",
         *(column for feature in features for column in (feature, f"{feature}_segment_avg")),
     )
 
@@ -64,21 +73,30 @@ def local_explanations(spark: SparkSession, source: Source) -> DataFrame:
     scores = _explained_scores(Study.of(spark, source))
     entries = latest_per_key(scores, ["zip"], ["month"]).selectExpr(*KEY, "inline(drivers)")
     strongest_first = "PARTITION BY zip ORDER BY abs(phi) DESC, feature"
-    return derive(entries, position=f"row_number() OVER ({strongest_first})", raises_score="phi > 0")
+    return derive(
+        entries, position=f"row_number() OVER ({strongest_first})", raises_score="phi > 0"
+    )
 
 
 def global_driver_ranking(spark: SparkSession, source: Source, *, count: int = 15) -> DataFrame:
     """Rank the features that move the issued scores most, over all ZIPs and months."""
     scores = _explained_scores(Study.of(spark, source)).dropDuplicates(list(KEY))
     weights = summarize(
-        scores.selectExpr("inline(drivers)"), ["feature"], n_rows="count(*)", mean_abs_phi="avg(abs(phi))"
+        scores.selectExpr("inline(drivers)"),
+        ["feature"],
+        n_rows="count(*)",
+        mean_abs_phi="avg(abs(phi))",
     )
     ranked = top_rows(weights, [F.desc("mean_abs_phi"), "feature"], count)
     return project(ranked, "feature", "position", "n_rows", "mean_abs_phi")
 
 
 def zip_head_to_head(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, zips: Sequence[str] | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    zips: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compare two to four ZIPs, by default the two best, and what drove their latest scores.
 
@@ -88,7 +106,9 @@ def zip_head_to_head(
     cards = materialize(_contenders(study.snapshot, zips))
     found = [row["zip"] for row in summary_rows(cards.select("zip"))]
     if zips is not None and set(found) != set(zips):
-        raise DataError(f"there is no current score for {', '.join(sorted(set(zips) - set(found)))}")
+        raise DataError(
+            f"there is no current score for {', '.join(sorted(set(zips) - set(found)))}"
+        )
 
     theirs, model = study.served_scores.where(F.col("zip").isin(found)), study.served_model
     Store(spark, output_dir).write("compared_score_histories", model_scores(theirs, model))
@@ -98,8 +118,15 @@ def zip_head_to_head(
     their_phi = f"transform({names}, name -> try_element_at(map_from_entries(drivers), name))"
     return project(
         cards.join(reasons, "zip", "left"),
-        *("zip", "position", "place", "cluster_name", "score_pct"),
-        *("net_direction", "prob_up", "prob_stable", "prob_down"),
+        "zip",
+        "position",
+        "place",
+        "cluster_name",
+        "score_pct",
+        "net_direction",
+        "prob_up",
+        "prob_stable",
+        "prob_down",
         explained="drivers IS NOT NULL",
         top_features=names,
         top_phi=f"IF(drivers IS NULL, NULL, {their_phi})",

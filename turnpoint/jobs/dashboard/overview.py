@@ -26,7 +26,7 @@ __all__ = ["zip_snapshot", "snapshot_kpis", "top_opportunities", "top_movers", "
 
 
 def zip_snapshot(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each ZIP's latest score and direction from the winning model, with its place and state."""
+    """Give each ZIP's latest score and direction from the winning model, with place and state."""
     return Study.of(spark, source).snapshot
 
 
@@ -41,7 +41,9 @@ def snapshot_kpis(
     """Give the headline figures by state and cluster, by each alone, and overall as 'All'."""
     by = ["state", "cluster_name"]
     chosen = select_markets(Study.of(spark, source).snapshot, states, clusters)
-    groups = with_totals(materialize(project(chosen, *by, "prob_transition", "net_direction", "direction")), by)
+    groups = with_totals(
+        materialize(project(chosen, *by, "prob_transition", "net_direction", "direction")), by
+    )
     figures = summarize(
         groups,
         by,
@@ -54,7 +56,13 @@ def snapshot_kpis(
     )
     return project(
         figures.join(exact_quantiles(groups, by, {"median_score": 0.5}, "prob_transition"), by),
-        *(*by, "n_zips", "n_high", "avg_score", "median_score", "n_heating", "n_cooling"),
+        *by,
+        "n_zips",
+        "n_high",
+        "avg_score",
+        "median_score",
+        "n_heating",
+        "n_cooling",
         n_stable="n_zips - n_heating - n_cooling",
         avg_net="avg_net",
     )
@@ -72,7 +80,12 @@ def top_opportunities(
     shown = ("place", "state", "cluster_name", "prob_transition", "score_pct")
     chosen = select_markets(Study.of(spark, source).snapshot, states, clusters)
     high = project(chosen.where(f"prob_transition >= {literal(threshold)}"), "zip", *shown)
-    return project(with_position(high, [F.desc("prob_transition"), "zip"], "position"), "zip", "position", *shown)
+    return project(
+        with_position(high, [F.desc("prob_transition"), "zip"], "position"),
+        "zip",
+        "position",
+        *shown,
+    )
 
 
 def top_movers(spark: SparkSession, source: Source, *, count: int = 15) -> DataFrame:
@@ -107,6 +120,8 @@ def map_layer(spark: SparkSession, source: Source, output_dir: str | None = None
     run_together(
         spark,
         lambda: store.write_files("map_features", features.write.text),
-        lambda: store.write("zips_without_shape", project(layer.where("NOT has_shape"), *properties)),
+        lambda: store.write(
+            "zips_without_shape", project(layer.where("NOT has_shape"), *properties)
+        ),
     )
     return project(layer, *properties, "has_shape", "geometry_type", "n_points")

@@ -33,7 +33,7 @@ _MOMENTUM_COLUMNS = (
 
 
 def feature_build(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive momentum, volatility, affordability, baseline and lag features from the filled panel."""
+    """Derive momentum, volatility, affordability, baselines and lags from the filled panel."""
     return Study.of(spark, source).features
 
 
@@ -70,8 +70,12 @@ def feature_null_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
     return project(
         features.join(counts, "place", "left").fillna(0),
-        *("feature", "n_missing", "n_complete", "first_month"),
-        *("warmup_months", "unexpected_missing"),
+        "feature",
+        "n_missing",
+        "n_complete",
+        "first_month",
+        "warmup_months",
+        "unexpected_missing",
     )
 
 
@@ -80,8 +84,10 @@ def model_features(spark: SparkSession, source: Source) -> DataFrame:
     return Study.of(spark, source).production_features
 
 
-def growth_rate_variants(spark: SparkSession, source: Source, *, measure: str = "inventory") -> DataFrame:
-    """Compute a market measure's growth under each gap rule, to show where gaps change the figure."""
+def growth_rate_variants(
+    spark: SparkSession, source: Source, *, measure: str = "inventory"
+) -> DataFrame:
+    """Compute a market measure's growth under each gap rule, to show where gaps change it."""
     return growth_by_gap_rule(Study.of(spark, source).market, measure)
 
 

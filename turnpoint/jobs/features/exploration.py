@@ -57,19 +57,25 @@ TREND_FEATURES = (
 )
 
 
-def level_correlations(spark: SparkSession, source: Source, *, high: float = HIGH_CORRELATION) -> DataFrame:
-    """Correlate all pairs of panel measures, pooled over ZIPs and months, to find redundant ones."""
+def level_correlations(
+    spark: SparkSession, source: Source, *, high: float = HIGH_CORRELATION
+) -> DataFrame:
+    """Correlate all pairs of panel measures over all ZIPs and months, to find redundant ones."""
     return _redundancy(Study.of(spark, source).imputed_panel, MODELLED_MEASURES, high)
 
 
-def annual_correlations(spark: SparkSession, source: Source, *, high: float = HIGH_CORRELATION) -> DataFrame:
+def annual_correlations(
+    spark: SparkSession, source: Source, *, high: float = HIGH_CORRELATION
+) -> DataFrame:
     """Correlate the census and tax measures as published: once per ZIP and year, nothing filled."""
     years = Study.of(spark, source).filtered_panel.selectExpr("zip", "year", *ANNUAL_MEASURES)
     return _redundancy(years.distinct(), ANNUAL_MEASURES, high)
 
 
-def differenced_correlations(spark: SparkSession, source: Source, *, at_least: float = 0.70) -> DataFrame:
-    """Tell co-movement from shared trends: compare strong level correlations with those of changes."""
+def differenced_correlations(
+    spark: SparkSession, source: Source, *, at_least: float = 0.70
+) -> DataFrame:
+    """Tell co-movement from shared trends: do strongly correlated levels also change together?"""
     changes = {f"{level}_change": series.difference(level) for level in MONTHLY_LEVELS}
     rows = project(Study.of(spark, source).imputed(MONTHLY_LEVELS), *MONTHLY_LEVELS, **changes)
     level_pairs = column_pairs(MONTHLY_LEVELS)
@@ -125,7 +131,9 @@ def monthly_medians(
 ) -> DataFrame:
     """Trace the typical ZIP over time by the exact monthly medians of key features."""
     rows = _stored_features(spark, source, ["month", *features])
-    medians = exact_quantiles(stack(rows, ["month"], features), ["month", "feature"], {"median": 0.5})
+    medians = exact_quantiles(
+        stack(rows, ["month"], features), ["month", "feature"], {"median": 0.5}
+    )
     by_month = medians.groupBy("month").pivot("feature", list(features)).max("median")
     return summarize(rows, ["month"], n_zips="count(*)").join(by_month, "month", "left")
 

@@ -61,7 +61,7 @@ def census_landing(spark: SparkSession, source: Source, output_dir: str | None =
 def census_households_load(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Store income, home value, rent and owner share per study ZIP and year, and what is missing."""
+    """Store income, home value, rent and owner share per study ZIP and year; count the gaps."""
     study, store = Study.of(spark, source), Store(spark, output_dir)
     households = _load_dataset(study, store, census.HOUSEHOLDS)
     store.write("census_missing_zips", _missing_zips(households, study.universe))
@@ -82,7 +82,7 @@ def census_missing_zips(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def tax_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Combine the yearly tax files, with or without income brackets, into totals per ZIP and year."""
+    """Combine the yearly tax files, with or without brackets, into totals per ZIP and year."""
     return Study.of(spark, source).taxes
 
 
@@ -109,6 +109,8 @@ def _missing_zips(matched: DataFrame, universe: DataFrame) -> DataFrame:
     counts = years.join(summarize(matched, ["year"], matched_zips="count(*)"), "year", "left")
     return project(
         counts.fillna({"matched_zips": 0}),
-        *("year", "universe_zips", "matched_zips"),
+        "year",
+        "universe_zips",
+        "matched_zips",
         missing_zips="universe_zips - matched_zips",
     )

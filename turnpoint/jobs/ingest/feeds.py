@@ -17,7 +17,9 @@ __all__ = ["tracker_prepare", "market_monthly", "price_index_long", "mortgage_mo
 UNMATCHED_EXAMPLES = 200
 
 
-def tracker_prepare(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def tracker_prepare(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Cut the nationwide market feed down to the study ZIPs, type it and store it.
 
     Also stores a profile of its columns and the row counts after each filter. If no line matches

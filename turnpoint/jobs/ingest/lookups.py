@@ -11,7 +11,13 @@ from turnpoint.sources import boundaries, tables
 from turnpoint.sources.cards import summarize_cards
 from turnpoint.storage import Store, materialize
 
-__all__ = ["zip_universe_load", "boundary_load", "state_outlines", "model_card_summary", "table_samples"]
+__all__ = [
+    "zip_universe_load",
+    "boundary_load",
+    "state_outlines",
+    "model_card_summary",
+    "table_samples",
+]
 
 SAMPLED_TABLES = (
     tables.ZIP_UNIVERSE,
@@ -58,7 +64,9 @@ def table_samples(
 
     def sample(table: tables.Table) -> tuple[str, int, int]:
         whole = tables.read_as_stored(spark, tables.table_path(spark, data_dir, table))
-        stored = store.write(table.name, spark.createDataFrame(whole.limit(rows).toArrow(), whole.schema))
+        stored = store.write(
+            table.name, spark.createDataFrame(whole.limit(rows).toArrow(), whole.schema)
+        )
         return table.name, stored.count(), len(stored.columns)
 
     samples = map_together(spark, sample, SAMPLED_TABLES)

@@ -51,7 +51,9 @@ def label_threshold_sweep(spark: SparkSession, source: Source, *, steps: int = 5
     lowest, highest = column_quantiles(scores, "transition_score", 0.50, 0.95)
     thresholds = [] if lowest is None else np.linspace(lowest, highest, steps).tolist()
     reached = ", ".join(f"count_if(transition_score >= {literal(t)})" for t in thresholds)
-    counts = summarize(scores, [], n_rows="count(*)", reached=f"cast(array({reached}) AS ARRAY<BIGINT>)")
+    counts = summarize(
+        scores, [], n_rows="count(*)", reached=f"cast(array({reached}) AS ARRAY<BIGINT>)"
+    )
     return project(
         counts.selectExpr("n_rows", "posexplode(reached) AS (step, n_up)"),
         "step",
@@ -64,7 +66,7 @@ def label_threshold_sweep(spark: SparkSession, source: Source, *, steps: int = 5
 def label_balance(
     spark: SparkSession, source: Source, *, folds: Sequence[Fold] = ALL_FOLDS
 ) -> DataFrame:
-    """Compare the class split of each fold's training and test rows, which shifts with the cycle."""
+    """Compare the class split of each fold's training and test rows, which shifts over time."""
     return summarize(
         assign_folds(Study.of(spark, source).modeling_labels, folds),
         ["test_year", "role"],
@@ -105,7 +107,9 @@ def label_signal_histograms(
     return clipped_histogram(deltas, ["signal", "transition_direction"], bins, tail)
 
 
-def zip_transition_rates(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def zip_transition_rates(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Rank the ZIPs by how often they heated and cooled, and report the extremes."""
     rates = _direction_rates(Study.of(spark, source))
     report = {}

@@ -44,8 +44,12 @@ def feature_importance_ranks(
         [(feature, *(share[feature] for share in shares)) for feature in ALL_INPUTS],
         "feature STRING, rf_importance DOUBLE, gb_importance DOUBLE, lr_importance DOUBLE",
     )
-    ranked = derive(importances, rf_rank=_mean_rank("rf_importance"), gb_rank=_mean_rank("gb_importance"))
-    return Store(spark, output_dir).write("feature_importance", derive(ranked, avg_rank="(rf_rank + gb_rank) / 2"))
+    ranked = derive(
+        importances, rf_rank=_mean_rank("rf_importance"), gb_rank=_mean_rank("gb_importance")
+    )
+    return Store(spark, output_dir).write(
+        "feature_importance", derive(ranked, avg_rank="(rf_rank + gb_rank) / 2")
+    )
 
 
 def permutation_importance(
@@ -57,7 +61,7 @@ def permutation_importance(
     fold: Fold = MAIN_FOLD,
     repeats: int = REPEATS,
 ) -> DataFrame:
-    """Measure each local input's worth by the test AUC that the best model loses if it is shuffled."""
+    """Measure each local input by the test AUC that the best model loses if it is shuffled."""
     rows = Study.of(spark, source).segmented_set
     best = best_result(run_trials(rows, [Trial(family, LOCAL_INPUTS, fold) for family in families]))
     importances = project(
@@ -79,12 +83,17 @@ def recursive_feature_selection(
     elimination: Elimination = Elimination(),
     folds: Sequence[Fold] = PRODUCTION_FOLDS,
 ) -> DataFrame:
-    """Choose among the monthly features by dropping the weakest step by step, tested walk-forward."""
+    """Choose the monthly features by dropping the weakest step by step, tested walk-forward."""
     labelled = Study.of(spark, source).training_rows(MONTHLY_FEATURES)
     sets = elimination.rank_sizes(labelled, MONTHLY_FEATURES, folds)
     chosen = best_set(sets)
-    rows = [(len(found.features), found.mean_auc, sorted(found.features), found is chosen) for found in sets]
-    return local_frame(spark, rows, "n_features INT, mean_auc DOUBLE, features ARRAY<STRING>, chosen BOOLEAN")
+    rows = [
+        (len(found.features), found.mean_auc, sorted(found.features), found is chosen)
+        for found in sets
+    ]
+    return local_frame(
+        spark, rows, "n_features INT, mean_auc DOUBLE, features ARRAY<STRING>, chosen BOOLEAN"
+    )
 
 
 def _mean_rank(importance: str) -> str:

@@ -21,7 +21,9 @@ from turnpoint.storage import Store
 __all__ = ["walk_forward_folds", "winsorized_scaling", "logistic_transition_model"]
 
 
-def walk_forward_folds(spark: SparkSession, source: Source, *, folds: Sequence[Fold] = ALL_FOLDS) -> DataFrame:
+def walk_forward_folds(
+    spark: SparkSession, source: Source, *, folds: Sequence[Fold] = ALL_FOLDS
+) -> DataFrame:
     """Assign the labelled rows to growing training periods and the test year after each."""
     labels = Study.of(spark, source).modeling_labels
     return project(assign_folds(labels, folds), "test_year", *KEY, "role", *LABELS)
@@ -55,10 +57,14 @@ def winsorized_scaling(
     return learned.join(tested, "feature", "left")
 
 
-def logistic_transition_model(spark: SparkSession, source: Source, *, fold: Fold = MAIN_FOLD) -> DataFrame:
+def logistic_transition_model(
+    spark: SparkSession, source: Source, *, fold: Fold = MAIN_FOLD
+) -> DataFrame:
     """Score the test year with a class-balanced logistic model on clipped, local features."""
     rows = Study.of(spark, source).modeling_set
     features = without(MODELING_FEATURES, NATIONAL_FEATURES)
     model = Logistic(winsorized=True).fit(fold.train_rows(rows), features, TRANSITION)
     scored = model.predict(fold.test_rows(rows), prob_transition=1)
-    return project(scored, *KEY, TRANSITION, "prob_transition", predicted=predicted_label("prob_transition"))
+    return project(
+        scored, *KEY, TRANSITION, "prob_transition", predicted=predicted_label("prob_transition")
+    )

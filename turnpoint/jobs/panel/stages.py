@@ -69,7 +69,9 @@ def gap_streak_report(spark: SparkSession, source: Source) -> DataFrame:
     return screening.zip_verdicts(Study.of(spark, source).screened_zips())
 
 
-def panel_zip_filter(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def panel_zip_filter(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Keep the study years of the ZIPs with enough market coverage and no long gaps.
 
     Stores the panel after either filter, the ZIPs that the first removes, every ZIP's gap report,

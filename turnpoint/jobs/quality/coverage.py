@@ -66,24 +66,36 @@ def panel_health_audit(
     return health
 
 
-def coverage_by_zip(spark: SparkSession, source: Source, *, core: Period = audit.CORE_WINDOW) -> DataFrame:
+def coverage_by_zip(
+    spark: SparkSession, source: Source, *, core: Period = audit.CORE_WINDOW
+) -> DataFrame:
     """Show how well each source covers each ZIP, and which ZIPs have no market data at all."""
     return audit.zip_coverage(audit.source_flags(Study.of(spark, source).panel), core)
 
 
-def coverage_by_month(spark: SparkSession, source: Source, *, core: Period = audit.CORE_WINDOW) -> DataFrame:
+def coverage_by_month(
+    spark: SparkSession, source: Source, *, core: Period = audit.CORE_WINDOW
+) -> DataFrame:
     """Show per month the share of ZIPs that each source covers, to see where it starts or fails."""
     return audit.month_coverage(audit.source_flags(Study.of(spark, source).panel), core)
 
 
-def missing_by_year(spark: SparkSession, source: Source, *, months: Period = STUDY_PERIOD) -> DataFrame:
+def missing_by_year(
+    spark: SparkSession, source: Source, *, months: Period = STUDY_PERIOD
+) -> DataFrame:
     """Show per year and measure the share of missing rows and of ZIPs with no value all year."""
-    return audit.yearly_missingness(Study.of(spark, source).panel.where(months.holds()), PANEL_MEASURES)
+    return audit.yearly_missingness(
+        Study.of(spark, source).panel.where(months.holds()), PANEL_MEASURES
+    )
 
 
-def sparse_zip_cohorts(spark: SparkSession, source: Source, *, months: Period = STUDY_PERIOD) -> DataFrame:
+def sparse_zip_cohorts(
+    spark: SparkSession, source: Source, *, months: Period = STUDY_PERIOD
+) -> DataFrame:
     """Find the columns too empty to use, and whether the others' gaps gather in sparse ZIPs."""
-    return audit.cohort_missingness(Study.of(spark, source).panel.where(months.holds()), PANEL_MEASURES)
+    return audit.cohort_missingness(
+        Study.of(spark, source).panel.where(months.holds()), PANEL_MEASURES
+    )
 
 
 def _summary(keys: DataFrame, health: DataFrame, core: Period) -> str:

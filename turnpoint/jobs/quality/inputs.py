@@ -25,7 +25,7 @@ _SHOWN_FOR_NULL = "'(null)'"
 
 
 def duplicate_key_audit(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
-    """Count the repeated keys of each raw source; with ``strict``, fail at the first that has any."""
+    """Count the repeated keys of each raw source; with ``strict``, fail if there are any."""
     study = Study.of(spark, source)
     raw_zips = (
         (tables.ZIP_UNIVERSE, "region_name"),
@@ -33,7 +33,9 @@ def duplicate_key_audit(spark: SparkSession, source: Source, *, strict: bool = F
         (tables.RENT_INDEX, "region_name"),
         (tables.ZIP_PLACES, "zip"),
     )
-    keyed = {table.name: (with_clean_zip(study.table(table), raw), ["zip"]) for table, raw in raw_zips}
+    keyed = {
+        table.name: (with_clean_zip(study.table(table), raw), ["zip"]) for table, raw in raw_zips
+    }
     lines = tracker.monthly_lines(study.table(tables.MARKET_TRACKER), study.property_type)
     keyed[tables.MARKET_TRACKER.name] = (lines, KEY)
     if strict:

@@ -60,7 +60,9 @@ def zip_matrix_scaling(spark: SparkSession, source: Source) -> DataFrame:
     return derive(fan_out(_points(spark, source), ["zip"], cells), extreme=f"abs(z) > {EXTREME_Z}")
 
 
-def archetype_clustering(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def archetype_clustering(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
     """Group the ZIPs into five archetypes by their long-run levels and trends, cheapest first.
 
     Stores the ZIP matrix, the labels, and the modelling set with its clusters, which is refused if
@@ -73,7 +75,9 @@ def archetype_clustering(spark: SparkSession, source: Source, output_dir: str |
     members = labelled.where("complete")
 
     def all_clustered(rows: DataFrame) -> None:
-        require_none(rows.where("cluster_id IS NULL").select("zip"), "ZIPs are left without a cluster")
+        require_none(
+            rows.where("cluster_id IS NULL").select("zip"), "ZIPs are left without a cluster"
+        )
 
     clustered = segments.restamp(modeling_set, labelled)
     silhouettes, *_ = run_together(
@@ -95,7 +99,9 @@ def cluster_count_sweep(spark: SparkSession, source: Source) -> DataFrame:
         (k, sweep.n_zips, sweep.best[k].inertia, silhouette, k == sweep.best_count)
         for k, silhouette in sorted(sweep.silhouettes.items())
     ]
-    return local_frame(spark, rows, "k INT, n_zips BIGINT, inertia DOUBLE, silhouette DOUBLE, best BOOLEAN")
+    return local_frame(
+        spark, rows, "k INT, n_zips BIGINT, inertia DOUBLE, silhouette DOUBLE, best BOOLEAN"
+    )
 
 
 def hierarchical_cluster_check(
@@ -112,11 +118,17 @@ def hierarchical_cluster_check(
     means = mean_silhouettes(derive(flat, labelling="0").unionByName(derive(tree, labelling="1")))
     Store(spark, output_dir).report(
         "hierarchical_cluster_check",
-        {"cross_table": cross_table, "kmeans_silhouette": means[0], "hierarchy_silhouette": means[1]},
+        {
+            "cross_table": cross_table,
+            "kmeans_silhouette": means[0],
+            "hierarchy_silhouette": means[1],
+        },
     )
     return project(
         flat.join(project(tree, "zip", tree_cluster_id="cluster_id"), "zip"),
-        *("zip", "cluster_id", "tree_cluster_id"),
+        "zip",
+        "cluster_id",
+        "tree_cluster_id",
         overlap=f"bigint({literal(cross_table)}[cluster_id][tree_cluster_id])",
     )
 
@@ -129,7 +141,8 @@ def zip_principal_components(
     components = principal_components(points)
     strongest = _loadings(components)[:REPORTED_LOADINGS]
     Store(spark, output_dir).report(
-        "strongest_loadings", {feature: {"pc1": pc1, "pc2": pc2} for feature, pc1, pc2, _ in strongest}
+        "strongest_loadings",
+        {feature: {"pc1": pc1, "pc2": pc2} for feature, pc1, pc2, _ in strongest},
     )
     return project(
         points,
@@ -176,7 +189,9 @@ def clustering_strategy_comparison(
     sweeps = dict(zip(strategies, map_together(spark, run, strategies)))
     members = {name: tightest(s.runs[SEGMENTS]).assign(s.points) for name, s in sweeps.items()}
     shared = materialize(reduce(lambda a, b: a.join(b, "zip", "left_semi"), members.values()))
-    compared = map_together(spark, lambda new: compare_clusterings(shared, new, SEGMENTS), members.values())
+    compared = map_together(
+        spark, lambda new: compare_clusterings(shared, new, SEGMENTS), members.values()
+    )
     agreements = dict(zip(members, compared))
 
     winner = max(sweeps, key=lambda name: sweeps[name].silhouettes.get(SEGMENTS, -1))
@@ -190,7 +205,12 @@ def clustering_strategy_comparison(
     )
     rows = [
         (
-            *(name, k, sweep.n_zips, agreements[name].total, silhouette, k == sweep.best_count),
+            name,
+            k,
+            sweep.n_zips,
+            agreements[name].total,
+            silhouette,
+            k == sweep.best_count,
             agreements[name].share if k == SEGMENTS else None,
         )
         for name, sweep in sweeps.items()
@@ -225,7 +245,9 @@ class _Sweep:
             return cls(points, n_zips, runs, best, {})
         bare = project(points, "zip", "point")
         members = union_all(derive(best[k].assign(bare), labelling=str(k)) for k in best)
-        return cls(points, n_zips, runs, best, mean_silhouettes(materialize(members.drop("distance"))))
+        return cls(
+            points, n_zips, runs, best, mean_silhouettes(materialize(members.drop("distance")))
+        )
 
     @property
     def best_count(self) -> int:

@@ -57,7 +57,9 @@ def recluster_zips(
         if not store.has(segments.CLUSTERED_SET):
             store.write(segments.CLUSTERED_SET, study.modeling_set)
 
-    labelled, *_ = run_together(spark, cluster, store_modeling_set, lambda: _copy_scores(study, store))
+    labelled, *_ = run_together(
+        spark, cluster, store_modeling_set, lambda: _copy_scores(study, store)
+    )
     labels = store.write(segments.LABEL_TABLE, project(labelled, "zip", *CLUSTER_COLUMNS))
     restamp_tables(store, [segments.CLUSTERED_SET, ISSUED_SCORES.name, *tables], labels)
     store.report("growth_segments", {"clusters": GROWTH_SEGMENTS.profile.cluster_means(labelled)})
@@ -66,7 +68,11 @@ def recluster_zips(
 
 
 def segment_restamp(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, tables: Sequence[str] = ()
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    tables: Sequence[str] = (),
 ) -> DataFrame:
     """Stamp the segments on file on a stored copy of the issued scores, and on other ``tables``."""
     study, store = Study.of(spark, source), Store(spark, output_dir)
@@ -79,8 +85,14 @@ def segment_restamp(
 def restamp_tables(store: Store, names: Sequence[str], labels: DataFrame) -> None:
     """Rewrite the tables with new cluster columns and all their rows; report those not found."""
     found = [name for name in dict.fromkeys(names) if store.has(name)]
-    map_together(store.spark, lambda name: store.write(name, segments.restamp(store.read(name), labels)), found)
-    store.report("restamped_tables", {"updated": found, "skipped": [n for n in names if n not in found]})
+    map_together(
+        store.spark,
+        lambda name: store.write(name, segments.restamp(store.read(name), labels)),
+        found,
+    )
+    store.report(
+        "restamped_tables", {"updated": found, "skipped": [n for n in names if n not in found]}
+    )
 
 
 def _copy_scores(study: Study, store: Store) -> None:

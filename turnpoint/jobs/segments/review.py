@@ -47,12 +47,18 @@ def segment_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Describe each segment by its centre and its box plot on every clustering feature."""
     values = stack(_filed_points(spark, source), ["cluster_id"], ARCHETYPE_PROFILE.columns)
     centres = "OVER (PARTITION BY feature)"
+    spread = f"stddev_samp(mean) {centres} + {_SPREAD_FLOOR}"
     return project(
         box_statistics(values, ["cluster_id", "feature"]),
-        *("cluster_id", "feature", "n AS n_zips", "mean AS centroid"),
-        f"(mean - avg(mean) {centres}) / (stddev_samp(mean) {centres} + {_SPREAD_FLOOR}) AS centroid_z",
+        "cluster_id",
+        "feature",
+        "n AS n_zips",
+        "mean AS centroid",
+        f"(mean - avg(mean) {centres}) / ({spread}) AS centroid_z",
         *QUARTILES,
-        *("whisker_low", "whisker_high", "n_outliers"),
+        "whisker_low",
+        "whisker_high",
+        "n_outliers",
     )
 
 
@@ -65,7 +71,9 @@ def segment_label_mix(spark: SparkSession, source: Source) -> DataFrame:
         ["cluster_name"],
         **{count: f"sum({count})" for count in (*DIRECTION_COUNTS, "n_total")},
     )
-    return derive(counts, **{f"pct_{word}": percent(f"n_{word}", "n_total") for word in DIRECTIONS.values()})
+    return derive(
+        counts, **{f"pct_{word}": percent(f"n_{word}", "n_total") for word in DIRECTIONS.values()}
+    )
 
 
 def segment_agreement(spark: SparkSession, source: Source) -> DataFrame:

@@ -1 +1 @@
-"""Classifiers, clusterings and their explanations. Data stays on the executors; models are small."""
+"""Classifiers, clusterings and their explanations. Rows stay on the executors; models travel."""

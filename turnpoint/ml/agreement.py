@@ -45,7 +45,9 @@ def compare_clusterings(old: DataFrame, new: DataFrame, k: int) -> Agreement:
     table = [[0] * k for _ in range(k)]
     for cell in summary_rows(summarize(known, ["old", "new"], n="count(*)")):
         table[cell["old"]][cell["new"]] = cell["n"]
-    return Agreement(table, max(permutations(range(k)), key=lambda pairing: _paired(table, pairing)))
+    return Agreement(
+        table, max(permutations(range(k)), key=lambda pairing: _paired(table, pairing))
+    )
 
 
 def _paired(table: list[list[int]], pairing: tuple[int, ...]) -> int:

@@ -25,18 +25,26 @@ class Fold:
 
     def __post_init__(self) -> None:
         if not (self.train.last and self.test.first and self.train.last < self.test.first):
-            raise ValueError(f"training ({self.train}) must end before testing ({self.test}) starts")
+            raise ValueError(
+                f"training ({self.train}) must end before testing ({self.test}) starts"
+            )
 
     @classmethod
     def before(cls, test_year: int, first_month: date = FIRST_MODEL_MONTH) -> Fold:
         """Test on one year and train on everything before it."""
-        return cls(test_year, Period(first_month, month_end(test_year - 1, 12)), Period.of_year(test_year))
+        return cls(
+            test_year, Period(first_month, month_end(test_year - 1, 12)), Period.of_year(test_year)
+        )
 
     def inner(self) -> Fold:
         """A fold within the training period, which tests on its last calendar year."""
         whole_year = Fold.before(self.train.last.year, self.train.first)
         return replace(whole_year, test=Period(whole_year.test.first, self.train.last))
 
+    def role(self) -> str:
+        """An expression for a row's part in the fold: 'train', 'test' or null."""
+        return f"IF({self.train.holds()}, 'train', IF({self.test.holds()}, 'test', NULL))"
+
     def train_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the training period."""
         return rows.where(self.train.holds())
@@ -62,11 +70,5 @@ PRODUCTION_FOLDS = expanding_folds(range(2021, 2024))
 
 def assign_folds(rows: DataFrame, folds: Sequence[Fold]) -> DataFrame:
     """Repeat each row for every fold that uses it, with the ``test_year`` and its ``role``."""
-    roles = (
-        {
-            "test_year": str(fold.test_year),
-            "role": f"CASE WHEN {fold.train.holds()} THEN 'train' WHEN {fold.test.holds()} THEN 'test' END",
-        }
-        for fold in folds
-    )
+    roles = ({"test_year": str(fold.test_year), "role": fold.role()} for fold in folds)
     return fan_out(rows, rows.columns, roles).where("role IS NOT NULL")

@@ -111,7 +111,8 @@ def _cached_blocks(points: DataFrame) -> Iterator[RDD[_Block]]:
         raise DataError("there are no points to cluster")
     tasks = task_count(points.sparkSession, n_points, _MIN_TASK_POINTS)
     keyed = project(points, key="xxhash64(zip)", point="point")
-    blocks = keyed.repartition(tasks, "key").sortWithinPartitions("key").rdd.mapPartitions(to_blocks)
+    laid_out = keyed.repartition(tasks, "key").sortWithinPartitions("key")
+    blocks = laid_out.rdd.mapPartitions(to_blocks)
     try:
         yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
     finally:

@@ -46,7 +46,10 @@ class Elimination:
         Each fold eliminates on its own training rows and so judges a size, not a list. The lists
         come from one more elimination on all ``rows``. All eliminations run side by side.
         """
-        sizes = [*range(len(candidates), self.fewest, -self.step), min(self.fewest, len(candidates))]
+        sizes = [
+            *range(len(candidates), self.fewest, -self.step),
+            min(self.fewest, len(candidates)),
+        ]
         survivors, *tested = run_together(
             rows.sparkSession,
             partial(self._survivors, rows, candidates, sizes),

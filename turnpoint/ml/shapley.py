@@ -63,7 +63,9 @@ class LeafTables:
         values = np.ascontiguousarray(matrix.T)
         phi = np.zeros_like(values)
         bits = (1 << np.arange(self.features.shape[1], dtype=np.uint8))[:, None]
-        for features, lows, highs, credits in zip(self.features, self.lows, self.highs, self.credits):
+        for features, lows, highs, credits in zip(
+            self.features, self.lows, self.highs, self.credits
+        ):
             tested = values[features]
             met = (tested > lows[:, None]) & (tested <= highs[:, None])
             case = (met * bits).sum(axis=0, dtype=np.uint8).astype(np.intp)
@@ -101,7 +103,9 @@ def model_leaves(spark: SparkSession, model: EnsembleClassifier) -> Iterator[Lea
     path = f"{scratch_folder(spark)}/model"
     ensemble.write().session(spark).save(path)
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    nodes = {(node["treeID"], node["id"]): node for node in summary_rows(saved, ensemble.totalNumNodes)}
+    nodes = {
+        (node["treeID"], node["id"]): node for node in summary_rows(saved, ensemble.totalNumNodes)
+    }
     for tree, weight in enumerate(ensemble.treeWeights):
         # MLlib's margin is half the log-odds.
         yield from _leaves_below(nodes, nodes[tree, 0], 2 * weight, {})

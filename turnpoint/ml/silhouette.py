@@ -40,11 +40,15 @@ def exact_silhouettes(members: DataFrame, block_points: int = EXACT_BLOCK_POINTS
     n_points = members.count()
     blocks = max(1, math.ceil(n_points / block_points))
     placed = derive(
-        members, block=f"pmod(xxhash64(zip), {blocks})", other=f"explode(sequence(0L, {blocks - 1}))"
+        members,
+        block=f"pmod(xxhash64(zip), {blocks})",
+        other=f"explode(sequence(0L, {blocks - 1}))",
     )
     measured = project(placed, *_MEMBER, tile=f"block * {blocks} + other")
     against = project(placed, *_MEMBER, tile=f"other * {blocks} + block")
-    return _silhouettes(measured, against, task_count(members.sparkSession, n_points * blocks, block_points))
+    return _silhouettes(
+        measured, against, task_count(members.sparkSession, n_points * blocks, block_points)
+    )
 
 
 def estimated_silhouettes(members: DataFrame, shard_points: int = SHARD_POINTS) -> DataFrame:
@@ -65,7 +69,10 @@ def estimated_silhouettes(members: DataFrame, shard_points: int = SHARD_POINTS)
 
     layout = local_frame(
         spark,
-        [(s["labelling"], s["cluster_id"], parts(s["n"]), parts(totals[s["labelling"]])) for s in sizes],
+        [
+            (s["labelling"], s["cluster_id"], parts(s["n"]), parts(totals[s["labelling"]]))
+            for s in sizes
+        ],
         "labelling INT, cluster_id INT, shards BIGINT, blocks BIGINT",
     )
     placed = members.join(F.broadcast(layout), ["labelling", "cluster_id"])
@@ -90,7 +97,8 @@ def _silhouettes(measured: DataFrame, against: DataFrame, tasks: int) -> DataFra
         for side in (measured, against)
     )
     sums = measured.cogroup(against).applyInArrow(
-        _distance_sums, "labelling INT, zip STRING, cluster_id INT, other_id INT, total DOUBLE, n BIGINT"
+        _distance_sums,
+        "labelling INT, zip STRING, cluster_id INT, other_id INT, total DOUBLE, n BIGINT",
     )
     point = ("labelling", "zip", "cluster_id")
     means = summarize(sums, [*point, "other_id"], distance=ratio("sum(total)", "sum(n)"))
@@ -113,7 +121,8 @@ def _distance_sums(measured: pa.Table, against: pa.Table) -> pa.Table:
         points, others = to_matrix(measured["point"]), to_matrix(against["point"])
         step = max(1, _CHUNK_DISTANCES // len(others))
         for start in range(0, len(points), step):
-            totals[start : start + step] = _distances(points[start : start + step], others) @ membership
+            chunk = slice(start, start + step)
+            totals[chunk] = _distances(points[chunk], others) @ membership
 
     meets_itself = is_in(measured["zip"], against["zip"].combine_chunks()).to_numpy()
     own_cluster = measured["cluster_id"].to_numpy()[:, None] == clusters

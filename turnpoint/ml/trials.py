@@ -40,7 +40,7 @@ class Trial:
 
 @dataclass(frozen=True)
 class Result:
-    """A trial's model, its test predictions and their figures, which are empty without test rows."""
+    """A trial's model, its test predictions and their figures; no test rows give no figures."""
 
     trial: Trial
     model: Classifier

@@ -42,7 +42,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def fan_out(rows: DataFrame, kept: Sequence[str], variants: Iterable[Mapping[str, str]]) -> DataFrame:
+def fan_out(
+    rows: DataFrame, kept: Sequence[str], variants: Iterable[Mapping[str, str]]
+) -> DataFrame:
     """Turn each row into one row per variant, a variant being a set of named expressions."""
     records = ", ".join(record(**variant) for variant in variants)
     return rows.selectExpr(*kept, f"inline(array({records}))")

@@ -27,7 +27,9 @@ def area_under_roc(
     negatives of its own slice and all negatives of the slices before.
     """
     sliced = in_slices(_tally(rows, by, label, score), [*by, "score"])
-    counted = derive(sliced, beaten=f"{_running('negatives', [*by, 'slice'], 'score')} - negatives / 2")
+    counted = derive(
+        sliced, beaten=f"{_running('negatives', [*by, 'slice'], 'score')} - negatives / 2"
+    )
     slices = summarize(
         counted,
         [*by, "slice"],
@@ -42,7 +44,9 @@ def area_under_roc(
 
 def roc_curve(rows: DataFrame, label: str, score: str = "prob_transition") -> DataFrame:
     """Hits and false alarms, as counts and rates, for a cut at every distinct score."""
-    totals = summary_row(rows, positives=f"count_if({label} = 1)", negatives=f"count_if({label} = 0)")
+    totals = summary_row(
+        rows, positives=f"count_if({label} = 1)", negatives=f"count_if({label} = 0)"
+    )
     points = with_running_totals(
         _tally(rows, [], label, score),
         [F.desc("score")],

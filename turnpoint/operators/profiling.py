@@ -115,7 +115,9 @@ def clipped_histogram(values: DataFrame, by: Sequence[str], bins: int, tail: flo
     ranges = settle(exact_quantiles(values, by, {"low": tail, "high": 1 - tail}))
     known = values.where("value IS NOT NULL").join(ranges, list(by))
     clipped = derive(known, value=clip("value", "low", "high"))
-    guessed = derive(clipped, bin=f"IF(low = high, {bins}, int((value - low) / (high - low) * {bins}))")
+    guessed = derive(
+        clipped, bin=f"IF(low = high, {bins}, int((value - low) / (high - low) * {bins}))"
+    )
     # Rounding can put a value that lies on an edge one bin off; the reported edges decide.
     corrected = f"bin - int(value < {edge('bin')}) + int(value >= {edge('bin + 1')})"
     binned = derive(guessed, bin=f"least({corrected}, {bins - 1})")

@@ -45,7 +45,9 @@ def fit_scales(
     """
     bounds = dict.fromkeys(columns, Scale())
     if tail is not None:
-        tails = exact_quantiles(stack(rows, [], columns), ["feature"], {"low": tail, "high": 1 - tail})
+        tails = exact_quantiles(
+            stack(rows, [], columns), ["feature"], {"low": tail, "high": 1 - tail}
+        )
         bounds |= {row.pop("feature"): Scale(**row) for row in summary_rows(tails)}
 
     clipped = project(rows, **{c: f"double({bounds[c].clipped(c)})" for c in columns})

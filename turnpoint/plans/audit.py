@@ -55,11 +55,15 @@ def panel_size(panel: DataFrame) -> dict[str, int]:
     )
 
 
-def column_health(panel: DataFrame, core: Period, min_filled: float = MIN_FILLED_SHARE) -> DataFrame:
+def column_health(
+    panel: DataFrame, core: Period, min_filled: float = MIN_FILLED_SHARE
+) -> DataFrame:
     """Per scope and column, how much is missing and whether too little is filled."""
     counts = missing_counts(_in_scopes(panel, core), ["scope"], without(panel.columns, KEY))
     filled = "(n_rows - n_missing) / n_rows"
-    return derive(counts, missing_rate="n_missing / n_rows", sparse=f"{filled} < {literal(min_filled)}")
+    return derive(
+        counts, missing_rate="n_missing / n_rows", sparse=f"{filled} < {literal(min_filled)}"
+    )
 
 
 def source_flags(panel: DataFrame) -> DataFrame:
@@ -135,4 +139,6 @@ def _in_scopes(rows: DataFrame, core: Period) -> DataFrame:
 
 def _coverage(flags: DataFrame, by: list[str], count: str) -> DataFrame:
     shares = {flag: share(flag) for flag in SOURCE_COLUMNS}
-    return summarize(flags, by, **{count: "count(*)"}, avg_missing_rate="avg(missing_rate)", **shares)
+    return summarize(
+        flags, by, **{count: "count(*)"}, avg_missing_rate="avg(missing_rate)", **shares
+    )

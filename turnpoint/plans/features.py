@@ -35,7 +35,9 @@ ROLLING_MEANS = {
     "off_market_2wk_3m_avg": ("pct_off_market_in_2wks", SHORT_WINDOW),
     **{f"{signal}_mom_12m_avg": (f"{signal}_mom_pct", LONG_WINDOW) for signal in _MOMENTUM},
 }
-VOLATILITIES = {f"{signal}_mom_3m_std": f"{signal}_mom_pct" for signal in ("home_value", "sale_price")}
+VOLATILITIES = {
+    f"{signal}_mom_3m_std": f"{signal}_mom_pct" for signal in ("home_value", "sale_price")
+}
 ACCELERATIONS = {f"{s}_accel": f"{s}_mom_3m_avg - {s}_mom_12m_avg" for s in _MOMENTUM}
 AFFORDABILITY = {
     "price_to_income_ratio": ratio("home_value_index", "median_household_income"),
@@ -65,7 +67,14 @@ ANNUAL_GROWTH = {
     )
 }
 
-DERIVED_FEATURES = (*ROLLING_MEANS, *VOLATILITIES, *ACCELERATIONS, *AFFORDABILITY, *DEPARTURES, *LAGS)
+DERIVED_FEATURES = (
+    *ROLLING_MEANS,
+    *VOLATILITIES,
+    *ACCELERATIONS,
+    *AFFORDABILITY,
+    *DEPARTURES,
+    *LAGS,
+)
 PANEL_FEATURES = BASE_FEATURES + DERIVED_FEATURES
 MODELING_FEATURES = (*PANEL_FEATURES, *ANNUAL_GROWTH)
 
@@ -101,7 +110,9 @@ def build_features(imputed: DataFrame) -> DataFrame:
 
 def with_annual_growth(features: DataFrame) -> DataFrame:
     """Add how fast businesses, jobs, incomes and rents grew over the last twelve months."""
-    return derive(features, **{name: growth(c, series.lag(c, 12)) for name, c in ANNUAL_GROWTH.items()})
+    return derive(
+        features, **{name: growth(c, series.lag(c, 12)) for name, c in ANNUAL_GROWTH.items()}
+    )
 
 
 def warmup_months(feature: str) -> int:

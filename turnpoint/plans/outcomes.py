@@ -35,7 +35,7 @@ class Validation:
 
 
 def observed_deltas(home_values: PackedIndex, market: DataFrame) -> DataFrame:
-    """Per ZIP and month, each signal's mean in the next twelve rows less that in the last twelve."""
+    """Per ZIP and month, each signal's mean in the next twelve rows less that in the last."""
     price = _padded_growth(unpack(home_values.histories()), home_values.column, HORIZON, "price")
     supply = _padded_growth(market, "inventory", 1, "inventory")
     sides = project(price.where("price IS NOT NULL"), *KEY, "price").unionByName(

@@ -143,6 +143,8 @@ def _chosen_histories(
 
 def _growth_rates(series: str) -> str:
     """Per month, the growth over each span as a fraction. A level lasts through its gaps."""
-    rates = {span: growth("level", f"get(levels, n - {back})") for span, back in GROWTH_SPANS.items()}
+    rates = {
+        span: growth("level", f"get(levels, n - {back})") for span, back in GROWTH_SPANS.items()
+    }
     per_month = f"transform(levels, (level, n) -> {record(**rates)})"
     return let(per_month, levels=gaps.carried_forward(series))

@@ -24,7 +24,13 @@ LONG_GAP_MONTHS = 3
 COVERAGE_COLUMNS = without(MARKET_MEASURES, RARELY_REPORTED)
 GAP_COLUMNS = ("home_value_index", "homes_sold", "inventory_mom_pct", "inventory_yoy_pct")
 SCREENED_MEASURES = (*COVERAGE_COLUMNS, *GAP_COLUMNS)
-VERDICT_COLUMNS = ("market_coverage", "worst_streak", "worst_column", "any_missing_streak", "verdict")
+VERDICT_COLUMNS = (
+    "market_coverage",
+    "worst_streak",
+    "worst_column",
+    "any_missing_streak",
+    "verdict",
+)
 
 # The rent index covers too few ZIPs to be modelled, like the rarely reported market measures.
 MODELLED_MEASURES = tuple(

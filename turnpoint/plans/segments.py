@@ -46,7 +46,9 @@ class Profile:
     def matrix(self, rows: DataFrame) -> DataFrame:
         """One row per ZIP over its months without a null; a single month has no slopes."""
         usable = rows.where(all_present(dict.fromkeys(self.means + self.slopes)))
-        figures = [f"avg({c})" for c in self.means] + [f"regr_slope({c}, step)" for c in self.slopes]
+        figures = [f"avg({c})" for c in self.means] + [
+            f"regr_slope({c}, step)" for c in self.slopes
+        ]
         numbered = derive(usable, step=series.position())
         return summarize(numbered, ["zip"], n_months="count(*)", **dict(zip(self.columns, figures)))
 
@@ -96,7 +98,9 @@ ARCHETYPE_PROFILE = Profile(
         "sale_price_vs_baseline",
     ),
 )
-MARKET_PROFILE = Profile(without(ARCHETYPE_PROFILE.means, ANNUAL_FEATURES), ARCHETYPE_PROFILE.slopes)
+MARKET_PROFILE = Profile(
+    without(ARCHETYPE_PROFILE.means, ANNUAL_FEATURES), ARCHETYPE_PROFILE.slopes
+)
 PRODUCTION_PROFILE = Profile(PRODUCTION_FEATURES)
 
 

@@ -167,7 +167,13 @@ class Study:
             "universe", "price_histories", "market", "rates", "households", "business", "taxes"
         )
         return build_panel(
-            universe, [*prices, pack(market)], rates, annual, months, publication_lag_years, measures
+            universe,
+            [*prices, pack(market)],
+            rates,
+            annual,
+            months,
+            publication_lag_years,
+            measures,
         )
 
     @stage("panel_build")
@@ -307,7 +313,9 @@ class Study:
     @cached_property
     def served_model(self) -> str:
         """The model whose scores the dashboard ranks."""
-        return MONTHLY_MODEL if self.has_stored(PUBLISHED_SCORES) else winning_model(self.model_card)
+        if self.has_stored(PUBLISHED_SCORES):
+            return MONTHLY_MODEL
+        return winning_model(self.model_card)
 
     @cached_property
     def served_month(self) -> Period:

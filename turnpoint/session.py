@@ -55,7 +55,7 @@ def allow_wide_plans(spark: SparkSession) -> None:
 
 
 def task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
-    """Partitions for heavy work: all cores once each has enough rows, more if tasks grow too big."""
+    """Partitions for heavy work: all cores once each has enough rows, more if tasks grow big."""
     worthwhile = min(math.ceil(n_rows / min_task_rows), spark.sparkContext.defaultParallelism)
     return max(1, worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
 

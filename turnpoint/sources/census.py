@@ -72,7 +72,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     parsed = derive(parse_payload(pages, "ARRAY<ARRAY<STRING>>"), header="get(document, 0)")
     return project(
         derive(parsed, zip_place=f"CASE dataset {zip_places} END"),
-        *("response_id", "dataset", "survey_year", "http_status", "header", "zip_place"),
+        "response_id",
+        "dataset",
+        "survey_year",
+        "http_status",
+        "header",
+        "zip_place",
         records="slice(document, 2, greatest(size(document), 0))",
         failure=failure,
     )
@@ -87,8 +92,12 @@ def study_pages(parsed: DataFrame, dataset: Dataset) -> DataFrame:
 def page_records(parsed: DataFrame, dataset: Dataset) -> DataFrame:
     """Every record of a dataset's usable pages, with numeric variables; a bad ZIP is null."""
     usable = parsed.where(f"dataset = {literal(dataset.name)} AND failure IS NULL")
-    placed = derive(usable, **{f"{variable}_place": _place(variable) for variable in dataset.variables})
-    records = placed.selectExpr("* EXCEPT (records, header)", "posexplode(records) AS (record, cells)")
+    placed = derive(
+        usable, **{f"{variable}_place": _place(variable) for variable in dataset.variables}
+    )
+    records = placed.selectExpr(
+        "* EXCEPT (records, header)", "posexplode(records) AS (record, cells)"
+    )
 
     def number(variable: str) -> str:
         value = decimal_number(f"get(cells, {variable}_place)")

@@ -51,7 +51,9 @@ def pack_index(wide: DataFrame, column: str) -> PackedIndex:
     if not months or len(set(months)) < len(months):
         raise DataError(f"the table of {column} needs exactly one column for each of its months")
     series = f"array({', '.join(quoted(name) for _, name in dated)})"
-    packed = with_clean_zip(project(wide, "region_id", "region_name", **{column: series}), "region_name")
+    packed = with_clean_zip(
+        project(wide, "region_id", "region_name", **{column: series}), "region_name"
+    )
     rows = latest_per_key(packed.drop("region_name"), ["zip"], ["region_id"]).drop("region_id")
     # Spark sizes an array as one element and would broadcast a table a hundred times too large.
     return PackedIndex(rows.hint("merge"), column, months)
@@ -67,6 +69,8 @@ def combine_indexes(first: PackedIndex, second: PackedIndex) -> DataFrame:
 
     both = first.rows.join(second.rows, "zip", "full")
     steps = both.selectExpr("*", f"posexplode({literal(calendar)}) AS (step, month)")
-    published = " OR ".join(f"({i.column} IS NOT NULL AND {place(i)} >= 0)" for i in (first, second))
+    published = " OR ".join(
+        f"({i.column} IS NOT NULL AND {place(i)} >= 0)" for i in (first, second)
+    )
     values = {index.column: index.value_at(place(index)) for index in (first, second)}
     return project(steps.where(published), "zip", "month", **values)

@@ -28,7 +28,11 @@ DELIVERY_START = datetime(2025, 7, 1, tzinfo=UTC)
 
 
 def incremental_feature_refresh(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, since: datetime = DELIVERY_START
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    since: datetime = DELIVERY_START,
 ) -> DataFrame:
     """Merge the feed lines published ``since`` a moment into the stored production features.
 
@@ -66,5 +70,7 @@ def apply_delivery(store: Store, home_values: PackedIndex, delivery: DataFrame)
         WHEN stored_line_id IS NULL THEN 'inserted'
         WHEN stored_line_id != line_id THEN 'restated'
         ELSE status END"""
-    changes = derive(fresh.where("month >= first_month").join(stored, list(KEY), "left"), status=status)
+    changes = derive(
+        fresh.where("month >= first_month").join(stored, list(KEY), "left"), status=status
+    )
     upsert(store, FEATURE_TABLE, changes.drop("first_month", "stored_line_id"), KEY, "year")

@@ -27,7 +27,11 @@ KEY_FIGURES = ("homes_sold", "inventory", "sold_above_list")
 
 
 def stream_market_upsert(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the current figures of every ZIP and month stored as deliveries and restatements arrive.
 
@@ -41,7 +45,11 @@ def stream_market_upsert(
 
 
 def stream_feed_monitor(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Watch the study's feed per reporting month for volume, late lines and missing figures."""
     study, store, name = Study.of(spark, source), Store(spark, output_dir), "feed_monitor"
@@ -66,7 +74,11 @@ def stream_feed_monitor(
 
 
 def stream_latest_scores(
-    spark: SparkSession, source: Source, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep every model's newest score and running summary per ZIP stored as scores arrive."""
     study, store, name = Study.of(spark, source), Store(spark, output_dir), "latest_scores"
@@ -84,4 +96,10 @@ def stream_latest_scores(
         avg_score="avg(prob_transition)",
         peak_score="max(prob_transition)",
     )
-    return drain(store, name, summaries, "update", partial(upsert, store, name, key=key, partition="model_name"))
+    return drain(
+        store,
+        name,
+        summaries,
+        "update",
+        partial(upsert, store, name, key=key, partition="model_name"),
+    )

@@ -56,7 +56,9 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(key))
 
 
-def drain(store: Store, name: str, stream: DataFrame, mode: str, sink: Callable[[DataFrame], object]) -> DataFrame:
+def drain(
+    store: Store, name: str, stream: DataFrame, mode: str, sink: Callable[[DataFrame], object]
+) -> DataFrame:
     """Feed all files that have arrived to ``sink`` and return the table ``name`` that it keeps."""
     writer = (
         stream.writeStream.outputMode(mode)
