@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import data_dir
@@ -19,6 +22,11 @@ def test_every_job_is_a_documented_command():
     assert all(name in listing and parse(name).job == name for name in catalog.jobs())
 
 
+def test_the_job_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(catalog.jobs())
+
+
 def test_options_become_the_jobs_own_types():
     assert parse("panel_build --months 2020-01:").months == Period.parse("2020-01:")
     assert parse("binary_model_comparison --families forest").families == [Forest()]

@@ -130,6 +130,20 @@ def test_filter_stores_what_each_step_removed(spark, study, sql, out, store):
     assert ("price_drops",) in tuples(store.read("mostly_empty_columns"), "column_name")
 
 
+def test_filter_takes_a_panel_from_elsewhere(spark, inputs):
+    path = inputs / "panel.csv"
+
+    def kept(*lines):
+        header = "ZIP,Month, HOMES_SOLD ,home_value_index,inventory_mom_pct,inventory_yoy_pct"
+        path.write_text("\n".join([header, *lines]))
+        return stages.panel_zip_filter(spark, inputs, panel_path=str(path))
+
+    found = kept("501,2020-01-01,7,1,1,1", "502,2020-01-01,NaN,1,1,1")
+    assert tuples(found, "zip", "month", "homes_sold") == [("00501", date(2020, 1, 31), 7.0)]
+    with pytest.raises(DataError, match="the panel has 1 duplicate rows"):
+        kept("501,2020-01-01,7,1,1,1", "00501,2020-01-31,8,1,1,1")
+
+
 def test_imputation_reports_nulls_and_keeps_rates_national(spark, study, sql, out, store):
     filled = stages.panel_impute(spark, study, out)
     report = store.read_report("imputation_nulls")

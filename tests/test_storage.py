@@ -7,6 +7,8 @@ import pytest
 from tests.support import tuples
 from turnpoint.errors import DataError
 from turnpoint.operators.checks import require_none
+from turnpoint.plans.study import Study
+from turnpoint.session import WIDE_PLAN_SETTINGS
 from turnpoint.storage import materialize
 from turnpoint.storage.scratch import checkpoint_root
 
@@ -56,3 +58,13 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     shared = checkpoint_root(spark).removeprefix("file:")
     assert files and all(shared in path for path in files)
+
+
+def test_a_study_leaves_a_chosen_code_generation_limit_alone(spark, configure):
+    (setting,) = WIDE_PLAN_SETTINGS
+    configure(setting, "12345")
+    Study(spark, "unused")
+    assert spark.conf.get(setting) == "12345"
+    spark.conf.unset(setting)
+    Study(spark, "unused")
+    assert spark.conf.get(setting) == WIDE_PLAN_SETTINGS[setting]

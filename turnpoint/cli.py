@@ -61,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--data-dir", required=True, help="the folder of the input tables")
     shared.add_argument("--output-dir", help="where to store the result, tables and reports")
-    shared.add_argument("--stages", help="the output folder of a full_refresh to build on")
+    shared.add_argument("--stages", help="the output folder of earlier jobs, to build on")
     shared.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
     shared.add_argument("--master", help="a Spark master, if spark-submit does not set one")
 

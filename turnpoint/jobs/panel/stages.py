@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnpoint.columns import KEY
 from turnpoint.functions.periods import ALL_MONTHS, Period
+from turnpoint.operators import histories
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.checks import require_unique
 from turnpoint.operators.profiling import missing_counts
 from turnpoint.plans import screening
 from turnpoint.plans.audit import MOSTLY_EMPTY, panel_size
-from turnpoint.plans.panel import PANEL_MEASURES, panel_rows
+from turnpoint.plans.panel import PANEL_MEASURES, panel_histories, panel_rows, read_panel
 from turnpoint.plans.study import Source, Study
 from turnpoint.session import run_together
 from turnpoint.storage import Store, checkpoint
@@ -70,17 +71,27 @@ def gap_streak_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def panel_zip_filter(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    panel_path: str | None = None,
 ) -> DataFrame:
     """Keep the study years of the ZIPs with enough market coverage and no long gaps.
 
     Stores the panel after either filter, the ZIPs that the first removes, every ZIP's gap report,
-    and the columns that are mostly empty.
+    and the columns that are mostly empty. ``panel_path`` filters a Parquet or CSV panel from
+    elsewhere in place of the study's own.
     """
-    store = Store(spark, output_dir)
-    screened = checkpoint(Study.of(spark, source).screened_zips(PANEL_MEASURES))
+    if panel_path:
+        panel = read_panel(spark, panel_path)
+        require_unique(panel, KEY, "the panel")
+        screened = screening.screen_zips(panel_histories(panel))
+    else:
+        screened = Study.of(spark, source).screened_zips(PANEL_MEASURES)
+    screened = checkpoint(screened)
     covered = screened.select("zip", "history", "market_coverage", "verdict")
-    missing = missing_counts(panel_rows(covered), [], PANEL_MEASURES)
+    missing = missing_counts(panel_rows(covered), [], histories.measures(screened))
     outputs = {
         "panel_zip_filter": screening.modelled_rows(screening.kept_zips(screened)),
         "panel_covered": panel_rows(covered.where("verdict != 'low_coverage'").drop("verdict")),
@@ -88,7 +99,7 @@ def panel_zip_filter(
         "gap_streak_report": screening.zip_verdicts(screened),
         "mostly_empty_columns": missing.where(MOSTLY_EMPTY),
     }
-    return store.write_all(outputs)["panel_zip_filter"]
+    return Store(spark, output_dir).write_all(outputs)["panel_zip_filter"]
 
 
 def panel_impute(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:

@@ -9,11 +9,10 @@ from turnpoint.functions.periods import Period
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.checks import key_repetition
 from turnpoint.plans import audit
-from turnpoint.plans.panel import PANEL_MEASURES
+from turnpoint.plans.panel import PANEL_MEASURES, read_panel
 from turnpoint.plans.screening import STUDY_PERIOD
 from turnpoint.plans.study import Source, Study
 from turnpoint.session import run_together
-from turnpoint.sources.tables import read_as_stored
 from turnpoint.storage import Store, materialize
 
 __all__ = [
@@ -42,7 +41,7 @@ def panel_health_audit(
     """
     store = Store(spark, output_dir)
     if panel_path:
-        panel = audit.with_checked_keys(read_as_stored(spark, panel_path))
+        panel = read_panel(spark, panel_path)
     else:
         panel = materialize(Study.of(spark, source).panel)
     health, flags = store.write_all(

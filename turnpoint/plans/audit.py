@@ -9,13 +9,10 @@ from turnpoint.columns import KEY, RARELY_REPORTED, without
 from turnpoint.functions.aggregates import share
 from turnpoint.functions.arithmetic import any_present, count_missing, percent
 from turnpoint.functions.literals import literal, quoted
-from turnpoint.functions.parsing import normalize_zip
 from turnpoint.functions.periods import Period
 from turnpoint.operators.bounded import summary_row, summary_rows
-from turnpoint.operators.checks import require_columns, require_none
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.operators.profiling import missing_counts
-from turnpoint.plans.panel import with_standard_names
 from turnpoint.storage import materialize
 
 # The years in which every source, the annual ones included, has data.
@@ -39,15 +36,6 @@ SOURCE_COLUMNS = {
 }
 
 
-def with_checked_keys(panel: DataFrame) -> DataFrame:
-    """Type the keys of a panel that came from a file; fail if they are missing or unreadable."""
-    panel = with_standard_names(panel)
-    require_columns(panel.columns, KEY, "the panel")
-    month = "last_day(try_cast(string(month) AS DATE))"
-    require_none(panel.where(f"{month} IS NULL").select(*KEY), "the panel has unreadable months")
-    return derive(panel, zip=f"coalesce({normalize_zip('string(zip)')}, string(zip))", month=month)
-
-
 def panel_size(panel: DataFrame) -> dict[str, int]:
     """The numbers of rows, ZIPs and months."""
     return summary_row(

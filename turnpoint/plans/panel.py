@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from turnpoint.columns import (
     ANNUAL_MEASURES,
@@ -17,11 +17,13 @@ from turnpoint.columns import (
 )
 from turnpoint.functions import gaps
 from turnpoint.functions.arithmetic import growth, ratio
-from turnpoint.functions.literals import let, record
+from turnpoint.functions.literals import let, quoted, record
+from turnpoint.functions.parsing import finite, normalize_zip
 from turnpoint.functions.periods import ALL_MONTHS, Period
 from turnpoint.operators import histories
-from turnpoint.operators.checks import match_columns, require_columns
+from turnpoint.operators.checks import match_columns, require_columns, require_none
 from turnpoint.operators.frames import derive, project, summarize
+from turnpoint.sources.tables import read_as_stored
 
 # The levels that get growth rates, under the prefix of their growth columns.
 GROWTH_LEVELS = {
@@ -94,15 +96,20 @@ def panel_rows(panel: DataFrame) -> DataFrame:
 
 def panel_histories(rows: DataFrame) -> DataFrame:
     """The histories of a stored panel's measures, however their names are cased or padded."""
-    rows = with_standard_names(rows)
-    require_columns(rows.columns, KEY, "the panel")
-    return histories.pack(project(rows, *KEY, *match_columns(rows.columns, PANEL_MEASURES)))
+    spelling = match_columns(rows.columns, PANEL_MEASURES)
+    numbers = {name: finite(f"try_cast({quoted(spelling[name])} AS DOUBLE)") for name in spelling}
+    return histories.pack(project(rows, *KEY, **numbers))
 
 
-def with_standard_names(rows: DataFrame) -> DataFrame:
-    """Respell a panel's known columns, which may differ in case or carry outer spaces."""
+def read_panel(spark: SparkSession, path: str) -> DataFrame:
+    """A panel from elsewhere with standard names and typed keys, which must be readable."""
+    rows = read_as_stored(spark, path)
     spelling = match_columns(rows.columns, (*KEY, "year", *PANEL_MEASURES))
-    return rows.withColumnsRenamed({real: name for name, real in spelling.items() if real != name})
+    rows = rows.withColumnsRenamed({real: name for name, real in spelling.items() if real != name})
+    require_columns(rows.columns, KEY, "the panel")
+    month = "last_day(try_cast(string(month) AS DATE))"
+    require_none(rows.where(f"{month} IS NULL").select(*KEY), "the panel has unreadable months")
+    return derive(rows, zip=f"coalesce({normalize_zip('string(zip)')}, string(zip))", month=month)
 
 
 def _attach(zips: DataFrame, source: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from turnpoint.columns import ANNUAL_MEASURES, KEY, MARKET_MEASURES, RARELY_REPORTED, without
+from turnpoint.columns import ANNUAL_MEASURES, MARKET_MEASURES, RARELY_REPORTED, without
 from turnpoint.errors import DataError
 from turnpoint.functions.arithmetic import all_present, ratio
 from turnpoint.functions.gaps import longest_gap
@@ -87,7 +87,7 @@ def kept_zips(screened: DataFrame) -> DataFrame:
 
 def modelled_rows(kept: DataFrame) -> DataFrame:
     """The modelled measures of `kept_zips` as one row per ZIP and month."""
-    return project(panel_rows(kept), *KEY, "year", *MODELLED_MEASURES, "market_coverage")
+    return panel_rows(kept).drop(*without(PANEL_MEASURES, MODELLED_MEASURES))
 
 
 def impute_panel(kept: DataFrame, measures: Sequence[str] = MODELLED_MEASURES) -> DataFrame:
