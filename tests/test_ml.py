@@ -218,7 +218,8 @@ def test_shapley_values_equal_the_sum_over_all_coalitions(spark, rows, boosted,
 
 @pytest.mark.usefixtures("many_partitions")
 def test_a_shuffle_permutes_one_column_across_all_rows(rows, table):
-    copies = shuffled_copies(rows, ("strong", "weak"), TRANSITION, repeats=2).toPandas()
+    packed = shuffled_copies(rows, ("strong", "weak"), TRANSITION, repeats=2)
+    copies = derive(packed, strong="inputs[0]", weak="inputs[1]").toPandas()
     seen = set()
     for (_, shuffled), copy in copies.sort_values(["zip", "month"]).groupby(["repeat", "shuffled"]):
         moved, kept = ("strong", "weak") if shuffled == 0 else ("weak", "strong")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from turnpoint.functions.arithmetic import weighted_sum
 from turnpoint.functions.literals import literal
 from turnpoint.ml.forest import Trees
-from turnpoint.operators.frames import derive, derive_once, project
+from turnpoint.operators.frames import derive, project
 from turnpoint.operators.scaling import Scale
 from turnpoint.storage.files import Folder
 
@@ -40,6 +40,11 @@ class Classifier(ABC):
 
     def predict(self, rows: DataFrame, **classes: int) -> DataFrame:
         """Add, under each given name, the probability of that class; 0 if it was never seen."""
+        packed = rows.withColumn("inputs", input_array(self.features))
+        return self.predict_inputs(packed, **classes).drop("inputs")
+
+    def predict_inputs(self, rows: DataFrame, **classes: int) -> DataFrame:
+        """Like `predict`, for rows that hold the features as one array of ``inputs``."""
         total = " + ".join(f"odds[{place}]" for place in range(len(self.classes)))
         chances = {label: f"odds[{place}] / ({total})" for place, label in enumerate(self.classes)}
         named = {name: chances.get(label, "0D") for name, label in classes.items()}
@@ -73,7 +78,7 @@ class Classifier(ABC):
 
     @abstractmethod
     def _with_odds(self, rows: DataFrame) -> DataFrame:
-        """Add ``odds``, an array that is proportional to the probabilities of the classes."""
+        """From ``inputs``, add ``odds``: an array proportional to the classes' probabilities."""
 
     @abstractmethod
     def _feature_weights(self) -> np.ndarray:
@@ -109,13 +114,13 @@ class LinearClassifier(Classifier):
     intercepts: Sequence[float]
 
     def _with_odds(self, rows: DataFrame) -> DataFrame:
-        inputs = [self.scales[feature].scaled(feature) for feature in self.features]
+        inputs = [self.scales[name].scaled(f"inputs[{n}]") for n, name in enumerate(self.features)]
         margins = ", ".join(
             f"{literal(intercept)} + {weighted_sum(inputs, weights)}"
             for intercept, weights in zip(self.intercepts, self.coefficients)
         )
         odds = (f"exp(margins[{place}] - array_max(margins))" for place in range(len(self.classes)))
-        scored = derive_once(rows, margins=f"array({margins})")
+        scored = derive(rows, margins=f"array({margins})")
         return derive(scored, odds=f"array({', '.join(odds)})")
 
     def _feature_weights(self) -> np.ndarray:
@@ -137,7 +142,7 @@ class ForestClassifier(Classifier):
     trees: Trees
 
     def _with_odds(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("odds", self.trees.chances(input_array(self.features)))
+        return rows.withColumn("odds", self.trees.chances(F.col("inputs")))
 
     def _feature_weights(self) -> np.ndarray:
         return self.trees.importances(len(self.features))
@@ -158,7 +163,7 @@ class EnsembleClassifier(Classifier):
     models: tuple[GBTClassificationModel | RandomForestClassificationModel, ...]
 
     def _with_odds(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumn("features", array_to_vector(input_array(self.features)))
+        scored = rows.withColumn("features", array_to_vector("inputs"))
         names = [f"chances_{number}" for number in range(len(self.models))]
         for name, model in zip(names, self.models):
             scored = model.transform(scored).withColumn(name, vector_to_array("probability"))

@@ -35,7 +35,7 @@ from turnpoint.ml.forest import Grower
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import summarize
 from turnpoint.operators.scaling import WINSOR_TAIL, apply_scales, fit_scales
-from turnpoint.session import MAX_TASK_ROWS, map_together, task_count
+from turnpoint.session import map_together, task_count
 from turnpoint.storage import checkpoint
 
 SEED = 42
@@ -162,7 +162,7 @@ class Forest(Family):
     balanced: bool = True
     seed: int = SEED
     shard_rows: int = MIN_TASK_ROWS
-    max_shard_rows: int = MAX_TASK_ROWS
+    max_shard_rows: int = 500_000
 
     def _fit(self, train: TrainingSet) -> Classifier:
         if train.size <= self.trees * self.max_shard_rows:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from turnpoint.operators.arrays import ship_with_tasks, to_matrix, to_vectors
 
 BINS = 32
+_BIN_ENDS = np.arange(1, BINS + 1) / BINS
 
 # A row goes to ``child`` if its feature is at most ``cut``, and else to the node after that one.
 # A leaf is its own child and has an infinite cut.
@@ -86,7 +87,7 @@ class Grower:
         def grow_share(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard = pa.Table.from_batches(batches)
             values, places = to_matrix(shard["inputs"]), shard["place"].to_numpy()
-            cuts = np.quantile(values, np.arange(1, BINS + 1) / BINS, axis=0).T
+            cuts = np.array([np.quantile(column, _BIN_ENDS) for column in values.T])
             binned = np.column_stack([*map(np.searchsorted, cuts, values.T)]).astype(np.uint8)
             for tree in range(shard["shard"][0].as_py(), self.trees, shards):
                 yield pa.concat_batches(self._levels(tree, binned, cuts, places))

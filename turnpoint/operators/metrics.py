@@ -130,13 +130,17 @@ def _confusion(
 
 
 def _tally(rows: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:
-    """Positives and negatives per group and distinct score."""
-    return summarize(
-        project(rows, *by, score=score, label=label).dropna(subset=["score", "label"]),
+    """Positives and negatives per group and distinct score.
+
+    Nulls are left out by the counts. A filter would be pushed below a model and score rows twice.
+    """
+    counts = summarize(
+        project(rows, *by, score=score, label=label),
         [*by, "score"],
-        positives="count_if(label = 1)",
-        negatives="count_if(label = 0)",
+        positives="count_if(label = 1 AND score IS NOT NULL)",
+        negatives="count_if(label = 0 AND score IS NOT NULL)",
     )
+    return counts.where("positives + negatives > 0")
 
 
 def _running(count: str, within: Sequence[str], order: str) -> str:
