@@ -1,6 +1,7 @@
 """The model building blocks against brute force, on rows with a known signal."""
 
 import math
+import time
 from dataclasses import replace
 from itertools import combinations
 
@@ -11,6 +12,7 @@ import pytest
 from tests.support import assert_same_rows, months, pairwise_auc, tuples
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
+from turnpoint.ml import components
 from turnpoint.ml.classifiers import Classifier, EnsembleClassifier, ForestClassifier
 from turnpoint.ml.families import Boosting, Forest, Logistic
 from turnpoint.ml.folds import Fold, assign_folds
@@ -20,6 +22,7 @@ from turnpoint.ml.selection import Elimination, FeatureSet, best_set
 from turnpoint.ml.shapley import with_shapley_values
 from turnpoint.ml.trials import DIRECTION, PROBABILITIES, TRANSITION, Trial, run_trials
 from turnpoint.operators.frames import derive
+from turnpoint.session import map_together
 from turnpoint.storage import materialize
 
 FEATURES = ("strong", "weak", "noise", "flat")
@@ -94,6 +97,19 @@ def test_logistic_fit_is_stationary_despite_constant_and_dependent_features(rows
     assert (-loss_gradient).tolist() == pytest.approx(model.coefficients[-1], abs=0.01)
 
 
+def test_decompositions_never_overlap(spark, rows, monkeypatch):
+    events = []
+
+    def slow_fit(*_):
+        events.append("start")
+        time.sleep(0.2)
+        events.append("end")
+
+    monkeypatch.setattr(components.PCA, "fit", slow_fit)
+    map_together(spark, lambda count: components.fit_rotation(rows, count), [1, 2, 3])
+    assert events == ["start", "end"] * 3
+
+
 def test_sharded_forest_is_as_good_as_the_level_wise_one(rows):
     sharded = Forest(trees=30, min_leaf_rows=5, shard_rows=100)
     families = (sharded, replace(sharded, max_shard_rows=5))

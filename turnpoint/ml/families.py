@@ -15,7 +15,7 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PCA, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from turnpoint.ml.classifiers import (
     LinearClassifier,
     input_array,
 )
+from turnpoint.ml.components import fit_rotation
 from turnpoint.ml.forest import Grower
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import summarize
@@ -216,7 +217,7 @@ class Boosting(Family):
 
 def _rotated(examples: DataFrame, dimensions: int) -> tuple[DataFrame, np.ndarray]:
     """Add the principal ``components`` along which the features vary, and give their axes."""
-    rotation = PCA(k=dimensions, inputCol="features", outputCol="rotated").fit(examples)
+    rotation = fit_rotation(examples, dimensions)
     count = max(1, int((rotation.explainedVariance.toArray() > _LEAST_VARIANCE_SHARE).sum()))
     varying = VectorSlicer(inputCol="rotated", outputCol="components", indices=range(count))
     return varying.transform(rotation.transform(examples)), rotation.pc.toArray()[:, :count]
