@@ -46,7 +46,12 @@ def jobs(area: str | None = None) -> dict[str, Callable[..., DataFrame]]:
 
 def sql_names() -> list[str]:
     """The jobs whose result is also stated in SQL."""
-    return [name for name in jobs() if name in _sql_files()]
+    return list(filter(has_sql, jobs()))
+
+
+def has_sql(name: str) -> bool:
+    """Whether the package holds a statement of this name."""
+    return name in _sql_files()
 
 
 def sql_statement(name: str) -> str:
