@@ -2,7 +2,6 @@
 
 import math
 import time
-from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -13,7 +12,7 @@ from tests.support import assert_same_rows, months, pairwise_auc, tuples
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
 from turnpoint.ml import components
-from turnpoint.ml.classifiers import Classifier, EnsembleClassifier, ForestClassifier
+from turnpoint.ml.classifiers import Classifier
 from turnpoint.ml.families import Boosting, Forest, Logistic
 from turnpoint.ml.folds import Fold, assign_folds
 from turnpoint.ml.forecaster import Forecaster
@@ -110,55 +109,18 @@ def test_decompositions_never_overlap(spark, rows, monkeypatch):
     assert events == ["start", "end"] * 3
 
 
-def test_sharded_forest_is_as_good_as_the_level_wise_one(rows):
-    sharded = Forest(trees=30, min_leaf_rows=5, shard_rows=100)
-    families = (sharded, replace(sharded, max_shard_rows=5))
-    results = run_trials(rows, [Trial(family, FEATURES, Fold.before(2021)) for family in families])
-    assert [type(result.model) for result in results] == [ForestClassifier, EnsembleClassifier]
-    assert results[0].auc > results[1].auc - 0.02
-    for shares in (result.model.importances() for result in results):
-        assert sorted(shares, key=shares.get, reverse=True) == list(FEATURES)
+@pytest.mark.parametrize("tree_rows", [150, 500_000])
+def test_forest_learns_the_signal_from_bounded_or_full_draws(rows, tree_rows):
+    forest = Forest(trees=30, min_leaf_rows=5, tree_rows=tree_rows)
+    (result,) = run_trials(rows, [Trial(forest, FEATURES, Fold.before(2021))])
+    (model,), shares = result.model.models, result.model.importances()
+    assert (model.getNumTrees, model.getSubsamplingRate()) == (30, min(1, tree_rows / 300))
+    assert result.auc > 0.9 and sorted(shares, key=shares.get, reverse=True) == list(FEATURES)
 
 
-def test_forest_has_all_its_trees_whatever_the_layout_of_the_input(rows):
-    forest = Forest(trees=7, shard_rows=200)
-    first, second = (forest.fit(r, FEATURES, DIRECTION).trees for r in (rows, rows.repartition(5)))
-    assert first.nodes.equals(second.nodes)
-    assert first.nodes["tree"].unique().to_pylist() == list(range(7))
-
-
-def test_forest_votes_by_walking_its_nodes_within_the_depth_limit(rows):
-    model = Forest(trees=5, depth=3).fit(rows, FEATURES, DIRECTION)
-    nodes = {(node["tree"], node["node"]): node for node in model.trees.nodes.to_pylist()}
-
-    def leaf(tree, row):
-        node = nodes[tree, 0]
-        for _ in range(3):
-            node = nodes[tree, node["child"] + (row[FEATURES[node["feature"]]] > node["cut"])]
-        assert node["child"] == node["node"]
-        return node["chances"]
-
-    for row in model.predict(rows, **PROBABILITIES[DIRECTION]).collect():
-        votes = np.mean([leaf(tree, row) for tree in range(5)], axis=0)
-        assert [row.prob_down, row.prob_stable, row.prob_up] == pytest.approx(votes)
-
-
-def test_a_stump_takes_the_allowed_cut_with_the_least_gini_impurity(rows, table):
-    forest = Forest(trees=1, depth=1, min_leaf_rows=200)
-    stump = forest.fit(derive(rows, strong="rint(2 * strong)"), ["strong"], TRANSITION)
-    drawn = table.iloc[np.random.default_rng([forest.seed, 0]).integers(600, size=600)]
-    x, y = np.rint(2 * drawn.strong.to_numpy()), drawn[TRANSITION].to_numpy()
-    class_weights = 300 / np.bincount(table[TRANSITION])
-
-    def impurity(labels):
-        weights = np.bincount(labels, minlength=2) * class_weights
-        return 2 * weights.prod() / weights.sum()
-
-    cuts = [cut for cut in np.unique(x) if 200 <= (x <= cut).sum() <= 400]
-    gains = {cut: impurity(y) - impurity(y[x <= cut]) - impurity(y[x > cut]) for cut in cuts}
-    root = stump.trees.nodes.to_pylist()[0]
-    assert math.floor(root["cut"]) == max(gains, key=gains.get)
-    assert root["gain"] == pytest.approx(max(gains.values()))
+def test_forest_is_the_same_whatever_the_layout_of_the_input(rows):
+    models = (Forest(trees=7).fit(r, FEATURES, DIRECTION) for r in (rows, rows.repartition(5)))
+    assert_same_rows(*(model.predict(rows, **PROBABILITIES[DIRECTION]) for model in models))
 
 
 def test_missing_classes_get_no_probability(rows):
@@ -253,6 +215,15 @@ def test_shuffling_costs_only_what_the_model_uses(rows, boosted):
     assert drops["strong"] > drops["weak"] > drops["noise"] and drops["flat"] == 0
 
 
+def test_exchanging_one_linear_term_equals_scoring_the_shuffled_row(rows):
+    model = Logistic(winsorized=True).fit(rows, FEATURES, TRANSITION)
+    scored = model.predict_inputs(shuffled_copies(rows, FEATURES, TRANSITION, 2), p=1).toPandas()
+    copies = scored.groupby(["shuffled", "repeat"])[[TRANSITION, "p"]]
+    losses = 1 - copies.apply(lambda copy: pairwise_auc(copy[TRANSITION], copy.p))
+    drops = dict(tuples(auc_drops(model, rows, TRANSITION, 1.0, 2), "feature", "importance"))
+    assert drops == pytest.approx(dict(zip(FEATURES, losses.groupby("shuffled").mean())))
+
+
 def test_elimination_drops_the_useless_features_first(rows):
     elimination = Elimination(Forest(trees=10, min_leaf_rows=10), step=2, fewest=1)
     sets = elimination.rank_sizes(rows, FEATURES, [Fold.before(2021)])

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from turnpoint.functions.arithmetic import weighted_sum
 from turnpoint.functions.literals import literal
-from turnpoint.ml.forest import Trees
 from turnpoint.operators.frames import derive, project
 from turnpoint.operators.scaling import Scale
 from turnpoint.storage.files import Folder
@@ -113,6 +112,15 @@ class LinearClassifier(Classifier):
     coefficients: Sequence[Sequence[float]]
     intercepts: Sequence[float]
 
+    def log_odds_terms(self) -> tuple[float, dict[str, str]]:
+        """For two classes: the constant and each feature's term in the log-odds of the second."""
+        (low, high), (base, raised) = self.coefficients, self.intercepts
+        terms = {
+            name: f"{literal(above - below)} * {self.scales[name].scaled(f'double({name})')}"
+            for name, below, above in zip(self.features, low, high)
+        }
+        return raised - base, terms
+
     def _with_odds(self, rows: DataFrame) -> DataFrame:
         inputs = [self.scales[name].scaled(f"inputs[{n}]") for n, name in enumerate(self.features)]
         margins = ", ".join(
@@ -135,27 +143,6 @@ class LinearClassifier(Classifier):
         return scales, facts["coefficients"], facts["intercepts"]
 
 
-@dataclass(frozen=True)
-class ForestClassifier(Classifier):
-    """A forest that was grown over shards."""
-
-    trees: Trees
-
-    def _with_odds(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("odds", self.trees.chances(F.col("inputs")))
-
-    def _feature_weights(self) -> np.ndarray:
-        return self.trees.importances(len(self.features))
-
-    def _save_parts(self, spark: SparkSession, path: str) -> dict[str, Any]:
-        spark.createDataFrame(self.trees.nodes).write.parquet(path)
-        return {}
-
-    @staticmethod
-    def _load_parts(spark: SparkSession, path: str, facts: Mapping[str, Any]) -> tuple:
-        return (Trees.gather(spark.read.parquet(path)),)
-
-
 @dataclass(frozen=True)
 class EnsembleClassifier(Classifier):
     """MLlib trees: one model for all classes, or one per class that sets it against the rest."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -27,12 +26,10 @@ from turnpoint.ml.classifiers import (
     Classifier,
     ConstantClassifier,
     EnsembleClassifier,
-    ForestClassifier,
     LinearClassifier,
     input_array,
 )
 from turnpoint.ml.components import fit_rotation
-from turnpoint.ml.forest import Grower
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import summarize
 from turnpoint.operators.scaling import WINSOR_TAIL, apply_scales, fit_scales
@@ -152,8 +149,8 @@ class Logistic(Family):
 class Forest(Family):
     """A random forest. The depth limit keeps the model's size independent of the data's.
 
-    Rows are dealt into shards of about ``shard_rows``, or larger ones once there is a shard for
-    every tree. Where those would exceed ``max_shard_rows``, MLlib grows the trees level by level.
+    Each tree draws about ``tree_rows`` rows with replacement from all training rows, or as many as
+    there are if that is fewer.
     """
 
     name: ClassVar[str] = "forest"
@@ -162,23 +159,16 @@ class Forest(Family):
     min_leaf_rows: int = 1
     balanced: bool = True
     seed: int = SEED
-    shard_rows: int = MIN_TASK_ROWS
-    max_shard_rows: int = 500_000
+    tree_rows: int = 500_000
 
     def _fit(self, train: TrainingSet) -> Classifier:
-        if train.size <= self.trees * self.max_shard_rows:
-            shards = min(self.trees, math.ceil(train.size / self.shard_rows))
-            weights = train.class_weights(self.balanced)
-            grower = Grower(self.trees, self.depth, self.min_leaf_rows, weights, self.seed)
-            trees = grower.grow(train.dealt(shards), shards)
-            return ForestClassifier(train.features, train.classes, train.size, trees)
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
+            subsamplingRate=min(1.0, self.tree_rows / train.size),
             weightCol="weight",
-            cacheNodeIds=True,
             seed=self.seed,
         )
         model = estimator.fit(train.examples(balanced=self.balanced))
