@@ -10,6 +10,7 @@ import pytest
 from tests.support import data_dir, feed_line, tuples, write_table
 from turnpoint.errors import DataError
 from turnpoint.jobs.ingest import annual, feeds, lookups
+from turnpoint.jobs.quality.inputs import tracker_reject_report
 
 JANUARY, FEBRUARY, MARCH = date(2020, 1, 31), date(2020, 2, 29), date(2020, 3, 31)
 EARLY, LATE = datetime(2020, 3, 1, tzinfo=UTC), datetime(2020, 9, 1, tzinfo=UTC)
@@ -162,6 +163,62 @@ def test_landing_again_replaces_only_the_delivered_years(spark, inputs, out, sto
     assert tuples(report, "survey_year", "n_zips") == [(2019, 0), (2020, 1)]
 
 
+def test_a_year_that_is_delivered_again_without_records_is_emptied(spark, inputs, out, store):
+    header = ["zcta", "B19013_001E"]
+    write_table(inputs, "census_pages", [page(1, [header, ["28000", "1"]])])
+    annual.census_landing(spark, inputs, out)
+    write_table(inputs, "census_pages", [page(2, [header])])
+    assert tuples(annual.census_landing(spark, inputs, out), "n_records", "loaded") == [(0, True)]
+    assert store.read("census_households_records").isEmpty()
+
+
+def test_a_year_whose_zips_have_left_the_universe_goes(spark, area, out, store):
+    pages = [page(1, [["zcta"], ["28000"]]), page(2, [["zcta"], ["501"]], year=2021)]
+    write_table(area, "census_pages", pages)
+    annual.census_households_load(spark, area, out)
+    write_table(area, "zip_universe", [{"region_name": "28000"}])
+    annual.census_households_load(spark, area, out)
+    assert tuples(store.read("census_households_by_year"), "zip", "year") == [("28000", 2020)]
+
+
+def test_business_figures_worked_by_hand(spark, area):
+    header = ["PAYANN", "zip code", "EMP", "ESTAB"]
+    pages = [
+        page(1, [["zip", "PAYQTR1"], ["28000", "9"], ["99999", "1"]], "business"),
+        page(2, [header, ["1", "28000", "1", "1"], ["90", "28000", "4", "D"]], "business"),
+        page(3, [header, ["5", "501", "0", "2"]], "business"),
+        page(4, [header, ["5", "501", "1", "2"]], "business", year=2017),
+        page(5, [["zip", "PAYQTR1"], ["501", "7"]], "business", year=2022),
+    ]
+    write_table(area, "census_pages", pages)
+    assert tuples(annual.census_business_load(spark, area)) == [
+        ("00501", 2020, 2.0, 0.0, 5.0, None, None),
+        ("00501", 2022, None, None, None, 7.0, None),
+        ("28000", 2020, None, 4.0, 90.0, None, 22.5),
+    ]
+
+
+def test_every_feed_row_gets_the_first_outcome_that_applies(spark, area):
+    lines = [
+        *[feed_line(1, "28000", "2020-01")] * 2,
+        feed_line(2, "00501", "2020-01"),
+        feed_line(3, "99999 or 28000", "2020-01"),
+        feed_line(4, "501", "2020-01"),
+        feed_line(5, "none", "2020-01", region_type="county"),
+        feed_line(6, "28000", "2020-01", region_type=None),
+        feed_line(7, "28000", "2020-01", region_type=" ZIP"),
+    ]
+    write_table(area, "market_tracker", lines)
+    assert tuples(tracker_reject_report(spark, area)) == [
+        (" ZIP", "kept", 1, 0.125, 1),
+        ("(null)", "not_zip_type", 1, 0.125, 1),
+        ("county", "not_zip_type", 1, 0.125, 0),
+        ("zip code", "kept", 3, 0.375, 2),
+        ("zip code", "no_zip", 1, 0.125, 0),
+        ("zip code", "outside_universe", 1, 0.125, 1),
+    ]
+
+
 def test_last_record_of_the_latest_household_response_wins(spark, area, out, store):
     header = ["B25003_003E", "zip code tabulation area", "B19013_001E", "B25003_002E"]
     pages = [
@@ -235,6 +292,8 @@ def test_current_card_is_the_newest_readable_one(spark, inputs):
         "{}",
         '{"winner": "v3"',
         "[{}]",
+        '{"winner":"v3"},"x":1',
+        '{"winner":"v3"},"seal":0} and more',
         None,
     ]
     cards = [{"card_id": n, "saved_at": LATE, "payload": p} for n, p in enumerate(payloads)]

@@ -8,7 +8,6 @@ from tests.support import tuples
 from turnpoint.errors import DataError
 from turnpoint.operators.checks import require_none
 from turnpoint.plans.study import Study
-from turnpoint.session import WIDE_PLAN_SETTINGS
 from turnpoint.storage import materialize
 from turnpoint.storage.scratch import checkpoint_root
 
@@ -48,6 +47,17 @@ def test_only_the_written_partitions_are_replaced(frame, store):
         store.write_partitions("parts", frame(schema, []), "value")
 
 
+def test_named_partitions_are_replaced_even_by_nothing(frame, store):
+    schema = "year INT, value INT"
+    store.write_partitions("parts", frame(schema, [(1, 1), (2, 2), (3, 3)]), "year")
+    store.write_partitions("parts", frame(schema, [(1, 4)]), "year", replacing=[1, 2])
+    assert tuples(store.read("parts")) == [(1, 4), (3, 3)]
+    store.write_partitions("parts", frame(schema, [(5, 5)]), "year", replacing=None)
+    assert tuples(store.read("parts")) == [(5, 5)]
+    store.report("summary", {})
+    assert store.tables() == {"parts": ["year", "value"]}
+
+
 def test_reports_are_replaced_whole(store):
     store.report("summary", {"rows": 1, "place": "Höhe"})
     store.report("summary", {"rows": 2})
@@ -60,11 +70,10 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert files and all(shared in path for path in files)
 
 
-def test_a_study_leaves_a_chosen_code_generation_limit_alone(spark, configure):
-    (setting,) = WIDE_PLAN_SETTINGS
+def test_a_study_changes_no_setting_of_the_session(spark, configure):
+    setting = "spark.sql.codegen.hugeMethodLimit"
     configure(setting, "12345")
-    Study(spark, "unused")
-    assert spark.conf.get(setting) == "12345"
     spark.conf.unset(setting)
+    before = spark.conf.getAll
     Study(spark, "unused")
-    assert spark.conf.get(setting) == WIDE_PLAN_SETTINGS[setting]
+    assert spark.conf.getAll == before

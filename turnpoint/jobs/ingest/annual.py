@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from turnpoint.functions.literals import literal
+from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import project, summarize, union_all
 from turnpoint.plans.study import Source, Study
 from turnpoint.session import map_together, run_together
@@ -27,14 +28,16 @@ def census_landing(spark: SparkSession, source: Source, output_dir: str | None =
     """Unpack all census responses into a table per dataset, partitioned by year; report each load.
 
     A page that failed is listed with its reason and stops nothing. A rerun replaces the years that
-    it has records for and leaves the others as they are.
+    it has a usable page for, even one without records, and leaves the others as they are.
     """
     store = Store(spark, output_dir)
     pages = materialize(Study.of(spark, source).census_pages)
     records = {dataset.name: census.page_records(pages, dataset) for dataset in census.DATASETS}
+    loaded = summary_rows(pages.where("failure IS NULL").select(*_LOAD).distinct())
 
     def land(name: str) -> None:
-        store.write_partitions(f"census_{name}_records", records[name], "survey_year")
+        years = [load["survey_year"] for load in loaded if load["dataset"] == name]
+        store.write_partitions(f"census_{name}_records", records[name], "survey_year", years)
 
     run_together(
         spark,
@@ -92,7 +95,7 @@ def _load_dataset(study: Study, store: Store, dataset: census.Dataset) -> DataFr
     in_study = census.annual_measures(pages, dataset).join(study.universe, "zip", "left_semi")
     without_zip = _failures(pages, f"failure = '{census.NO_ZIP_COLUMN}'")
     stored = store.write_all({name: in_study, f"{name}_pages_without_zip": without_zip})[name]
-    store.write_partitions(f"{name}_by_year", stored, "year")
+    store.write_partitions(f"{name}_by_year", stored, "year", replacing=None)
     return stored
 
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from turnpoint.functions.literals import literal
-from turnpoint.operators.frames import derive, derive_once
+from turnpoint.operators.frames import derive_once
 
 
 def parse_payload(rows: DataFrame, document_type: str) -> DataFrame:
     """Add ``document``: the ``payload`` text as the given type, null unless it is complete JSON.
 
     On its own ``from_json`` returns what it could read of a cut-off text and ignores whatever
-    follows a value. So the text is placed in an envelope whose last field is reached only if the
-    text is exactly one value.
+    follows a value. So the text is placed in an envelope that ends with its hash, which no text can
+    supply itself. It is exactly one value if that seal is reached and no other key is on the way.
     """
-    envelope = literal(f"document {document_type}, complete BOOLEAN")
-    text = """concat('{"document":', payload, ',"complete":true}')"""
+    envelope = literal(f"document {document_type}, seal BIGINT")
+    text = """concat('{"document":', payload, ',"seal":', xxhash64(payload), '}')"""
     parsed = f"from_json({text}, {envelope}, map('allowSingleQuotes', 'false'))"
-    document = "IF(envelope.complete, envelope.document, NULL)"
-    return derive(derive_once(rows, envelope=parsed), document=document).drop("envelope")
+    opened = derive_once(rows, envelope=parsed, n_keys=f"size(json_object_keys({text}))")
+    document = "IF(envelope.seal = xxhash64(payload) AND n_keys = 2, envelope.document, NULL)"
+    return derive_once(opened, document=document).drop("envelope", "n_keys")

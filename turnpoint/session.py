@@ -17,12 +17,10 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_ACTIONS = 12
 MAX_TASK_ROWS = 1_000_000
 
-# The JVM only interprets methods of over 8,000 bytes, and Spark fuses a wide table's operators
-# into such methods. With this limit it runs them unfused instead, which is several times faster.
-WIDE_PLAN_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 DEFAULT_SETTINGS = {
-    **WIDE_PLAN_SETTINGS,
+    # The JVM only interprets methods of over 8,000 bytes, and Spark fuses a wide table's operators
+    # into such methods. With this limit it runs them unfused, which is several times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -47,13 +45,6 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def allow_wide_plans(spark: SparkSession) -> None:
-    """Give a session that was built elsewhere the `WIDE_PLAN_SETTINGS` that it has left unset."""
-    for name, value in WIDE_PLAN_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def task_count(spark: SparkSession, n_rows: int, min_task_rows: int) -> int:
     """Partitions for heavy work: all cores once each has enough rows, more if tasks grow big."""
     worthwhile = min(math.ceil(n_rows / min_task_rows), spark.sparkContext.defaultParallelism)

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from typing import Any
 
@@ -54,6 +55,12 @@ class Store:
         """The stamp that a table was written with, if it exists and has one."""
         return self._marker(name).get("stamp") if self.has(name) else None
 
+    def tables(self) -> dict[str, list[str]]:
+        """The name and the columns of every stored table."""
+        names = {path.split("/")[0] for path in self.folder.matching(f"*/{_VERSIONS}/{_MARKER}")}
+        schemas = {name: self._marker(name).get("schema") for name in sorted(names)}
+        return {name: StructType.fromJson(found).names for name, found in schemas.items() if found}
+
     def write(
         self,
         name: str,
@@ -76,11 +83,19 @@ class Store:
         stored = map_together(self.spark, lambda name: self.write(name, tables[name]), tables)
         return dict(zip(tables, stored))
 
-    def write_partitions(self, name: str, rows: DataFrame, column: str) -> None:
-        """Replace the partitions of a table that ``rows`` has values of ``column`` for."""
-        parts = self._marker(name)["parts"] if self.has(name) else {}
+    def write_partitions(
+        self, name: str, rows: DataFrame, column: str, replacing: Iterable[int | date] | None = ()
+    ) -> None:
+        """Replace the partitions of a table that ``rows`` has values of ``column`` for.
+
+        Those for the values in ``replacing`` are replaced even if that leaves them without rows.
+        None replaces all.
+        """
+        parts = self._marker(name)["parts"] if replacing is not None and self.has(name) else {}
         if not all(part.startswith(f"{column}=") for part in parts):
             raise DataError(f"{name} is not partitioned by {column}")
+        for value in replacing or ():
+            parts.pop(f"{column}={value}", None)
         version = self._next_version(name)
         rows.write.partitionBy(column).parquet(self.folder.path(version))
         for written in self.folder.matching(f"{version}/{column}=*"):
