@@ -25,6 +25,7 @@ from turnpoint.operators.frames import derive
 from turnpoint.plans import screening
 from turnpoint.plans.panel import panel_histories
 from turnpoint.plans.study import Study
+from turnpoint.sources import census, tracker
 
 
 @pytest.fixture
@@ -82,6 +83,42 @@ def test_a_repeated_source_key_stops_the_build(spark, small, out, store):
     assert not store.has("panel_build")
 
 
+@pytest.mark.parametrize(
+    ("module", "cleaner", "name"),
+    [(tracker, "current_figures", "market"), (census, "annual_measures", "households")],
+)
+def test_a_repeated_zip_key_stops_the_build(spark, small, monkeypatch, module, cleaner, name):
+    clean = getattr(module, cleaner)
+    monkeypatch.setattr(module, cleaner, lambda *given: clean(*given).union(clean(*given)))
+    with pytest.raises(DataError, match=rf"'{name}' has \d duplicate rows for key \(zip, "):
+        stages.panel_build(spark, small)
+
+
+def test_the_feed_is_read_once_and_cut_to_the_study_before_versions_compete(
+    spark, small, monkeypatch
+):
+    rows_read, deduplicated = spark.sparkContext.accumulator(0), []
+    monthly_lines, current_lines = tracker.monthly_lines, tracker.current_lines
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counted_lines(feed, property_type):
+        return monthly_lines(feed.mapInArrow(counting, feed.schema), property_type)
+
+    def noted_lines(lines):
+        deduplicated.append(lines)
+        return current_lines(lines)
+
+    monkeypatch.setattr(tracker, "monthly_lines", counted_lines)
+    monkeypatch.setattr(tracker, "current_lines", noted_lines)
+    stages.panel_build(spark, small)
+    assert rows_read.value == 6
+    assert [set(tuples(lines, "zip")) for lines in deduplicated] == [{("28000",)}]
+
+
 def test_screening_verdicts_at_their_limits(frame):
     gaps = {
         "whole": [],

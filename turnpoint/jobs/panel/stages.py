@@ -10,7 +10,7 @@ from turnpoint.columns import KEY
 from turnpoint.functions.periods import ALL_MONTHS, Period
 from turnpoint.operators import histories
 from turnpoint.operators.bounded import summary_rows
-from turnpoint.operators.checks import require_unique
+from turnpoint.operators.checks import data_errors, require_unique
 from turnpoint.operators.profiling import missing_counts
 from turnpoint.plans import screening
 from turnpoint.plans.audit import MOSTLY_EMPTY, panel_size
@@ -21,17 +21,6 @@ from turnpoint.storage import Store, checkpoint
 
 __all__ = ["panel_build", "gap_streak_report", "panel_zip_filter", "panel_impute"]
 
-# The cleaned sources of the panel, as properties of a study, and the key of each.
-SOURCE_KEYS = {
-    "universe": ("zip",),
-    "prices": KEY,
-    "market": KEY,
-    "rates": ("month",),
-    "households": ("zip", "year"),
-    "business": ("zip", "year"),
-    "taxes": ("zip", "year"),
-}
-
 
 def panel_build(
     spark: SparkSession,
@@ -51,16 +40,10 @@ def panel_build(
     study, store = Study.of(spark, source), Store(spark, output_dir)
     if property_type not in (None, study.property_type):
         study = Study(spark, study.data_dir, property_type=property_type)
-
-    def check_keys(written: DataFrame) -> None:
-        of_sources = (
-            partial(require_unique, getattr(study, name), key, f"the cleaned source '{name}'")
-            for name, key in SOURCE_KEYS.items()
-        )
-        run_together(spark, *of_sources, partial(require_unique, written, KEY, "the panel"))
-
     panel = panel_rows(study.consolidate(PANEL_MEASURES, months, publication_lag_years))
-    stored = store.write("panel_build", panel, check=check_keys)
+    unique = partial(require_unique, key=KEY, subject="the panel")
+    with data_errors():
+        stored = store.write("panel_build", panel, check=unique)
     store.report("panel_size", panel_size(stored))
     return stored
 

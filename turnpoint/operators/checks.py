@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from turnpoint.errors import DataError
+from turnpoint.functions.literals import literal
 from turnpoint.operators.frames import summarize
 
 EXAMPLE_ROWS = 5
 
+_RAISED_IN_QUERY = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE")
+
 
 def match_columns(present: Iterable[str], wanted: Iterable[str]) -> dict[str, str]:
     """For each wanted name that is present, its real spelling; case and outer spaces aside."""
@@ -50,3 +57,24 @@ def require_unique(rows: DataFrame, key: Sequence[str], subject: str) -> None:
     surplus = key_repetition(rows, key).first().duplicate_rows
     if surplus:
         raise DataError(f"{subject} has {surplus} duplicate rows for key ({', '.join(key)})")
+
+
+def unless_repeated(value: str, surplus: str, key: Sequence[str], subject: str) -> str:
+    """An expression for ``value`` that stops the query where the count ``surplus`` is above 0.
+
+    It checks a key in the pass that groups by it anyway; see `data_errors`.
+    """
+    problem = literal(f"{subject} has %d duplicate rows for key ({', '.join(key)})")
+    return f"IF({surplus} > 0, raise_error(format_string({problem}, {surplus})), {value})"
+
+
+@contextmanager
+def data_errors() -> Iterator[None]:
+    """Turn what a check within a query raises into a `DataError`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raised = _RAISED_IN_QUERY.search(str(error))
+        if not raised:
+            raise
+        raise DataError(raised[1]) from error

@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame
 from turnpoint.columns import KEY, without
 from turnpoint.functions import gaps
 from turnpoint.functions.literals import quoted, record
+from turnpoint.operators.checks import unless_repeated
 from turnpoint.operators.frames import derive, project, summarize
 
 
-def pack(panel: DataFrame, by: Sequence[str] = ("zip",)) -> DataFrame:
-    """Gather rows that are unique in ``by`` and ``month`` into histories, in month order."""
+def pack(panel: DataFrame, by: Sequence[str] = ("zip",), subject: str = "the panel") -> DataFrame:
+    """Gather rows into histories, in month order. A month that repeats in one is an error."""
     fields = map(quoted, ("month", *without(panel.columns, (*by, *KEY))))
     entries = project(panel, *by, entry=f"struct({', '.join(fields)})")
     if by:
         # Gathering before the shuffle would shrink nothing, and costs a sort.
         entries = entries.repartition(*by)
-    return summarize(entries, by, history="sort_array(collect_list(entry))")
+    packed = summarize(entries, by, history="collect_list(entry)")
+    surplus = "size(history) - size(array_distinct(history.month))"
+    checked = unless_repeated("sort_array(history)", surplus, [*by, "month"], subject)
+    return derive(packed, history=checked)
 
 
 def unpack(histories: DataFrame) -> DataFrame:

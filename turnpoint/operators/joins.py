@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 HOT_KEY_SHARE = 0.001
 STREAM_SALTS = 32
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 def lookup_join(
     facts: DataFrame,
@@ -25,10 +29,31 @@ def lookup_join(
     than a thousandth of the facts, of which there cannot be over a thousand, are salted. A stream
     cannot be counted beforehand, so there every key is.
     """
-    size = summary_row(lookup, size="coalesce(sum(octet_length(to_json(struct(*)))), 0)")["size"]
-    if size <= max_broadcast_bytes:
+    if _size(lookup) <= max_broadcast_bytes:
         return facts.join(F.broadcast(lookup), key, how)
+    return _salted_join(facts, lookup, key, how)
+
+
+def key_filter(
+    keys: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> RowFilter:
+    """The semi `lookup_join` with ``keys``, which are measured once for any number of tables."""
+    keys = keys.select(key)
+    if _size(keys) <= max_broadcast_bytes:
+        return lambda facts: facts.join(F.broadcast(keys), key, "left_semi")
+    return lambda facts: _salted_join(facts, keys, key, "left_semi")
+
+
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The filter that passes every row."""
+    return rows
+
+
+def _size(lookup: DataFrame) -> int:
+    return summary_row(lookup, size="coalesce(sum(octet_length(to_json(struct(*)))), 0)")["size"]
+
 
+def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     if facts.isStreaming:
         is_hot, salts = F.lit(True), STREAM_SALTS
     else:

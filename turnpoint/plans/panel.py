@@ -21,7 +21,7 @@ from turnpoint.functions.literals import let, quoted, record
 from turnpoint.functions.parsing import finite, normalize_zip
 from turnpoint.functions.periods import ALL_MONTHS, Period
 from turnpoint.operators import histories
-from turnpoint.operators.checks import match_columns, require_columns, require_none
+from turnpoint.operators.checks import match_columns, require_columns, require_none, unless_repeated
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.sources.tables import read_as_stored
 
@@ -50,7 +50,7 @@ def build_panel(
     universe: DataFrame,
     monthly: Sequence[DataFrame],
     national: DataFrame,
-    annual: Sequence[DataFrame],
+    annual: Mapping[str, DataFrame],
     period: Period = ALL_MONTHS,
     publication_lag_years: int = 0,
     measures: Collection[str] = PANEL_MEASURES,
@@ -59,7 +59,8 @@ def build_panel(
 
     ``national`` has a row per month, and each ``annual`` source one per ZIP and year. A year's
     figures describe the months of that same year unless ``publication_lag_years`` holds them back.
-    Naming fewer ``measures`` spares the work on the others.
+    Naming fewer ``measures`` spares the work on the others. A key that repeats in one of these
+    sources stops the query.
 
     All joins are between single rows per ZIP on one partitioning. The dense grid and the repeats
     of annual and national figures arise only afterwards, so they are never shuffled.
@@ -71,7 +72,7 @@ def build_panel(
         sources[name] = histories.measures(source)
     calendar = _calendar(zips, list(sources), period)
 
-    rates = histories.pack(project(national, "month", *MORTGAGE_MEASURES), by=[])
+    rates = histories.pack(project(national, "month", *MORTGAGE_MEASURES), [], source_name("rates"))
     sources["national"] = MORTGAGE_MEASURES
     zips = _attach(zips, _figures_by_year(annual))
     zips = zips.withColumns({"calendar": calendar.scalar(), "national": rates.scalar()})
@@ -88,6 +89,11 @@ def build_panel(
     return _chosen_histories(aligned, series, [m for m in PANEL_MEASURES if m in measures])
 
 
+def source_name(name: str) -> str:
+    """What error messages call one of the panel's sources."""
+    return f"the cleaned source '{name}'"
+
+
 def panel_rows(panel: DataFrame) -> DataFrame:
     """Histories as one row per ZIP and month, with the month's year."""
     rows = histories.unpack(panel)
@@ -126,10 +132,14 @@ def _calendar(zips: DataFrame, sources: Sequence[str], period: Period) -> DataFr
     return project(span, f"filter({months}, day -> {period.holds('day')})")
 
 
-def _figures_by_year(annual: Sequence[DataFrame]) -> DataFrame:
+def _figures_by_year(annual: Mapping[str, DataFrame]) -> DataFrame:
     """Per ZIP, ``years``: a map from each year to the measures of all annual sources."""
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), annual)
+    tagged = (derive(rows, source=str(number)) for number, rows in enumerate(annual.values()))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
     figures = record(**{measure: f"max({measure})" for measure in ANNUAL_MEASURES})
+    for number, name in enumerate(annual):
+        surplus = f"count_if(source = {number}) - 1"
+        figures = unless_repeated(figures, surplus, ["zip", "year"], source_name(name))
     years = summarize(stacked.repartition("zip"), ["zip", "year"], figures=figures)
     return summarize(years, ["zip"], years="map_from_entries(collect_list(struct(year, figures)))")
 

@@ -12,15 +12,17 @@ from turnpoint.columns import KEY, LABELS
 from turnpoint.functions.periods import ALL_MONTHS, Period
 from turnpoint.operators.frames import project
 from turnpoint.operators.histories import pack
-from turnpoint.plans import labels, outcomes, screening
+from turnpoint.operators.joins import RowFilter, key_filter
+from turnpoint.plans import labels, outcomes, panel, screening
 from turnpoint.plans.features import BASE_FEATURES, MODELING_FEATURES, build_features
-from turnpoint.plans.panel import PANEL_MEASURES, build_panel, panel_histories, panel_rows
+from turnpoint.plans.panel import PANEL_MEASURES, panel_histories, panel_rows
 from turnpoint.plans.production import production_features
 from turnpoint.plans.segments import ARCHETYPE_PROFILE, LABEL_TABLE, with_segments
 from turnpoint.plans.snapshot import build_snapshot, latest_month
-from turnpoint.session import allow_wide_plans, map_together
+from turnpoint.session import map_together
 from turnpoint.sources import census, tables, tax, tracker
 from turnpoint.sources.cards import CARD_NAME, MONTHLY_MODEL, current_card, winning_model
+from turnpoint.sources.census import DATASETS
 from turnpoint.sources.indexes import PackedIndex, combine_indexes, pack_index
 from turnpoint.sources.mortgage import monthly_rates
 from turnpoint.sources.scores import PUBLISHED_SCORES, model_scores
@@ -58,7 +60,6 @@ class Study:
         property_type: str = tracker.ALL_RESIDENTIAL,
         outdated: Sequence[str] = (),
     ) -> None:
-        allow_wide_plans(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.stages = stages
@@ -97,6 +98,11 @@ class Study:
         """The study ZIPs."""
         return clean_universe(self.table(tables.ZIP_UNIVERSE))
 
+    @cached_property
+    def in_study(self) -> RowFilter:
+        """Keeps the rows of any table that belong to a study ZIP."""
+        return key_filter(self.universe, "zip")
+
     @stage(LABEL_TABLE)
     def segments(self) -> DataFrame:
         """Each modelled ZIP's segment: from a stored clustering, or else as it is on file."""
@@ -137,11 +143,6 @@ class Study:
         """Household figures by ZIP and year."""
         return census.annual_measures(self.census_pages, census.HOUSEHOLDS)
 
-    @cached_property
-    def business(self) -> DataFrame:
-        """Business figures by ZIP and year."""
-        return census.annual_measures(self.census_pages, census.BUSINESS)
-
     @cached_property
     def taxes(self) -> DataFrame:
         """Income tax totals by ZIP and year."""
@@ -153,7 +154,7 @@ class Study:
     def price_histories(self) -> list[DataFrame]:
         """The histories of home values and rents."""
         if self.has_stored("price_index_long"):
-            return [pack(self.prices)]
+            return [pack(self.in_study(self.prices), subject=panel.source_name("prices"))]
         return [index.histories() for index in self.prepare("home_values", "rents")]
 
     def consolidate(
@@ -162,18 +163,20 @@ class Study:
         months: Period = ALL_MONTHS,
         publication_lag_years: int = 0,
     ) -> DataFrame:
-        """Every study ZIP's history, built from the sources."""
-        universe, prices, market, rates, *annual = self.prepare(
-            "universe", "price_histories", "market", "rates", "households", "business", "taxes"
+        """Every study ZIP's history. Other ZIPs leave each source before its first shuffle."""
+        in_study, prices, rates, pages = self.prepare(
+            "in_study", "price_histories", "rates", "census_pages"
         )
-        return build_panel(
-            universe,
-            [*prices, pack(market)],
-            rates,
-            annual,
-            months,
-            publication_lag_years,
-            measures,
+        if self.has_stored("market_monthly"):
+            market = in_study(self.market)
+        else:
+            feed = self.table(tables.MARKET_TRACKER)
+            market = tracker.current_figures(feed, self.property_type, in_study)
+        monthly = [*prices, pack(market, subject=panel.source_name("market"))]
+        annual = {kind.name: census.annual_measures(pages, kind, in_study) for kind in DATASETS}
+        annual["taxes"] = tax.annual_totals(tax.read_tax_lines(self.spark, self.data_dir), in_study)
+        return panel.build_panel(
+            self.universe, monthly, rates, annual, months, publication_lag_years, measures
         )
 
     @stage("panel_build")

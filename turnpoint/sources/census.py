@@ -12,6 +12,7 @@ from turnpoint.functions.literals import literal
 from turnpoint.functions.parsing import decimal_number, normalize_zip
 from turnpoint.operators.documents import parse_payload
 from turnpoint.operators.frames import derive, latest_per_key, project
+from turnpoint.operators.joins import RowFilter, keep_all
 
 NO_ZIP_COLUMN = "no_zip_column"
 
@@ -113,10 +114,10 @@ def page_records(parsed: DataFrame, dataset: Dataset) -> DataFrame:
     )
 
 
-def annual_measures(parsed: DataFrame, dataset: Dataset) -> DataFrame:
-    """One row per ZIP and year: the last record of the latest response wins whole."""
+def annual_measures(parsed: DataFrame, dataset: Dataset, zips: RowFilter = keep_all) -> DataFrame:
+    """One row per ZIP that passes ``zips`` and year: the latest response's last record wins."""
     records = page_records(study_pages(parsed, dataset), dataset).where("zip IS NOT NULL")
-    latest = latest_per_key(records, ["zip", "survey_year"], ["response_id", "record"])
+    latest = latest_per_key(zips(records), ["zip", "survey_year"], ["response_id", "record"])
     return project(latest, "zip", year="survey_year", **dataset.measures)
 
 

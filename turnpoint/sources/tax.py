@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from turnpoint.columns import TAX_MEASURES
 from turnpoint.functions.literals import literal
 from turnpoint.operators.frames import derive, derive_once, project, summarize, union_all
+from turnpoint.operators.joins import RowFilter, keep_all
 from turnpoint.sources.tables import TAX_AMOUNTS, TAX_RETURNS, empty_table, find_table, read_file
 from turnpoint.sources.zips import with_clean_zip
 from turnpoint.storage.files import Folder
@@ -34,8 +35,8 @@ def read_tax_files(spark: SparkSession, path: str) -> DataFrame:
     return union_all(files) if files else empty_table(spark, TAX_RETURNS)
 
 
-def annual_totals(lines: DataFrame) -> DataFrame:
-    """Totals per ZIP and year.
+def annual_totals(lines: DataFrame, zips: RowFilter = keep_all) -> DataFrame:
+    """Totals per ZIP that passes ``zips`` and year.
 
     A file that has total lines (bracket 0) contributes only those; any other file is summed over
     all its lines. Where brackets are summed, an amount that none of them reports is 0.
@@ -46,7 +47,8 @@ def annual_totals(lines: DataFrame) -> DataFrame:
     layouts = summarize(dated, ["year"], has_totals="any(is_total)", bracketed="any(agi_stub != 0)")
 
     group = ("zip", "year", "is_total")
-    once = project(with_clean_zip(dated, "zipcode"), *group, "line_id", *TAX_AMOUNTS).distinct()
+    located = zips(with_clean_zip(dated, "zipcode"))
+    once = project(located, *group, "line_id", *TAX_AMOUNTS).distinct()
     sums = summarize(once, group, **{amount: f"sum({amount})" for amount in TAX_AMOUNTS})
     counting = sums.join(F.broadcast(layouts), "year").where("is_total = has_totals")
     totals = {

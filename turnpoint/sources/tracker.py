@@ -9,7 +9,7 @@ from turnpoint.functions.arithmetic import all_present
 from turnpoint.functions.literals import literal
 from turnpoint.functions.parsing import finite, iso_date, zip_in_text
 from turnpoint.operators.frames import derive, derive_once, latest_per_key, project, summarize
-from turnpoint.operators.joins import lookup_join
+from turnpoint.operators.joins import RowFilter, keep_all, lookup_join
 from turnpoint.sources.tables import TRACKER_MEASURES
 
 ALL_RESIDENTIAL = "All Residential"
@@ -62,6 +62,8 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return latest_per_key(lines, KEY, VERSION)
 
 
-def current_figures(tracker: DataFrame, property_type: str = ALL_RESIDENTIAL) -> DataFrame:
-    """One row per ZIP and month, with the measures of its newest version."""
-    return current_lines(monthly_lines(tracker, property_type)).drop(*VERSION)
+def current_figures(
+    tracker: DataFrame, property_type: str = ALL_RESIDENTIAL, zips: RowFilter = keep_all
+) -> DataFrame:
+    """One row per ZIP that passes ``zips`` and month, with the measures of its newest version."""
+    return current_lines(zips(monthly_lines(tracker, property_type))).drop(*VERSION)
