@@ -1,14 +1,26 @@
 """Streams give the batch result whatever the arrival order, and after a stop at a bad moment."""
 
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import SqlResults, assert_same_rows, data_dir, tuples
+from tests.support import (
+    SqlResults,
+    assert_same_rows,
+    data_dir,
+    feed_line,
+    months,
+    score_row,
+    tuples,
+    write_table,
+)
 from turnpoint import catalog
+from turnpoint.jobs.features.derivation import model_features
 from turnpoint.operators.joins import lookup_join
 from turnpoint.storage import Store
 from turnpoint.streaming.features import FEATURE_TABLE, LINE_TABLE, incremental_feature_refresh
@@ -85,7 +97,7 @@ def test_a_stream_can_join_a_lookup_too_large_to_broadcast(spark, inputs, store)
     joined = lookup_join(
         facts, spark.range(2).toDF("key"), "key", "left_semi", max_broadcast_bytes=0
     )
-    stored = drain(store, "joined", joined, "append", lambda batch: store.write("joined", batch))
+    stored = drain(store, "joined", joined, lambda batch: store.write("joined", batch))
     assert tuples(stored) == [(0,)] * 25 + [(1,)] * 25
 
 
@@ -97,3 +109,51 @@ def test_a_rerun_completes_an_interrupted_feature_merge(
         incremental_feature_refresh(spark, data_dir("sf0.001"), out)
     completed = incremental_feature_refresh(spark, data_dir("sf0.001"), out)
     assert_same_rows(completed, expected["incremental_feature_refresh"])
+
+
+def test_features_follow_undated_and_old_lines_and_revised_home_values(spark, inputs, out, store):
+    def deliver(number, home_values, *lines):
+        header = "region_name,m2025_01_31,m2025_02_28,m2025_03_31\n"
+        (inputs / "home_values.csv").write_text(header + home_values)
+        write_table(inputs, "market_tracker", lines, f"part-{number}")
+        stored = incremental_feature_refresh(spark, inputs, out)
+        assert_same_rows(stored.drop("status"), model_features(spark, inputs))
+        figures = ("inventory", "int(home_value_mom_pct)", "status")
+        return tuples(stored, "zip", "month(month)", *figures)
+
+    def line(number, code, month, stock, published=None):
+        updated = published and datetime(2025, published, 1, tzinfo=UTC)
+        return feed_line(number, code, f"2025-{month:02}", inventory=stock, last_updated=updated)
+
+    other = "28001,1,1,1\n"
+    first = [line(1, "28000", 1, 1.0, 2), line(2, "28000", 2, 2.0, 8), line(3, "28001", 1, 7.0)]
+    assert deliver(1, "28000,100,125,125\n" + other, *first) == [
+        ("28000", 1, 1, None, "carried"),
+        ("28000", 2, 2, 25, "inserted"),
+        ("28001", 1, 7, None, "carried"),
+    ]
+    late = [line(4, "28000", 3, 3.0), line(5, "28000", 1, 9.0, 6), line(6, "28000", 2, 0.0, 3)]
+    assert deliver(2, "28000,100,150,150\n" + other, *late)[:3] == [
+        ("28000", 1, 9, None, "restated"),
+        ("28000", 2, 2, 50, "inserted"),
+        ("28000", 3, 3, 0, "inserted"),
+    ]
+    assert [row[3] for row in deliver(3, "28000,100,150,300\n")] == [None, 50, 100]
+    version = store.version(FEATURE_TABLE)
+    incremental_feature_refresh(spark, inputs, out)
+    assert store.version(FEATURE_TABLE) == version
+
+
+@pytest.mark.parametrize(("name", "table"), STREAMS.items())
+def test_a_one_row_delivery_rewrites_one_partition_of_each_table(spark, inputs, out, name, table):
+    def row(number, month):
+        line = feed_line(number * 100 + month.month, f"{28000 + number}", f"{month:%Y-%m}")
+        return line if table == "market_tracker" else score_row(f"{28000 + number}", month, 0.5)
+
+    write_table(inputs, "zip_universe", [{"region_name": f"{28000 + n}"} for n in range(41)])
+    write_table(inputs, table, [row(n, month) for n in range(40) for month in months("2020-07", 9)])
+    catalog.jobs()[name](spark, inputs, out)
+    write_table(inputs, table, [row(40, *months("2020-08", 1))], "part-1")
+    catalog.jobs()[name](spark, inputs, out)
+    rewritten = [len(list(version.glob("*=*"))) for version in Path(out).glob("*/v000002")]
+    assert set(rewritten) == {1} and not Path(out, "_progress", name, "state").exists()

@@ -1,16 +1,20 @@
 """Keep the stored production features current without rereading the whole feed.
 
-Two tables are kept, both partitioned by year: the features, and the market lines that they rest on.
+Beside the features lie the market lines that they rest on, a digest of each ZIP's home values, and
+a list of the feed files that have been merged. The last two are written last, so after a stop at
+any point a rerun sees the same changes and completes the merge.
 """
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnpoint.columns import KEY
 from turnpoint.functions.literals import literal
+from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.plans.production import PRODUCTION_FEATURES, PRODUCTION_MEASURES, production_features
 from turnpoint.plans.study import Source, Study
@@ -18,14 +22,18 @@ from turnpoint.sources import tracker
 from turnpoint.sources.indexes import PackedIndex
 from turnpoint.sources.tables import MARKET_TRACKER
 from turnpoint.storage import Store, materialize
-from turnpoint.streaming.sinks import upsert
+from turnpoint.streaming.sinks import partition_values, upsert
 
 __all__ = ["incremental_feature_refresh"]
 
 FEATURE_TABLE = "model_features"
 LINE_TABLE = "model_feature_lines"
+HOME_VALUE_TABLE = "model_feature_home_values"
+FILE_TABLE = "model_feature_files"
 DELIVERY_START = datetime(2025, 7, 1, tzinfo=UTC)
 
+_FILE = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+
 
 def incremental_feature_refresh(
     spark: SparkSession,
@@ -34,43 +42,72 @@ def incremental_feature_refresh(
     *,
     since: datetime = DELIVERY_START,
 ) -> DataFrame:
-    """Merge the feed lines published ``since`` a moment into the stored production features.
+    """Merge new or replaced feed files and revised home values into the stored features.
 
-    If there is no stored table yet, it is first built from the earlier lines. ``status`` tells how
-    a row's own market line last changed: 'inserted', 'restated', or 'carried' from the first build.
+    Every line of such a file counts, whatever its date. Only a first run uses ``since``: it builds
+    the table from the lines published earlier and takes the others as its delivery. ``status`` says
+    how a row's own market line last changed: 'inserted', 'restated', or 'carried' from that build.
     """
     study, store = Study.of(spark, source), Store(spark, output_dir)
-    feed, is_new = study.table(MARKET_TRACKER), f"last_updated >= {literal(since)}"
+    feed, digests = study.table(MARKET_TRACKER), materialize(_digests(study.home_values))
+    files = materialize(feed.select(*_FILE).distinct())
 
-    def lines(condition: str) -> DataFrame:
-        versions = tracker.monthly_lines(feed.where(condition), study.property_type)
-        current = tracker.current_lines(versions)
-        return project(current, *KEY, *tracker.VERSION, *PRODUCTION_MEASURES, year="year(month)")
+    def lines(rows: DataFrame) -> DataFrame:
+        current = tracker.current_lines(tracker.monthly_lines(rows, study.property_type))
+        return project(current, *KEY, *tracker.VERSION, *PRODUCTION_MEASURES)
 
     if not store.has(FEATURE_TABLE):
-        store.write_partitions(LINE_TABLE, lines(f"last_updated IS NULL OR NOT {is_new}"), "year")
-        first = production_features(study.home_values, store.read(LINE_TABLE), "line_id", "year")
-        store.write_partitions(FEATURE_TABLE, derive(first, status="'carried'"), "year")
-    apply_delivery(store, study.home_values, materialize(lines(is_new)))
+        is_new = f"coalesce(last_updated >= {literal(since)}, false)"
+        _write_by_month(store, LINE_TABLE, lines(feed.where(f"NOT {is_new}")), None)
+        store.write(HOME_VALUE_TABLE, digests)
+        first = production_features(study.home_values, store.read(LINE_TABLE), "line_id")
+        _write_by_month(store, FEATURE_TABLE, derive(first, status="'carried'"), None)
+        feed = feed.where(is_new)
+    elif store.has(FILE_TABLE):
+        unmerged = summary_rows(files.subtract(store.read(FILE_TABLE)))
+        feed = feed.where(F.col(_FILE[0]).isin([file["file_path"] for file in unmerged]))
+
+    known = store.read(HOME_VALUE_TABLE) if store.has(HOME_VALUE_TABLE) else digests.limit(0)
+    revised = digests.subtract(known).unionByName(known.subtract(digests)).select("zip")
+    apply_delivery(store, study.home_values, materialize(lines(feed)), revised)
+    store.write_all({HOME_VALUE_TABLE: digests, FILE_TABLE: files})
     return project(store.read(FEATURE_TABLE), *KEY, *PRODUCTION_FEATURES, "status")
 
 
-def apply_delivery(store: Store, home_values: PackedIndex, delivery: DataFrame) -> None:
-    """Merge new market lines, and recompute their ZIPs from the first delivered month on.
+def apply_delivery(
+    store: Store, home_values: PackedIndex, delivery: DataFrame, revised_zips: DataFrame
+) -> None:
+    """Merge market lines and recompute their ZIPs from the first delivered month on.
 
-    What is recomputed depends on the delivery alone, and a status on the line that the stored row
-    came from. So after a stop at any point, applying the same delivery again completes the merge.
+    ``revised_zips`` are recomputed whole. A status depends only on the line that the stored row
+    came from, so applying the same delivery again changes nothing.
     """
-    upsert(store, LINE_TABLE, delivery, KEY, "year", tracker.VERSION)
-    touched = summarize(delivery, ["zip"], first_month="min(month)")
+    upsert(store, LINE_TABLE, delivery, KEY, "month", tracker.VERSION)
+    starts = delivery.select(*KEY).unionByName(derive(revised_zips, month="DATE '1900-01-01'"))
+    touched = materialize(summarize(starts, ["zip"], first_month="min(month)"))
+    stored = store.read(FEATURE_TABLE).join(touched, "zip", "left")
+    outdated = project(stored.where("month >= first_month"), *KEY, "status", old_line="line_id")
+
     history = store.read(LINE_TABLE).join(touched, "zip")
-    fresh = production_features(home_values, history, "line_id", "year", "first_month")
-    stored = project(store.read(FEATURE_TABLE), *KEY, "status", stored_line_id="line_id")
+    fresh = production_features(home_values, history, "line_id", "first_month")
     status = """CASE
-        WHEN stored_line_id IS NULL THEN 'inserted'
-        WHEN stored_line_id != line_id THEN 'restated'
+        WHEN old_line IS NULL THEN 'inserted'
+        WHEN old_line != line_id THEN 'restated'
         ELSE status END"""
-    changes = derive(
-        fresh.where("month >= first_month").join(stored, list(KEY), "left"), status=status
-    )
-    upsert(store, FEATURE_TABLE, changes.drop("first_month", "stored_line_id"), KEY, "year")
+    compared = fresh.where("month >= first_month").join(outdated, list(KEY), "left")
+    changes = materialize(derive(compared, status=status).drop("old_line"))
+
+    months = partition_values(changes.select("month").union(outdated.select("month")), "month")
+    if months:
+        staying = stored.where("first_month IS NULL OR month < first_month")
+        merged = changes.unionByName(staying.where(F.col("month").isin(months)))
+        _write_by_month(store, FEATURE_TABLE, merged.drop("first_month"), months)
+
+
+def _write_by_month(store: Store, name: str, rows: DataFrame, months: list[date] | None) -> None:
+    store.write_partitions(name, rows.hint("rebalance", "month"), "month", months)
+
+
+def _digests(home_values: PackedIndex) -> DataFrame:
+    content = f"xxhash64({literal(home_values.months)}, to_json({home_values.column}))"
+    return project(home_values.rows, "zip", digest=content)

@@ -17,12 +17,13 @@ from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.plans.study import Source, Study
 from turnpoint.sources import tracker
 from turnpoint.sources.tables import ISSUED_SCORES, MARKET_TRACKER, stream_table
-from turnpoint.storage import Store
-from turnpoint.streaming.sinks import drain, upsert, without_copies
+from turnpoint.storage import Store, materialize
+from turnpoint.streaming.sinks import drain, partitions_of, upsert
 
 __all__ = ["stream_market_upsert", "stream_feed_monitor", "stream_latest_scores"]
 
 LATE_AFTER_DAYS = 60
+ZIP_BUCKETS = 32
 KEY_FIGURES = ("homes_sold", "inventory", "sold_above_list")
 
 
@@ -39,9 +40,9 @@ def stream_market_upsert(
     """
     study, store, name = Study.of(spark, source), Store(spark, output_dir), "market_current"
     feed = stream_table(spark, study.data_dir, MARKET_TRACKER, files_per_batch)
-    lines = derive(tracker.monthly_lines(feed, study.property_type), year="year(month)")
-    merge = partial(upsert, store, name, key=KEY, partition="year", version=tracker.VERSION)
-    return project(drain(store, name, lines, "append", merge), *KEY, "line_id", *MARKET_MEASURES)
+    lines = tracker.monthly_lines(feed, study.property_type)
+    merge = partial(upsert, store, name, key=KEY, partition="month", version=tracker.VERSION)
+    return project(drain(store, name, lines, merge), *KEY, "line_id", *MARKET_MEASURES)
 
 
 def stream_feed_monitor(
@@ -51,7 +52,10 @@ def stream_feed_monitor(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Watch the study's feed per reporting month for volume, late lines and missing figures."""
+    """Watch the study's feed per reporting month for volume, late lines and missing figures.
+
+    Each line is noted once in a table by month, and a batch counts only its own months again.
+    """
     study, store, name = Study.of(spark, source), Store(spark, output_dir), "feed_monitor"
     feed = stream_table(spark, study.data_dir, MARKET_TRACKER, files_per_batch)
     updated_on = "floor(unix_seconds(last_updated) / 86400)"
@@ -62,15 +66,21 @@ def stream_feed_monitor(
         lag_days=f"int({updated_on} - unix_date(last_day(period_begin)))",
         incomplete=f"NOT {all_present(KEY_FIGURES)}",
     )
-    counts = summarize(
-        without_copies(lines, ["line_id"]),
-        ["month"],
-        n_lines="count(*)",
-        n_late=f"count_if(lag_days > {LATE_AFTER_DAYS})",
-        n_incomplete="count_if(incomplete)",
-        max_lag_days="max(lag_days)",
-    )
-    return drain(store, name, counts, "complete", partial(store.write, name))
+
+    def recount(batch: DataFrame) -> None:
+        batch = materialize(batch.distinct())
+        upsert(store, f"{name}_lines", batch, ["line_id"], "month", ["line_id"])
+        counts = summarize(
+            partitions_of(store, f"{name}_lines", batch, "month"),
+            ["month"],
+            n_lines="count(*)",
+            n_late=f"count_if(lag_days > {LATE_AFTER_DAYS})",
+            n_incomplete="count_if(incomplete)",
+            max_lag_days="max(lag_days)",
+        )
+        upsert(store, name, derive(counts, year="year(month)"), ["month"], "year")
+
+    return drain(store, name, lines, recount).drop("year")
 
 
 def stream_latest_scores(
@@ -80,26 +90,30 @@ def stream_latest_scores(
     *,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every model's newest score and running summary per ZIP stored as scores arrive."""
+    """Keep every model's newest score and running summary per ZIP stored as scores arrive.
+
+    Each score is noted once in a table by month, and a batch sums up only its own ZIPs again.
+    """
     study, store, name = Study.of(spark, source), Store(spark, output_dir), "latest_scores"
     key = ("model_name", "zip")
     issued = stream_table(spark, study.data_dir, ISSUED_SCORES, files_per_batch)
     scores = project(issued, *key, "score_month", "cluster_name", "prob_transition")
-    summaries = summarize(
-        without_copies(scores, [*key, "score_month"]),
-        key,
-        month="max(score_month)",
-        cluster_name="max_by(cluster_name, score_month)",
-        prob_transition="max_by(prob_transition, score_month)",
-        n_months="count(*)",
-        high_months=f"count_if(prob_transition >= {literal(HIGH_SCORE)})",
-        avg_score="avg(prob_transition)",
-        peak_score="max(prob_transition)",
-    )
-    return drain(
-        store,
-        name,
-        summaries,
-        "update",
-        partial(upsert, store, name, key=key, partition="model_name"),
-    )
+
+    def sum_up(batch: DataFrame) -> None:
+        batch, noted = materialize(batch.distinct()), f"{name}_months"
+        upsert(store, noted, batch, [*key, "score_month"], "score_month", ["score_month"])
+        summaries = summarize(
+            store.read(noted).join(batch, list(key), "left_semi"),
+            key,
+            month="max(score_month)",
+            cluster_name="max_by(cluster_name, score_month)",
+            prob_transition="max_by(prob_transition, score_month)",
+            n_months="count(*)",
+            high_months=f"count_if(prob_transition >= {literal(HIGH_SCORE)})",
+            avg_score="avg(prob_transition)",
+            peak_score="max(prob_transition)",
+            bucket=f"pmod(hash(zip), {ZIP_BUCKETS})",
+        )
+        upsert(store, name, summaries, key, "bucket")
+
+    return drain(store, name, scores, sum_up).drop("bucket")

@@ -1,20 +1,21 @@
-"""Run a stream into a stored table so that repeating a batch does no harm."""
+"""Run a stream into a stored table so that repeating a batch does no harm.
+
+The streams keep no state of their own. What they must remember lies in partitioned tables, of which
+a batch reads and rewrites only the partitions that it changes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnpoint.operators.bounded import summary_rows
-from turnpoint.operators.frames import derive, latest_per_key
+from turnpoint.operators.frames import latest_per_key, project
 from turnpoint.storage import Store, materialize
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def upsert(
     store: Store,
@@ -24,65 +25,50 @@ def upsert(
     partition: str,
     version: Sequence[str] = (),
 ) -> None:
-    """Merge rows into a table by key, rewriting only the partitions that they fall in.
+    """Merge rows into a table by key, rewriting only the partitions in which a row changes.
 
-    Of two rows with one key, the one with the greater ``version`` stays, and else the new one.
-    A key must always fall in the same partition.
+    With ``version``, a row replaces only one that is lower in those columns; without, any. A key
+    must always fall in the same partition. Stored rows are passed through and never sorted.
     """
-    candidates = derive(changes, incoming="true")
+    changes = latest_per_key(changes, key, version or key)
     if store.has(name):
-        candidates = materialize(candidates)
-        touched = [row[partition] for row in summary_rows(candidates.select(partition).distinct())]
-        if not touched:
+        changes = materialize(changes)
+        if version:
+            rank = f"struct({', '.join(version)})"
+            held = project(partitions_of(store, name, changes, partition), *key, held=rank)
+            newer = changes.join(held, list(key), "left").where(f"held IS NULL OR {rank} > held")
+            changes = materialize(newer.select(changes.columns))
+        if changes.isEmpty():
             return
-        stored = derive(store.read(name), incoming="false")
-        candidates = candidates.unionByName(stored.where(stored[partition].isin(touched)))
-    merged = latest_per_key(candidates, key, [*version, "incoming"])
-    store.write_partitions(name, merged.drop("incoming"), partition)
+        stored = partitions_of(store, name, changes, partition)
+        changes = changes.unionByName(stored.join(changes, list(key), "left_anti"))
+    store.write_partitions(name, changes.hint("rebalance", partition), partition)
 
 
-def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass each row once, however late its copies arrive; rows equal in ``key`` must be equal.
-
-    Streaming deduplication has no map-side step, so copies are first thinned within each Arrow
-    batch. A row that is delivered millions of times then cannot swamp one state partition.
-    """
+def partition_values(rows: DataFrame, partition: str) -> list[Any]:
+    """The partitions that rows fall in."""
+    return [row[partition] for row in summary_rows(rows.select(partition).distinct())]
 
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin, stream.schema.toNullable()).dropDuplicates(list(key))
+def partitions_of(store: Store, name: str, rows: DataFrame, partition: str) -> DataFrame:
+    """The stored rows of the partitions that ``rows`` fall in."""
+    return store.read(name).where(F.col(partition).isin(partition_values(rows, partition)))
 
 
 def drain(
-    store: Store, name: str, stream: DataFrame, mode: str, sink: Callable[[DataFrame], object]
+    store: Store, name: str, stream: DataFrame, sink: Callable[[DataFrame], object]
 ) -> DataFrame:
     """Feed all files that have arrived to ``sink`` and return the table ``name`` that it keeps."""
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", store.folder.path(f"_progress/{name}"))
+    query = (
+        stream.writeStream.option("checkpointLocation", store.folder.path(f"_progress/{name}"))
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, _: sink(batch))
+        .start()
     )
-    with _state_on_disk(stream.sparkSession):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return store.read(name) if store.has(name) else store.spark.createDataFrame([], stream.schema)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams on RocksDB unless the session names a state store: state has a key per row."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+    if not store.has(name):
+        sink(store.spark.createDataFrame([], stream.schema))
+    return store.read(name)
