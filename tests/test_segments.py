@@ -152,6 +152,34 @@ def test_a_zip_with_one_month_shapes_no_archetype_but_gets_one(spark, study, z_m
     assert store.read(segments.LABEL_TABLE).count() == len(z_matrix)
 
 
+def test_reports_and_sweeps_match_the_definition_on_large_clusters(spark, frame, out, store):
+    groups = np.repeat(np.arange(5), [1300, 250, 150, 60, 40])
+    points = 9 * np.eye(5)[groups] + np.random.default_rng(6).normal(size=(len(groups), 5))
+    rows = [(f"{n:05}", True, point) for n, point in enumerate(points.tolist())]
+    large = Study(spark, "unused")
+    large.archetype_points = frame("zip STRING, complete BOOLEAN, point ARRAY<DOUBLE>", rows)
+    large.modeling_set = large.archetype_points.select("zip")
+    expected = plain_silhouettes(points, groups).mean()
+
+    archetypes.archetype_clustering(spark, large, out, silhouette="exact")
+    report = store.read_report("archetypes")
+    assert (report["silhouette_method"], report["silhouette_error"]) == ("exact", 0)
+    assert report["mean_silhouette"] == pytest.approx(expected, abs=1e-10)
+
+    split = by_zip(archetypes.hierarchical_cluster_check(spark, large, out)).tree_cluster_id
+    report = store.read_report("hierarchical_cluster_check")
+    assert report["silhouette_method"] == "estimated"
+    assert 0 < report["kmeans_silhouette_error"] < 0.002
+    assert report["kmeans_silhouette"] == pytest.approx(expected, abs=0.002)
+    by_definition = plain_silhouettes(points, split.to_numpy()).mean()
+    assert report["hierarchy_silhouette"] == pytest.approx(by_definition, abs=0.002)
+
+    sweep = archetypes._Sweep.run(large.archetype_points)
+    for k, clustering in sweep.best.items():
+        widths = plain_silhouettes(points, distances(points, clustering.centres).argmin(axis=1))
+        assert sweep.silhouettes[k] == pytest.approx(widths.mean(), abs=0.005)
+
+
 def test_sweep_is_as_tight_as_independent_runs(spark, study, z_matrix):
     sweep = archetypes.cluster_count_sweep(spark, study).toPandas().set_index("k")
     assert sweep.index.tolist() == list(range(2, 13))
@@ -207,8 +235,28 @@ def test_strategies_are_compared_against_the_first(spark, study, out, store):
     assert report["changed_against_a"] == pytest.approx(changed.to_dict())
 
 
+def test_each_strategy_is_clustered_and_placed_on_its_own_axes(spark, study, sql, out, store):
+    found = archetypes.clustering_strategy_maps(spark, study, out).toPandas()
+    sizes = pd.crosstab(found.cluster_id, found.strategy).to_dict("list")
+    assert store.read_report("strategy_cluster_sizes") == sizes and list(sizes) == list("ABC")
+    centres = found.groupby(["cluster_id", "strategy"]).pc1.mean().unstack()
+    assert (centres.diff()[1:] > 0).all(axis=None)
+
+    last = found[found.strategy == "C"].set_index("zip")
+    rows = sql["feature_build"].to_pandas().dropna(subset=list(PRODUCTION_FEATURES))
+    means = rows.groupby("zip")[list(PRODUCTION_FEATURES)].mean().loc[last.index]
+    points = ((means - means.mean()) / means.std(ddof=0)).to_numpy()
+    variances, vectors = np.linalg.eigh(np.cov(points.T))
+    axes = vectors[:, ::-1] * np.sign(vectors[np.abs(vectors).argmax(axis=0), range(18)])[::-1]
+    assert last[["pc1", "pc2"]].to_numpy() == pytest.approx(points @ axes[:, :2], abs=1e-6)
+    assert last.pc1_explained.unique() == pytest.approx([variances[-1] / variances.sum()])
+    assert_sound_clustering(points @ axes, last.cluster_id.to_numpy(), 0)
+
+
 def test_reclustering_restamps_the_stored_tables(spark, frame, study, sql, out, store):
     store.write("forecast_validation", frame("zip STRING, cluster_id INT", [("nowhere", 3)]))
+    store.write("study_v1_transition_predictions", study.segments.selectExpr("zip", "9 cluster_id"))
+    store.write("notes", frame("zip STRING", [("nowhere",)]))
     found = by_zip(maintenance.recluster_zips(spark, study, out))
     rows = sql["feature_build"].to_pandas().dropna(subset=list(PRODUCTION_FEATURES))
     means = rows.groupby("zip")[list(PRODUCTION_FEATURES)].mean().loc[found.index]
@@ -228,6 +276,9 @@ def test_reclustering_restamps_the_stored_tables(spark, frame, study, sql, out,
         assert stamps.count() == source.num_rows
         assert stamps.dropna().subtract(labels).isEmpty()
     assert tuples(store.read("forecast_validation")) == [("nowhere", None, None)]
+    relabelled = study.segments.select("zip").join(labels, "zip", "left")
+    assert_same_rows(store.read("study_v1_transition_predictions"), relabelled)
+    assert store.read("notes").columns == ["zip"]
     assert "history_features" in store.read_report("restamped_tables")["skipped"]
 
 

@@ -15,7 +15,7 @@ from turnpoint.functions.periods import Period
 from turnpoint.ml.agreement import compare_clusterings
 from turnpoint.ml.components import Components, principal_components
 from turnpoint.ml.hierarchy import bisect
-from turnpoint.ml.kmeans import Clustering, run_kmeans, tightest
+from turnpoint.ml.kmeans import Clustering, assign_all, run_kmeans, tightest
 from turnpoint.ml.silhouette import mean_silhouettes
 from turnpoint.operators.bounded import local_frame
 from turnpoint.operators.checks import require_none
@@ -36,6 +36,7 @@ __all__ = [
     "zip_principal_components",
     "principal_component_loadings",
     "clustering_strategy_comparison",
+    "clustering_strategy_maps",
 ]
 
 EXTREME_Z = 5
@@ -61,12 +62,17 @@ def zip_matrix_scaling(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def archetype_clustering(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    silhouette: str = "estimated",
 ) -> DataFrame:
     """Group the ZIPs into five archetypes by their long-run levels and trends, cheapest first.
 
     Stores the ZIP matrix, the labels, and the modelling set with its clusters, which is refused if
     a row has none. A ZIP too short for trends shapes no archetype and is filed under the nearest.
+    The report's ``silhouette`` is 'estimated', with its error, or 'exact' at quadratic cost.
     """
     study, store = Study.of(spark, source), Store(spark, output_dir)
     modeling_set, points = study.modeling_set, study.archetype_points
@@ -82,13 +88,18 @@ def archetype_clustering(
     clustered = segments.restamp(modeling_set, labelled)
     silhouettes, *_ = run_together(
         spark,
-        lambda: mean_silhouettes(derive(members, labelling="0")),
+        lambda: mean_silhouettes(derive(members, labelling="0"), silhouette),
         lambda: store.write("zip_feature_matrix", points.drop("point", "complete")),
         lambda: store.write(segments.LABEL_TABLE, project(labelled, "zip", *CLUSTER_COLUMNS)),
         lambda: store.write(segments.CLUSTERED_SET, clustered, check=all_clustered),
     )
-    sizes = dict(zip(ARCHETYPES.names, clustering.sizes.tolist()))
-    store.report("archetypes", {"sizes": sizes, "mean_silhouette": silhouettes[0]})
+    report = {
+        "sizes": dict(zip(ARCHETYPES.names, clustering.sizes.tolist())),
+        "mean_silhouette": silhouettes[0].value,
+        "silhouette_method": silhouette,
+        "silhouette_error": silhouettes[0].error,
+    }
+    store.report("archetypes", report)
     return project(members, "zip", *CLUSTER_COLUMNS, "distance")
 
 
@@ -105,9 +116,16 @@ def cluster_count_sweep(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def hierarchical_cluster_check(
-    spark: SparkSession, source: Source, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    silhouette: str = "estimated",
 ) -> DataFrame:
-    """Test the archetypes by clustering the same ZIPs again, by repeated splitting in two."""
+    """Test the archetypes by clustering the same ZIPs again, by repeated splitting in two.
+
+    The report's ``silhouette`` is 'estimated', with its error, or 'exact' at quadratic cost.
+    """
     points = project(_points(spark, source), "zip", "point", "complete")
     flat, tree = run_together(
         spark,
@@ -115,13 +133,17 @@ def hierarchical_cluster_check(
         lambda: materialize(bisect(points, SEGMENTS, ARCHETYPES.order_dimension)),
     )
     cross_table = compare_clusterings(flat, tree, SEGMENTS).table
-    means = mean_silhouettes(derive(flat, labelling="0").unionByName(derive(tree, labelling="1")))
+    both = derive(flat, labelling="0").unionByName(derive(tree, labelling="1"))
+    means = mean_silhouettes(both, silhouette)
     Store(spark, output_dir).report(
         "hierarchical_cluster_check",
         {
             "cross_table": cross_table,
-            "kmeans_silhouette": means[0],
-            "hierarchy_silhouette": means[1],
+            "silhouette_method": silhouette,
+            "kmeans_silhouette": means[0].value,
+            "kmeans_silhouette_error": means[0].error,
+            "hierarchy_silhouette": means[1].value,
+            "hierarchy_silhouette_error": means[1].error,
         },
     )
     return project(
@@ -144,14 +166,7 @@ def zip_principal_components(
         "strongest_loadings",
         {feature: {"pc1": pc1, "pc2": pc2} for feature, pc1, pc2, _ in strongest},
     )
-    return project(
-        points,
-        "zip",
-        pc1=components.projection(0),
-        pc2=components.projection(1),
-        pc1_explained=literal(components.explained[0]),
-        pc2_explained=literal(components.explained[1]),
-    )
+    return project(points, "zip", **_coordinates(components))
 
 
 def principal_component_loadings(spark: SparkSession, source: Source) -> DataFrame:
@@ -172,15 +187,7 @@ def clustering_strategy_comparison(
     A is the archetype profile over the early labelled months. B leaves out its annual features and
     C takes the means of the production features, both over all study months.
     """
-    study = Study.of(spark, source)
-    features = materialize(study.features.join(study.segments, "zip", "left_semi"))
-    early = label_candidates(features).where(f"complete AND {EARLY_MONTHS.holds()}")
-    recent = features.where(segments.PROFILE_MONTHS.holds())
-    strategies = {
-        "A": (ARCHETYPE_PROFILE, early),
-        "B": (segments.MARKET_PROFILE, recent),
-        "C": (segments.PRODUCTION_PROFILE, recent),
-    }
+    strategies = _strategies(Study.of(spark, source))
 
     def run(name: str) -> _Sweep:
         profile, rows = strategies[name]
@@ -224,9 +231,41 @@ def clustering_strategy_comparison(
     )
 
 
+def clustering_strategy_maps(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Cluster the ZIPs under each strategy and place them on its two main axes, side by side.
+
+    Clusters are found on all of a strategy's features and numbered along its first axis.
+    """
+    strategies = _strategies(Study.of(spark, source))
+
+    def chart(name: str) -> tuple[DataFrame, list[int]]:
+        profile, rows = strategies[name]
+        points = profile.points(rows).where("complete")
+        runs, components = run_together(
+            spark,
+            lambda: run_kmeans(points, {SEGMENTS: SEGMENT_STARTS})[SEGMENTS],
+            lambda: principal_components(points),
+        )
+        clustering = tightest(runs).ordered_along(components.axes[0])
+        placed = project(
+            clustering.assign(points),
+            f"{literal(name)} AS strategy",
+            "zip",
+            "cluster_id",
+            **_coordinates(components),
+        )
+        return placed, clustering.sizes.tolist()
+
+    charts, sizes = zip(*map_together(spark, chart, strategies))
+    Store(spark, output_dir).report("strategy_cluster_sizes", dict(zip(strategies, sizes)))
+    return union_all(charts)
+
+
 @dataclass(frozen=True)
 class _Sweep:
-    """K-means on one set of points for every swept count below their number."""
+    """K-means and an estimated silhouette for every swept count below the number of points."""
 
     points: DataFrame
     n_zips: int
@@ -243,11 +282,9 @@ class _Sweep:
         best = {k: tightest(runs[k][:SWEEP_STARTS]) for k in starts}
         if not best:
             return cls(points, n_zips, runs, best, {})
-        bare = project(points, "zip", "point")
-        members = union_all(derive(best[k].assign(bare), labelling=str(k)) for k in best)
-        return cls(
-            points, n_zips, runs, best, mean_silhouettes(materialize(members.drop("distance")))
-        )
+        members = materialize(assign_all(project(points, "zip", "point"), best))
+        means = mean_silhouettes(members, "estimated", replicates=1)
+        return cls(points, n_zips, runs, best, {k: mean.value for k, mean in means.items()})
 
     @property
     def best_count(self) -> int:
@@ -255,6 +292,23 @@ class _Sweep:
         return max(sorted(self.silhouettes), key=self.silhouettes.get)
 
 
+def _strategies(study: Study) -> dict[str, tuple[segments.Profile, DataFrame]]:
+    """Each strategy's description of a ZIP, and the feature rows that it is taken over."""
+    features = materialize(study.features.join(study.segments, "zip", "left_semi"))
+    early = label_candidates(features).where(f"complete AND {EARLY_MONTHS.holds()}")
+    recent = features.where(segments.PROFILE_MONTHS.holds())
+    return {
+        "A": (ARCHETYPE_PROFILE, early),
+        "B": (segments.MARKET_PROFILE, recent),
+        "C": (segments.PRODUCTION_PROFILE, recent),
+    }
+
+
+def _coordinates(components: Components) -> dict[str, str]:
+    places = {f"pc{axis + 1}": components.projection(axis) for axis in range(2)}
+    return places | {f"pc{n + 1}_explained": literal(components.explained[n]) for n in range(2)}
+
+
 def _points(spark: SparkSession, source: Source) -> DataFrame:
     return Study.of(spark, source).archetype_points.where("complete")
 

@@ -18,8 +18,8 @@ from turnpoint.storage import Store, materialize
 
 __all__ = ["recluster_zips", "segment_restamp"]
 
-# What other jobs store with cluster columns.
-STAMPED_TABLES = (
+# The prediction and validation tables whose absence is worth reporting.
+EXPECTED_TABLES = (
     "monthly_transition_predictions",
     "monthly_direction_predictions",
     "forward_transition_predictions",
@@ -32,6 +32,13 @@ STAMPED_TABLES = (
     PUBLISHED_SCORES,
     "forecast_validation",
 )
+# Tables whose clusters are the outcome of a clustering, and no stamp of the segments.
+_OWN_CLUSTERS = (
+    segments.LABEL_TABLE,
+    "archetype_clustering_result",
+    "hierarchical_cluster_check_result",
+    "clustering_strategy_maps_result",
+)
 
 
 def recluster_zips(
@@ -39,12 +46,13 @@ def recluster_zips(
     source: Source,
     output_dir: str | None = None,
     *,
-    tables: Sequence[str] = STAMPED_TABLES,
+    tables: Sequence[str] = EXPECTED_TABLES,
 ) -> DataFrame:
     """Regroup the modelled ZIPs on the production features, slowest growth first, and restamp.
 
     Replaces the stored labels, and the cluster columns of the modelling set, the issued scores and
-    those of ``tables`` that the output folder holds. The old labels only say which ZIPs take part.
+    every table by ZIP in the output folder that has one. Those of ``tables`` that are not there are
+    reported. The old labels only say which ZIPs take part.
     """
     study, store = Study.of(spark, source), Store(spark, output_dir)
     features = study.keep("features").where(segments.PROFILE_MONTHS.holds())
@@ -61,7 +69,12 @@ def recluster_zips(
         spark, cluster, store_modeling_set, lambda: _copy_scores(study, store)
     )
     labels = store.write(segments.LABEL_TABLE, project(labelled, "zip", *CLUSTER_COLUMNS))
-    restamp_tables(store, [segments.CLUSTERED_SET, ISSUED_SCORES.name, *tables], labels)
+    stamped = [
+        name
+        for name, columns in store.tables().items()
+        if "zip" in columns and set(CLUSTER_COLUMNS) & set(columns) and name not in _OWN_CLUSTERS
+    ]
+    restamp_tables(store, [segments.CLUSTERED_SET, *stamped, *tables], labels)
     store.report("growth_segments", {"clusters": GROWTH_SEGMENTS.profile.cluster_means(labelled)})
     compared = labelled.join(project(study.segments, "zip", old_cluster_id="cluster_id"), "zip")
     return project(compared, "zip", "n_months", "old_cluster_id", *CLUSTER_COLUMNS)

@@ -50,16 +50,25 @@ class Clustering:
 
     def ordered_by(self, dimension: int) -> Clustering:
         """Renumber the clusters by their mean in one dimension, empty ones last."""
-        order = np.lexsort((self.means[:, dimension], self.sizes == 0))
+        return self.ordered_along(np.eye(self.means.shape[1])[dimension])
+
+    def ordered_along(self, axis: np.ndarray) -> Clustering:
+        """Renumber the clusters by where their means lie on an axis, empty ones last."""
+        order = np.lexsort((self.means @ axis, self.sizes == 0))
         return Clustering(self.centres[order], self.means[order], self.sizes[order], self.inertia)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add each point's ``cluster_id`` and its ``distance`` to that cluster's mean."""
-        squares = f"transform({literal(self.centres.tolist())}, centre -> {_square_to('centre')})"
-        nearest = "int(array_position(squares, array_min(squares)) - 1)"
-        assigned = derive(derive_once(points, squares=squares), cluster_id=nearest)
+        assigned = _with_nearest(points, literal(self.centres.tolist()))
         mean = f"{literal(self.means.tolist())}[cluster_id]"
-        return derive(assigned, distance=f"sqrt({_square_to(mean)})").drop("squares")
+        return derive(assigned, distance=f"sqrt({_square_to(mean)})")
+
+
+def assign_all(points: DataFrame, clusterings: Mapping[int, Clustering]) -> DataFrame:
+    """Each point once per clustering, with its key as ``labelling`` and its ``cluster_id``."""
+    centres = literal([clustering.centres.tolist() for clustering in clusterings.values()])
+    keys = f"posexplode({literal(list(clusterings))}) AS (place, labelling)"
+    return _with_nearest(points.selectExpr("*", keys), f"{centres}[place]").drop("place")
 
 
 def run_kmeans(
@@ -201,6 +210,12 @@ def _uniform(bits: np.ndarray) -> np.ndarray:
     return ((bits >> np.uint64(12)) + 0.5) / (1 << 52)
 
 
+def _with_nearest(points: DataFrame, centres: str) -> DataFrame:
+    squares = f"transform({centres}, centre -> {_square_to('centre')})"
+    nearest = "int(array_position(squares, array_min(squares)) - 1)"
+    return derive(derive_once(points, squares=squares), cluster_id=nearest).drop("squares")
+
+
 def _square_to(other: str) -> str:
     return f"aggregate(zip_with(point, {other}, (a, b) -> a - b), 0D, (total, d) -> total + d * d)"
 

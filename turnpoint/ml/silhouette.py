@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from turnpoint.session import task_count
 
 EXACT_BLOCK_POINTS = 10_000
 SHARD_POINTS = 1_024
+METHODS = ("estimated", "exact")
+REPLICATES = 4
 
 _MEMBER = ("labelling", "zip", "cluster_id", "point")
 _CHUNK_DISTANCES = 1 << 18
@@ -31,11 +34,19 @@ _CHUNK_DISTANCES = 1 << 18
 _NEAR = 1e-4
 
 
+@dataclass(frozen=True)
+class MeanSilhouette:
+    """A labelling's mean silhouette, and the standard error that its method leaves."""
+
+    value: float
+    error: float | None
+
+
 def exact_silhouettes(members: DataFrame, block_points: int = EXACT_BLOCK_POINTS) -> DataFrame:
     """Each point's mean distance to its own and to the nearest other cluster, and its silhouette.
 
-    Every block meets every block: memory is bounded, but the work grows with the square of the
-    number of points. `estimated_silhouettes` is linear.
+    Every two blocks meet once: memory is bounded, but the work grows with the square of the number
+    of points. `estimated_silhouettes` is linear.
     """
     n_points = members.count()
     blocks = max(1, math.ceil(n_points / block_points))
@@ -44,8 +55,9 @@ def exact_silhouettes(members: DataFrame, block_points: int = EXACT_BLOCK_POINTS
         block=f"pmod(xxhash64(zip), {blocks})",
         other=f"explode(sequence(0L, {blocks - 1}))",
     )
-    measured = project(placed, *_MEMBER, tile=f"block * {blocks} + other")
-    against = project(placed, *_MEMBER, tile=f"other * {blocks} + block")
+    tile = f"least(block, other) * {blocks} + greatest(block, other)"
+    measured = project(placed.where("block <= other"), *_MEMBER, tile=tile)
+    against = project(placed.where("block >= other"), *_MEMBER, tile=tile, mutual="block > other")
     return _silhouettes(
         measured, against, task_count(members.sparkSession, n_points * blocks, block_points)
     )
@@ -76,17 +88,33 @@ def estimated_silhouettes(members: DataFrame, shard_points: int = SHARD_POINTS)
         "labelling INT, cluster_id INT, shards BIGINT, blocks BIGINT",
     )
     placed = members.join(F.broadcast(layout), ["labelling", "cluster_id"])
-    measured = project(placed, *_MEMBER, tile="pmod(xxhash64(zip, 'block'), blocks)")
-    served_blocks = "sequence(pmod(xxhash64(zip, 'shard'), shards), blocks - 1, shards)"
-    against = project(placed, *_MEMBER, tile=f"explode({served_blocks})")
+    measured = project(placed, *_MEMBER, tile="pmod(xxhash64(zip, labelling, 'block'), blocks)")
+    served_blocks = "sequence(pmod(xxhash64(zip, labelling, 'shard'), shards), blocks - 1, shards)"
+    against = project(placed, *_MEMBER, tile=f"explode({served_blocks})", mutual="false")
     tile_rows = sum(totals[size["labelling"]] for size in sizes)
     return _silhouettes(measured, against, task_count(spark, tile_rows, 8 * shard_points))
 
 
-def mean_silhouettes(members: DataFrame) -> dict[int, float]:
-    """The estimated mean silhouette of each labelling."""
-    means = summarize(estimated_silhouettes(members), ["labelling"], mean="avg(silhouette)")
-    return {row["labelling"]: row["mean"] for row in summary_rows(means)}
+def mean_silhouettes(
+    members: DataFrame, method: str, replicates: int = REPLICATES
+) -> dict[int, MeanSilhouette]:
+    """The mean silhouette of each labelling by one of the `METHODS`, whatever its size.
+
+    An estimate is the mean of ``replicates`` runs on different shards, whose spread gives its
+    error; a single run leaves that unknown.
+    """
+    if method not in METHODS:
+        raise ValueError(f"the silhouette method must be one of {', '.join(METHODS)}")
+    if method == "exact":
+        widths, replicates, error = exact_silhouettes(members), 1, "0D"
+    else:
+        runs = derive(members, run=f"explode(sequence(0, {replicates - 1}))")
+        widths = estimated_silhouettes(derive(runs, labelling=f"labelling * {replicates} + run"))
+        error = "stddev_samp(mean) / sqrt(count(*))"
+    means = summarize(widths, ["labelling"], mean="avg(silhouette)")
+    pooled = derive(means, labelling=f"labelling DIV {replicates}")
+    figures = summary_rows(summarize(pooled, ["labelling"], value="avg(mean)", error=error))
+    return {row.pop("labelling"): MeanSilhouette(**row) for row in figures}
 
 
 def _silhouettes(measured: DataFrame, against: DataFrame, tasks: int) -> DataFrame:
@@ -113,17 +141,35 @@ def _silhouettes(measured: DataFrame, against: DataFrame, tasks: int) -> DataFra
 
 
 def _distance_sums(measured: pa.Table, against: pa.Table) -> pa.Table:
-    """Per measured point and cluster in the tile, the sum and number of distances to others."""
-    clusters, cluster_of = np.unique(against["cluster_id"].to_numpy(), return_inverse=True)
-    membership = np.eye(len(clusters))[cluster_of]
-    totals = np.zeros((measured.num_rows, len(clusters)))
+    """Per point and cluster on the tile's other side, the sum and number of distances to others.
+
+    The points ``against`` get their sums too where they are marked ``mutual``.
+    """
+    mutual = any(against["mutual"][:1].to_pylist())
+    (_, ours), (_, theirs) = _membership(measured), _membership(against)
+    totals = np.zeros((len(ours), theirs.shape[1]))
+    returned = np.zeros((len(theirs), ours.shape[1]))
     if totals.size:
         points, others = to_matrix(measured["point"]), to_matrix(against["point"])
         step = max(1, _CHUNK_DISTANCES // len(others))
         for start in range(0, len(points), step):
             chunk = slice(start, start + step)
-            totals[chunk] = _distances(points[chunk], others) @ membership
+            distances = _distances(points[chunk], others)
+            totals[chunk] = distances @ theirs
+            if mutual:
+                returned += distances.T @ ours[chunk]
+    sums = _sum_rows(measured, against, totals)
+    return pa.concat_tables([sums, _sum_rows(against, measured, returned)]) if mutual else sums
+
+
+def _membership(members: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters that occur, and for each point a row with a 1 under its own."""
+    clusters, cluster_of = np.unique(members["cluster_id"].to_numpy(), return_inverse=True)
+    return clusters, np.eye(len(clusters))[cluster_of]
+
 
+def _sum_rows(measured: pa.Table, against: pa.Table, totals: np.ndarray) -> pa.Table:
+    clusters, membership = _membership(against)
     meets_itself = is_in(measured["zip"], against["zip"].combine_chunks()).to_numpy()
     own_cluster = measured["cluster_id"].to_numpy()[:, None] == clusters
     counts = membership.sum(axis=0).astype(np.int64) - (own_cluster & meets_itself[:, None])
