@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import months, score_row, tuples, write_table
+from tests.support import assert_same_rows, months, score_row, tuples, write_table
 from turnpoint.errors import DataError
 from turnpoint.jobs.dashboard import details, overview
 from turnpoint.jobs.evaluation import backtests, forecasts
@@ -165,3 +165,66 @@ def test_backtests_store_their_reports(spark, study, out, store):
         for end, rows in store.read_report("watchlist_ends").items()
     }
     assert ends == {"highest": ranked[:20], "lowest": ranked[::-1][:20]}
+
+
+def test_movers_are_ranked_within_the_chosen_markets(spark, published):
+    def movers(**choice):
+        return tuples(overview.top_movers(spark, published, **choice), "side", "position", "zip")
+
+    assert movers(count=1) == [("cooling", 1, "2899900"), ("heating", 1, "27000")]
+    tied = [score_row(code, LATEST, 0.5, prob_up=0.3, prob_down=0.1) for code in ("29002", "29001")]
+    write_table(published, "issued_scores", tied, "part-1")
+    assert movers(count=1, states=["SC"]) == [("cooling", 1, "29001"), ("heating", 1, "29001")]
+    assert movers(clusters=["second"]) == []
+
+
+def test_signal_page_ranks_each_selection_on_its_own(spark, published, out, store):
+    shape = {"type": "Polygon", "coordinates": [[[0, 0], [1, 1]]]}
+    listed = [{"properties": {"ZCTA5CE20": code}, "geometry": shape} for code in ("27000", "29000")]
+    outlines = {"file_id": 1, "payload": json.dumps({"features": listed})}
+    write_table(published, "boundary_files", [outlines])
+    shown = ("state_choice", "cluster_choice", "opportunity_position", "heating_position")
+
+    page = overview.signal_page_publish(spark, published, out)
+    assert page.count() == 16 and tuples(page.where("zip = '29000'"), *shown) == [
+        ("All", "All", 3, None),
+        ("All", "second", 1, None),
+        ("SC", "All", 1, None),
+        ("SC", "second", 1, None),
+    ]
+    page = overview.signal_page_publish(spark, published, out, threshold=0.7, states=["NC", "VA"])
+    assert tuples(page, "zip", "has_shape", *shown, "cooling_position") == [
+        ("27000", True, "NC, VA", "All", 1, 1, 2),
+        ("2899900", False, "NC, VA", "All", None, 2, 1),
+    ]
+    (line,) = spark.read.text(store.location("map_features")).collect()
+    assert json.loads(line.value)["properties"]["zip"] == "27000"
+
+
+def test_any_zip_and_month_can_be_explained(spark, published, out, store, caplog):
+    (published / "home_values.csv").write_text("region_name,m2020_01_31\n27000,200\n")
+    write_table(published, "market_tracker", [])
+    write_table(published, "zip_segments", [])
+    shown = ("zip", "month", "cluster_name", "features", "phi", "phi_total", "is_default")
+
+    pages = details.zip_deep_dive(spark, published, out, zips=["29000", "00501", "26999"])
+    assert tuples(pages, *shown) == [
+        ("00501", LATEST, "first", None, None, None, False),
+        ("29000", EARLIER, "second", ["a", "b"], [0.2, -0.2], 0, True),
+        ("29000", LATEST, "second", None, None, None, False),
+    ]
+    assert tuples(store.read("zips_without_explanation")) == [("00501",), ("26999",)]
+    assert "2 of the chosen ZIPs have no explanation" in caplog.text
+    pages = details.zip_deep_dive(spark, published, month=EARLIER, states=["NC"])
+    assert tuples(pages, *shown) == [("27000", EARLIER, "first", ["c"], [9], 9, False)]
+    listed = details.local_explanations(spark, published, zips=["27000"], month=EARLIER)
+    assert tuples(listed, "feature", "phi") == [("c", 9)]
+
+
+def test_a_chosen_zip_is_still_compared_with_its_whole_segment(spark, study, out, store):
+    code = study.snapshot.join(study.segments, "zip").first().zip
+    details.zip_deep_dive(spark, study, out, zips=[code])
+    expected = details.zip_vs_segment_history(spark, study).where(f"zip = '{code}'")
+    assert not expected.isEmpty()
+    assert_same_rows(store.read("chosen_zip_histories"), expected)
+    assert_same_rows(details.zip_vs_segment_history(spark, study, zips=[code]), expected)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,13 @@ from turnpoint.errors import DataError
 from turnpoint.functions.arithmetic import all_present
 from turnpoint.functions.literals import literal
 from turnpoint.functions.periods import Period
-from turnpoint.functions.scores import ranking_value
+from turnpoint.functions.scores import NET_DIRECTION, direction_name, ranking_value
 from turnpoint.ml.folds import FIRST_MODEL_MONTH
-from turnpoint.operators.bounded import settle, summary_rows
+from turnpoint.operators.bounded import local_frame, settle, summary_rows
 from turnpoint.operators.frames import derive, latest_per_key, project, summarize
 from turnpoint.operators.ordering import top_rows
 from turnpoint.plans.production import PRODUCTION_FEATURES
+from turnpoint.plans.snapshot import select_markets
 from turnpoint.plans.study import Source, Study
 from turnpoint.sources.cards import MONTHLY_MODEL
 from turnpoint.sources.scores import model_scores
@@ -28,8 +31,11 @@ __all__ = [
     "local_explanations",
     "global_driver_ranking",
     "zip_head_to_head",
+    "zip_deep_dive",
 ]
 
+log = logging.getLogger(__name__)
+
 CHARTED_FEATURES = (
     "home_value_mom_pct",
     "home_value_accel",
@@ -47,9 +53,13 @@ COMPARED_FEATURES = 8
 
 
 def zip_vs_segment_history(
-    spark: SparkSession, source: Source, *, features: Sequence[str] = CHARTED_FEATURES
+    spark: SparkSession,
+    source: Source,
+    *,
+    features: Sequence[str] = CHARTED_FEATURES,
+    zips: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Give each ZIP's monthly score and features next to the average of its segment."""
+    """Give each ZIP's monthly score and features next to the average of its whole segment."""
     study = Study.of(spark, source)
     usable = f"{Period(FIRST_MODEL_MONTH).holds()} AND {all_present(PRODUCTION_FEATURES)}"
     segmented = study.production_features.where(usable).join(study.segments, "zip")
@@ -60,7 +70,7 @@ def zip_vs_segment_history(
     )
     scores = model_scores(study.served_scores, MONTHLY_MODEL, ("prob_transition",))
     return project(
-        history.join(scores, list(KEY), "left").join(averages, peers),
+        _of_zips(history, zips).join(scores, list(KEY), "left").join(averages, peers),
         *KEY,
         "cluster_name",
         "prob_transition",
@@ -68,9 +78,16 @@ def zip_vs_segment_history(
     )
 
 
-def local_explanations(spark: SparkSession, source: Source) -> DataFrame:
-    """Show for each ZIP which features pushed its most recent explained score up or down."""
-    scores = _explained_scores(Study.of(spark, source))
+def local_explanations(
+    spark: SparkSession,
+    source: Source,
+    *,
+    zips: Sequence[str] | None = None,
+    month: date | None = None,
+) -> DataFrame:
+    """Show which features pushed each ZIP's score up or down, in its latest or a chosen month."""
+    scores = _of_zips(_explained_scores(Study.of(spark, source)), zips)
+    scores = scores.where(Period(month, month).holds())
     entries = latest_per_key(scores, ["zip"], ["month"]).selectExpr(*KEY, "inline(drivers)")
     strongest_first = "PARTITION BY zip ORDER BY abs(phi) DESC, feature"
     return derive(
@@ -133,6 +150,62 @@ def zip_head_to_head(
     )
 
 
+def zip_deep_dive(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    zips: Sequence[str] | None = None,
+    month: date | None = None,
+    states: Sequence[str] | None = None,
+    clusters: Sequence[str] | None = None,
+) -> DataFrame:
+    """Give any current ZIP's score, direction and ranked reasons in any month, by default all.
+
+    ``is_default`` marks the month that a ZIP's page opens on: its latest explained one. The chosen
+    ZIPs' histories beside their segments are stored, and so are those that have no explanation.
+    """
+    study, store = Study.of(spark, source), Store(spark, output_dir)
+    markets = _of_zips(select_markets(study.snapshot, states, clusters), zips)
+    chosen = materialize(markets.select("zip", "place", "state", "cluster_name"))
+    read = ("prob_transition", "prob_up", "prob_down", "drivers")
+    scores = model_scores(_of_zips(study.served_scores, zips), MONTHLY_MODEL, read)
+    by_weight = "array_sort(transform(drivers, d -> struct(-abs(d.phi) AS rank, d AS reason)))"
+    ranked = derive(
+        scores.hint("merge").join(chosen, "zip"),
+        explained="coalesce(size(drivers) > 0, false)",
+        reasons=f"IF(size(drivers) > 0, {by_weight}.reason, NULL)",
+    )
+    pages = project(
+        ranked,
+        *KEY,
+        *chosen.columns[1:],
+        "prob_transition",
+        net_direction=NET_DIRECTION,
+        direction=direction_name(NET_DIRECTION),
+        explained="explained",
+        features="reasons.feature",
+        phi="reasons.phi",
+        phi_total="aggregate(reasons.phi, 0D, (total, phi) -> total + phi)",
+        is_default="month <=> max(IF(explained, month, NULL)) OVER (PARTITION BY zip)",
+    )
+    pages = materialize(pages.where(Period(month, month).holds()))
+
+    asked = chosen[["zip"]] if zips is None else local_frame(spark, zip(set(zips)), "zip STRING")
+    outputs = {
+        "chosen_zip_histories": zip_vs_segment_history(spark, study).join(chosen, "zip", "semi"),
+        "zips_without_explanation": asked.join(pages.where("explained"), "zip", "anti"),
+    }
+    unexplained = store.write_all(outputs)["zips_without_explanation"].count()
+    if unexplained:
+        log.warning("%d of the chosen ZIPs have no explanation", unexplained)
+    return pages
+
+
+def _of_zips(rows: DataFrame, zips: Sequence[str] | None) -> DataFrame:
+    return rows if zips is None else rows.where(F.col("zip").isin(list(zips)))
+
+
 def _contenders(snapshot: DataFrame, zips: Sequence[str] | None) -> DataFrame:
     best_first = [F.desc("prob_transition"), "zip"]
     if zips is None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnpoint.functions.arithmetic import clip
@@ -12,8 +12,8 @@ from turnpoint.functions.literals import literal
 from turnpoint.functions.parsing import finite
 from turnpoint.functions.scores import HIGH_SCORE, ranking_value
 from turnpoint.operators.frames import derive, project, summarize, union_all
-from turnpoint.operators.ordering import top_rows, with_position
-from turnpoint.operators.profiling import with_totals
+from turnpoint.operators.ordering import top_rows, with_group_position, with_position
+from turnpoint.operators.profiling import TOTAL, with_totals
 from turnpoint.operators.quantiles import exact_quantiles
 from turnpoint.plans.snapshot import select_markets
 from turnpoint.plans.study import Source, Study
@@ -22,7 +22,22 @@ from turnpoint.sources import boundaries
 from turnpoint.sources.tables import BOUNDARY_FILES
 from turnpoint.storage import Store, materialize
 
-__all__ = ["zip_snapshot", "snapshot_kpis", "top_opportunities", "top_movers", "map_layer"]
+__all__ = [
+    "zip_snapshot",
+    "snapshot_kpis",
+    "top_opportunities",
+    "top_movers",
+    "map_layer",
+    "signal_page_publish",
+]
+
+MOVERS = 15
+
+_MAP_VALUES = {
+    "map_score": f"coalesce({clip(finite('prob_transition'), '0D', '1D')}, 0D)",
+    "map_direction": f"coalesce({clip(finite('net_direction'), '-1D', '1D')}, 0D)",
+}
+_MAP_PROPERTIES = ("zip", "place", "cluster_name", *_MAP_VALUES)
 
 
 def zip_snapshot(spark: SparkSession, source: Source) -> DataFrame:
@@ -88,40 +103,97 @@ def top_opportunities(
     )
 
 
-def top_movers(spark: SparkSession, source: Source, *, count: int = 15) -> DataFrame:
+def top_movers(
+    spark: SparkSession,
+    source: Source,
+    *,
+    count: int = MOVERS,
+    states: Sequence[str] | None = None,
+    clusters: Sequence[str] | None = None,
+) -> DataFrame:
     """List the ZIPs that lean most towards heating and those that lean most towards cooling."""
     shown = ("zip", "state", "cluster_name", "net_direction", "prob_up", "prob_down")
-    known = project(Study.of(spark, source).snapshot.where("net_direction IS NOT NULL"), *shown)
-    lean = F.expr(ranking_value("net_direction"))
+    chosen = select_markets(Study.of(spark, source).snapshot, states, clusters)
+    known = project(chosen.where("net_direction IS NOT NULL"), *shown)
     sides = (
-        derive(top_rows(known, [order, "zip"], count), side=literal(side))
-        for side, order in (("heating", lean.desc()), ("cooling", lean.asc()))
+        derive(top_rows(known, order, count), side=literal(side))
+        for side, order in _mover_orders().items()
     )
     return project(union_all(sides), "side", "position", *shown)
 
 
-def map_layer(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+def map_layer(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    states: Sequence[str] | None = None,
+    clusters: Sequence[str] | None = None,
+) -> DataFrame:
     """Pair the latest scores with ZIP outlines for the maps.
 
     Stores the paired ones as line-delimited GeoJSON features, and lists the ZIPs without a shape.
     """
-    study, store = Study.of(spark, source), Store(spark, output_dir)
-    properties = {
-        "zip": "zip",
-        "place": "place",
-        "cluster_name": "cluster_name",
-        "map_score": f"coalesce({clip(finite('prob_transition'), '0D', '1D')}, 0D)",
-        "map_direction": f"coalesce({clip(finite('net_direction'), '-1D', '1D')}, 0D)",
-    }
+    layer = _publish_map(Study.of(spark, source), Store(spark, output_dir), states, clusters)
+    return project(layer, *_MAP_PROPERTIES, "has_shape", "geometry_type", "n_points")
+
+
+def signal_page_publish(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    *,
+    threshold: float = HIGH_SCORE,
+    states: Sequence[str] | None = None,
+    clusters: Sequence[str] | None = None,
+) -> DataFrame:
+    """Publish the map, the opportunities and the movers for every choice of state and cluster.
+
+    A choice is one value or 'All', and each selection is ranked on its own. Given ``states`` or
+    ``clusters``, only that one selection is served. Its outlines, or else those of all ZIPs, are
+    stored as GeoJSON features.
+    """
+    store, choice = Store(spark, output_dir), ["state_choice", "cluster_choice"]
+    layer = _publish_map(Study.of(spark, source), store, states, clusters)
+    shown = ("zip", "place", "prob_transition", "net_direction", *_MAP_VALUES, "has_shape")
+    if states is None and clusters is None:
+        own = project(layer, *shown, state_choice="state", cluster_choice="cluster_name")
+        page = with_totals(own, choice)
+    else:
+        names = (TOTAL if listed is None else ", ".join(listed) for listed in (states, clusters))
+        page = project(layer, *shown, **dict(zip(choice, map(literal, names))))
+
+    key = [*choice, "zip"]
+    high = page.where(f"prob_transition >= {literal(threshold)}").select(*key, "prob_transition")
+    best_first = [F.desc("prob_transition"), "zip"]
+    rankings = {"opportunity": with_group_position(high, choice, best_first, "position")}
+    for side, order in _mover_orders().items():
+        place = F.row_number().over(Window.partitionBy(*choice).orderBy(*order))
+        movers = page.where("net_direction IS NOT NULL").withColumn("position", place)
+        rankings[side] = movers.where(f"position <= {MOVERS}")
+    for name, ranked in rankings.items():
+        page = page.join(project(ranked, *key, **{f"{name}_position": "position"}), key, "left")
+    return store.write("signal_page", page)
+
+
+def _mover_orders() -> dict[str, list[Column | str]]:
+    lean = F.expr(ranking_value("net_direction"))
+    return {"heating": [lean.desc(), "zip"], "cooling": [lean.asc(), "zip"]}
+
+
+def _publish_map(
+    study: Study, store: Store, states: Sequence[str] | None, clusters: Sequence[str] | None
+) -> DataFrame:
+    """Store the map of the chosen markets, and return their snapshot rows with the outlines."""
+    chosen = derive(select_markets(study.snapshot, states, clusters), **_MAP_VALUES)
     outlines = boundaries.zip_boundaries(boundaries.parse_collections(study.table(BOUNDARY_FILES)))
-    paired = project(study.snapshot, **properties).join(outlines.hint("merge"), "zip", "left")
+    paired = chosen.join(outlines.hint("merge"), "zip", "left")
     layer = materialize(derive(paired, has_shape="geometry_type IS NOT NULL"))
-    features = boundaries.as_geojson_features(layer.where("has_shape"), list(properties))
+    features = boundaries.as_geojson_features(layer.where("has_shape"), _MAP_PROPERTIES)
+    shapeless = project(layer.where("NOT has_shape"), *_MAP_PROPERTIES)
     run_together(
-        spark,
+        store.spark,
         lambda: store.write_files("map_features", features.write.text),
-        lambda: store.write(
-            "zips_without_shape", project(layer.where("NOT has_shape"), *properties)
-        ),
+        lambda: store.write("zips_without_shape", shapeless),
     )
-    return project(layer, *properties, "has_shape", "geometry_type", "n_points")
+    return layer

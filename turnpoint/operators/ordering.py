@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnpoint.functions.literals import literal
-from turnpoint.operators.bounded import summary_rows
+from turnpoint.operators.bounded import settle, summary_rows
 from turnpoint.operators.frames import derive, summarize
 from turnpoint.storage import checkpoint
 
@@ -34,6 +34,16 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) ->
     return derive(sliced, **{name: f"{offset} + {name} + 1"}).drop("slice")
 
 
+def with_group_position(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, however large it is. Group keys must not be null."""
+    numbered = with_position(rows, [*by, *order], name)
+    starts = settle(summarize(numbered, by, rows_before=f"min({name}) - 1"))
+    joined = numbered.join(starts, list(by))
+    return derive(joined, **{name: f"{name} - rows_before"}).drop("rows_before")
+
+
 def with_running_totals(rows: DataFrame, order: Sequence[Column | str], **counts: str) -> DataFrame:
     """Add the named sums of whole numbers over all rows up to and including each row."""
     sliced = checkpoint(in_slices(rows, order))
