@@ -4,21 +4,32 @@ The jobs are given small ensembles, which must already reach the accuracy asked
 """
 
 import logging
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, pairwise_auc
 from turnpoint.columns import DIRECTION_PROBABILITIES, without
 from turnpoint.errors import DataError
 from turnpoint.jobs.dashboard import details, overview
-from turnpoint.jobs.models import comparison, importance, preparation, production, versions
+from turnpoint.jobs.models import (
+    comparison,
+    diagnostics,
+    importance,
+    preparation,
+    production,
+    versions,
+)
 from turnpoint.ml.classifiers import Classifier
 from turnpoint.ml.families import Boosting, Forest, Logistic
 from turnpoint.ml.selection import Elimination
 from turnpoint.plans.features import ANNUAL_FEATURES, MODELING_FEATURES, NATIONAL_FEATURES
 from turnpoint.plans.production import PRODUCTION_FEATURES
 from turnpoint.plans.study import Study
+from turnpoint.sources.tables import ISSUED_SCORES
+from turnpoint.storage import Store
 
 BOOSTING = Boosting(trees=10, learning_rate=0.2)
 FOREST = Forest(trees=12, depth=6, min_leaf_rows=10)
@@ -154,9 +165,10 @@ def test_permutation_importance_covers_every_local_input(spark, study):
 
 
 def test_selected_feature_lists_are_nested(spark, study):
-    found = importance.recursive_feature_selection(spark, study, elimination=ELIMINATION).toPandas()
-    assert found.n_features.tolist() == found.features.map(len).tolist() == [51, 21, 10]
-    assert set(found.features[0]) > set(found.features[1]) > set(found.features[2])
+    selected = importance.recursive_feature_selection(spark, study, elimination=Elimination(FOREST))
+    found, sizes = selected.toPandas(), [*range(51, 11, -3), 10]
+    assert found.n_features.tolist() == found.features.map(len).tolist() == sizes
+    assert all(set(more) > set(fewer) for more, fewer in pairwise(found.features))
     assert found[found.chosen].mean_auc.tolist() == [found.mean_auc.max()]
     assert found.mean_auc.max() >= 0.8
 
@@ -259,3 +271,87 @@ def test_the_dashboard_serves_rescored_history(spark, study, out, store):
     weights = store.read("history_shapley_values").toPandas().filter(like="shap_").abs().mean()
     for row in details.global_driver_ranking(spark, served).collect():
         assert row.mean_abs_phi == pytest.approx(weights[f"shap_{row.feature}"])
+
+
+def test_history_is_scored_with_the_stored_models(spark, study, out, store, monkeypatch):
+    newest = production.retrain_and_forecast(spark, study, out, boosting=Boosting(trees=2))
+    monkeypatch.setattr(Boosting, "_fit", lambda *_: pytest.fail("a model was fitted again"))
+    staged = Study(spark, study.data_dir, store)
+    history = production.score_full_history(spark, staged)
+    latest = history.where(history.month == production.FORECAST_MONTH)
+    assert_same_rows(latest, newest.select(history.columns))
+    explained = production.shapley_explanations(spark, staged)
+    shown = ["zip", "month", "prob_transition"]
+    assert_same_rows(explained.select(shown).distinct(), history.select(shown))
+
+
+@pytest.mark.parametrize("year", [2024, 2023])
+def test_the_cycle_grades_its_own_scores_and_learns_from_them(
+    spark, study, sql, labelled, scorable, out, store, monkeypatch, year
+):
+    table = Study.table
+    monkeypatch.setattr(Study, "table", lambda s, t: None if t is ISSUED_SCORES else table(s, t))
+    cycle = production.forecast_cycle(spark, study, out, boosting=BOOSTING, year=year).toPandas()
+    graded, forecast = (cycle[cycle.stage == stage] for stage in ("validated", "forecast"))
+
+    issued = store.read("forward_transition_predictions").toPandas()
+    issued = issued[[month.year == year for month in issued.month]]
+    expected = issued.merge(sql["outcome_deltas"].to_pandas())
+    deltas = expected.filter(like="delta_").dropna()
+    expected["score"] = ((deltas - deltas.mean()) / deltas.std() * [1, -1, 1]).mean(axis=1)
+    both = graded.merge(expected)
+    assert keys(both) == keys(graded) == keys(expected)
+    assert both.composite_score.tolist() == pytest.approx(both.score.tolist(), nan_ok=True)
+    known = both.dropna(subset="score")
+    assert (known.actual_transition == (known.score >= known.score.quantile(0.75))).all()
+    assert pairwise_auc(known.actual_transition, known.prob_transition) >= 0.75
+    assert (graded.n_train == (labelled.year < year - 1).sum()).all()
+
+    labels = pd.concat([labelled[labelled.year < year], known])[["zip", "month"]]
+    assert (forecast.n_train == len(sql["model_features"].to_pandas().dropna().merge(labels))).all()
+    assert keys(forecast) == keys(scorable[scorable.month == production.FORECAST_MONTH])
+    assert forecast[["composite_score", "actual_transition"]].isna().all().all()
+    assert store.read_report("validation_summary")["evaluable_rows"] == len(known)
+    tested_zips = labelled.zip[labelled.year == year - 1].nunique()
+    assert store.read("predicted_vs_actual").count() == tested_zips
+    assert store.read_report("model_card")["retrained"]["fold_d_auc"] >= 0.75
+
+
+def test_diagnostics_cover_every_model_and_any_numeric_column(
+    spark, study, labelled, out, store, monkeypatch
+):
+    stages, fitted, run_trials = Store(spark), [], diagnostics.run_trials
+    stages.write("modeling_set", study.modeling_set.selectExpr("*", "1 AS rainfall", "'x' AS note"))
+
+    def noting(rows, trials):
+        fitted.extend(trials)
+        return run_trials(rows, trials)
+
+    monkeypatch.setattr(diagnostics, "run_trials", noting)
+    widened = Study(spark, study.data_dir, stages)
+    cells = diagnostics.holdout_diagnostics(spark, widened, out, families=FAMILIES).toPandas()
+    assert len(cells) == 86 and {len(trial.features) for trial in fitted} == {72, 70}
+
+    models = cells.groupby(["target", "feature_set", "model"])
+    points = store.read("holdout_roc_points").toPandas().sort_values("threshold", ascending=False)
+    curves = points.groupby(["feature_set", "model"])
+    for (target, *variant), own in models:
+        matrix = own.pivot(index="actual", columns="predicted", values="n").to_numpy()
+        actual = labelled[labelled.year == 2021][target].value_counts().sort_index()
+        assert matrix.sum(axis=1).tolist() == actual.tolist()
+        assert own.support.tolist() == actual[own.actual].tolist()
+        f1 = 2 * matrix.diagonal() / (matrix.sum(axis=0) + matrix.sum(axis=1))
+        assert own.macro_f1.unique() == pytest.approx([f1.mean()])
+        if len(matrix) == 2:
+            curve = curves.get_group(tuple(variant))
+            area = np.trapezoid(np.r_[0, curve.tpr], np.r_[0, curve.fpr])
+            assert own.auc.unique() == pytest.approx([area])
+
+    for name, own in store.read("holdout_transition_predictions").toPandas().groupby("feature_set"):
+        best = cells.auc[cells.feature_set == name].max()
+        assert pairwise_auc(own.transition_next_12m, own.prob_transition) == pytest.approx(best)
+    aucs = models.auc.max()["transition_next_12m"]
+    change = store.read_report("change_without_national_rates")["transition_next_12m"]["forest"]
+    assert change["auc"] == pytest.approx(aucs["no_national", "forest"] - aucs["all", "forest"])
+    assert len(store.read_report("holdout_direction_classes")["classes"]) == 6
+    assert store.read("holdout_watchlist").count() == labelled.zip[labelled.year == 2021].nunique()

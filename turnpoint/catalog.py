@@ -15,7 +15,14 @@ from turnpoint.jobs.evaluation import backtests, forecasts
 from turnpoint.jobs.features import derivation, exploration
 from turnpoint.jobs.ingest import annual, feeds, lookups
 from turnpoint.jobs.labels import checks, definition
-from turnpoint.jobs.models import comparison, importance, preparation, production, versions
+from turnpoint.jobs.models import (
+    comparison,
+    diagnostics,
+    importance,
+    preparation,
+    production,
+    versions,
+)
 from turnpoint.jobs.panel import refresh, stages
 from turnpoint.jobs.quality import coverage, inputs
 from turnpoint.jobs.segments import archetypes, maintenance, review
@@ -29,7 +36,7 @@ AREAS = {
     "features": (derivation, exploration),
     "labels": (definition, checks),
     "segments": (archetypes, review, maintenance),
-    "models": (preparation, comparison, importance, versions, production),
+    "models": (preparation, comparison, diagnostics, importance, versions, production),
     "evaluation": (forecasts, backtests),
     "dashboard": (overview, details),
     "streaming": (feed_streams, feature_updates),

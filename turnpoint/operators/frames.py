@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from turnpoint.functions.literals import literal, quoted, record
 
@@ -37,6 +38,12 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **aggregates: str) -> DataF
     return rows.groupBy(*by).agg(*map(F.expr, _named(aggregates)))
 
 
+def numeric_columns(rows: DataFrame) -> tuple[str, ...]:
+    """The columns that hold numbers or truth values, in their order."""
+    kinds = (NumericType, BooleanType)
+    return tuple(field.name for field in rows.schema if isinstance(field.dataType, kinds))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)
