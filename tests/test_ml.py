@@ -13,7 +13,7 @@ from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
 from turnpoint.ml import components
 from turnpoint.ml.classifiers import Classifier
-from turnpoint.ml.families import Boosting, Forest, Logistic
+from turnpoint.ml.families import Boosting, Forest, Logistic, TrainingSet
 from turnpoint.ml.folds import Fold, assign_folds
 from turnpoint.ml.forecaster import Forecaster
 from turnpoint.ml.permutation import auc_drops, shuffled_copies
@@ -118,6 +118,13 @@ def test_forest_learns_the_signal_from_bounded_or_full_draws(rows, tree_rows):
     assert result.auc > 0.9 and sorted(shares, key=shares.get, reverse=True) == list(FEATURES)
 
 
+def test_a_sample_of_the_training_rows_keeps_their_balance(rows, table):
+    train = TrainingSet(rows, FEATURES, TRANSITION, table[TRANSITION].value_counts().to_dict())
+    sample = train.sampled(200, seed=1)
+    assert 160 < sample.rows.count() < 240 and train.sampled(601, seed=1).rows.count() == 600
+    assert sample.class_weights(True) == pytest.approx(train.class_weights(True), rel=0.02)
+
+
 def test_forest_is_the_same_whatever_the_layout_of_the_input(rows):
     models = (Forest(trees=7).fit(r, FEATURES, DIRECTION) for r in (rows, rows.repartition(5)))
     assert_same_rows(*(model.predict(rows, **PROBABILITIES[DIRECTION]) for model in models))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -39,6 +40,8 @@ from turnpoint.storage import checkpoint
 SEED = 42
 # A fit makes up to thousands of passes; fewer rows than this would not repay a task's start.
 MIN_TASK_ROWS = 15_000
+# A forest makes few passes but counts each row for all its trees, so its tasks are smaller.
+_FOREST_TASK_ROWS = 2_500
 
 # Below this, a principal component is the rounding noise of features that add up to another.
 _LEAST_VARIANCE_SHARE = 1e-13
@@ -68,6 +71,13 @@ class TrainingSet:
         even = self.size / len(self.classes)
         return tuple(even / self.class_sizes[label] if balanced else 1.0 for label in self.classes)
 
+    def sampled(self, max_rows: int, seed: int) -> TrainingSet:
+        """At most about ``max_rows`` of the rows, chosen by their keys."""
+        kept = min(max_rows, self.size)
+        rows = self.rows.where(f"pmod(xxhash64({seed}, {', '.join(KEY)}), {self.size}) < {kept}")
+        sizes = {label: math.ceil(n * kept / self.size) for label, n in self.class_sizes.items()}
+        return replace(self, rows=rows, class_sizes=sizes)
+
     def dealt(self, partitions: int) -> DataFrame:
         """Each row's ``inputs`` and the ``place`` of its class, in partitions chosen by its key.
 
@@ -77,9 +87,11 @@ class TrainingSet:
         examples = self.rows.select(*KEY, input_array(self.features).alias("inputs"), place)
         return examples.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
 
-    def examples(self, target: str = "place", balanced: bool = False) -> DataFrame:
+    def examples(
+        self, target: str = "place", balanced: bool = False, min_tasks: int = 1
+    ) -> DataFrame:
         """The checkpointed ``features``, ``label`` and ``weight`` that MLlib fits on."""
-        tasks = task_count(self.rows.sparkSession, self.size, MIN_TASK_ROWS)
+        tasks = max(min_tasks, task_count(self.rows.sparkSession, self.size, MIN_TASK_ROWS))
         examples = self.dealt(tasks).select(
             array_to_vector("inputs").alias("features"),
             F.expr(f"double({target}) AS label"),
@@ -149,8 +161,8 @@ class Logistic(Family):
 class Forest(Family):
     """A random forest. The depth limit keeps the model's size independent of the data's.
 
-    Each tree draws about ``tree_rows`` rows with replacement from all training rows, or as many as
-    there are if that is fewer.
+    Each tree draws about ``tree_rows`` of the training rows with replacement, or as many as there
+    are if that is fewer. So a forest needs a sample of at most ``trees * tree_rows`` rows.
     """
 
     name: ClassVar[str] = "forest"
@@ -159,19 +171,25 @@ class Forest(Family):
     min_leaf_rows: int = 1
     balanced: bool = True
     seed: int = SEED
-    tree_rows: int = 500_000
+    tree_rows: int = 5_000
+    bins: int = 16
 
     def _fit(self, train: TrainingSet) -> Classifier:
+        drawn = train.sampled(self.trees * self.tree_rows, self.seed)
         estimator = RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
             featureSubsetStrategy="sqrt",
-            subsamplingRate=min(1.0, self.tree_rows / train.size),
+            subsamplingRate=min(1.0, self.tree_rows / drawn.size),
             weightCol="weight",
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             seed=self.seed,
         )
-        model = estimator.fit(train.examples(balanced=self.balanced))
+        min_tasks = math.ceil(min(drawn.size, self.tree_rows) / _FOREST_TASK_ROWS)
+        model = estimator.fit(drawn.examples(balanced=self.balanced, min_tasks=min_tasks))
         return EnsembleClassifier(train.features, train.classes, train.size, (model,))
 
 
