@@ -73,18 +73,20 @@ def build_panel(
     calendar = _calendar(zips, list(sources), period)
 
     rates = histories.pack(project(national, "month", *MORTGAGE_MEASURES), [], source_name("rates"))
-    sources["national"] = MORTGAGE_MEASURES
-    zips = _attach(zips, _figures_by_year(annual))
-    zips = zips.withColumns({"calendar": calendar.scalar(), "national": rates.scalar()})
+    on_calendar = histories.on_calendar("rates", MORTGAGE_MEASURES, "calendar")
+    everywhere = project(calendar.withColumn("rates", rates.scalar()), on_calendar)
+    zips = _attach(zips, _figures_by_year(annual)).withColumn("national", everywhere.scalar())
     published = f"try_element_at(years, year(day) - {publication_lag_years})"
     aligned = project(
-        zips,
+        derive(zips, calendar="national.month"),
         "zip",
         "calendar",
+        "national",
         annual=f"transform(calendar, day -> {published})",
         **{name: histories.on_calendar(name, sources[name], "calendar") for name in sources},
     )
     series = {measure: f"{name}.{measure}" for name in sources for measure in sources[name]}
+    series |= {measure: f"national.{measure}" for measure in MORTGAGE_MEASURES}
     series |= {measure: f"annual.{measure}" for measure in ANNUAL_MEASURES}
     return _chosen_histories(aligned, series, [m for m in PANEL_MEASURES if m in measures])
 
@@ -129,7 +131,7 @@ def _calendar(zips: DataFrame, sources: Sequence[str], period: Period) -> DataFr
     last = ", ".join(f"max(try_element_at({source}, -1).month)" for source in sources)
     span = summarize(zips, [], first=f"array_min(array({first}))", last=f"array_max(array({last}))")
     months = "transform(sequence(trunc(first, 'MM'), last, INTERVAL 1 MONTH), day -> last_day(day))"
-    return project(span, f"filter({months}, day -> {period.holds('day')})")
+    return project(span, calendar=f"filter({months}, day -> {period.holds('day')})")
 
 
 def _figures_by_year(annual: Mapping[str, DataFrame]) -> DataFrame:
