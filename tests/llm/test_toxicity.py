@@ -3,7 +3,6 @@
 import random
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -11,14 +10,14 @@ from tests.llm.support import BLANK_TEXTS, invented_words
 from tests.support import tuples
 from turnpoint.llm import kneser_ney, toxicity
 from turnpoint.llm.toxicity import score_toxicity
-from turnpoint.llm.words import Words
 
 LABELS = "doc_id BIGINT, toxic INT"
 EXAMPLES = "text STRING, label BOOLEAN"
 
 
-def hashes_of(words):
-    return Words.split(pa.array([" ".join(words)])).hashes()
+def chances_after(model, context, words):
+    texts = pa.array([f"{context} {word}" for word in words])
+    return kneser_ney.word_probabilities(model, texts)[1][1::2]
 
 
 def corpus(rng, count):
@@ -36,19 +35,19 @@ def corpus(rng, count):
 
 @pytest.mark.parametrize("min_evidence", [-1, 3, 1000])
 def test_both_models_are_distributions_after_any_context(frame, min_evidence):
-    rng, vocabulary = random.Random(21), list("abcdefg")
+    rng, vocabulary = random.Random(21), "walk walks talk talks talked sing singer".split()
     texts = [" ".join(rng.choices(vocabulary[: 7 - n % 2 * 2], k=12)) for n in range(30)]
     examples = [(text, n % 2 == 0) for n, text in enumerate(texts)]
-    model = kneser_ney.fit(frame(EXAMPLES, examples), 0.75, min_evidence)
-    words = hashes_of([*vocabulary, "unseen"])
+    model = kneser_ney.fit(frame(EXAMPLES, examples), 0.75, min_evidence, min_odds=1)
+    words = [*vocabulary, "walker", "talker", "sings", "unseen"]
     for context in words:
-        chances = kneser_ney.probabilities(model, np.full(len(words), context), words)
+        chances = chances_after(model, context, words)
         assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1])
 
 
 def test_without_pruning_it_is_interpolated_kneser_ney(frame):
     examples = [("a b c", False), ("a b a c", False), ("a c", False), ("b a b d", True)]
-    model = kneser_ney.fit(frame(EXAMPLES, examples), 0.5, -1)
+    model = kneser_ney.fit(frame(EXAMPLES, examples), 0.5, min_evidence=-1, min_odds=0)
     # Each distinct context of a word counts once, split by how often each class has the bigram.
     ordinary = Counter(a=1 + 1 / 2, b=2 / 3, c=2)
     marked = Counter(a=1 / 2, b=1 + 1 / 3, d=1)
@@ -56,8 +55,16 @@ def test_without_pruning_it_is_interpolated_kneser_ney(frame):
     shared_b = (passed_on["b"] - 0.25) / (sum(passed_on.values()) + 1)
     word_b = (ordinary["b"] - 0.5 + 3 * 0.5 * shared_b) / ordinary.total()
     b_after_a = (2 - 0.5 + 2 * 0.5 * word_b) / 4
-    found = kneser_ney.probabilities(model, hashes_of("a"), hashes_of("b"))
-    assert found[0, 0] == pytest.approx(b_after_a)
+    assert chances_after(model, "a", "b")[0, 0] == pytest.approx(b_after_a)
+
+
+def test_a_new_spelling_is_judged_by_the_words_that_start_like_it(frame):
+    rng = random.Random(24)
+    texts = [" ".join(invented_words(rng, 30)) for _ in range(100)]
+    examples = [(f"{text} dolt{n}" if n < 20 else text, n < 20) for n, text in enumerate(texts)]
+    model = kneser_ney.fit(frame(EXAMPLES, examples), 0.75, min_evidence=20, min_odds=10)
+    (ordinary, toxic), (other_ordinary, other_toxic) = chances_after(model, "a", ["dolts", "colts"])
+    assert toxic > 10 * ordinary and other_toxic < other_ordinary
 
 
 @pytest.mark.parametrize("shuffled", [False, True])

@@ -1,65 +1,103 @@
 """Two Kneser-Ney bigram models, for an ordinary and a marked class, that share their backoff.
 
-A class predicts a word from its own discounted bigram counts, backs off to its own continuation
-counts (in how many contexts the word follows), and from there to continuation counts that both
-classes share.
+A class predicts a word from its own discounted bigram counts, and backs off to its own continuation
+counts: in how many contexts the word follows, or else any word with the same first letters. From
+there it backs off to continuation counts that both classes share.
 
 Most expressions are too rare to say anything about the class, and their chance differences would
 drown the few that do. So, as in a pruned Kneser-Ney model, an expression keeps its class counts
-only if they differ from the classes' sizes by a significant G statistic. All others pass their
-whole count on to the level below, and get the same probability in both models.
+only if the marked class uses it several times as often, by a significant G statistic. All others
+pass their whole count on to the level below. Familiar boilerplate thus cannot excuse an insult.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from turnpoint.functions.literals import literal
-from turnpoint.llm.words import Words, find, pair_hashes, text_chunks
+from turnpoint.llm.words import Words, find, hashes_of, pair_hashes, text_chunks
 from turnpoint.operators.bounded import summary_row
-from turnpoint.operators.frames import derive, project, summarize
+from turnpoint.operators.frames import derive, summarize
 from turnpoint.storage import materialize
 
 # The model's arrays by name. Keys are sorted. Values have a column for each class, ordinary first,
 # and one more row than there are keys, for what training has not seen.
 Model = dict[str, np.ndarray]
 
+STEM_LETTERS = 4
+
 _CLASSES = ("ordinary", "marked")
-_BIGRAMS = "context BIGINT, word BIGINT, ordinary BIGINT, marked BIGINT"
+_BIGRAMS = "context BIGINT, word BIGINT, stem BIGINT, ordinary BIGINT, marked BIGINT"
+
+
+@dataclass(frozen=True)
+class _Texts:
+    """The normalised words of some texts, and the hash of every spelling and of its stem."""
+
+    words: Words
+    spellings: np.ndarray
+    stems: np.ndarray
 
+    @classmethod
+    def read(cls, texts: pa.Array) -> _Texts:
+        words = Words.split(texts).normalised()
+        stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)
+        return cls(words, hashes_of(words.vocabulary), hashes_of(stems))
 
-def fit(examples: DataFrame, discount: float, min_evidence: float) -> Model:
+    def contexts(self) -> np.ndarray:
+        """For each word the hash of the one before it, which is 0 at the start of a text."""
+        contexts = np.roll(self.spellings[self.words.ids], 1)
+        contexts[self.words.bounds[:-1][self.words.counts > 0]] = 0
+        return contexts
+
+
+def fit(examples: DataFrame, discount: float, min_evidence: float, min_odds: float) -> Model:
     """Count rows of ``text`` and a boolean ``label``; a text counts each of its bigrams once.
 
+    ``min_evidence`` is the G statistic and ``min_odds`` the ratio of uses that keep class counts.
     The model has an entry for every distinct word, so the examples must be of bounded size.
     """
     counted = examples.mapInArrow(_count_bigrams, _BIGRAMS)
     sums = {name: f"sum({name})" for name in _CLASSES}
-    bigrams = materialize(summarize(counted, ["context", "word"], **sums))
+    bigrams = materialize(summarize(counted, ["context", "word", "stem"], **sums))
     prior = summary_row(bigrams, share="try_divide(sum(marked), sum(ordinary + marked))")["share"]
-    telling = f"{_g_statistic(prior or 0.0)} >= {literal(float(min_evidence))}"
+    telling = _is_telling(prior or 0.0, min_evidence, min_odds)
+    kept = {f"kept_{c}": f"IF({telling}, greatest({c} - {discount}D, 0), 0)" for c in _CLASSES}
 
     # A context in which both classes use a word adds its one continuation to them by their shares.
     continuations = {name: f"sum({name} / (ordinary + marked))" for name in _CLASSES}
-    words = derive(summarize(bigrams, ["word"], **continuations), telling=telling)
-    discounted = {name: f"greatest({name} - {literal(discount)}, 0)" for name in _CLASSES}
+    words = materialize(derive(summarize(bigrams, ["word", "stem"], **continuations), **kept))
+    passed_on = {name: f"sum({name} - kept_{name})" for name in _CLASSES}
+    stems = derive(summarize(words, ["stem"], **passed_on), **kept)
     contexts = summarize(bigrams, ["context"], **{f"all_{name}": sums[name] for name in _CLASSES})
-    phrases = project(bigrams.where(telling), "context", "word", **discounted)
-    return _word_level(words.toArrow(), discount) | _bigram_level(
-        phrases.join(contexts, "context").toArrow()
-    )
+    phrases = derive(bigrams.where(telling), **kept).join(contexts, "context")
+    lower_levels = _word_level(words.toArrow(), stems.toArrow(), discount)
+    return lower_levels | _bigram_level(phrases.toArrow())
+
+
+def word_probabilities(model: Model, texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of the texts, and each one's probability with a column for each class."""
+    read = _Texts.read(texts)
+    places = find(model["words"], read.spellings)
+    if_new = model["new_word"][find(model["stems"], read.stems)]
+    lower = np.where((places < len(model["words"]))[:, None], model["word"][places], if_new)
+
+    ids, contexts = read.words.ids, read.contexts()
+    own = model["phrase"][find(model["phrases"], pair_hashes(contexts, read.spellings[ids]))]
+    return read.words, own + model["backoff"][find(model["contexts"], contexts)] * lower[ids]
 
 
 def log_likelihoods(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number of words of each text, and its log-likelihood under either class."""
-    words = Words.split(texts).normalised()
-    logs = np.log(probabilities(model, *_bigrams(words)))
-    owners = words.owners()
-    return words.counts, np.stack([np.bincount(owners, own, len(texts)) for own in logs.T], axis=1)
+    words, probabilities = word_probabilities(model, texts)
+    owners, logs = words.owners(), np.log(probabilities).T
+    return words.counts, np.stack([np.bincount(owners, own, len(texts)) for own in logs], axis=1)
 
 
 def neutral_ratio(model: Model) -> float:
@@ -68,40 +106,27 @@ def neutral_ratio(model: Model) -> float:
     return float(np.log(marked / ordinary))
 
 
-def probabilities(model: Model, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The probability of each word after its context, with a column for each class."""
-    own = model["phrase"][find(model["phrases"], pair_hashes(contexts, words))]
-    backoff = model["backoff"][find(model["contexts"], contexts)]
-    return own + backoff * model["word"][find(model["words"], words)]
-
-
-def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's hash after that of the word before it, which is 0 at the start of a text."""
-    hashes = words.hashes()
-    contexts = np.roll(hashes, 1)
-    contexts[words.bounds[:-1][words.counts > 0]] = 0
-    return contexts, hashes
-
-
 def _count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        words = Words.split(chunk["text"]).normalised()
-        (contexts, hashes), owners = _bigrams(words), words.owners()
-        uses = pair_hashes(pair_hashes(contexts, hashes), owners.astype(np.uint64))
+        read = _Texts.read(chunk["text"])
+        ids, contexts, owners = read.words.ids, read.contexts(), read.words.owners()
+        uses = pair_hashes(pair_hashes(contexts, read.spellings[ids]), owners.astype(np.uint64))
         once = np.unique(uses, return_index=True)[1]
         marked = chunk["label"].to_numpy(zero_copy_only=False)[owners[once]].astype(np.int64)
-        columns = [contexts[once].view(np.int64), hashes[once].view(np.int64), 1 - marked, marked]
-        yield pa.record_batch(columns, ["context", "word", *_CLASSES])
+        keys = (contexts[once], read.spellings[ids[once]], read.stems[ids[once]])
+        columns = [*(key.view(np.int64) for key in keys), 1 - marked, marked]
+        yield pa.record_batch(columns, ["context", "word", "stem", *_CLASSES])
 
 
-def _g_statistic(marked_share: float) -> str:
+def _is_telling(marked_share: float, min_evidence: float, min_odds: float) -> str:
     shares = {"ordinary": 1 - marked_share, "marked": marked_share}
     terms = (
         f"IF({name} > 0, {name} * ln({name} / (ordinary + marked) / {literal(share)}), 0)"
         for name, share in shares.items()
         if share
     )
-    return f"2 * ({' + '.join(terms)})"
+    leans = f"marked * {literal(1 - marked_share)} >= ordinary * {literal(min_odds * marked_share)}"
+    return f"{leans} AND 2 * ({' + '.join(terms)}) >= {literal(min_evidence)}"
 
 
 def _keys(table: pa.Table, column: str) -> np.ndarray:
@@ -112,20 +137,31 @@ def _by_class(table: pa.Table, prefix: str = "") -> np.ndarray:
     return np.stack([table[prefix + name].to_numpy() for name in _CLASSES], axis=1).astype(float)
 
 
-def _word_level(words: pa.Table, discount: float) -> Model:
+def _word_level(words: pa.Table, stems: pa.Table, discount: float) -> Model:
+    """The probabilities without a context: of each known word, and of a new one with each stem."""
     words = words.take(np.argsort(_keys(words, "word")))
-    counts = _by_class(words)
-    kept = np.maximum(counts - discount, 0) * words["telling"].to_numpy()[:, None]
-    passed_on = (counts - kept).sum(axis=1)
-    # What the shared level discounts in turn is the chance of a word that is new.
-    shared = np.append(passed_on - discount / 2, len(passed_on) * discount / 2 + 1)
-    own = np.vstack([kept / np.maximum(counts.sum(axis=0), 1), [0, 0]])
-    word = own + np.outer(shared / shared.sum(), 1 - own.sum(axis=0))
-    return {"words": _keys(words, "word"), "word": word}
+    stems = stems.take(np.argsort(_keys(stems, "stem")))
+    counts, kept = _by_class(words), _by_class(words, "kept_")
+    totals = np.maximum(counts.sum(axis=0), 1)
+    own_word = kept / totals
+    own_stem = np.vstack([_by_class(stems, "kept_") / totals, [0, 0]])
+    shared = np.append((_by_class(stems) - _by_class(stems, "kept_")).sum(axis=1), 1)
+    backoff = 1 - own_word.sum(axis=0) - own_stem.sum(axis=0)
+    stem = own_stem + np.outer(shared / shared.sum(), backoff)
+
+    # Words divide their stem by their shared counts. What is discounted goes to new words.
+    stem_of = np.searchsorted(_keys(stems, "stem"), _keys(words, "stem"))
+    share = ((counts - kept).sum(axis=1) - discount / 2) / _by_class(stems).sum(axis=1)[stem_of]
+    return {
+        "words": _keys(words, "word"),
+        "word": np.vstack([own_word + stem[stem_of] * share[:, None], stem[-1]]),
+        "stems": _keys(stems, "stem"),
+        "new_word": stem * (1 - np.bincount(stem_of, share, len(stem)))[:, None],
+    }
 
 
 def _bigram_level(phrases: pa.Table) -> Model:
-    own = _by_class(phrases) / np.maximum(_by_class(phrases, "all_"), 1)
+    own = _by_class(phrases, "kept_") / np.maximum(_by_class(phrases, "all_"), 1)
     contexts, context_of = np.unique(_keys(phrases, "context"), return_inverse=True)
     backoff = np.ones((len(contexts) + 1, 2))
     np.subtract.at(backoff, context_of, own)

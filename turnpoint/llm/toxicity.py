@@ -32,6 +32,7 @@ def score_toxicity(
     max_class_bytes: int = 24 << 20,
     discount: float = 0.75,
     min_evidence: float = 20.0,
+    min_odds: float = 10.0,
     seed: int = 0,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, both log-likelihoods per word, and a ``score`` of 0 to 1.
@@ -50,7 +51,7 @@ def score_toxicity(
         raise ValueError("the discount must lie between 0 and 1")
     docs, labels = texts_of(docs), materialize(document_labels(labels, "toxic"))
     examples = _examples(docs, labels, max_class_bytes, seed)
-    fitted = kneser_ney.fit(examples, discount, min_evidence)
+    fitted = kneser_ney.fit(examples, discount, min_evidence, min_odds)
     model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     def likelihoods(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -65,9 +65,8 @@ class Words:
         return np.repeat(np.arange(len(self.counts), dtype=np.int32), self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word, which is the same in every task."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.ids]
+        """The hash of each word."""
+        return hashes_of(self.vocabulary)[self.ids]
 
     def totals(self, per_word: np.ndarray) -> np.ndarray:
         """For each text, the sum of a whole number over its words."""
@@ -125,6 +124,12 @@ def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return places
 
 
+def hashes_of(spellings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, which is the same in every task."""
+    encoded = spellings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64)
+
+
 def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """One hash of two, in which their order matters."""
     mixed = first * _FIRST_FACTOR + second
