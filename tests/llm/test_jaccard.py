@@ -10,8 +10,8 @@ import pytest
 
 from tests.llm.support import BLANK_TEXTS, edited, prose, runs, smallest_reachable, words_of
 from tests.support import tuples
-from turnpoint.llm import jaccard
-from turnpoint.llm.jaccard import drop_near_duplicates, similarity_groups
+from turnpoint.llm import linking
+from turnpoint.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from turnpoint.llm.prefixes import PrefixScheme
 
 
@@ -76,17 +76,29 @@ def test_groups_match_all_pairs(documents, many_partitions, width, threshold, cl
     assert 5 < len({group for _, _, group in expected}) < len(texts) - 30
 
 
+def test_pairs_are_all_links_between_different_texts(documents):
+    rng = random.Random(25)
+    bases = [prose(rng, 120) for _ in range(2)]
+    texts = [edited(rng, bases[n % 7 == 0], rng.randint(0, 3)) for n in range(150)]
+    links, members = similar_pairs(documents(texts), class_limits=(3, 9))
+    sets = {texts.index(text): set(runs(words_of(text.lower()), 5)) for text in texts}
+    pairs = combinations(sorted(sets.items()), 2)
+    compared = [(a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in pairs]
+    assert tuples(links) == [pair for pair in compared if pair[2] >= 0.8]
+    assert tuples(members) == [(n, texts.index(text)) for n, text in enumerate(texts)]
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(documents, monkeypatch):
     rng = random.Random(10)
     base = prose(rng, 150)
     texts = [*(edited(rng, base, 2) for _ in range(1500)), *[base] * 1500, prose(rng, 150)]
-    verified, verify = [], jaccard._verified
+    verified, verify = [], linking._verified
 
     def counting(pairs, *rest):
         verified.append(pairs.count())
         return verify(pairs, *rest)
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
+    monkeypatch.setattr(linking, "_verified", counting)
     groups = similarity_groups(documents(texts)).select("component_id", "component_rows")
     assert Counter(tuples(groups)) == {(0, 3000): 3000, (3000, 1): 1}
     assert sum(verified) < 10 * 1500

@@ -1,38 +1,44 @@
-"""Group near-duplicate documents by an exact Jaccard self-join on their word shingles.
+"""An exact Jaccard self-join on word shingles, and the groups of near duplicates that it finds.
 
-Equal texts are one node. Nodes that share a signature of `prefixes` fall into a bucket, and pairs
-from buckets are verified on the texts. A bucket of near copies would give a pair for every two of
-them, so its members are first compared with one leader only. Pairs already connected can change no
-group and are never formed; all that then remain, between different groups, are verified too.
+Equal texts are one node. `tallies` counts all shingles, `prefixes` turns each node's rarest ones
+into signatures, and `linking` verifies the nodes that share one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
-from functools import lru_cache, partial
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from turnpoint.llm.components import connected_components
+from turnpoint.llm.linking import NODES, all_links, group_roots
 from turnpoint.llm.prefixes import PrefixScheme
 from turnpoint.llm.rows import TEXT_DIGEST, boxed, look_up, texts_of
 from turnpoint.llm.tallies import PART_BYTES, Parts, Tally
 from turnpoint.llm.words import offsets
-from turnpoint.operators.bounded import local_frame, summary_row
 from turnpoint.operators.frames import derive, latest_per_key, project, summarize
 from turnpoint.storage import materialize
 
-_NODES = """node BIGINT, digest STRING, n_shingles BIGINT, text STRING, signatures ARRAY<BIGINT>,
-    rooms ARRAY<BIGINT>"""
-_PAIRS_PER_ENTRY = 8
-_TILE_ENTRIES = 256
+
+def similar_pairs(docs: DataFrame, **options: object) -> tuple[DataFrame, DataFrame]:
+    """All links between different texts, and which text each row has; see `similarity_groups`.
+
+    A text is represented by the smallest id of its copies. The links have ``first_id``,
+    ``second_id`` and their ``similarity``; the members have ``doc_id`` and ``representative_id``.
+    Near copies have a link for every two of them, so ask only for the groups if those will do.
+    """
+    rows, nodes, scheme = _signed_texts(docs, **options)
+    texts = materialize(summarize(rows, ["digest"], representative_id="min(doc_id)"))
+    named, links = nodes.join(texts, "digest"), all_links(nodes, scheme)
+    for side, name in (("first", "one"), ("second", "other")):
+        links = links.join(project(named, **{side: "node", name: "representative_id"}), side)
+    ids = {"first_id": "least(one, other)", "second_id": "array_sort(array(one, other))[1]"}
+    members = look_up(rows, texts, "digest").drop("digest")
+    return project(links, **ids, similarity="similarity"), members
 
 
 def similarity_groups(docs: DataFrame, **options: object) -> DataFrame:
@@ -73,26 +79,29 @@ def drop_near_duplicates(docs: DataFrame, **options: object) -> DataFrame:
     return rows.where(alone).unionByName(firsts).select("document.*")
 
 
-def _grouped_texts(
+def _signed_texts(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
     class_limits: Sequence[int] = (32, 4096),
     part_bytes: int = PART_BYTES,
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's id and ``digest``, and per digest its group and whether it ``leads`` that."""
+) -> tuple[DataFrame, DataFrame, PrefixScheme]:
+    """Each row's id and ``digest``, one of the `NODES` per digest, and the scheme they follow."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
     exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
     scheme = PrefixScheme(shingle_words, exact_threshold, tuple(sorted(class_limits)))
     docs = derive(texts_of(docs), text="coalesce(text, '')", digest=TEXT_DIGEST)
     signed = Parts.deal(docs.select("digest", "text"), part_bytes).with_tally(
-        lambda texts: scheme.tokens(texts)[0], partial(_sign, scheme), _NODES
+        lambda texts: scheme.tokens(texts)[0], partial(_sign, scheme), NODES
     )
-    nodes = materialize(signed)
-    roots = _connect(nodes, scheme)
+    return materialize(docs.select("doc_id", "digest")), materialize(signed), scheme
+
 
-    rows = materialize(docs.select("doc_id", "digest"))
+def _grouped_texts(docs: DataFrame, **options: object) -> tuple[DataFrame, DataFrame]:
+    """Each row's id and ``digest``, and per digest its group and whether it ``leads`` that."""
+    rows, nodes, scheme = _signed_texts(docs, **options)
+    roots = group_roots(nodes, scheme)
     repeats = summarize(rows, ["digest", "doc_id"], n="count(*)")
     copies = summarize(
         repeats, ["digest"], n_rows="sum(n)", first="min(struct(doc_id IS NULL, doc_id, n))"
@@ -140,106 +149,3 @@ def _sign(scheme: PrefixScheme, part: pa.RecordBatch, tally: Tally) -> pa.Table:
         "rooms": pa.array(rooms, pa.list_(pa.int64())),
     }
     return pa.table(columns)
-
-
-def _connect(nodes: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The ``root`` of every linked ``node`` that is not one itself."""
-    texts = nodes.where("text IS NOT NULL").select("node", "text")
-    entries = nodes.selectExpr(
-        "node",
-        "node AS root",
-        "n_shingles AS size",
-        "inline(arrays_zip(signatures, rooms)) AS (signature, room)",
-    )
-    roots = local_frame(nodes.sparkSession, [], "node BIGINT, root BIGINT")
-    pairs_before = math.inf
-    for attempt in count():
-        links = _verified(_leader_pairs(entries, scheme, attempt), texts, scheme)
-        merges = connected_components(links)
-        roots = _merged(roots, merges).unionByName(merges)
-        entries = materialize(_unsettled(_merged(entries, merges), scheme))
-        pairs = "coalesce(sum(IF(root = main_root, 0D, members)), 0)"
-        left = summary_row(entries, entries="count(*)", pairs=pairs)
-        stalled = attempt > 1 and left["pairs"] > pairs_before / 2
-        if stalled or left["pairs"] <= _PAIRS_PER_ENTRY * left["entries"]:
-            break
-        entries, pairs_before = entries.drop("main_root", "members"), left["pairs"]
-    if not left["pairs"]:
-        return roots
-    merges = connected_components(_verified(_remaining_pairs(entries, scheme), texts, scheme))
-    return _merged(roots, merges).unionByName(merges)
-
-
-def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
-    """Rows whose ``root`` is replaced where that has been merged into another."""
-    joined = rows.join(project(merges, root="node", new_root="root"), "root", "left")
-    return derive(joined, root="coalesce(new_root, root)").drop("new_root")
-
-
-def _leader_pairs(entries: DataFrame, scheme: PrefixScheme, attempt: int) -> DataFrame:
-    """Each bucket's members with its leader: first the most typical member, later any other."""
-    merit = f"xxhash64({attempt}, node)" if attempt else "room / size"
-    best = f"max(struct({merit}, struct(node, root, size, room) AS entry)).entry"
-    leaders = summarize(entries, ["signature"], partner=best, members="count(*)")
-    return _candidates(entries.join(leaders.where("members > 1"), "signature"), scheme)
-
-
-def _unsettled(entries: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The entries of buckets that span several groups, with the bucket's size and largest group."""
-    groups = summarize(entries, ["signature", "root"], n="count(*)", smallest="min(size)")
-    buckets = summarize(
-        groups,
-        ["signature"],
-        groups="count(*)",
-        members="sum(n)",
-        smallest="min(smallest)",
-        main_root="max(struct(n, root)).root",
-    )
-    inside = entries.join(buckets.where("groups > 1"), "signature")
-    return inside.where(_suffices("room", "size + smallest", scheme)).drop("groups", "smallest")
-
-
-def _remaining_pairs(entries: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """Members outside their bucket's largest group with the others, a large bucket in tiles."""
-    tiles = f"ceil(members / {_TILE_ENTRIES})"
-    tiled = derive(entries, tile=f"pmod(xxhash64(node), {tiles})")
-    outsiders = project(
-        entries.where("root <> main_root"),
-        "signature",
-        partner="struct(node, root, size, room)",
-        tile=f"explode(sequence(0L, {tiles} - 1))",
-    )
-    return _candidates(tiled.join(outsiders, ["signature", "tile"]), scheme)
-
-
-def _candidates(met: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The distinct pairs from different groups whose sizes and bounds allow a link."""
-    possible = _suffices("least(room, partner.room)", "size + partner.size", scheme)
-    pairs = project(
-        met.where(f"root <> partner.root AND {possible}"),
-        first="least(node, partner.node)",
-        second="greatest(node, partner.node)",
-        one="least(root, partner.root)",
-        other="greatest(root, partner.root)",
-    )
-    return pairs.distinct()
-
-
-def _suffices(overlap: str, both_sizes: str, scheme: PrefixScheme) -> str:
-    above, below = scheme.threshold.as_integer_ratio()
-    return f"{overlap} * {above + below} >= ({both_sizes}) * {above}"
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, scheme: PrefixScheme) -> DataFrame:
-    """The groups ``one`` and ``other`` of the pairs whose texts link, compared word by word."""
-
-    @F.arrow_udf("boolean")
-    def link(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        shingles = lru_cache(maxsize=8)(scheme.shingles)
-        sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(firsts, seconds))
-        return pa.array([scheme.links(*pair) for pair in sets], pa.bool_())
-
-    for side in ("first", "second"):
-        named = project(texts, **{side: "node", f"{side}_text": "binary(text)"})
-        pairs = pairs.join(named.hint("merge"), side)
-    return pairs.where(link("first_text", "second_text")).select("one", "other")

@@ -44,10 +44,11 @@ class PrefixScheme:
         words = text.lower().split()
         return set(zip(*(words[skip:] for skip in range(min(self.width, len(words))))))
 
-    def links(self, one: set, other: set) -> bool:
-        """Whether two sets are similar enough; an empty one never is."""
+    def link_strength(self, one: set, other: set) -> float | None:
+        """The Jaccard similarity of two sets if they link, which an empty one never does."""
         shared = len(one & other)
-        return shared > 0 and shared >= self.threshold * (len(one) + len(other) - shared)
+        union = len(one) + len(other) - shared
+        return shared / union if shared and shared >= self.threshold * union else None
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the `shingles` of all texts, and where each text's share starts."""
