@@ -16,6 +16,7 @@ from tests.llm.test_quality import BASE_COLUMNS, base_statistics
 from tests.support import assert_same_rows, data_dir, pairwise_auc, tuples
 from turnpoint import catalog
 from turnpoint.llm import jobs
+from turnpoint.llm.__main__ import main
 from turnpoint.operators.frames import derive
 from turnpoint.storage import Store
 
@@ -55,6 +56,13 @@ def test_job_matches_its_sql(spark, folder, job):
     assert_same_rows(job(spark, folder), expected)
 
 
+def test_the_command_line_stores_a_jobs_result(spark, out, store):
+    folder = data_dir("sf0.001")
+    main(["formatted_conversations", "--data-dir", folder, "--output-dir", out])
+    turns = tuples(store.read("formatted_conversations"), "conv_id", "n_turns")
+    assert dict(turns) == Counter(table(folder, "conversations").conv_id)
+
+
 def test_document_quality(spark, folder):
     rows = with_documents(jobs.document_quality(spark, folder), folder)
     assert rows[BASE_COLUMNS[1:]].values.tolist() == [list(base_statistics(t)) for t in rows.text]

@@ -11,6 +11,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnpoint.llm.chat import format_conversations
 from turnpoint.llm.decontamination import find_contamination
 from turnpoint.llm.jaccard import similarity_groups
 from turnpoint.llm.licenses import scan_licenses
@@ -26,6 +27,19 @@ from turnpoint.operators.bounded import local_frame
 from turnpoint.operators.frames import project
 from turnpoint.storage import materialize
 
+__all__ = [
+    "formatted_conversations",
+    "document_quality",
+    "source_mix",
+    "near_duplicate_groups",
+    "url_verdicts",
+    "shard_placement",
+    "repeated_passage_removal",
+    "benchmark_contamination",
+    "document_licenses",
+    "document_toxicity",
+]
+
 SOURCE_WEIGHTS = (5, 2, 1)
 LANDING_SHARDS = 32
 TRAINING_SHARDS = 40
@@ -58,6 +72,11 @@ def training_shards(docs: DataFrame, output_dir: str | None = None) -> DataFrame
     return shards.read()
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with its attachments, token count and loss mask."""
+    return format_conversations(read_input(spark, data_dir, "conversations"))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
     docs, labels = (read_input(spark, data_dir, name) for name in ("documents", "labels"))
