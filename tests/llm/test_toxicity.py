@@ -49,12 +49,13 @@ def test_without_pruning_it_is_interpolated_kneser_ney(frame):
     examples = [("a b c", False), ("a b a c", False), ("a c", False), ("b a b d", True)]
     model = kneser_ney.fit(frame(EXAMPLES, examples), 0.5, min_evidence=-1, min_odds=0)
     # Each distinct context of a word counts once, split by how often each class has the bigram.
-    ordinary = Counter(a=1 + 1 / 2, b=2 / 3, c=2)
-    marked = Counter(a=1 / 2, b=1 + 1 / 3, d=1)
+    ordinary = Counter(a=1 + 1 / 2, b=1 / 2, c=2)
+    marked = Counter(a=1 / 2, b=1 + 1 / 2, d=1)
     passed_on = {word: min(ordinary[word], 0.5) + min(marked[word], 0.5) for word in "abcd"}
     shared_b = (passed_on["b"] - 0.25) / (sum(passed_on.values()) + 1)
     word_b = (ordinary["b"] - 0.5 + 3 * 0.5 * shared_b) / ordinary.total()
-    b_after_a = (2 - 0.5 + 2 * 0.5 * word_b) / 4
+    # In ordinary texts "a b" only ever opens, while "a c" opens and follows "b".
+    b_after_a = (1 - 0.5 + 2 * 0.5 * word_b) / 3
     assert chances_after(model, "a", "b")[0, 0] == pytest.approx(b_after_a)
 
 

@@ -33,7 +33,7 @@ Model = dict[str, np.ndarray]
 STEM_LETTERS = 4
 
 _CLASSES = ("ordinary", "marked")
-_BIGRAMS = "context BIGINT, word BIGINT, stem BIGINT, ordinary BIGINT, marked BIGINT"
+_TRIGRAMS = "earlier BIGINT, context BIGINT, word BIGINT, stem BIGINT, ordinary INT, marked INT"
 
 
 @dataclass(frozen=True)
@@ -50,28 +50,30 @@ class _Texts:
         stems = pc.utf8_slice_codeunits(words.vocabulary, 0, STEM_LETTERS)
         return cls(words, hashes_of(words.vocabulary), hashes_of(stems))
 
-    def contexts(self) -> np.ndarray:
-        """For each word the hash of the one before it, which is 0 at the start of a text."""
-        contexts = np.roll(self.spellings[self.words.ids], 1)
-        contexts[self.words.bounds[:-1][self.words.counts > 0]] = 0
-        return contexts
+    def before(self, hashes: np.ndarray) -> np.ndarray:
+        """For each word the value of the one before it, which is 0 at the start of a text."""
+        shifted = np.roll(hashes, 1)
+        shifted[self.words.bounds[:-1][self.words.counts > 0]] = 0
+        return shifted
 
 
 def fit(examples: DataFrame, discount: float, min_evidence: float, min_odds: float) -> Model:
-    """Count rows of ``text`` and a boolean ``label``; a text counts each of its bigrams once.
+    """Count rows of ``text`` and a boolean ``label``.
 
+    A bigram counts once for each word that it follows, so copies of a passage add no evidence.
     ``min_evidence`` is the G statistic and ``min_odds`` the ratio of uses that keep class counts.
     The model has an entry for every distinct word, so the examples must be of bounded size.
     """
-    counted = examples.mapInArrow(_count_bigrams, _BIGRAMS)
-    sums = {name: f"sum({name})" for name in _CLASSES}
-    bigrams = materialize(summarize(counted, ["context", "word", "stem"], **sums))
+    counted = examples.mapInArrow(_count_trigrams, _TRIGRAMS)
+    key, sums = ["context", "word", "stem"], {name: f"sum({name})" for name in _CLASSES}
+    trigrams = summarize(counted.repartition(*key), [*key, "earlier"], **sums)
+    # What both classes use adds its one continuation to them by their shares.
+    continuations = {name: f"sum({name} / (ordinary + marked))" for name in _CLASSES}
+    bigrams = materialize(summarize(trigrams, key, **continuations))
     prior = summary_row(bigrams, share="try_divide(sum(marked), sum(ordinary + marked))")["share"]
     telling = _is_telling(prior or 0.0, min_evidence, min_odds)
     kept = {f"kept_{c}": f"IF({telling}, greatest({c} - {discount}D, 0), 0)" for c in _CLASSES}
 
-    # A context in which both classes use a word adds its one continuation to them by their shares.
-    continuations = {name: f"sum({name} / (ordinary + marked))" for name in _CLASSES}
     words = materialize(derive(summarize(bigrams, ["word", "stem"], **continuations), **kept))
     passed_on = {name: f"sum({name} - kept_{name})" for name in _CLASSES}
     stems = derive(summarize(words, ["stem"], **passed_on), **kept)
@@ -88,7 +90,8 @@ def word_probabilities(model: Model, texts: pa.Array) -> tuple[Words, np.ndarray
     if_new = model["new_word"][find(model["stems"], read.stems)]
     lower = np.where((places < len(model["words"]))[:, None], model["word"][places], if_new)
 
-    ids, contexts = read.words.ids, read.contexts()
+    ids = read.words.ids
+    contexts = read.before(read.spellings[ids])
     own = model["phrase"][find(model["phrases"], pair_hashes(contexts, read.spellings[ids]))]
     return read.words, own + model["backoff"][find(model["contexts"], contexts)] * lower[ids]
 
@@ -106,16 +109,19 @@ def neutral_ratio(model: Model) -> float:
     return float(np.log(marked / ordinary))
 
 
-def _count_bigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         read = _Texts.read(chunk["text"])
-        ids, contexts, owners = read.words.ids, read.contexts(), read.words.owners()
-        uses = pair_hashes(pair_hashes(contexts, read.spellings[ids]), owners.astype(np.uint64))
-        once = np.unique(uses, return_index=True)[1]
-        marked = chunk["label"].to_numpy(zero_copy_only=False)[owners[once]].astype(np.int64)
-        keys = (contexts[once], read.spellings[ids[once]], read.stems[ids[once]])
-        columns = [*(key.view(np.int64) for key in keys), 1 - marked, marked]
-        yield pa.record_batch(columns, ["context", "word", "stem", *_CLASSES])
+        words, stems = read.spellings[read.words.ids], read.stems[read.words.ids]
+        contexts = read.before(words)
+        earlier = read.before(contexts)
+        trigrams = pair_hashes(pair_hashes(earlier, contexts), words)
+        _, first, alike, total = np.unique_all(trigrams)
+        is_marked = chunk["label"].to_numpy(zero_copy_only=False)[read.words.owners()]
+        marked = np.bincount(alike[is_marked], minlength=len(first))
+        keys = (key[first].view(np.int64) for key in (earlier, contexts, words, stems))
+        counts = (count.astype(np.int32) for count in (total - marked, marked))
+        yield pa.record_batch([*keys, *counts], ["earlier", "context", "word", "stem", *_CLASSES])
 
 
 def _is_telling(marked_share: float, min_evidence: float, min_odds: float) -> str:
