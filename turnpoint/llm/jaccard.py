@@ -107,7 +107,7 @@ def _grouped_texts(docs: DataFrame, **options: object) -> tuple[DataFrame, DataF
         repeats, ["digest"], n_rows="sum(n)", first="min(struct(doc_id IS NULL, doc_id, n))"
     )
     rooted = nodes.select("node", "digest", "n_shingles").join(roots, "node", "left")
-    texts = derive(rooted, root="coalesce(root, node)").join(copies, "digest")
+    texts = materialize(derive(rooted, root="coalesce(root, node)").join(copies, "digest"))
     groups = summarize(
         texts,
         ["root"],
@@ -115,7 +115,7 @@ def _grouped_texts(docs: DataFrame, **options: object) -> tuple[DataFrame, DataF
         leader="min(struct(first.doc_id IS NULL, first.doc_id, digest))",
     )
     described = project(
-        texts.join(groups, "root"),
+        look_up(texts, materialize(groups), "root"),
         "digest",
         "n_shingles",
         "component_rows",

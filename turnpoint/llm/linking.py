@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from turnpoint.llm.components import connected_components
 from turnpoint.llm.prefixes import PrefixScheme
+from turnpoint.llm.rows import look_up
 from turnpoint.operators.bounded import local_frame, summary_row
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.storage import materialize
@@ -37,7 +38,7 @@ def group_roots(nodes: DataFrame, scheme: PrefixScheme) -> DataFrame:
         links = _verified(_leader_pairs(entries, scheme, attempt), nodes, scheme)
         merges = connected_components(links)
         roots = _merged(roots, merges).unionByName(merges)
-        entries = _unsettled(_merged(entries, merges), scheme)
+        entries = _unsettled(materialize(_merged(entries, merges)), scheme)
         pairs = "coalesce(sum(IF(root = main_root, 0D, members)), 0)"
         left = summary_row(entries, entries="count(*)", pairs=pairs)
         stalled = attempt > 1 and left["pairs"] > pairs_before / 2
@@ -68,7 +69,7 @@ def _entries(nodes: DataFrame) -> DataFrame:
 
 def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """Rows whose ``root`` is replaced where that has been merged into another."""
-    joined = rows.join(project(merges, root="node", new_root="root"), "root", "left")
+    joined = look_up(rows, project(merges, root="node", new_root="root"), "root", "left")
     return derive(joined, root="coalesce(new_root, root)").drop("new_root")
 
 
@@ -77,8 +78,8 @@ def _leader_pairs(entries: DataFrame, scheme: PrefixScheme, attempt: int) -> Dat
     merit = f"xxhash64({attempt}, node)" if attempt else "room / size"
     best = f"max(struct({merit}, struct(node, root, size, room) AS entry)).entry"
     buckets = summarize(entries, ["signature"], partner=best, members="count(*)")
-    leaders = buckets.where("members > 1").drop("members")
-    return _candidates(entries.join(leaders, "signature"), scheme)
+    leaders = materialize(buckets.where("members > 1").drop("members"))
+    return _candidates(look_up(entries, leaders, "signature"), scheme)
 
 
 def _unsettled(entries: DataFrame, scheme: PrefixScheme) -> DataFrame:
@@ -92,7 +93,7 @@ def _unsettled(entries: DataFrame, scheme: PrefixScheme) -> DataFrame:
         smallest="min(smallest)",
         main_root="max(struct(n, root)).root",
     )
-    inside = entries.join(buckets.where("groups > 1").drop("groups"), "signature")
+    inside = look_up(entries, materialize(buckets.where("groups > 1").drop("groups")), "signature")
     return materialize(inside.where(_suffices("room", "size + smallest", scheme)).drop("smallest"))
 
 
