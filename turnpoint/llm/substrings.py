@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,16 @@ from pyspark.sql import DataFrame
 
 from turnpoint.llm.automata import locate, recurring_passages
 from turnpoint.llm.rows import texts_of
-from turnpoint.llm.tallies import PACKETS, PART_BYTES, Parts, Tally, packets, unpack
+from turnpoint.llm.tallies import (
+    PACKETS,
+    PART_BYTES,
+    Parts,
+    Tally,
+    from_binaries,
+    packets,
+    to_binaries,
+    unpack,
+)
 from turnpoint.llm.words import Words, covered, offsets, pair_hashes, ranges, run_bounds, sliding
 from turnpoint.operators.frames import derive
 
@@ -133,13 +141,10 @@ class _Router:
         many = copies > _MAX_HOME_PLACES
         routes = [(np.ones_like(many), home, np.where(many, 1, copies)), (many, salted, copies)]
         for chosen, route, sent in routes:
-            listed = places[ranges(firsts[chosen], sent[chosen])]
-            ends = (offsets(sent[chosen]) * _PLACE.itemsize).astype(np.int32)
-            buffers = [None, pa.py_buffer(ends), pa.py_buffer(listed.tobytes())]
             columns = [
                 (route[chosen].astype(np.uint32) % self.shards).astype(np.int32),
                 coded.dictionary.filter(chosen),
-                pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers),
+                to_binaries(places[ranges(firsts[chosen], sent[chosen])], offsets(sent[chosen])),
             ]
             yield pa.record_batch(columns, schema=_STRETCH_COLUMNS)
 
@@ -158,9 +163,8 @@ def _places(part: pa.RecordBatch, words: Words, starts: np.ndarray) -> np.ndarra
 def _later_occurrences(stretches: pa.Table, width: int) -> pa.Table:
     """One shard's occurrences of recurring passages but the first of each, sent to their parts."""
     coded = stretches["phrase"].combine_chunks().dictionary_encode()
-    lists = stretches["places"].to_numpy()
-    places = np.frombuffer(b"".join(lists), _PLACE)
-    phrase_of = np.repeat(coded.indices, np.fromiter(map(len, lists), np.int64) // _PLACE.itemsize)
+    places, listed = from_binaries(stretches["places"], _PLACE)
+    phrase_of = np.repeat(coded.indices, listed)
     places, copies = places[np.argsort(phrase_of)], np.bincount(phrase_of)
 
     words = Words.split(coded.dictionary)
@@ -177,16 +181,14 @@ def _later_occurrences(stretches: pa.Table, width: int) -> pa.Table:
     later = np.flatnonzero(found != earliest[numbers])
     later = later[np.argsort(found["part"][later])]
 
-    found, lengths = found[later], lengths[numbers[later]].astype(np.uint32)
-    spans = np.stack([found["row"], found["start"], found["start"] + lengths])
-    shares = pairwise(run_bounds(found["part"]))
-    payloads = {int(found["part"][start]): spans[:, start:end] for start, end in shares}
-    return packets(stretches["shard"][0].as_py(), payloads)
+    found = found[later]
+    span = found["start"], found["start"] + lengths[numbers[later]]
+    return packets(stretches["shard"][0].as_py(), found["part"], found["row"], *span)
 
 
 def _cut(part: pa.RecordBatch, repeats: pa.Table) -> pa.Table:
     words = Words.split(part["text"])
-    (rows, starts, ends), _ = unpack(repeats, 3)
+    _, rows, starts, ends = unpack(repeats, 3)
     gone = covered(words.bounds[rows] + starts, words.bounds[rows] + ends, len(words.ids))
     n_removed = words.totals(gone)
     texts = part["text"].cast(pa.binary()).to_pylist()

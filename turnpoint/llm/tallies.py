@@ -15,13 +15,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from turnpoint.llm.words import find, offsets, run_bounds
+from turnpoint.llm.words import find, offsets, ranges, run_bounds
 from turnpoint.operators.bounded import summary_row
 from turnpoint.operators.frames import derive
 
@@ -96,22 +96,45 @@ class Parts:
         )
 
 
-def packets(sender: int, payloads: dict[int, np.ndarray]) -> pa.Table:
-    """Rows of `PACKETS`: an array for each receiver."""
-    columns = {
-        "receiver": pa.array(list(payloads), pa.int32()),
-        "sender": pa.array([sender] * len(payloads), pa.int32()),
-        "payload": pa.array([array.tobytes() for array in payloads.values()], pa.binary()),
+def packets(sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
+    """Rows of `PACKETS`: one for each run of equal receivers, with its share of 32-bit columns."""
+    runs = run_bounds(receivers)
+    values = np.empty(len(columns) * len(receivers), np.uint32)
+    for places, column in zip(_column_places(np.diff(runs), len(columns)), columns):
+        values[places] = column
+    addressed = {
+        "receiver": receivers[runs[:-1]].astype(np.int32),
+        "sender": np.full(len(runs) - 1, sender, np.int32),
+        "payload": to_binaries(values, runs * len(columns)),
     }
-    return pa.table(columns)
+    return pa.table(addressed)
 
 
-def unpack(mail: pa.Table, height: int) -> tuple[np.ndarray, np.ndarray]:
-    """Packets of 32-bit matrices with ``height`` rows set side by side, and the width of each."""
-    payloads = mail["payload"].to_pylist()
-    pieces = [np.frombuffer(payload, np.uint32).reshape(height, -1) for payload in payloads]
-    widths = np.array([piece.shape[1] for piece in pieces], np.int64)
-    return np.hstack([np.empty((height, 0), np.uint32), *pieces]), widths
+def unpack(mail: pa.Table, n_columns: int) -> tuple[np.ndarray, ...]:
+    """The sender of every entry in some `packets`, followed by their columns."""
+    values, lengths = from_binaries(mail["payload"], np.dtype(np.uint32))
+    widths = lengths // n_columns
+    senders = np.repeat(mail["sender"].to_numpy(), widths)
+    return senders, *(values[places] for places in _column_places(widths, n_columns))
+
+
+def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two consecutive bounds."""
+    ends = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(ends), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
+def from_binaries(binaries: pa.ChunkedArray, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All values that `to_binaries` wrote, and how many each row holds."""
+    lengths = pc.binary_length(binaries).to_numpy() // kind.itemsize
+    return np.frombuffer(b"".join(binaries.to_numpy()), kind), lengths
+
+
+def _column_places(widths: np.ndarray, n_columns: int) -> Iterator[np.ndarray]:
+    """Where each column's values lie. A packet has them column by column, which compresses well."""
+    starts = offsets(widths)[:-1] * n_columns
+    return (ranges(starts + number * widths, widths) for number in range(n_columns))
 
 
 def _distinct_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,27 +158,17 @@ def _report(part: int, keys: np.ndarray) -> pa.Table:
     keys.sort()
     runs = run_bounds(keys)
     distinct = keys[runs[:-1]]
-    entries = np.stack([distinct.astype(np.uint32), np.diff(runs).astype(np.uint32)])
-    counters = distinct >> _HALF
-    shares = pairwise(run_bounds(counters))
-    return packets(part, {int(counters[start]): entries[:, start:end] for start, end in shares})
+    return packets(part, distinct >> _HALF, distinct.astype(np.uint32), np.diff(runs))
 
 
 def _answer(reports: pa.Table) -> pa.Table:
-    (slots, counts), widths = unpack(reports, 2)
+    parts, slots, counts = unpack(reports, 2)
     alike = np.unique(slots, return_inverse=True)[1]
-    totals = np.minimum(np.bincount(alike, counts), _MAX_COUNT).astype(np.uint32)[alike]
-    entries = np.stack([slots, totals])
-    answers = {
-        part: entries[:, start:end][:, totals[start:end] > 1]
-        for part, (start, end) in zip(reports["sender"].to_pylist(), pairwise(offsets(widths)))
-    }
-    filled = {part: answer for part, answer in answers.items() if answer.size}
-    return packets(reports["receiver"][0].as_py(), filled)
+    totals = np.minimum(np.bincount(alike, counts), _MAX_COUNT)[alike]
+    recurs = totals > 1
+    return packets(reports["receiver"][0].as_py(), parts[recurs], slots[recurs], totals[recurs])
 
 
 def _tally(answers: pa.Table, counters: int) -> Tally:
-    answers = answers.sort_by("sender")
-    (slots, totals), widths = unpack(answers, 2)
-    owners = np.repeat(answers["sender"].to_numpy().astype(np.uint64), widths)
-    return Tally(counters, owners << _HALF | slots, totals)
+    owners, slots, totals = unpack(answers.sort_by("sender"), 2)
+    return Tally(counters, owners.astype(np.uint64) << _HALF | slots, totals)
