@@ -7,7 +7,8 @@ there it backs off to continuation counts that both classes share.
 Most expressions are too rare to say anything about the class, and their chance differences would
 drown the few that do. So, as in a pruned Kneser-Ney model, an expression keeps its class counts
 only if the marked class uses it several times as often, by a significant G statistic. All others
-pass their whole count on to the level below. Familiar boilerplate thus cannot excuse an insult.
+pass their count on to the level below, so familiar boilerplate cannot excuse an insult. Single
+words hold a twentieth back, which is enough to rank the texts that have no telling expression.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ Model = dict[str, np.ndarray]
 
 STEM_LETTERS = 4
 
+_FAINT_WORD_SHARE = 0.05
 _CLASSES = ("ordinary", "marked")
 _TRIGRAMS = "earlier BIGINT, context BIGINT, word BIGINT, stem BIGINT, ordinary INT, marked INT"
 
@@ -72,13 +74,17 @@ def fit(examples: DataFrame, discount: float, min_evidence: float, min_odds: flo
     bigrams = materialize(summarize(trigrams, key, **continuations))
     prior = summary_row(bigrams, share="try_divide(sum(marked), sum(ordinary + marked))")["share"]
     telling = _is_telling(prior or 0.0, min_evidence, min_odds)
-    kept = {f"kept_{c}": f"IF({telling}, greatest({c} - {discount}D, 0), 0)" for c in _CLASSES}
 
-    words = materialize(derive(summarize(bigrams, ["word", "stem"], **continuations), **kept))
+    def kept(faint_share: float = 0.0) -> dict[str, str]:
+        share = f"IF({telling}, 1, {literal(faint_share)})"
+        return {f"kept_{c}": f"{share} * greatest({c} - {literal(discount)}, 0)" for c in _CLASSES}
+
+    words = summarize(bigrams, ["word", "stem"], **continuations)
+    words = materialize(derive(words, **kept(_FAINT_WORD_SHARE)))
     passed_on = {name: f"sum({name} - kept_{name})" for name in _CLASSES}
-    stems = derive(summarize(words, ["stem"], **passed_on), **kept)
+    stems = derive(summarize(words, ["stem"], **passed_on), **kept())
     contexts = summarize(bigrams, ["context"], **{f"all_{name}": sums[name] for name in _CLASSES})
-    phrases = derive(bigrams.where(telling), **kept).join(contexts, "context")
+    phrases = derive(bigrams.where(telling), **kept()).join(contexts, "context")
     lower_levels = _word_level(words.toArrow(), stems.toArrow(), discount)
     return lower_levels | _bigram_level(phrases.toArrow())
 
