@@ -124,6 +124,16 @@ def test_held_out_labels_change_no_score(spark, inputs):
     assert_same_rows(*(jobs.document_toxicity(spark, str(path)) for path in (inputs, folder)))
 
 
+@pytest.mark.parametrize("name", jobs.__all__)
+def test_jobs_survive_bytes_that_are_not_utf8(spark, inputs, name):
+    # The corruption is made up for the test.
+    for source in ("documents", "labels", "benchmark", "pages", "conversations"):
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{source}.parquet")
+        spoiled = {c: f"{c} || string(X'FF20E2')" for c in ("text", "url") if c in rows.columns}
+        derive(rows, **spoiled).write.parquet(str(inputs / f"{source}.parquet"))
+    assert getattr(jobs, name)(spark, str(inputs)).collect()
+
+
 def test_each_pipeline_stage_acts_on_what_the_one_before_kept(spark, folder, out):
     result = corpus_pipeline.run(spark, folder, out).toPandas()
     store, docs = Store(spark, out), table(folder, "documents")

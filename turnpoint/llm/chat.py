@@ -225,12 +225,13 @@ def format_conversations(
         return to_batches(segments(to_rows(batches)), schema)
 
     has_parts = dict(turns.dtypes).get("parts", "").startswith("array<struct")
+    only_text = "array(struct('text' AS kind, make_valid_utf8(string(text)) AS text))"
     rows = project(
         turns,
         conv_id="bigint(conv_id)",
         turn="bigint(turn)",
         role="coalesce(string(role), '')",
-        parts="parts" if has_parts else "array(struct('text' AS kind, string(text) AS text))",
+        parts="parts" if has_parts else only_text,
     )
     blocks = derive(rows, block=f"coalesce(turn DIV {block_turns}, {_LAST_BLOCK})")
     ordered = blocks.repartition("conv_id", "block").sortWithinPartitions(

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from turnpoint.llm.license_texts import RESERVED, standard_templates
-from turnpoint.llm.rows import texts_of
+from turnpoint.llm.rows import readable_texts_of
 from turnpoint.llm.words import Words, find, offsets, sliding, text_chunks
 from turnpoint.operators.frames import project
 
@@ -102,7 +102,7 @@ def scan_licenses(
             matches = pa.array(_scan(chunk["text"], index), pa.list_(_MATCH))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "matches": matches})
 
-    found = texts_of(docs).mapInArrow(scan, f"doc_id BIGINT, matches {_MATCHES}")
+    found = readable_texts_of(docs).mapInArrow(scan, f"doc_id BIGINT, matches {_MATCHES}")
     best = {name: f"get(matches, 0).{name}" for name in ("license", "dice")}
     return project(found, "doc_id", **best, matches="matches")
 

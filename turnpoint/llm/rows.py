@@ -20,6 +20,11 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return project(docs, doc_id="bigint(doc_id)", text="string(text)")
 
 
+def readable_texts_of(docs: DataFrame) -> DataFrame:
+    """Like `texts_of`, with any bytes that are not UTF-8 replaced, for work on letters."""
+    return project(texts_of(docs), "doc_id", text="make_valid_utf8(text)")
+
+
 def boxed(docs: DataFrame, /, **columns: str) -> DataFrame:
     """Each whole row as the struct ``document``, beside working columns derived from it."""
     return project(docs, document="struct(*)", **columns)

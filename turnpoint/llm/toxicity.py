@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from turnpoint.functions.literals import literal
 from turnpoint.llm import kneser_ney
 from turnpoint.llm.calibration import ScoreHistogram, document_labels
-from turnpoint.llm.rows import look_up, texts_of
+from turnpoint.llm.rows import look_up, readable_texts_of
 from turnpoint.llm.words import text_chunks
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import derive, project, summarize
@@ -49,7 +49,7 @@ def score_toxicity(
     """
     if not 0 < discount < 1:
         raise ValueError("the discount must lie between 0 and 1")
-    docs, labels = texts_of(docs), materialize(document_labels(labels, "toxic"))
+    docs, labels = readable_texts_of(docs), materialize(document_labels(labels, "toxic"))
     examples = _examples(docs, labels, max_class_bytes, seed)
     fitted = kneser_ney.fit(examples, discount, min_evidence, min_odds)
     model = docs.sparkSession.sparkContext.broadcast(fitted)
