@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import prose, runs, smallest_reachable, words_of
+from tests.llm.support import BLANK_TEXTS, prose, runs, smallest_reachable, words_of
 from tests.support import tuples
 from turnpoint.llm import words as words_module
 from turnpoint.llm.calibration import ScoreHistogram, document_labels
@@ -50,10 +50,11 @@ def test_chunks_keep_every_row_in_order(monkeypatch):
     assert pa.Table.from_batches(chunks) == pa.table(batch)
 
 
-def test_each_part_learns_the_corpus_counts_from_one_shuffle_of_the_texts(documents):
+@pytest.mark.parametrize(("part_bytes", "pooled"), [(2000, False), (500, True), (100, True)])
+def test_each_part_learns_the_corpus_counts_from_one_shuffle(documents, part_bytes, pooled):
     rng = random.Random(1)
     texts = [prose(rng, 40) for _ in range(60)]
-    parts = Parts.deal(documents([*texts, *texts[:9]]).select("text"), part_bytes=2000)
+    parts = Parts.deal(documents([*texts, *texts[:9], *BLANK_TEXTS]).select("text"), part_bytes)
 
     def counted(part, tally):
         words = Words.split(part["text"])
@@ -61,7 +62,7 @@ def test_each_part_learns_the_corpus_counts_from_one_shuffle_of_the_texts(docume
         return pa.table({"word": words.vocabulary.take(words.ids), "n": totals})
 
     found = parts.with_tally(lambda t: Words.split(t).hashes(), counted, "word STRING, n BIGINT")
-    assert parts.count > 5
+    assert parts.count > 5 and parts.pooled == pooled
     assert set(map(tuple, found.collect())) == set(Counter(words_of(" ".join(texts))).items())
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
 

@@ -53,10 +53,16 @@ def test_frequent_tokens_are_indexed_in_combinations_of_linear_number():
 
 
 @pytest.mark.parametrize(
-    ("width", "threshold", "class_limits"),
-    [(4, 0.85, (32, 4096)), (5, 0.8, (3, 9)), (1, 0.5, (2,))],
+    ("width", "threshold", "class_limits", "part_bytes"),
+    [
+        (4, 0.85, (32, 4096), 30_000),
+        (5, 0.8, (3, 9), 30_000),
+        (1, 0.5, (2,), 30_000),
+        (4, 0.85, (32, 4096), 1500),
+    ],
 )
-def test_groups_match_all_pairs(documents, many_partitions, width, threshold, class_limits):
+@pytest.mark.usefixtures("many_partitions")
+def test_groups_match_all_pairs(documents, width, threshold, class_limits, part_bytes):
     rng = random.Random(9)
     texts = [*BLANK_TEXTS, "", "One two", "oNE\ttwo ", "one two three", "É", "é"]
     texts += ["x " * 30, "x x x x"]
@@ -70,7 +76,7 @@ def test_groups_match_all_pairs(documents, many_partitions, width, threshold, cl
         texts += [drifting, f"{prose(rng, rng.randint(1, 14))} {passage}"]
     rng.shuffle(texts)
     options = {"shingle_words": width, "threshold": threshold, "class_limits": class_limits}
-    found = similarity_groups(documents(texts), part_bytes=30_000, **options)
+    found = similarity_groups(documents(texts), part_bytes=part_bytes, **options)
     expected = all_pairs_groups(texts, width, threshold)
     assert tuples(found, "doc_id", "n_shingles", "component_id") == expected
     assert 5 < len({group for _, _, group in expected}) < len(texts) - 30

@@ -26,8 +26,11 @@ def by_walking(texts, width):
     return results
 
 
-@pytest.mark.parametrize(("width", "hot_count"), [(20, 8192), (20, 5), (7, 30), (2, 8192)])
-def test_removal_matches_the_walk(documents, many_partitions, width, hot_count):
+@pytest.mark.parametrize(
+    ("width", "hot_count", "part_bytes"),
+    [(20, 8192, 90_000), (20, 5, 90_000), (7, 30, 90_000), (2, 8192, 90_000), (20, 8192, 1500)],
+)
+def test_removal_matches_the_walk(documents, many_partitions, width, hot_count, part_bytes):
     rng = random.Random(15)
     passage, line, long = prose(rng, 70), prose(rng, 13), prose(rng, 20_000)
     texts = [*BLANK_TEXTS, long, edited(rng, long, 300), "z " * width, "y " * (width + 1)]
@@ -37,7 +40,8 @@ def test_removal_matches_the_walk(documents, many_partitions, width, hot_count):
         texts.append(f"{prose(rng, rng.randint(0, 30))} {piece}\t{line} {prose(rng, 9)}")
         texts.append(" ".join(rng.choices(["a", "aa"], [12, 1], k=rng.randint(0, 90))))
     rng.shuffle(texts)
-    cut = remove_repeated_passages(documents(texts), width, hot_count=hot_count, part_bytes=90_000)
+    options = {"hot_count": hot_count, "part_bytes": part_bytes}
+    cut = remove_repeated_passages(documents(texts), width, **options)
     found = [
         (r.n_words, r.n_removed, [n for span in r.removed for n in range(*span)], words_of(r.text))
         for r in sorted(cut.collect())

@@ -3,7 +3,8 @@
 A join of one row per shingle with a table of counts would shuffle many times the text. Here the
 documents are dealt into parts once. Each part sends its distinct hashes, four bytes each, to the
 counters that own them, and hears back only of those that occur more than once. A hash that is in
-every document thus reaches its counter once per part.
+every document thus reaches its counter once per part. When the parts are so many that each has next
+to nothing for any one counter, teams of them pool their reports first, which changes no count.
 
 Counters tell hashes apart by 32 bits, and there is a counter for each part, so about one hash in
 three thousand shares its count with another. Counts are therefore upper bounds that all parts agree
@@ -29,6 +30,8 @@ PART_BYTES = 6 << 20
 PACKETS = "receiver INT, sender INT, payload BINARY"
 
 _SMALLEST_PART_BYTES = 256 << 10
+# A packet with the hashes of less text than this costs more than a second, fuller shuffle does.
+_LEAST_TEXT_PER_PACKET = 64
 _HALF = np.uint64(32)
 _MAX_COUNT = np.iinfo(np.uint32).max
 
@@ -43,7 +46,11 @@ class Tally:
 
     def of(self, hashes: np.ndarray) -> np.ndarray:
         """How often each hash occurs at most."""
-        return np.append(self.totals, 1)[find(self.keys, _keys(hashes, self.counters))]
+        return self.of_keys(_keys(hashes, self.counters))
+
+    def of_keys(self, keys: np.ndarray) -> np.ndarray:
+        """Like `of`, for hashes in the form in which their counters know them."""
+        return np.append(self.totals, 1)[find(self.keys, keys)]
 
 
 @dataclass(frozen=True)
@@ -55,19 +62,18 @@ class Parts:
 
     rows: DataFrame
     count: int
+    pooled: bool
 
     @classmethod
     def deal(cls, rows: DataFrame, part_bytes: int = PART_BYTES) -> Parts:
-        """Deal rows out. A task needs about 30 times ``part_bytes`` of memory.
-
-        Larger parts send fewer and fuller packets, so choose them as large as memory allows.
-        """
+        """Deal rows out. A task needs about 30 times ``part_bytes`` of memory."""
         size = summary_row(rows, size="coalesce(sum(octet_length(text) + 16), 0)")["size"]
         cores = rows.sparkSession.sparkContext.defaultParallelism
         count = max(1, math.ceil(size / part_bytes), min(2 * cores, size // _SMALLEST_PART_BYTES))
         fewer = rows.mapInArrow(_distinct_in_batch, rows.schema)
         placed = derive(fewer, part=f"int(pmod(xxhash64({', '.join(rows.columns)}), {count}))")
-        return cls(placed.repartition("part").distinct(), count)
+        pooled = part_bytes < count * _LEAST_TEXT_PER_PACKET
+        return cls(placed.repartition("part").distinct(), count, pooled)
 
     def with_packets(
         self, packets: DataFrame, work: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str
@@ -83,17 +89,76 @@ class Parts:
         schema: str,
     ) -> DataFrame:
         """Count what ``hashes_of`` finds in all texts, then run ``work`` on each part."""
-        counters = self.count
+        counters = _Counters(self.count)
+        route = _Pools(counters, math.ceil(math.sqrt(self.count))) if self.pooled else counters
 
         def report(part: pa.Table) -> pa.Table:
-            hashes = hashes_of(part["text"].combine_chunks())
-            return _report(part["part"][0].as_py(), _keys(hashes, counters))
+            keys = _keys(hashes_of(part["text"].combine_chunks()), counters.count)
+            keys.sort()
+            runs = run_bounds(keys)
+            return route.report(part["part"][0].as_py(), keys[runs[:-1]], np.diff(runs))
+
+        answers = route.answer(self.rows.groupBy("part").applyInArrow(report, PACKETS))
+        return self.with_packets(answers, lambda part, mail: work(part, route.tally(mail)), schema)
+
+
+@dataclass(frozen=True)
+class _Counters:
+    """The direct route, on which every sender has a packet for each of ``count`` counters."""
 
-        reports = self.rows.groupBy("part").applyInArrow(report, PACKETS)
-        answers = reports.groupBy("receiver").applyInArrow(_answer, PACKETS)
-        return self.with_packets(
-            answers, lambda part, mail: work(part, _tally(mail, counters)), schema
-        )
+    count: int
+
+    def report(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Packets with the counts of distinct, sorted keys."""
+        return packets(sender, keys >> _HALF, keys.astype(np.uint32), counts)
+
+    def answer(self, reports: DataFrame) -> DataFrame:
+        """Packets that give each sender the totals of those of its keys that recur."""
+        return reports.groupBy("receiver").applyInArrow(_answer, PACKETS)
+
+    def tally(self, answers: pa.Table) -> Tally:
+        """What the answers to one sender say."""
+        owners, slots, totals = unpack(answers.sort_by("sender"), 2)
+        return Tally(self.count, _joined(owners, slots), totals)
+
+
+@dataclass(frozen=True)
+class _Pools:
+    """The same three steps by way of pools, each of which serves ``team`` parts and counters.
+
+    With teams of the square root of the number of parts, a packet still has hundreds of hashes at
+    100 TB, and a hash that is in every document reaches its counter only once per team.
+    """
+
+    counters: _Counters
+    team: int
+
+    def report(self, sender: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        owners = keys >> _HALF
+        pools = sender // self.team * self.team + owners // self.team
+        return packets(sender, pools, owners, keys.astype(np.uint32), counts)
+
+    def answer(self, reports: DataFrame) -> DataFrame:
+        pools = reports.groupBy("receiver")
+        totals = self.counters.answer(pools.applyInArrow(lambda own: self._pass_on(own), PACKETS))
+        answered = pools.cogroup(totals.groupBy("receiver"))
+        return answered.applyInArrow(lambda own, mail: self._pass_back(own, mail), PACKETS)
+
+    def tally(self, answers: pa.Table) -> Tally:
+        _, owners, slots, totals = unpack(answers.sort_by("sender"), 3)
+        return Tally(self.counters.count, _joined(owners, slots), totals)
+
+    def _pass_on(self, reports: pa.Table) -> pa.Table:
+        _, owners, slots, counts = unpack(reports, 3)
+        keys, alike = np.unique_inverse(_joined(owners, slots))
+        sums = np.minimum(np.bincount(alike, counts), _MAX_COUNT)
+        return self.counters.report(reports["receiver"][0].as_py(), keys, sums)
+
+    def _pass_back(self, reports: pa.Table, answers: pa.Table) -> pa.Table:
+        parts, owners, slots, _ = unpack(reports, 3)
+        totals = self.counters.tally(answers).of_keys(_joined(owners, slots))
+        recurring = (column[totals > 1] for column in (parts, owners, slots, totals))
+        return packets(reports["receiver"][0].as_py(), *recurring)
 
 
 def packets(sender: int, receivers: np.ndarray, *columns: np.ndarray) -> pa.Table:
@@ -151,14 +216,11 @@ def _in_order(part: pa.Table) -> pa.RecordBatch:
 
 def _keys(hashes: np.ndarray, counters: int) -> np.ndarray:
     """The counter in the upper half, and what that counter knows of the hash in the lower."""
-    return (hashes >> _HALF) % np.uint64(counters) << _HALF | hashes.astype(np.uint32)
+    return _joined((hashes >> _HALF) % np.uint64(counters), hashes.astype(np.uint32))
 
 
-def _report(part: int, keys: np.ndarray) -> pa.Table:
-    keys.sort()
-    runs = run_bounds(keys)
-    distinct = keys[runs[:-1]]
-    return packets(part, distinct >> _HALF, distinct.astype(np.uint32), np.diff(runs))
+def _joined(owners: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return owners.astype(np.uint64, copy=False) << _HALF | slots
 
 
 def _answer(reports: pa.Table) -> pa.Table:
@@ -167,8 +229,3 @@ def _answer(reports: pa.Table) -> pa.Table:
     totals = np.minimum(np.bincount(alike, counts), _MAX_COUNT)[alike]
     recurs = totals > 1
     return packets(reports["receiver"][0].as_py(), parts[recurs], slots[recurs], totals[recurs])
-
-
-def _tally(answers: pa.Table, counters: int) -> Tally:
-    owners, slots, totals = unpack(answers.sort_by("sender"), 2)
-    return Tally(counters, owners.astype(np.uint64) << _HALF | slots, totals)
