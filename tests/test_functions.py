@@ -2,7 +2,9 @@
 
 import math
 from datetime import date
+from itertools import product
 
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -120,6 +122,20 @@ def test_carried_values_never_reach_back_before_the_first(evaluate):
     assert found == [[None, 1, 1, 4, 4], [None], []]
 
 
+def test_every_pattern_of_gaps_is_filled_as_pandas_fills_it(evaluate):
+    patterns = [list(own) for own in product(*((None, x) for x in (1.0, 7.0, 2.0, -4.0, 9.0, 3.0)))]
+    table = pd.DataFrame(patterns, dtype=float).T
+    expected = {
+        gaps.carried_forward: table.ffill(),
+        gaps.held: table.ffill().bfill(),
+        gaps.interpolated: table.interpolate(limit_direction="both"),
+    }
+    for fill, filled in expected.items():
+        *found, empty, absent = evaluate(fill("x"), "ARRAY<DOUBLE>", [*patterns, [], None])
+        pd.testing.assert_frame_equal(pd.DataFrame(found, dtype=float).T, filled)
+        assert (empty, absent) == ([], None)
+
+
 @pytest.mark.parametrize(
     ("values", "expected"),
     [([1.0, 2.0, 4.0, 8.0, None], 1.1376243669576889), ([0.1] * 7, 0.0), ([1.0, 2.0], None)],

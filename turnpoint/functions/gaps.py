@@ -5,26 +5,24 @@ from __future__ import annotations
 from turnpoint.functions.literals import let
 from turnpoint.functions.periods import month_number
 
-# The places of the known values on either side of a gap.
-_BEFORE = "array_max(filter(known, other -> other < place))"
-_AFTER = "array_min(filter(known, other -> other > place))"
+_HELD = "array_repeat(series[start - 1], beyond - start)"
 
 
 def carried_forward(series: str) -> str:
     """Each value lasts until the next; the months before the first stay null."""
-    return _filled(series, leading="NULL", between=f"series[{_BEFORE}]")
+    return _filled(series, leading="NULL", between=_HELD)
 
 
 def held(series: str) -> str:
     """Each value lasts until the next, and the first also stands for the months before it."""
-    return _filled(series, leading="series[known[0]]", between=f"series[{_BEFORE}]")
+    return _filled(series, leading="series[beyond]", between=_HELD)
 
 
 def interpolated(series: str) -> str:
     """Straight lines between the known values, and the nearest value beyond either end."""
-    slope = "(series[later] - series[earlier]) / (later - earlier)"
-    line = let(f"series[earlier] + {slope} * (place - earlier)", earlier=_BEFORE, later=_AFTER)
-    return _filled(series, leading="series[known[0]]", between=line)
+    slope = "(series[beyond] - series[start - 1]) / (beyond - start + 1)"
+    line = f"transform(sequence(1, beyond - start), step -> series[start - 1] + {slope} * step)"
+    return _filled(series, leading="series[beyond]", between=line)
 
 
 def longest_gap(known_months: str, first: str, last: str) -> str:
@@ -36,13 +34,17 @@ def longest_gap(known_months: str, first: str, last: str) -> str:
 
 
 def _filled(series: str, leading: str, between: str) -> str:
-    filling = f"""transform(series, (value, place) -> CASE
-        WHEN value IS NOT NULL THEN value
-        WHEN place < known[0] THEN {leading}
-        WHEN place > element_at(known, -1) THEN series[element_at(known, -1)]
-        ELSE {between} END)"""
-    return let(
-        f"IF(size(known) IN (0, size(series)), series, {filling})",
-        series=series,
-        known="filter(sequence(0, size(series)), place -> get(series, place) IS NOT NULL)",
+    """One pass cuts the series into runs of values and of nulls, each from start to beyond."""
+    changes = "place = 0 OR isnull(series[place]) <> isnull(series[place - 1])"
+    run = f"""CASE
+        WHEN series[start] IS NOT NULL OR size(starts) = 1
+            THEN slice(series, start + 1, beyond - start)
+        WHEN start = 0 THEN array_repeat({leading}, beyond)
+        WHEN beyond = size(series) THEN {_HELD}
+        ELSE {between} END"""
+    bounded = let(run, beyond="coalesce(get(starts, number + 1), size(series))")
+    filling = let(
+        f"flatten(transform(starts, (start, number) -> {bounded}))",
+        starts=f"filter(sequence(0, size(series) - 1), place -> {changes})",
     )
+    return let(f"IF(exists(series, value -> value IS NULL), {filling}, series)", series=series)
