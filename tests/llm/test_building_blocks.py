@@ -13,10 +13,12 @@ from hypothesis import strategies as st
 
 from tests.llm.support import BLANK_TEXTS, prose, runs, smallest_reachable, words_of
 from tests.support import tuples
+from turnpoint.llm import rows as rows_module
 from turnpoint.llm import words as words_module
 from turnpoint.llm.calibration import ScoreHistogram, document_labels
 from turnpoint.llm.components import connected_components
 from turnpoint.llm.flow import Network
+from turnpoint.llm.rows import sieved
 from turnpoint.llm.tallies import Parts
 from turnpoint.llm.words import WORD_COUNT, Words, sliding, text_chunks
 
@@ -67,6 +69,16 @@ def test_each_part_learns_the_corpus_counts_from_one_shuffle(documents, part_byt
     assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize(("cells", "most_passing"), [(1 << 20, 510), (100, 3000), (1, 20_000)])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, monkeypatch, cells, most_passing):
+    monkeypatch.setattr(rows_module, "SIEVE_CELLS", cells)
+    facts = spark.range(20_001).selectExpr("id", "IF(id = 1, NULL, xxhash64(id)) AS key")
+    lookup = spark.range(0, 20_000, 40).selectExpr("xxhash64(id) AS key")
+    passing = [row.id for row in sieved(facts, lookup.union(lookup), "key").collect()]
+    assert set(range(0, 20_000, 40)) <= set(passing)
+    assert len(set(passing)) == len(passing) <= most_passing
+
+
 @pytest.mark.parametrize("seed", range(40))
 def test_flow_is_the_cheapest_of_the_largest(seed):
     rng = random.Random(seed)

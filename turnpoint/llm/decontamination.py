@@ -10,6 +10,9 @@ MinHash signatures of equal length cannot find them. This search uses bottom-k M
 3. An equi-join counts the hashes that two sketches share. ``k`` exceeds the number of shingles that
    a contaminated document may lack, so the count rules pairs out without ever losing one.
 4. The remaining pairs are verified on the shingles themselves.
+
+Hashes and texts pass a sieve before their joins. So where the sketches or the suspects are too many
+to broadcast, the corpus is still not shuffled whole.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from turnpoint.llm.rows import TEXT_DIGEST, look_up, texts_of, without
+from turnpoint.llm.rows import TEXT_DIGEST, look_up, sieved, texts_of, without
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import derive, derive_once, fan_out, project, summarize
 from turnpoint.storage import materialize
@@ -54,12 +57,15 @@ def find_contamination(
     docs = derive(texts_of(docs), text_hash="xxhash64(text)")
 
     entries = index.select("hash", "item", "width", "least_hits")
-    hits = look_up(_document_sketches(docs, index, shingle_words), entries, "hash")
+    sketches = sieved(_document_sketches(docs, index, shingle_words), entries, "hash")
+    hits = look_up(sketches, entries, "hash")
     pair = ["text_hash", "item", "width", "least_hits"]
     counted = summarize(hits, pair, n_hits="count(DISTINCT hash)").where("n_hits >= least_hits")
     suspects = summarize(counted, ["text_hash", "width"], suspected="collect_list(item)")
+    suspects = materialize(suspects)
 
-    worded = derive_once(look_up(docs, materialize(suspects), "text_hash"), words=_WORDS)
+    fetched = look_up(sieved(docs, suspects, "text_hash"), suspects, "text_hash")
+    worded = derive_once(fetched, words=_WORDS)
     shingled = derive_once(worded, found=_shingles("width"), text_digest=TEXT_DIGEST)
     pairs = project(shingled, "doc_id", "text_digest", "found", item="explode(suspected)")
     sets = items.select("item", "item_id", "shingles", "size", "needed")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from turnpoint.operators.frames import project
+from turnpoint.operators.frames import project, summarize
 from turnpoint.operators.joins import lookup_join
 
 MAX_BROADCAST_BYTES = 16 << 20
+SIEVE_CELLS = 1 << 20
 
 # Tells rows apart even where ids repeat or are null. It is never null itself.
 ROW_KEY = "concat_ws(':', doc_id, xxhash64(string(text)))"
@@ -35,6 +37,19 @@ def look_up(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -
     return lookup_join(facts, lookup, key, how, MAX_BROADCAST_BYTES)
 
 
+def sieved(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The facts whose ``key``, a 64-bit hash, is in the lookup, and a few others, unshuffled.
+
+    Every key of the lookup sets a bit in one of `SIEVE_CELLS` cells, which bounds the broadcast. A
+    million keys let 1.5% of the other facts through, so a join that follows has little to shuffle.
+    """
+    cell, bit = f"pmod(shiftright({key}, 6), {SIEVE_CELLS})", f"shiftleft(1L, int({key} & 63))"
+    marks = project(lookup, sieve_cell=cell, bit=bit)
+    sieve = summarize(marks, ["sieve_cell"], sieve_bits="bit_or(bit)")
+    passes = F.expr(f"sieve_cell = {cell} AND (sieve_bits & {bit}) <> 0")
+    return facts.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def without(docs: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
     """The rows for which the expression ``key`` is not in the single column of ``unwanted``."""
     kept = look_up(boxed(docs, key=key), unwanted.toDF("key"), "key", "left_anti")
