@@ -93,6 +93,16 @@ def test_the_training_sample_is_bounded_for_each_class(frame, documents):
     assert len(sizes) == 2 and all(17_000 < size <= 20_000 for _, size in sizes)
 
 
+def test_a_bound_smaller_than_one_bucket_is_still_filled_for_each_class(spark):
+    # Each class has about twelve texts of ten bytes in every bucket, and room for three.
+    ids = spark.range(400_000)
+    docs = ids.selectExpr("id AS doc_id", "lpad(string(id), 10, '0') AS text")
+    labels = ids.selectExpr("id AS doc_id", "id % 2 = 0 AS label")
+    sample = tuples(toxicity._examples(docs, labels, 35, 0), "label", "text")
+    assert Counter(label for label, _ in sample) == {False: 3, True: 3}
+    assert tuples(toxicity._examples(docs.repartition(5), labels, 35, 0), "label", "text") == sample
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_labels_of_one_class_at_most_give_no_alarm(frame, documents, labels):
     scored = score_toxicity(documents(["some words", "others"]), frame(LABELS, labels))

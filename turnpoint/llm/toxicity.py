@@ -8,13 +8,13 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnpoint.functions.literals import literal
 from turnpoint.llm import kneser_ney
 from turnpoint.llm.calibration import ScoreHistogram, document_labels
 from turnpoint.llm.rows import look_up, readable_texts_of
 from turnpoint.llm.words import text_chunks
-from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import derive, project, summarize
 from turnpoint.storage import materialize
 
@@ -22,7 +22,7 @@ _LIKELIHOODS = "doc_id BIGINT, n_words BIGINT, ordinary_loglik DOUBLE, toxic_log
 _MAX_RATIO = 20.0
 _RATIO_STEP = 0.0005
 _MIN_MARGIN = 0.005
-_DRAWS = 1 << 14
+_BUCKETS = 1 << 14
 
 
 def score_toxicity(
@@ -73,17 +73,24 @@ def score_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_class_bytes: int, seed: int) -> DataFrame:
-    """Distinct labelled texts: in each class those with the lowest draws that fit the bound."""
+    """Distinct labelled texts: in each class the first of a seeded order that fit the bound.
+
+    The order is by bucket, then by the whole draw. Sizes are summed per bucket, and only the bucket
+    in which the bound falls is put in order, so no task sorts a whole class.
+    """
     hashed = derive(docs, text_hash="xxhash64(text)", size="octet_length(text)")
     labelled = look_up(hashed.drop("text"), labels, "doc_id").where(f"size <= {max_class_bytes}")
     texts = summarize(labelled, ["text_hash", "size"], label="avg(int(label)) > 0.5")
-    texts = materialize(derive(texts, draw=f"pmod(xxhash64({seed}, text_hash), {_DRAWS})"))
-    sizes = summary_rows(summarize(texts, ["label", "draw"], size="sum(size)"))
-    room, limits = dict.fromkeys((False, True), max_class_bytes), {False: -1, True: -1}
-    for row in sorted(sizes, key=lambda row: row["draw"]):
-        room[row["label"]] -= row["size"]
-        if room[row["label"]] >= 0:
-            limits[row["label"]] = row["draw"]
-    chosen = texts.where(f"draw <= IF(label, {limits[True]}, {limits[False]})")
-    fetched = look_up(hashed, chosen.select("text_hash", "label"), "text_hash")
+    texts = materialize(derive(texts, draw=f"xxhash64({seed}, text_hash)"))
+    texts = derive(texts, bucket=f"pmod(draw, {_BUCKETS})")
+    buckets = derive(
+        summarize(texts, ["label", "bucket"], total="sum(size)"),
+        room=f"{max_class_bytes} + total - sum(total) OVER (PARTITION BY label ORDER BY bucket)",
+    )
+    reached = texts.join(F.broadcast(buckets.where("room >= 0")), ["label", "bucket"])
+    split = derive(
+        reached.where("total > room"), total="sum(size) OVER (PARTITION BY label ORDER BY draw)"
+    )
+    chosen = reached.unionByName(split).where("total <= room").select("text_hash", "label")
+    fetched = look_up(hashed, materialize(chosen), "text_hash")
     return project(fetched, "text", "label").distinct()
