@@ -1,6 +1,7 @@
 """Licence scans. The files and owners here are made up."""
 
 import random
+from itertools import accumulate
 
 from tests.llm.support import BLANK_TEXTS, edited, invented_words, prose, runs, words_of
 from tests.support import tuples
@@ -16,7 +17,28 @@ def test_every_wording_is_found_as_its_own_licence_inside_other_text(documents):
     assert found == [(n, name, 1.0, 1) for n, (name, _) in enumerate(templates)]
 
 
-def test_scan_agrees_with_comparing_every_run_of_lines_with_every_template(documents):
+def test_every_wording_is_found_in_the_middle_of_a_sentence(documents):
+    rng, templates = random.Random(25), standard_templates()
+    before, after = (" ".join(invented_words(rng, 70)) for _ in range(2))
+    texts = [f"{before} {text.rstrip('.')} {after}" for _, text in templates]
+    found = tuples(scan_licenses(documents(texts)), "doc_id", "license", "dice", "size(matches)")
+    assert found == [(n, name, 1.0, 1) for n, (name, _) in enumerate(templates)]
+
+
+def test_a_notice_may_share_its_clause_but_its_opening_alone_is_no_notice(documents):
+    expected = {
+        "It is released under the MIT License.": ["MIT"],
+        "Copyright 2024 Acme Inc all rights reserved": [RESERVED],
+        "It ends in all rights reserved": [RESERVED],
+        "code released under the MIT License and art all rights reserved": ["MIT", RESERVED],
+        "This work is licensed under the Acme terms": [],
+        "This software is distributed under the supervision of nobody": [],
+    }
+    found = tuples(scan_licenses(documents(list(expected))), "doc_id", "matches.license")
+    assert found == list(enumerate(expected.values()))
+
+
+def test_scan_agrees_with_comparing_every_run_of_words_with_every_template(documents):
     rng = random.Random(19)
     templates = [(f"L{n}", " ".join(invented_words(rng, n))) for n in (4, 9, 20, 24, 60, 150)]
     texts = []
@@ -27,17 +49,24 @@ def test_scan_agrees_with_comparing_every_run_of_lines_with_every_template(docum
         texts.append("".join(word + rng.choice("    \n") for word in before + words + after))
 
     def best(text):
-        lines, matches = text.split("\n"), [(-1, None, None)]
-        for first in range(len(lines)):
-            for last in range(first, len(lines)):
-                own = set(runs(words_of(" ".join(lines[first : last + 1])), 2))
-                for name, other in sets:
+        bigrams, matches = runs(words_of(text), 2), [(-1, None, None)]
+        breaks = {0, *accumulate(len(words_of(line)) for line in text.split("\n"))}
+        for first in range(len(bigrams)):
+            own = set()
+            for last, bigram in enumerate(bigrams[first:], first + 1):
+                own.add(bigram)
+                for name, wording, other in sets:
+                    begins_well = first in breaks or bigrams[first] == wording[0]
+                    ends_well = last + 1 in breaks or bigram == wording[-1]
+                    if last - first < len(wording) and not (begins_well and ends_well):
+                        continue
                     both = len(own) + len(other)
                     if (dice := 2 * len(own & other) / both) >= 0.85:
                         matches.append(((dice - 0.85) * both, name, dice))
         return max(matches)[1:]
 
-    sets = [(name, set(runs(words_of(text), 2))) for name, text in templates]
+    wordings = [(name, runs(words_of(text), 2)) for name, text in templates]
+    sets = [(name, wording, set(wording)) for name, wording in wordings]
     expected = [(n, *best(text)) for n, text in enumerate(texts)]
     found = scan_licenses(documents(texts), templates)
     assert tuples(found, "doc_id", "license", "dice") == expected

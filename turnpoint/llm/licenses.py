@@ -1,7 +1,7 @@
 """Find licence texts and notices in documents by the Dice coefficient of their word bigrams.
 
-A notice is a tiny share of a long document, so templates are compared with passages: runs of whole
-clauses, which end with punctuation or a line. Each task scans its own documents, unshuffled.
+A notice is a tiny share of a long document, so templates are compared with passages: runs of words,
+which may begin and end anywhere. Each task scans its own documents, unshuffled.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _ROUNDING = 1e-9
 
 
 class _Match(NamedTuple):
-    """Clauses like a template. ``margin`` grows with both the likeness and the length."""
+    """Words like a template. ``margin`` grows with both the likeness and the length."""
 
     margin: float
     license: str
@@ -41,11 +41,20 @@ class _Match(NamedTuple):
     last: int
 
 
+class _Text(NamedTuple):
+    """A text's bigrams, the places of those in any template, and which words open a clause."""
+
+    bigrams: list[int]
+    known: list[int]
+    opens: list[bool]
+
+
 @dataclass(frozen=True)
 class TemplateIndex:
-    """The bigram sets of the templates, smallest first, and all their bigrams in order."""
+    """Each template's bigrams as worded and as a set, smallest first, and all of them in order."""
 
     licenses: list[str]
+    wordings: list[list[int]]
     sets: list[frozenset[int]]
     known: np.ndarray
     longest_wording: int
@@ -59,11 +68,13 @@ class TemplateIndex:
             raise ValueError(f"the templates have more than {MAX_TEMPLATE_BYTES} bytes")
         words = Words.split(texts).normalised()
         hashes = words.hashes()
-        sets = [frozenset(sliding(hashes[a:b], 2).tolist()) for a, b in pairwise(words.bounds)]
+        wordings = [sliding(hashes[a:b], 2).tolist() for a, b in pairwise(words.bounds)]
+        sets = [frozenset(wording) for wording in wordings]
         order = sorted(range(len(sets)), key=lambda n: len(sets[n]))
         known = np.array(sorted(frozenset().union(*sets)), np.uint64)
         licenses, longest = [templates[n][0] for n in order], words.counts.max(initial=0)
-        return cls(licenses, [sets[n] for n in order], known, longest, threshold)
+        wordings, sets = [wordings[n] for n in order], [sets[n] for n in order]
+        return cls(licenses, wordings, sets, known, longest, threshold)
 
     def within_size_bounds(self, size: int) -> range:
         """The templates that a set of this size could match, were one a subset of the other."""
@@ -71,13 +82,38 @@ class TemplateIndex:
         low = bisect_left(self.sets, size * ratio - _ROUNDING, key=len)
         return range(low, bisect_right(self.sets, size / ratio + _ROUNDING, key=len))
 
-    def matches(self, bigrams: set[int]) -> Iterator[tuple[float, str, float]]:
-        """The margin, the licence and the Dice coefficient of each template that a set matches."""
-        for number in self.within_size_bounds(len(bigrams)):
-            both = len(bigrams) + len(self.sets[number])
-            dice = 2 * len(bigrams & self.sets[number]) / max(both, 1)
-            if dice >= self.threshold:
-                yield (dice - self.threshold) * both, self.licenses[number], dice
+    def least_shared(self, number: int) -> float:
+        """How many of a template's bigrams a passage needs, were it to have no others."""
+        return max(1, len(self.sets[number]) * self.threshold / (2 - self.threshold) - _ROUNDING)
+
+    def candidates(self, bigrams: set[int]) -> list[int]:
+        """The templates that some of these bigrams could match."""
+        small_enough = range(self.within_size_bounds(len(bigrams)).stop)
+        return [n for n in small_enough if len(bigrams & self.sets[n]) >= self.least_shared(n)]
+
+    def matches(self, number: int, text: _Text) -> Iterator[_Match]:
+        """The passages that match a template better than any shorter one from the same word."""
+        template, wording = self.sets[number], self.wordings[number]
+        longest = int(self.longest_wording * (2 - self.threshold) / self.threshold) + 1
+        most_foreign = 2 * len(template) * (1 / self.threshold - 1) + _ROUNDING
+        hits = [place for place in text.known if text.bigrams[place] in template]
+        for first in _starts(text, hits, self.least_shared(number), most_foreign, longest):
+            begins_well = text.opens[first] or text.bigrams[first] == wording[0]
+            passage, shared, best = set(), 0, -1.0
+            for last, bigram in enumerate(text.bigrams[first : first + longest], first + 1):
+                shared += bigram in template and bigram not in passage
+                passage.add(bigram)
+                if len(passage) - shared > most_foreign:
+                    break
+                both = len(passage) + len(template)
+                dice = 2 * shared / both
+                margin = (dice - self.threshold) * both
+                if margin < 0 or margin <= best:
+                    continue
+                ends_well = text.opens[last + 1] or bigram == wording[-1]
+                if last - first >= len(wording) or (begins_well and ends_well):
+                    best = margin
+                    yield _Match(margin, self.licenses[number], dice, first, last)
 
 
 def scan_licenses(
@@ -90,6 +126,10 @@ def scan_licenses(
     one stays. ``matches`` lists them in that order, ties by name, with their lines counted from 1;
     "all rights reserved" comes last, because licensed works say so too.
 
+    A passage with fewer words than the template must begin and end as the template does, or at
+    punctuation or a line break. Else "This work is licensed under the Acme terms" would pass for
+    the Unlicense, by leaving out the very word that differs.
+
     A text without a match, so also a null or empty one, has a null licence and an empty list.
     Repeated rows and null ids get their rows like any other.
     """
@@ -115,43 +155,42 @@ def _scan(texts: pa.Array, index: TemplateIndex) -> list[list[tuple]]:
     closing = pc.match_substring_regex(written.vocabulary, _CLAUSE_END).to_numpy(False)
     opens = np.append(True, closing[words.ids])
     opens[words.bounds] = True
-    clauses = np.flatnonzero(opens)
-    line_of = words.owners()[clauses[:-1]]
-    text_of = np.searchsorted(first_lines, line_of, "right") - 1
-
-    # Each bigram of a passage adds at most this to the margin. Clauses that lose in sum can be
-    # trimmed off the start of a passage, so no passage needs to begin with them.
+    line_of = words.owners()
     bigrams = sliding(words.hashes(), 2)
-    gains = 2.0 * (find(index.known, bigrams) < len(index.known)) - index.threshold
-    gained = np.concatenate([[0.0], np.cumsum(gains)])
-    starts, lasts = clauses[:-1], clauses[1:] - 1
-    with_link = gained[np.minimum(lasts + 1, len(gains))]
-    promising = np.maximum(gained[lasts], with_link) > gained[starts]
-
-    longest = index.longest_wording * (2 - index.threshold) / index.threshold
-    found: list[list[_Match]] = [[] for _ in range(len(texts))]
-    for first in np.flatnonzero(promising).tolist():
-        passage, reached = set(), starts[first]
-        for last in range(first, len(starts)):
-            if text_of[last] != text_of[first]:
-                break
-            passage.update(bigrams[reached : lasts[last]].tolist())
-            reached = lasts[last]
-            found[text_of[first]] += (_Match(*m, first, last) for m in index.matches(passage))
-            if reached - starts[first] > longest or with_link[last] < gained[starts[first]]:
+    is_known = find(index.known, bigrams) < len(index.known)
+
+    found: list[list[tuple]] = [[] for _ in range(len(texts))]
+    for row, (start, end) in enumerate(pairwise(words.bounds[first_lines].tolist())):
+        own = slice(start, max(start, end - 1))
+        known = np.flatnonzero(is_known[own])
+        if candidates := index.candidates(set(bigrams[own][known].tolist())):
+            text = _Text(bigrams[own].tolist(), known.tolist(), opens[start : end + 1].tolist())
+            kept = _without_overlaps([m for n in candidates for m in index.matches(n, text)])
+            numbers = (line_of[start:end] - first_lines[row] + 1).tolist()
+            found[row] = [(m.license, m.dice, numbers[m.first], numbers[m.last]) for m in kept]
+    return found
+
+
+def _starts(
+    text: _Text, hits: list[int], least_shared: float, most_foreign: float, longest: int
+) -> Iterator[int]:
+    """The words with enough ``hits`` of a template ahead, and few other bigrams before these."""
+    for passed, (previous, hit) in enumerate(pairwise([-1, *hits])):
+        foreign = set()
+        for first in range(hit, previous, -1):
+            if first < hit:
+                foreign.add(text.bigrams[first])
+            ahead = bisect_left(hits, first + longest) - passed
+            if ahead < least_shared or len(foreign) > most_foreign:
                 break
-    numbers = (line_of - first_lines[text_of] + 1).tolist()
-    return [
-        [(m.license, m.dice, numbers[m.first], numbers[m.last]) for m in _without_overlaps(own)]
-        for own in found
-    ]
+            yield first
 
 
 def _without_overlaps(matches: list[_Match]) -> list[_Match]:
     chosen, used = [], set()
     for match in sorted(matches, key=lambda m: (m.license == RESERVED, -m.margin, *m[1:])):
-        clauses = range(match.first, match.last + 1)
-        if used.isdisjoint(clauses):
-            used.update(clauses)
+        words = range(match.first, match.last + 1)
+        if used.isdisjoint(words):
+            used.update(words)
             chosen.append(match)
     return chosen
