@@ -7,12 +7,13 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.support import assert_same_rows, months, pairwise_auc, tuples
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
-from turnpoint.ml import components
-from turnpoint.ml.classifiers import Classifier
+from turnpoint.ml import components, families, permutation
+from turnpoint.ml.classifiers import Classifier, EnsembleClassifier
 from turnpoint.ml.families import Boosting, Forest, Logistic, TrainingSet
 from turnpoint.ml.folds import Fold, assign_folds
 from turnpoint.ml.forecaster import Forecaster
@@ -241,3 +242,30 @@ def test_elimination_drops_the_useless_features_first(rows):
 def test_the_smaller_of_equally_good_sets_is_chosen():
     sets = [FeatureSet(("a", "b", "c"), 0.8), FeatureSet(("a", "b"), 0.8), FeatureSet(("a",), None)]
     assert best_set(sets) is sets[1]
+
+
+@pytest.mark.parametrize("task_rows", [200, 15_000])
+def test_boosting_grows_the_trees_of_mllib_in_any_number_of_tasks(
+    rows, table, monkeypatch, task_rows
+):
+    monkeypatch.setattr(families, "MIN_TASK_ROWS", task_rows)
+    monkeypatch.setattr(families, "_BOOSTING_TASK_CELLS", 5 * task_rows)
+    features = FEATURES[:3]
+    train = TrainingSet(rows, features, TRANSITION, table[TRANSITION].value_counts().to_dict())
+    estimator = GBTClassifier(
+        maxIter=10, stepSize=0.05, maxDepth=4, subsamplingRate=0.8, minInstancesPerNode=20, seed=42
+    )
+    expected = EnsembleClassifier(features, (0, 1), 600, (estimator.fit(train.examples()),))
+    found = Boosting(trees=10).fit(rows, features, TRANSITION)
+    assert_same_rows(found.predict(rows, p=1), expected.predict(rows, p=1))
+    assert found.importances() == pytest.approx(expected.importances())
+
+
+def test_all_classes_are_boosted_in_the_same_passes(spark, rows):
+    def jobs(label):
+        spark.sparkContext.setJobGroup(f"boosting {label}", "")
+        FEW_TREES.fit(rows, FEATURES, label)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting {label}"))
+
+    one_model, three_models = map_together(spark, jobs, [TRANSITION, DIRECTION])
+    assert three_models < 2 * one_model
