@@ -269,3 +269,22 @@ def test_all_classes_are_boosted_in_the_same_passes(spark, rows):
 
     one_model, three_models = map_together(spark, jobs, [TRANSITION, DIRECTION])
     assert three_models < 2 * one_model
+
+
+def test_a_large_sample_is_shared_out_among_the_trees(spark, rows, monkeypatch, tmp_path):
+    groves, fit = [], RandomForestClassifier.fit
+
+    def noting(estimator, examples):
+        groves.append((estimator.getNumTrees(), examples.count(), estimator.getSubsamplingRate()))
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noting)
+    forest = Forest(trees=31, tree_rows=30)
+    model = forest.fit(rows, FEATURES, TRANSITION)
+    trees, sizes, rates = zip(*groves)
+    assert sorted(trees) == [10, 10, 11] and sum(sizes) == 600 and set(rates) == {30 / 200}
+    assert model.models[0].getNumTrees == 31
+    scored = model.predict(rows, p=1)
+    assert pairwise_auc(*zip(*tuples(scored, TRANSITION, "p"))) > 0.9
+    forest.fit(rows.repartition(5), FEATURES, TRANSITION).save(spark, str(tmp_path / "forest"))
+    assert_same_rows(Classifier.load(spark, str(tmp_path / "forest")).predict(rows, p=1), scored)
