@@ -288,3 +288,14 @@ def test_a_large_sample_is_shared_out_among_the_trees(spark, rows, monkeypatch,
     assert pairwise_auc(*zip(*tuples(scored, TRANSITION, "p"))) > 0.9
     forest.fit(rows.repartition(5), FEATURES, TRANSITION).save(spark, str(tmp_path / "forest"))
     assert_same_rows(Classifier.load(spark, str(tmp_path / "forest")).predict(rows, p=1), scored)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_exchanging_leaves_in_slices_equals_scoring_the_shuffled_row(rows, boosted, monkeypatch):
+    scored = boosted.predict_inputs(shuffled_copies(rows, FEATURES, TRANSITION, 2), p=1).toPandas()
+    copies = scored.groupby(["shuffled", "repeat"])[[TRANSITION, "p"]]
+    losses = 1 - copies.apply(lambda copy: pairwise_auc(copy[TRANSITION], copy.p))
+    monkeypatch.setattr(permutation, "shuffled_copies", lambda *_: pytest.fail("rows were copied"))
+    monkeypatch.setattr(permutation, "_SLICE_ROWS", 100)
+    drops = dict(tuples(auc_drops(boosted, rows, TRANSITION, 1.0, 2), "feature", "importance"))
+    assert drops == pytest.approx(dict(zip(FEATURES, losses.groupby("shuffled").mean())))
