@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 
 from tests.support import assert_same_rows, tuples
 from turnpoint.jobs.segments import archetypes, maintenance, review
@@ -294,3 +295,8 @@ def test_restamping_keeps_every_row_and_other_column(spark, frame, study, out, s
         rows.drop("cluster_id", "cluster_name") for rows in (original, store.read("issued_scores"))
     )
     assert before.exceptAll(after).isEmpty()
+
+
+def test_reclustering_writes_the_modeling_set_once(spark, study, out, store):
+    maintenance.recluster_zips(spark, study, out)
+    assert store.superseded(segments.CLUSTERED_SET) == []

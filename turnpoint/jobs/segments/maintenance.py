@@ -55,26 +55,22 @@ def recluster_zips(
     reported. The old labels only say which ZIPs take part.
     """
     study, store = Study.of(spark, source), Store(spark, output_dir)
-    features = study.keep("features").where(segments.PROFILE_MONTHS.holds())
+    features = study.keep_features().where(segments.PROFILE_MONTHS.holds())
 
     def cluster() -> DataFrame:
         points = GROWTH_SEGMENTS.profile.points(features.join(study.segments, "zip", "left_semi"))
         return materialize(GROWTH_SEGMENTS.label(points, GROWTH_SEGMENTS.fit(points)))
 
-    def store_modeling_set() -> None:
-        if not store.has(segments.CLUSTERED_SET):
-            store.write(segments.CLUSTERED_SET, study.modeling_set)
-
-    labelled, *_ = run_together(
-        spark, cluster, store_modeling_set, lambda: _copy_scores(study, store)
-    )
+    labelled, _ = run_together(spark, cluster, lambda: _copy_scores(study, store))
     labels = store.write(segments.LABEL_TABLE, project(labelled, "zip", *CLUSTER_COLUMNS))
     stamped = [
         name
         for name, columns in store.tables().items()
         if "zip" in columns and set(CLUSTER_COLUMNS) & set(columns) and name not in _OWN_CLUSTERS
     ]
-    restamp_tables(store, [segments.CLUSTERED_SET, *stamped, *tables], labels)
+    name = segments.CLUSTERED_SET
+    unstored = {} if store.has(name) else {name: study.modeling_set}
+    restamp_tables(store, [name, *stamped, *tables], labels, **unstored)
     store.report("growth_segments", {"clusters": GROWTH_SEGMENTS.profile.cluster_means(labelled)})
     compared = labelled.join(project(study.segments, "zip", old_cluster_id="cluster_id"), "zip")
     return project(compared, "zip", "n_months", "old_cluster_id", *CLUSTER_COLUMNS)
@@ -95,14 +91,20 @@ def segment_restamp(
     return project(store.read(ISSUED_SCORES.name), *shown)
 
 
-def restamp_tables(store: Store, names: Sequence[str], labels: DataFrame) -> None:
-    """Rewrite the tables with new cluster columns and all their rows; report those not found."""
-    found = [name for name in dict.fromkeys(names) if store.has(name)]
-    map_together(
-        store.spark,
-        lambda name: store.write(name, segments.restamp(store.read(name), labels)),
-        found,
-    )
+def restamp_tables(
+    store: Store, names: Sequence[str], labels: DataFrame, /, **unstored: DataFrame
+) -> None:
+    """Rewrite the tables with new cluster columns and all their rows; report those not found.
+
+    Tables that are given as ``unstored`` are written for the first time.
+    """
+
+    def write(name: str) -> None:
+        rows = unstored[name] if name in unstored else store.read(name)
+        store.write(name, segments.restamp(rows, labels))
+
+    found = [name for name in dict.fromkeys(names) if name in unstored or store.has(name)]
+    map_together(store.spark, write, found)
     store.report(
         "restamped_tables", {"updated": found, "skipped": [n for n in names if n not in found]}
     )
