@@ -263,3 +263,13 @@ def test_refresh_notices_new_input_and_bears_empty_stages(spark, small, out):
     summary = {row.stage: tuple(row)[1:] for row in full_refresh(spark, small, out).collect()}
     assert summary["panel_build"][:2] == (12, 2)
     assert summary["modeling_set"] == (0, 0, 0, None, None)
+
+
+def test_stored_stages_are_read_zip_by_zip_without_a_shuffle(spark, small, out, store, capsys):
+    full_refresh(spark, small, out)
+    for name in ("panel_zip_filter", "panel_impute", "feature_build"):
+        getattr(Study(spark, small, store, outdated=[name]), STAGES[name]).explain()
+    Study(spark, small, store).label_candidates.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 4 and "Exchange" not in plans
+    assert not spark.catalog.listTables(pattern="turnpoint*")

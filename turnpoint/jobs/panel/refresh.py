@@ -31,6 +31,8 @@ STAGES = {
     "feature_build": "features",
     "modeling_set": "modeling_set",
 }
+# The stages that are built ZIP by ZIP. Their buckets hand that partitioning on to the next.
+_BY_ZIP = ("panel_build", "panel_zip_filter", "panel_impute", "feature_build")
 INPUTS = (
     tables.ZIP_UNIVERSE,
     tables.HOME_VALUES,
@@ -58,7 +60,8 @@ def full_refresh(
             log.info("building stage %s", name)
             study = Study(spark, given.data_dir, store, given.property_type, outdated=[name])
             unique = partial(require_unique, key=KEY, subject=f"stage {name}")
-            store.write(name, getattr(study, stage), check=unique, stamp=basis)
+            bucket_by = "zip" if name in _BY_ZIP else None
+            store.write(name, getattr(study, stage), check=unique, stamp=basis, bucket_by=bucket_by)
         basis = store.version(name)
     return union_all(_describe(name, store.read(name)) for name in STAGES)
 
