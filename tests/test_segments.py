@@ -297,6 +297,21 @@ def test_restamping_keeps_every_row_and_other_column(spark, frame, study, out, s
     assert before.exceptAll(after).isEmpty()
 
 
+def test_large_cluster_sums_are_merged_before_they_are_collected(members, monkeypatch):
+    rows, collected = members(np.random.default_rng(5).normal(size=(80, 30))), []
+    in_one_task, collect = kmeans.run_kmeans(rows, {3: 100}, max_iterations=1)[3], RDD.collect
+
+    def noting(parts):
+        collected.append(collect(parts))
+        return collected[-1]
+
+    monkeypatch.setattr(kmeans, "task_count", lambda *_: 4)
+    monkeypatch.setattr(RDD, "collect", noting)
+    spread = kmeans.run_kmeans(rows, {3: 100}, max_iterations=1)[3]
+    assert len(collected[-1]) == 1
+    assert [run.inertia for run in spread] == pytest.approx([run.inertia for run in in_one_task])
+
+
 def test_reclustering_writes_the_modeling_set_once(spark, study, out, store):
     maintenance.recluster_zips(spark, study, out)
     assert store.superseded(segments.CLUSTERED_SET) == []
