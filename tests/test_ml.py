@@ -299,3 +299,17 @@ def test_exchanging_leaves_in_slices_equals_scoring_the_shuffled_row(rows, boost
     monkeypatch.setattr(permutation, "_SLICE_ROWS", 100)
     drops = dict(tuples(auc_drops(boosted, rows, TRANSITION, 1.0, 2), "feature", "importance"))
     assert drops == pytest.approx(dict(zip(FEATURES, losses.groupby("shuffled").mean())))
+
+
+def test_logistic_trials_of_one_fold_learn_their_scales_once(rows, monkeypatch):
+    family, fold, scaled = Logistic(winsorized=True), Fold.before(2021), []
+    alone, fit = family.fit(fold.train_rows(rows), FEATURES[:2], TRANSITION), families.fit_scales
+
+    def noting(train, features, **settings):
+        scaled.append(features)
+        return fit(train, features, **settings)
+
+    monkeypatch.setattr(families, "fit_scales", noting)
+    few, _ = run_trials(rows, [Trial(family, FEATURES[:2], fold), Trial(family, FEATURES, fold)])
+    assert scaled == [FEATURES]
+    assert_same_rows(few.model.predict(rows, p=1), alone.predict(rows, p=1))
