@@ -157,3 +157,23 @@ def test_a_one_row_delivery_rewrites_one_partition_of_each_table(spark, inputs,
     catalog.jobs()[name](spark, inputs, out)
     rewritten = [len(list(version.glob("*=*"))) for version in Path(out).glob("*/v000002")]
     assert set(rewritten) == {1} and not Path(out, "_progress", name, "state").exists()
+
+
+def test_features_that_stay_are_rewritten_without_a_shuffle(
+    spark, inputs, out, monkeypatch, configure, capsys
+):
+    write = Store.write_partitions
+
+    def explaining(store, name, rows, *layout):
+        if name == FEATURE_TABLE and store.has(name):
+            rows.explain()
+        write(store, name, rows, *layout)
+
+    monkeypatch.setattr(Store, "write_partitions", explaining)
+    (inputs / "home_values.csv").write_text("region_name,m2025_01_31\n28000,1\n28001,1\n")
+    late = feed_line(2, "28001", "2025-01", last_updated=datetime(2025, 8, 1, tzinfo=UTC))
+    write_table(inputs, "market_tracker", [feed_line(1, "28000", "2025-01"), late])
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert incremental_feature_refresh(spark, inputs, out).count() == 2
+    plan = capsys.readouterr().out
+    assert plan.count("hashpartitioning") == 1 and plan.index("Union") < plan.index("Exchange")

@@ -7,7 +7,7 @@ any point a rerun sees the same changes and completes the merge.
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from turnpoint.columns import KEY
 from turnpoint.functions.literals import literal
 from turnpoint.operators.bounded import summary_rows
 from turnpoint.operators.frames import derive, project, summarize
+from turnpoint.operators.joins import lookup_join
 from turnpoint.plans.production import PRODUCTION_FEATURES, PRODUCTION_MEASURES, production_features
 from turnpoint.plans.study import Source, Study
 from turnpoint.sources import tracker
@@ -58,10 +59,10 @@ def incremental_feature_refresh(
 
     if not store.has(FEATURE_TABLE):
         is_new = f"coalesce(last_updated >= {literal(since)}, false)"
-        _write_by_month(store, LINE_TABLE, lines(feed.where(f"NOT {is_new}")), None)
+        _write_by_month(store, LINE_TABLE, lines(feed.where(f"NOT {is_new}")))
         store.write(HOME_VALUE_TABLE, digests)
         first = production_features(study.home_values, store.read(LINE_TABLE), "line_id")
-        _write_by_month(store, FEATURE_TABLE, derive(first, status="'carried'"), None)
+        _write_by_month(store, FEATURE_TABLE, derive(first, status="'carried'"))
         feed = feed.where(is_new)
     elif store.has(FILE_TABLE):
         unmerged = summary_rows(files.subtract(store.read(FILE_TABLE)))
@@ -85,7 +86,7 @@ def apply_delivery(
     upsert(store, LINE_TABLE, delivery, KEY, "month", tracker.VERSION)
     starts = delivery.select(*KEY).unionByName(derive(revised_zips, month="DATE '1900-01-01'"))
     touched = materialize(summarize(starts, ["zip"], first_month="min(month)"))
-    stored = store.read(FEATURE_TABLE).join(touched, "zip", "left")
+    stored = lookup_join(store.read(FEATURE_TABLE), touched, "zip")
     outdated = project(stored.where("month >= first_month"), *KEY, "status", old_line="line_id")
 
     history = store.read(LINE_TABLE).join(touched, "zip")
@@ -100,12 +101,14 @@ def apply_delivery(
     months = partition_values(changes.select("month").union(outdated.select("month")), "month")
     if months:
         staying = stored.where("first_month IS NULL OR month < first_month")
-        merged = changes.unionByName(staying.where(F.col("month").isin(months)))
-        _write_by_month(store, FEATURE_TABLE, merged.drop("first_month"), months)
+        # The staying rows are read month by month already, so only the changes are shuffled.
+        gathered = changes.hint("rebalance", "month")
+        merged = gathered.unionByName(staying.where(F.col("month").isin(months)))
+        store.write_partitions(FEATURE_TABLE, merged.drop("first_month"), "month", months)
 
 
-def _write_by_month(store: Store, name: str, rows: DataFrame, months: list[date] | None) -> None:
-    store.write_partitions(name, rows.hint("rebalance", "month"), "month", months)
+def _write_by_month(store: Store, name: str, rows: DataFrame) -> None:
+    store.write_partitions(name, rows.hint("rebalance", "month"), "month", None)
 
 
 def _digests(home_values: PackedIndex) -> DataFrame:
