@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tests.support import assert_same_rows, months, pairwise_auc, tuples
@@ -313,3 +314,17 @@ def test_logistic_trials_of_one_fold_learn_their_scales_once(rows, monkeypatch):
     few, _ = run_trials(rows, [Trial(family, FEATURES[:2], fold), Trial(family, FEATURES, fold)])
     assert scaled == [FEATURES]
     assert_same_rows(few.model.predict(rows, p=1), alone.predict(rows, p=1))
+
+
+def test_boosting_sums_only_the_smaller_of_two_siblings(rows, monkeypatch):
+    summed, repartition = [], RDD.repartition
+
+    def noting(parts, tasks):
+        summed.append(sum(sums[:, 0].imag.sum() for _, (sums,) in parts.collect()))
+        return repartition(parts, tasks)
+
+    monkeypatch.setattr(families, "_BOOSTING_TASK_CELLS", 1_000)
+    monkeypatch.setattr(RDD, "repartition", noting)
+    Boosting(trees=1, subsample=1.0).fit(rows, FEATURES, TRANSITION)
+    root, *below = summed
+    assert root == 600 and len(below) == 3 and max(below) <= 300
