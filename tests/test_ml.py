@@ -328,3 +328,30 @@ def test_boosting_sums_only_the_smaller_of_two_siblings(rows, monkeypatch):
     Boosting(trees=1, subsample=1.0).fit(rows, FEATURES, TRANSITION)
     root, *below = summed
     assert root == 600 and len(below) == 3 and max(below) <= 300
+
+
+@pytest.fixture
+def grown_together(monkeypatch):
+    """How many models each series of boosting passes has grown."""
+    counts, grow = [], families.grow_trees
+
+    def noting(dealt, cuts, targets, *others, **settings):
+        counts.append(len(targets))
+        return grow(dealt, cuts, targets, *others, **settings)
+
+    monkeypatch.setattr(families, "grow_trees", noting)
+    return counts
+
+
+def test_feature_sets_share_passes_and_get_their_own_trees(rows, grown_together, monkeypatch):
+    wide = derive(rows, twin="strong", a="weak * noise", b="strong + noise", c="strong + weak")
+    sets, family = [(*FEATURES, "a", "b"), ("c", "twin", "weak", "strong")], Boosting(trees=3)
+    fold = Fold.before(2021)
+    with monkeypatch.context() as small_tasks:
+        small_tasks.setattr(families, "_BOOSTING_TASK_CELLS", 1_000)
+        results = run_trials(wide, [Trial(family, features, fold) for features in sets])
+    assert grown_together == [2]
+    for features, result in zip(sets, results):
+        alone = family.fit(fold.train_rows(wide), features, TRANSITION)
+        assert_same_rows(result.model.predict(wide, p=1), alone.predict(wide, p=1))
+        assert result.model.importances() == pytest.approx(alone.importances())
