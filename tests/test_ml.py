@@ -355,3 +355,10 @@ def test_feature_sets_share_passes_and_get_their_own_trees(rows, grown_together,
         alone = family.fit(fold.train_rows(wide), features, TRANSITION)
         assert_same_rows(result.model.predict(wide, p=1), alone.predict(wide, p=1))
         assert result.model.importances() == pytest.approx(alone.importances())
+
+
+def test_a_class_that_two_labels_share_is_boosted_once(rows, grown_together):
+    labels = (TRANSITION, DIRECTION)
+    trials = [Trial(Boosting(trees=2), FEATURES, Fold.before(2021), label) for label in labels]
+    heating, direction = run_trials(rows, trials)
+    assert grown_together == [3] and heating.model.models == direction.model.models[-1:]
