@@ -5,8 +5,11 @@ from __future__ import annotations
 import json
 import math
 import os
+import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import date
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
@@ -144,3 +147,18 @@ def _close(one: Any, other: Any) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
     return one == other
+
+
+def interpreted_methods(rows) -> list[int]:
+    """The sizes of a plan's fused methods that the JVM finds too large to compile."""
+    settings, adaptive = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = settings.get(adaptive)
+    settings.set(adaptive, "false")
+    try:
+        with redirect_stdout(StringIO()) as plan:
+            rows.select("*").explain("codegen")
+    finally:
+        settings.set(adaptive, before)
+    sizes = list(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", plan.getvalue())))
+    assert sizes
+    return [size for size in sizes if not 0 <= size <= 8_000]

@@ -10,7 +10,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
-from tests.support import assert_same_rows, months, pairwise_auc, tuples
+from tests.support import assert_same_rows, interpreted_methods, months, pairwise_auc, tuples
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
 from turnpoint.ml import components, families, permutation
@@ -22,11 +22,13 @@ from turnpoint.ml.permutation import auc_drops, shuffled_copies
 from turnpoint.ml.selection import Elimination, FeatureSet, best_set
 from turnpoint.ml.shapley import with_shapley_values
 from turnpoint.ml.trials import DIRECTION, PROBABILITIES, TRANSITION, Trial, run_trials
+from turnpoint.operators import scaling
 from turnpoint.operators.frames import derive
 from turnpoint.session import map_together
 from turnpoint.storage import materialize
 
 FEATURES = ("strong", "weak", "noise", "flat")
+MANY_FEATURES = tuple(f"x{number}" for number in range(71))
 FEW_TREES = Boosting(trees=6, min_leaf_rows=5)
 
 
@@ -362,3 +364,19 @@ def test_a_class_that_two_labels_share_is_boosted_once(rows, grown_together):
     trials = [Trial(Boosting(trees=2), FEATURES, Fold.before(2021), label) for label in labels]
     heating, direction = run_trials(rows, trials)
     assert grown_together == [3] and heating.model.models == direction.model.models[-1:]
+
+
+@pytest.fixture(scope="module")
+def wide_rows(rows):
+    mixes = {name: f"strong + {number} * weak" for number, name in enumerate(MANY_FEATURES)}
+    return materialize(derive(rows, **mixes))
+
+
+def test_clipped_scales_of_many_features_are_learned_in_compiled_code(wide_rows, monkeypatch):
+    summaries, collect = [], scaling.summary_rows
+    monkeypatch.setattr(scaling, "summary_rows", lambda s: summaries.append(s) or collect(s))
+    scale = scaling.fit_scales(wide_rows, MANY_FEATURES, tail=0.1)["x70"]
+    values = wide_rows.select("x70").toPandas().x70
+    clipped = values.clip(*values.quantile([0.1, 0.9]))
+    assert (scale.center, scale.spread) == pytest.approx((clipped.mean(), clipped.std(ddof=0)))
+    assert interpreted_methods(summaries[-1]) == []
