@@ -29,6 +29,7 @@ from turnpoint.storage import materialize
 
 FEATURES = ("strong", "weak", "noise", "flat")
 MANY_FEATURES = tuple(f"x{number}" for number in range(71))
+CLIPPED = scaling.Scale(1.0, 2.0, -5.0, 5.0)
 FEW_TREES = Boosting(trees=6, min_leaf_rows=5)
 
 
@@ -380,3 +381,9 @@ def test_clipped_scales_of_many_features_are_learned_in_compiled_code(wide_rows,
     clipped = values.clip(*values.quantile([0.1, 0.9]))
     assert (scale.center, scale.spread) == pytest.approx((clipped.mean(), clipped.std(ddof=0)))
     assert interpreted_methods(summaries[-1]) == []
+
+
+def test_many_features_are_scaled_for_a_fit_in_compiled_code(wide_rows):
+    scaled = scaling.apply_scales(wide_rows, dict.fromkeys(MANY_FEATURES, CLIPPED))
+    train = TrainingSet(scaled, MANY_FEATURES, TRANSITION, {0: 1, 1: 1})
+    assert interpreted_methods(train.dealt(2)) == []
