@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, interpreted_methods, months, pairwis
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
 from turnpoint.ml import components, families, permutation
-from turnpoint.ml.classifiers import Classifier, EnsembleClassifier
+from turnpoint.ml.classifiers import Classifier, EnsembleClassifier, LinearClassifier
 from turnpoint.ml.families import Boosting, Forest, Logistic, TrainingSet
 from turnpoint.ml.folds import Fold, assign_folds
 from turnpoint.ml.forecaster import Forecaster
@@ -387,3 +387,10 @@ def test_many_features_are_scaled_for_a_fit_in_compiled_code(wide_rows):
     scaled = scaling.apply_scales(wide_rows, dict.fromkeys(MANY_FEATURES, CLIPPED))
     train = TrainingSet(scaled, MANY_FEATURES, TRANSITION, {0: 1, 1: 1})
     assert interpreted_methods(train.dealt(2)) == []
+
+
+def test_a_wide_linear_model_of_three_classes_scores_in_compiled_code(wide_rows):
+    scales = dict.fromkeys(MANY_FEATURES, scaling.Scale(1.0, 2.0))
+    weights = [[weight] * len(MANY_FEATURES) for weight in (-0.01, 0.02, 0.03)]
+    model = LinearClassifier(MANY_FEATURES, (-1, 0, 1), 600, scales, weights, [0.1, 0.2, 0.3])
+    assert interpreted_methods(model.predict(wide_rows, **PROBABILITIES[DIRECTION])) == []
