@@ -394,3 +394,12 @@ def test_a_wide_linear_model_of_three_classes_scores_in_compiled_code(wide_rows)
     weights = [[weight] * len(MANY_FEATURES) for weight in (-0.01, 0.02, 0.03)]
     model = LinearClassifier(MANY_FEATURES, (-1, 0, 1), 600, scales, weights, [0.1, 0.2, 0.3])
     assert interpreted_methods(model.predict(wide_rows, **PROBABILITIES[DIRECTION])) == []
+
+
+def test_an_elimination_deals_its_rows_once_for_all_sizes(rows, monkeypatch):
+    forest, fold, stored = Forest(trees=24, depth=3, tree_rows=25), Fold.before(2021), []
+    (alone,) = run_trials(rows, [Trial(forest, ("strong",), fold)])
+    monkeypatch.setattr(families, "materialize", lambda *a: stored.append(a) or materialize(*a))
+    sets = Elimination(forest, step=2, fewest=1).rank_sizes(rows, FEATURES, [fold])
+    assert len(stored) == 2
+    assert sets[-1].features == ("strong",) and sets[-1].mean_auc == pytest.approx(alone.auc)
