@@ -355,3 +355,20 @@ def test_diagnostics_cover_every_model_and_any_numeric_column(
     assert change["auc"] == pytest.approx(aucs["no_national", "forest"] - aucs["all", "forest"])
     assert len(store.read_report("holdout_direction_classes")["classes"]) == 6
     assert store.read("holdout_watchlist").count() == labelled.zip[labelled.year == 2021].nunique()
+
+
+def test_unselected_versions_are_fitted_together(spark, study, monkeypatch):
+    widths = []
+
+    def stop(*_):
+        raise InterruptedError
+
+    def noting(_, trials):
+        widths.append([len(trial.features) for trial in trials])
+        stop()
+
+    monkeypatch.setattr(Elimination, "rank_sizes", stop)
+    monkeypatch.setattr(versions, "run_trials", noting)
+    with pytest.raises(InterruptedError):
+        versions.model_version_study(spark, study, families=[BOOSTING])
+    assert widths == [[71, 69]]
