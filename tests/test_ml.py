@@ -20,7 +20,7 @@ from turnpoint.ml.folds import Fold, assign_folds
 from turnpoint.ml.forecaster import Forecaster
 from turnpoint.ml.permutation import auc_drops, shuffled_copies
 from turnpoint.ml.selection import Elimination, FeatureSet, best_set
-from turnpoint.ml.shapley import with_shapley_values
+from turnpoint.ml.shapley import model_leaves, tabulate, with_shapley_values
 from turnpoint.ml.trials import DIRECTION, PROBABILITIES, TRANSITION, Trial, run_trials
 from turnpoint.operators import scaling
 from turnpoint.operators.frames import derive
@@ -403,3 +403,13 @@ def test_an_elimination_deals_its_rows_once_for_all_sizes(rows, monkeypatch):
     sets = Elimination(forest, step=2, fewest=1).rank_sizes(rows, FEATURES, [fold])
     assert len(stored) == 2
     assert sets[-1].features == ("strong",) and sets[-1].mean_auc == pytest.approx(alone.auc)
+
+
+@pytest.mark.parametrize("depth", [1, 4, 6])
+def test_groups_of_leaves_explain_what_their_leaves_do_one_by_one(spark, rows, table, depth):
+    model = Boosting(trees=3, depth=depth, min_leaf_rows=2).fit(rows, FEATURES, TRANSITION)
+    leaves, matrix = list(model_leaves(spark, model)), table[list(FEATURES)].to_numpy()
+    tables = tabulate(leaves)
+    assert len(tables.groups) < len(leaves) / 3
+    one_by_one = sum(tabulate([leaf]).explain(matrix) for leaf in leaves)
+    assert tables.explain(matrix) == pytest.approx(one_by_one, abs=1e-12)
