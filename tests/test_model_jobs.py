@@ -372,3 +372,17 @@ def test_unselected_versions_are_fitted_together(spark, study, monkeypatch):
     with pytest.raises(InterruptedError):
         versions.model_version_study(spark, study, families=[BOOSTING])
     assert widths == [[71, 69]]
+
+
+def test_history_is_published_without_joining_scores_to_reasons(spark, study, monkeypatch, capsys):
+    written, write = {}, Store.write
+
+    def noting(store, name, rows):
+        written[name] = rows
+        return write(store, name, rows)
+
+    monkeypatch.setattr(Store, "write", noting)
+    scored = production.score_full_history(spark, study, boosting=Boosting(trees=2))
+    written["published_scores"].explain()
+    assert "Join" not in capsys.readouterr().out
+    assert written["published_scores"].count() == scored.count()
