@@ -28,6 +28,7 @@ from turnpoint.ml.selection import Elimination
 from turnpoint.plans.features import ANNUAL_FEATURES, MODELING_FEATURES, NATIONAL_FEATURES
 from turnpoint.plans.production import PRODUCTION_FEATURES
 from turnpoint.plans.study import Study
+from turnpoint.sources import tracker
 from turnpoint.sources.tables import ISSUED_SCORES
 from turnpoint.storage import Store
 
@@ -386,3 +387,13 @@ def test_history_is_published_without_joining_scores_to_reasons(spark, study, mo
     written["published_scores"].explain()
     assert "Join" not in capsys.readouterr().out
     assert written["published_scores"].count() == scored.count()
+
+
+def test_retraining_cleans_the_market_feed_once(spark, study, monkeypatch):
+    cleanings, clean = [], tracker.current_figures
+    monkeypatch.setattr(tracker, "current_figures", lambda *a: cleanings.append(a) or clean(*a))
+    raw, boosting = Study(spark, study.data_dir), Boosting(trees=2)
+    found = production.retrain_and_forecast(spark, raw, boosting=boosting)
+    assert len(cleanings) == 1
+    assert not any("market_tracker" in path for path in raw.production_features.inputFiles())
+    assert_same_rows(found, production.retrain_and_forecast(spark, study, boosting=boosting))
