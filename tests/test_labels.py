@@ -3,7 +3,15 @@
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, column, feed_line, months, tuples, write_table
+from tests.support import (
+    assert_same_rows,
+    column,
+    feed_line,
+    interpreted_methods,
+    months,
+    tuples,
+    write_table,
+)
 from turnpoint.jobs.features import derivation
 from turnpoint.jobs.labels import checks, definition
 from turnpoint.operators.frames import derive
@@ -129,3 +137,8 @@ def test_transition_rate_report_lists_the_extremes(spark, study, out, store):
         leaders = rates.sort_values(f"{side}_position").zip[:15]
         assert [leader["zip"] for leader in report["leaders"]] == leaders.tolist()
         assert report["never"] == (rates[f"{side}_rate"] == 0).sum()
+
+
+def test_label_candidates_are_built_in_compiled_code(study):
+    candidates = labels.label_candidates(features.build_features(study.imputed_panel))
+    assert interpreted_methods(candidates) == []

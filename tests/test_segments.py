@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark import RDD
 
@@ -315,3 +316,11 @@ def test_large_cluster_sums_are_merged_before_they_are_collected(members, monkey
 def test_reclustering_writes_the_modeling_set_once(spark, study, out, store):
     maintenance.recluster_zips(spark, study, out)
     assert store.superseded(segments.CLUSTERED_SET) == []
+
+
+def test_the_clustered_set_has_dictionaries_only_where_values_repeat(spark, study, out, store):
+    archetypes.archetype_clustering(spark, study, out)
+    files = map(pq.read_metadata, store.read(segments.CLUSTERED_SET).inputFiles())
+    columns = max(files, key=lambda file: file.num_rows).row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert {"zip", "cluster_name"} <= coded and coded.isdisjoint(PRODUCTION_FEATURES)
