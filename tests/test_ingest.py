@@ -11,6 +11,7 @@ from tests.support import data_dir, feed_line, tuples, write_table
 from turnpoint.errors import DataError
 from turnpoint.jobs.ingest import annual, feeds, lookups
 from turnpoint.jobs.quality.inputs import tracker_reject_report
+from turnpoint.sources.tracker import line_outcomes
 
 JANUARY, FEBRUARY, MARCH = date(2020, 1, 31), date(2020, 2, 29), date(2020, 3, 31)
 EARLY, LATE = datetime(2020, 3, 1, tzinfo=UTC), datetime(2020, 9, 1, tzinfo=UTC)
@@ -314,3 +315,14 @@ def test_samples_are_unchanged_rows_and_a_rerun_replaces_them(spark, out, store)
         assert Counter(map(repr, sample.collect())) <= Counter(map(repr, whole.collect()))
     lookups.table_samples(spark, folder, out, rows=3)
     assert store.read("issued_scores").count() == 3
+
+
+def test_zip_level_lines_are_found_in_any_case_without_case_mapping(frame, capsys):
+    wanted, others = ["zip code", "ZIP Code", "by\nzIp"], ["county", "z ip", "ZİP", "zıp", "", None]
+    lines = [(kind, "Zip Code: 28000") for kind in wanted + others]
+    feed = frame("region_type STRING, region_label STRING", lines)
+    outcomes = line_outcomes(feed, frame("zip STRING", [("28000",)]))
+    found = {row.region_type: row.outcome for row in outcomes.collect()}
+    assert found == dict.fromkeys(wanted, "kept") | dict.fromkeys(others, "not_zip_type")
+    outcomes.explain(extended=True)
+    assert "lower(" not in capsys.readouterr().out

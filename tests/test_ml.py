@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, interpreted_methods, months, pairwis
 from turnpoint.errors import DataError
 from turnpoint.functions.periods import Period
 from turnpoint.ml import components, families, permutation
+from turnpoint.ml.boosting import BINS
 from turnpoint.ml.classifiers import Classifier, EnsembleClassifier, LinearClassifier
 from turnpoint.ml.families import Boosting, Forest, Logistic, TrainingSet
 from turnpoint.ml.folds import Fold, assign_folds
@@ -413,3 +414,19 @@ def test_groups_of_leaves_explain_what_their_leaves_do_one_by_one(spark, rows, t
     assert len(tables.groups) < len(leaves) / 3
     one_by_one = sum(tabulate([leaf]).explain(matrix) for leaf in leaves)
     assert tables.explain(matrix) == pytest.approx(one_by_one, abs=1e-12)
+
+
+@pytest.mark.parametrize(("small_nodes", "merged_levels"), [(1, 2), (2, 1), (4, 0)])
+def test_small_sums_need_no_merging_stage_and_give_the_same_trees(
+    spark, rows, monkeypatch, small_nodes, merged_levels
+):
+    monkeypatch.setattr(families, "_within_share", lambda *_: 2)
+    expected = Boosting(trees=2).fit(rows, FEATURES, DIRECTION)
+    cells = 2 * len(expected.models) * small_nodes * len(FEATURES) * BINS
+    monkeypatch.setattr(families, "_SMALL_SUMS_SHARE", cells / families._BOOSTING_TASK_CELLS)
+    merges, repartition = [], RDD.repartition
+    monkeypatch.setattr(RDD, "repartition", lambda *a: merges.append(a) or repartition(*a))
+    found = Boosting(trees=2, collect_small_sums=True).fit(rows, FEATURES, DIRECTION)
+    assert len(merges) == 2 * merged_levels
+    chances = PROBABILITIES[DIRECTION]
+    assert_same_rows(found.predict(rows, **chances), expected.predict(rows, **chances))

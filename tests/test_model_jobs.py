@@ -22,6 +22,7 @@ from turnpoint.jobs.models import (
     production,
     versions,
 )
+from turnpoint.ml.boosting import grow_trees
 from turnpoint.ml.classifiers import Classifier
 from turnpoint.ml.families import Boosting, Forest, Logistic
 from turnpoint.ml.selection import Elimination
@@ -397,3 +398,19 @@ def test_retraining_cleans_the_market_feed_once(spark, study, monkeypatch):
     assert len(cleanings) == 1
     assert not any("market_tracker" in path for path in raw.production_features.inputFiles())
     assert_same_rows(found, production.retrain_and_forecast(spark, study, boosting=boosting))
+
+
+def test_the_two_fits_of_a_retraining_divide_the_cores(spark, study, monkeypatch):
+    boosting, layouts = Boosting(trees=2), {}
+    expected = production.retrain_and_forecast(spark, study, boosting=boosting)
+
+    def noting(dealt, cuts, targets, weights, **settings):
+        layouts[len(targets)] = settings["tasks"], bool(settings.get("collected_cells"))
+        return grow_trees(dealt, cuts, targets, weights, **settings)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr("turnpoint.ml.families._BOOSTING_TASK_CELLS", 1_000)
+    monkeypatch.setattr("turnpoint.ml.families.grow_trees", noting)
+    found = production.retrain_and_forecast(spark, study, boosting=boosting)
+    assert layouts == {1: (2, True), 3: (6, True)}
+    assert_same_rows(found, expected)
